@@ -40,7 +40,7 @@ def build_parser() -> argparse.ArgumentParser:
         default=f"{DEFAULT_LAST_MONTH:%Y-%m}",
         help="month in which the history ends; the splits are counted back from it",
     )
-    parser.add_argument("--stop-after", choices=STAGES, default=STAGES[-1], help="last stage to run")
+    parser.add_argument("--stop-after", choices=STAGES, default=STAGES[-1], help="last stage")
     search = parser.add_argument_group("search space")
     for option, kind, default, meaning in (
         ("--learning-rates", float, DEFAULT_SEARCH.learning_rates, "weights of each new tree"),

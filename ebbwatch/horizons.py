@@ -91,3 +91,4 @@ ONE_MONTH = Horizon(1)
 TWO_MONTHS = Horizon(2)
 HORIZONS = (ONE_MONTH, TWO_MONTHS)
 LABELS = tuple(horizon.label for horizon in HORIZONS)
+FIRST_VALIDATION_DAY = min(horizon.validation_start for horizon in HORIZONS)

@@ -46,12 +46,12 @@ COMPACT_TREES = TreeSettings(max_depth=5, trees=20)
 
 def feature_vector(rows: DataFrame, features: Sequence[str]) -> Column:
     """The ``features`` of ``rows`` as one vector. Absent and non-numeric columns are refused."""
-    types = {field.name: field.dataType for field in rows.schema}
-    if absent := [name for name in features if name not in types]:
+    numeric = {it.name for it in rows.schema if isinstance(it.dataType, NumericType | BooleanType)}
+    if absent := [name for name in features if name not in rows.columns]:
         raise SchemaError(f"the input lacks the features {absent}")
-    if text := [name for name in features if not isinstance(types[name], NumericType | BooleanType)]:
+    if text := [name for name in features if name not in numeric]:
         raise SchemaError(f"features must be numeric; encode or drop {text}")
-    values = (finite(F.col(f"`{name}`").cast("double")) for name in features)
+    values = (finite(F.col(name).cast("double")) for name in features)
     return array_to_vector(F.array(*(F.coalesce(value, F.lit(MISSING_VALUE)) for value in values)))
 
 

@@ -103,12 +103,13 @@ class StoredTrees:
         def walk_trees(batch: pa.Array) -> pa.Array:
             return kernel(trees, batch)
 
-        values = (F.col(f"`{name}`") if name in features else F.lit(None) for name in self.inputs)
-        return walk_trees(F.array(*(value.cast("double") for value in values)).cast("array<double>"))
+        values = (F.col(name) if name in features else F.lit(None) for name in self.inputs)
+        vector = F.array(*(value.cast("double") for value in values)).cast("array<double>")
+        return walk_trees(vector)
 
 
 def _build_tree(nodes: Mapping[int, Row], inputs: list[str]) -> Tree:
-    """Link up one tree. A path ends at a node without a feature, or whose chosen child is absent."""
+    """Link up one tree. A path ends where a node has no feature or lacks the chosen child."""
     weights, credits = [], []
 
     def end(weight: float, credit: Mapping[str, float]) -> int:

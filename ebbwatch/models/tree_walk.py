@@ -38,7 +38,7 @@ def _by_input(batch: pa.Array) -> np.ndarray:
 
 
 def _ends(node: Split | int, inputs: np.ndarray) -> np.ndarray:
-    """The end that each row reaches. Comparisons with NaN are false, which routes missing values."""
+    """The end that each row reaches. Missing values are NaN, for which comparisons are false."""
     if isinstance(node, int):
         return np.int32(node)
     values = inputs[node.input]

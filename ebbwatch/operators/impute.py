@@ -60,7 +60,8 @@ def fill_panel_from_past(panel: DataFrame) -> DataFrame:
 
 def usual_plan_by_count(count: str) -> Column:
     """The customer's most frequent plan, on pre-aggregated rows that state their plan's count."""
-    leader = F.min(frequency_rank("plan_type", F.col(count))).over(Window.partitionBy("customer_id"))
+    rank = frequency_rank("plan_type", F.col(count))
+    leader = F.min(rank).over(Window.partitionBy("customer_id"))
     return F.coalesce(leader["plan_type"], F.lit(UNKNOWN_PLAN))
 
 

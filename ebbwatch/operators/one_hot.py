@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.operators.encode import MAX_ORDINAL_VALUES
-from ebbwatch.operators.ranking import with_position
+from ebbwatch.operators.ranking import POSITION, with_position
 from ebbwatch.operators.skew import fits_broadcast, salted_lookup
 from ebbwatch.sources.workspace import checkpoint
 
@@ -22,7 +22,7 @@ def fit_positions(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     column_order = F.array_position(F.lit(list(columns)), F.col("column_name"))
     kept = values.where(F.col("column_name").isin(large))
     return with_position(kept, [], [column_order, "value"]).select(
-        "column_name", "value", F.col("position").cast("int")
+        "column_name", "value", F.col(POSITION).cast("int").alias("position")
     )
 
 

@@ -15,13 +15,14 @@ class KeyViolation(ValueError):
 
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """One row per key: the one with the greatest ``version``, where null ranks lowest.
+    """One row per key: the one with the greatest ``version``, which must not be null.
 
     This is an aggregate rather than a window, so copies collapse inside each input partition and
     a key that is restated endlessly never reaches one task in bulk.
     """
     values = [name for name in rows.columns if name not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*version)).alias("_row"))
+    recency = F.struct(*version) if len(version) > 1 else F.col(version[0])
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), recency).alias("_row"))
     return latest.select(*keys, "_row.*").select(*rows.columns)
 
 

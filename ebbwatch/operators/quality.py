@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.months import month_index, month_start
 from ebbwatch.functions.numbers import finite
+from ebbwatch.horizons import SUPPORTED_STEPS
 from ebbwatch.operators.panel import keyed_rows, with_finite_amounts
+from ebbwatch.operators.windows import customer_history
 from ebbwatch.schemas import KEY, TABLES, require_columns
 
 
@@ -80,3 +82,24 @@ def find_gaps(rows: DataFrame) -> DataFrame:
         )
         .where(F.col("missing_months") > 0)
     )
+
+
+def measure_label_reach(panel: DataFrame) -> DataFrame:
+    """Per horizon: how many labels look how many calendar months ahead, and their churn rate."""
+    history = customer_history()
+    outcomes = (
+        F.struct(
+            F.lit(steps).alias("horizon"),
+            F.lead("date", steps).over(history).alias("label_date"),
+            F.lead("churn", steps).over(history).alias("label"),
+        )
+        for steps in SUPPORTED_STEPS
+    )
+    months_ahead = month_index("label_date") - month_index("date")
+    return (
+        panel.select("date", F.array(*outcomes).alias("outcomes"))
+        .select("date", F.inline("outcomes"))
+        .where(F.col("label").isin(0, 1))
+        .groupBy("horizon", months_ahead.alias("months_ahead"))
+        .agg(F.count("*").alias("row_count"), F.avg("label").alias("label_rate"))
+    )

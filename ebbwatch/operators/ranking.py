@@ -15,6 +15,8 @@ from ebbwatch.sources.workspace import checkpoint
 
 BLOCK = "_block"
 SEQUENCE = "_sequence"
+POSITION = "_position"
+GROUP_SIZE = "_group_size"
 
 
 def sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -24,13 +26,18 @@ def sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     and every retried task sees the same blocks.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return checkpoint(
-        ordered.withColumns({BLOCK: F.spark_partition_id(), SEQUENCE: F.monotonically_increasing_id()})
-    )
+    places = {BLOCK: F.spark_partition_id(), SEQUENCE: F.monotonically_increasing_id()}
+    return checkpoint(ordered.withColumns(places))
+
 
+def with_position(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Add each row's 0-based ``POSITION`` in its group and the ``GROUP_SIZE``.
 
-def number_blocks(blocks: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Turn block numbers into each row's 0-based ``position`` and its group's ``group_size``."""
+    The group columns must not be null.
+    """
+    blocks = sorted_blocks(rows, [*groups, *order])
     group = Window.partitionBy(*groups)
     rows_before = F.sum("size").over(group.orderBy(BLOCK)) - F.col("size")
     offsets = checkpoint(
@@ -40,33 +47,20 @@ def number_blocks(blocks: DataFrame, groups: Sequence[str]) -> DataFrame:
             BLOCK,
             *groups,
             (rows_before - F.col("first")).alias("_offset"),
-            F.sum("size").over(group).alias("group_size"),
+            F.sum("size").over(group).alias(GROUP_SIZE),
         )
     )
     if fits_broadcast(offsets):
         offsets = F.broadcast(offsets)
-    return (
-        blocks.join(offsets, [BLOCK, *groups])
-        .withColumn("position", F.col(SEQUENCE) + F.col("_offset"))
-        .drop(BLOCK, SEQUENCE, "_offset")
-    )
-
-
-def with_position(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
-    """Add each row's 0-based ``position`` in its group and the ``group_size``.
-
-    The group columns must not be null.
-    """
-    return number_blocks(sorted_blocks(rows, [*groups, *order]), groups)
+    position = (F.col(SEQUENCE) + F.col("_offset")).alias(POSITION)
+    return blocks.join(offsets, [BLOCK, *groups]).select(*rows.columns, position, GROUP_SIZE)
 
 
 def with_tile(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], tiles: int, name: str
 ) -> DataFrame:
     """Cut each sorted group into ``tiles`` consecutive runs, larger ones first, numbered from 0."""
-    position, size = F.col("position"), F.col("group_size")
+    position, size = F.col(POSITION), F.col(GROUP_SIZE)
     short_run = whole_quotient(size, F.lit(tiles))
     long_runs = size % tiles
     tile = F.when(

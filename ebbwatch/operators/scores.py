@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.horizons import HORIZONS, SUPPORTED_STEPS, Horizon
+from ebbwatch.operators.impute import fill_panel
 from ebbwatch.operators.panel import keyed_rows
-from ebbwatch.operators.windows import customer_history, label_columns
+from ebbwatch.operators.ranking import GROUP_SIZE, POSITION, with_position
+from ebbwatch.operators.windows import customer_history, label_columns, with_rolling_means
 from ebbwatch.schemas import KEY
 
 DECISION_THRESHOLD = 0.5
@@ -68,16 +70,45 @@ def top_risks(risks: DataFrame, k: int) -> DataFrame:
     return risks.orderBy(*riskiest_first()).limit(k).withColumn("risk_rank", rank)
 
 
+def top_share(risks: DataFrame, share: float) -> DataFrame:
+    """The riskiest ``share`` of the customers, with their ``risk_rank``; it may be any number."""
+    return (
+        with_position(risks, ["horizon"], riskiest_first())
+        .where(F.col(POSITION) < share * F.col(GROUP_SIZE))
+        .select(*risks.columns, (F.col(POSITION) + 1).alias("risk_rank"))
+    )
+
+
+def spend_at_risk(risks: DataFrame, panel: DataFrame) -> DataFrame:
+    """Per horizon and plan: the recent monthly spend of active customers, and its expected loss."""
+    is_latest = F.lead("date").over(customer_history()).isNull()
+    active = (
+        with_rolling_means(fill_panel(panel))
+        .withColumn("is_latest", is_latest)
+        .where(F.col("is_latest") & (F.col("churn") == 0))
+    )
+    spend = F.coalesce("transaction_3m_avg", F.lit(0.0))
+    return (
+        active.join(risks, "customer_id")
+        .groupBy("horizon", "plan_type")
+        .agg(
+            F.count("*").alias("customers"),
+            F.sum("risk").alias("expected_leavers"),
+            F.sum(spend).alias("monthly_spend"),
+            F.sum(spend * F.col("risk")).alias("expected_loss"),
+        )
+    )
+
+
 def label_scores(score_log: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Give each current score its prediction, its outcome, and its own row's plan and churn.
 
     Scores without a monthly row or without a binary outcome are left out. Both inputs are stacked
     and reduced by one aggregate, which picks the newest of each and matches them in one shuffle.
     """
-    stacked = keyed_rows(deliveries).select(*KEY, "row_id", "plan_type", "churn").unionByName(
-        valid_scores(score_log).select(*SCORE_KEY, "score_id", "probability"),
-        allowMissingColumns=True,
-    )
+    months = keyed_rows(deliveries).select(*KEY, "row_id", "plan_type", "churn")
+    scores = valid_scores(score_log).select(*SCORE_KEY, "score_id", "probability")
+    stacked = months.unionByName(scores, allowMissingColumns=True)
     newest_scores = (
         F.max_by("probability", F.when(F.col("horizon") == horizon.steps, F.col("score_id"))).alias(
             f"probability_{horizon.name}"

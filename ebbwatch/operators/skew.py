@@ -21,11 +21,13 @@ _SALT = "_salt"
 class HotKeys:
     """The hash buckets of a key column that are too heavy for one task.
 
-    ``slices`` maps each heavy bucket to the number of pieces it should be cut into. Ordinary keys
-    that share a bucket with a hot one are treated as hot too, which changes only their route.
+    ``slices`` maps each heavy bucket to the number of pieces, of at most ``slice_rows`` rows, that
+    it should be cut into. Ordinary keys that share a bucket with a hot one are treated as hot too,
+    which changes only their route.
     """
 
     key: str
+    slice_rows: int
     slices: dict[int, int]
 
     @classmethod
@@ -34,11 +36,11 @@ class HotKeys:
         counts = rows.groupBy(_bucket(key).alias("bucket")).count()
         large = F.when(F.col("count") > MIN_HOT_ROWS, F.struct("bucket", "count"))
         total, candidates = counts.agg(F.sum("count"), F.collect_list(large)).first()
-        fair_size = max(MIN_HOT_ROWS, HOT_FACTOR * (total or 0) / KEY_BUCKETS)
+        slice_rows = max(MIN_HOT_ROWS, HOT_FACTOR * (total or 0) // KEY_BUCKETS)
         slices = {
-            bucket: math.ceil(size / fair_size) for bucket, size in candidates if size > fair_size
+            bucket: math.ceil(size / slice_rows) for bucket, size in candidates if size > slice_rows
         }
-        return cls(key, slices)
+        return cls(key, slice_rows, slices)
 
     def is_hot(self) -> Column:
         """Whether the row's key lies in a heavy bucket."""

@@ -5,8 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.numbers import whole_quotient
 from ebbwatch.horizons import HORIZONS
-from ebbwatch.operators.ranking import BLOCK, SEQUENCE, sorted_blocks
+from ebbwatch.operators.ranking import POSITION, with_position
 from ebbwatch.operators.skew import HotKeys
 
 # Each trailing mean of spend, with the number of periods it covers.
@@ -68,27 +69,28 @@ def with_sliding_columns(
 ) -> DataFrame:
     """Add window ``columns`` that look at most ``before`` rows back and ``after`` rows ahead.
 
-    The result equals a plain window by ``key`` in a unique ``order``, but hot keys are cut into
-    blocks. Rows whose frame lies inside their block are computed there. The few rows at the seams
-    are computed in a second window that sees only the ends of each block.
+    The result equals a plain window by a non-null ``key`` in a unique ``order``, but hot keys are
+    cut into consecutive slices that are windowed apart. Each slice borrows copies of the few
+    neighbouring rows that its frames reach.
     """
-    whole_key = Window.partitionBy(key).orderBy(*order)
-    over_whole_key = columns(whole_key)
     hot_keys = HotKeys.find(rows, key)
     if not hot_keys.slices:
-        return rows.withColumns(over_whole_key)
-
-    block = Window.partitionBy(BLOCK, key)
-    rows_before, rows_after = F.col("_rows_before"), F.col("_rows_after")
-    placed = sorted_blocks(rows.where(hot_keys.is_hot()), [key, *order]).withColumns(
-        {
-            "_rows_before": F.col(SEQUENCE) - F.min(SEQUENCE).over(block),
-            "_rows_after": F.max(SEQUENCE).over(block) - F.col(SEQUENCE),
-        }
+        return rows.withColumns(columns(Window.partitionBy(key).orderBy(*order)))
+
+    def slice_at(offset: int) -> Column:
+        return whole_quotient(F.col(POSITION) + offset, F.lit(hot_keys.slice_rows))
+
+    sliced = (
+        with_position(rows.where(hot_keys.is_hot()), [key], order)
+        .withColumn("_slice", F.explode(F.sequence(slice_at(-after), slice_at(before))))
+        .select(*rows.columns, "_slice", (F.col("_slice") != slice_at(0)).alias("_borrowed"))
+    )
+    whole = rows.where(~hot_keys.is_hot()).withColumns(
+        {"_slice": F.lit(0), "_borrowed": F.lit(False)}
+    )
+    return (
+        whole.unionByName(sliced)
+        .withColumns(columns(Window.partitionBy(key, "_slice").orderBy(*order)))
+        .where(~F.col("_borrowed"))
+        .drop("_slice", "_borrowed")
     )
-    frame_is_inside = (rows_before >= before) & (rows_after >= after)
-    near_an_end = F.least(rows_before, rows_after) < before + after
-    inner = placed.withColumns(columns(block.orderBy(SEQUENCE))).where(frame_is_inside)
-    seams = placed.where(near_an_end).withColumns(over_whole_key).where(~frame_is_inside)
-    ordinary = rows.where(~hot_keys.is_hot()).withColumns(over_whole_key)
-    return ordinary.unionByName(inner.unionByName(seams).select(*ordinary.columns))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.months import month_start
-from ebbwatch.horizons import HORIZONS, SUPPORTED_STEPS
+from ebbwatch.horizons import FIRST_VALIDATION_DAY, HORIZONS, SUPPORTED_STEPS
 from ebbwatch.models.linear import fit_calibration
 from ebbwatch.operators import metrics
 from ebbwatch.operators.retention import plan_or_unknown
@@ -23,11 +23,13 @@ def read_labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def precision_recall(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def precision_recall(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each horizon's precision and recall on its validation month, written as its metrics file."""
     output_dir = output_dir or new_folder(spark, "metrics")
     # Labels only look forward, so neither scan needs the months before validation.
-    is_recent = F.col("date") >= min(horizon.validation_start for horizon in HORIZONS)
+    is_recent = F.col("date") >= FIRST_VALIDATION_DAY
     scores = label_scores(
         read_table(spark, data_dir, "score_log").where(is_recent),
         read_table(spark, data_dir, "customer_months").where(is_recent),

@@ -45,7 +45,9 @@ def build_feature_table(
     return FeatureTable(spark, f"{output_dir}/features").build(read_panel(spark, data_dir))
 
 
-def preprocess_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def preprocess_panel(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The feature table: two-month label, filled gaps, plan codes, calendar, spend and plans."""
     return for_horizon(build_feature_table(spark, data_dir, output_dir).read(), TWO_MONTHS)
 
@@ -81,8 +83,8 @@ def temporal_split(
 def stratified_folds(spark: SparkSession, data_dir: str, folds: int = 10) -> DataFrame:
     """The two-month training rows in unshuffled cross-validation folds with equal class shares."""
     labelled = read_panel(spark, data_dir).withColumns(label_columns(customer_history()))
-    training = TWO_MONTHS.training_rows(labelled)
-    return assign_folds(training.select(*KEY, F.col(TWO_MONTHS.label).alias("label")), "label", folds)
+    training = TWO_MONTHS.training_rows(labelled).withColumnRenamed(TWO_MONTHS.label, "label")
+    return assign_folds(training.select(*KEY, "label"), "label", folds)
 
 
 def leak_free_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +98,7 @@ def calendar_month_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lead_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw row with the customer's churn one and two rows later, and the date of the latter."""
+    """Every raw row with the customer's churn one and two rows later, and the latter's date."""
 
     def outcomes(history: WindowSpec) -> dict[str, Column]:
         label_date = F.lead("date", TWO_MONTHS.steps).over(history)

@@ -18,7 +18,7 @@ from ebbwatch.operators.impute import fill_panel
 from ebbwatch.operators.one_hot import fit_positions, hot_positions
 from ebbwatch.operators.plan_history import named_plan_months
 from ebbwatch.plans.features import build_feature_table, read_panel
-from ebbwatch.schemas import text_columns
+from ebbwatch.schemas import text_columns, with_usable_names
 from ebbwatch.sources.outputs import HorizonOutputs
 from ebbwatch.sources.tables import read_table, write_table
 from ebbwatch.sources.workspace import new_folder, persisted
@@ -31,7 +31,7 @@ def ordinal_encode_profiles(
 ) -> DataFrame:
     """The profiles with a ``NAME_code`` per text column, null where it has five or more values."""
     output_dir = output_dir or new_folder(spark, "profile-codes")
-    profiles = read_table(spark, data_dir, "customer_profiles")
+    profiles = _read_profiles(spark, data_dir)
     columns = text_columns(profiles, exclude=["customer_id"])
     codes = CategoryCodes.fit(profiles, columns, MAX_ORDINAL_VALUES)
     codes.save(spark, f"{output_dir}/profile_codes.json")
@@ -46,7 +46,7 @@ def one_hot_encode_profiles(
 ) -> DataFrame:
     """Each profile's sparse one-hot vector over the categories too large for ordinal codes."""
     output_dir = output_dir or new_folder(spark, "profile-positions")
-    profiles = read_table(spark, data_dir, "customer_profiles")
+    profiles = _read_profiles(spark, data_dir)
     columns = text_columns(profiles, exclude=["customer_id", *free_text])
     positions = write_table(fit_positions(profiles, columns), f"{output_dir}/one_hot_positions")
     return hot_positions(profiles, "customer_id", positions)
@@ -64,7 +64,7 @@ def wide_feature_table(
     small categories as codes, larger ones as a named 0/1 column per value, the rest unchanged.
     """
     output_dir = output_dir or new_folder(spark, "wide-features")
-    profiles = read_table(spark, data_dir, "customer_profiles")
+    profiles = _read_profiles(spark, data_dir)
     not_categories = ["customer_id", "plan_type", *free_text]
     with persisted(fill_panel(read_panel(spark, data_dir))) as filled:
         plans = vocabulary(filled, "plan_type", MAX_NAMED_COLUMNS)
@@ -91,7 +91,7 @@ def train_with_profiles(
     """Train with every profile column as a feature, and score the validation month."""
     output_dir = output_dir or new_folder(spark, "profile-model")
     table = build_feature_table(spark, data_dir, output_dir)
-    profiles = read_table(spark, data_dir, "customer_profiles").drop(*free_text)
+    profiles = _read_profiles(spark, data_dir).drop(*free_text)
     codes = table.codes() | CategoryCodes.fit(profiles, text_columns(profiles, ["customer_id"]))
     rows = table.read().join(profiles.withColumn("has_profile", F.lit(True)), "customer_id", "left")
 
@@ -106,3 +106,7 @@ def train_with_profiles(
         "probability",
         "prediction",
     )
+
+
+def _read_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_usable_names(read_table(spark, data_dir, "customer_profiles"))

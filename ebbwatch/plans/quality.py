@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.operators.encode import text_cardinality
-from ebbwatch.operators.quality import check_deliveries, find_gaps, find_repeated_keys
+from ebbwatch.operators.quality import (
+    check_deliveries,
+    find_gaps,
+    find_repeated_keys,
+    measure_label_reach,
+)
 from ebbwatch.operators.sketches import heavy_keys
+from ebbwatch.plans.features import read_panel
 from ebbwatch.sources.tables import read_table
 
 TABLES_WITH_CATEGORIES = ("customer_months", "month_updates", "customer_profiles")
@@ -28,6 +34,11 @@ def panel_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_gaps(read_table(spark, data_dir, "customer_months"))
 
 
+def label_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the row-counted labels really look, to judge whether gaps distort the training."""
+    return measure_label_reach(read_panel(spark, data_dir))
+
+
 def column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct counts of all text columns, and which are small enough for ordinal codes."""
     reports = (
@@ -39,6 +50,8 @@ def column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
-def approx_heavy_customers(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+def approx_heavy_customers(
+    spark: SparkSession, data_dir: str, min_share: float = 0.01
+) -> DataFrame:
     """Pooled or placeholder ids that hold so many rows that they distort per-customer features."""
     return heavy_keys(read_table(spark, data_dir, "customer_months"), "customer_id", min_share)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.numbers import sigmoid
-from ebbwatch.horizons import HORIZONS, TWO_MONTHS
+from ebbwatch.horizons import FIRST_VALIDATION_DAY, HORIZONS, TWO_MONTHS
 from ebbwatch.models.stored_trees import StoredTrees
 from ebbwatch.operators.features import for_horizon
 from ebbwatch.operators.scores import (
@@ -15,15 +15,20 @@ from ebbwatch.operators.scores import (
     customer_risks,
     predicted_class,
     scores_to_act_on,
+    spend_at_risk,
     top_risks,
+    top_share,
     with_verdict,
 )
-from ebbwatch.plans.features import build_feature_table
+from ebbwatch.operators.windows import customer_history, label_columns
+from ebbwatch.plans.features import build_feature_table, read_panel
 from ebbwatch.schemas import KEY
 from ebbwatch.sources.outputs import HorizonOutputs
 from ebbwatch.sources.tables import read_table, write_table
 from ebbwatch.sources.workspace import new_folder
 
+SHORTLIST_COLUMNS = ("horizon", "risk_rank", "customer_id", "risk", "risk_date")
+
 
 def score_stored_trees(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -75,9 +80,35 @@ def top_k_at_risk(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame
     shortlists = (
         top_risks(customer_risks(scores_to_act_on(score_log, horizon)), k) for horizon in HORIZONS
     )
-    return reduce(DataFrame.unionByName, shortlists).select(
-        "horizon", "risk_rank", "customer_id", "risk", "risk_date"
+    return reduce(DataFrame.unionByName, shortlists).select(*SHORTLIST_COLUMNS)
+
+
+def expected_leavers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per horizon, as many of the riskiest customers as the latest observed churn share implies.
+
+    Sizing the list by the validation month's outcomes works even if the scores are miscalibrated.
+    """
+    recent = read_panel(spark, data_dir).where(F.col("date") >= FIRST_VALIDATION_DAY)
+    labelled = recent.withColumns(label_columns(customer_history()))
+    churn_shares = labelled.agg(
+        *(
+            F.avg(F.when(each.periods()["validation"] & each.is_labelled(), F.col(each.label)))
+            for each in HORIZONS
+        )
+    ).first()
+    score_log = read_table(spark, data_dir, "score_log")
+    shortlists = (
+        top_share(customer_risks(scores_to_act_on(score_log, horizon)), share or 0.0)
+        for horizon, share in zip(HORIZONS, churn_shares, strict=True)
     )
+    return reduce(DataFrame.unionByName, shortlists).select(*SHORTLIST_COLUMNS)
+
+
+def revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much monthly spend each plan can expect to lose, to decide where retention pays."""
+    score_log = read_table(spark, data_dir, "score_log")
+    scores = reduce(DataFrame.unionByName, (scores_to_act_on(score_log, it) for it in HORIZONS))
+    return spend_at_risk(customer_risks(scores), read_panel(spark, data_dir))
 
 
 def publish_predictions(

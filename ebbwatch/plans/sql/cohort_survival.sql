@@ -13,5 +13,6 @@ steps AS (
     FROM (SELECT *, unnest(range(duration + 1))::INT AS tenure FROM lifetimes)
     GROUP BY cohort_month, tenure
 )
-SELECT *, product(1 - churned / at_risk) OVER (PARTITION BY cohort_month ORDER BY tenure) AS survival
+SELECT *,
+       product(1 - churned / at_risk) OVER (PARTITION BY cohort_month ORDER BY tenure) AS survival
 FROM steps

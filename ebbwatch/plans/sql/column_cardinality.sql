@@ -8,7 +8,8 @@ WITH cells AS (
     UNION ALL
     SELECT 'customer_profiles', column_name, value
     FROM customer_profiles UNPIVOT INCLUDE NULLS (
-        value FOR column_name IN (customer_id, segment, billing_cycle, pay_method, area, support_note)
+        value FOR column_name
+        IN (customer_id, segment, billing_cycle, pay_method, area, support_note)
     )
 )
 SELECT table_name, column_name,

@@ -9,7 +9,8 @@ moves AS (
     SELECT this.state, next.state AS next_state,
            count(*) / sum(count(*)) OVER (PARTITION BY this.state) AS chance
     FROM kept this
-    JOIN kept next ON next.customer_id = this.customer_id AND next.date = this.date + INTERVAL 1 MONTH
+    JOIN kept next
+        ON next.customer_id = this.customer_id AND next.date = this.date + INTERVAL 1 MONTH
     GROUP BY this.state, next.state
 ),
 chances AS (

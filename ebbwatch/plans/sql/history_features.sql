@@ -3,7 +3,8 @@ WITH codes AS ({{plan_codes}}),
 filled AS (
     SELECT customer_id, date, churn,
            coalesce(transaction_amount, CASE WHEN plan_type IS NOT NULL
-               THEN avg(transaction_amount) OVER (PARTITION BY customer_id, plan_type) END) AS amount,
+               THEN avg(transaction_amount) OVER (PARTITION BY customer_id, plan_type)
+           END) AS amount,
            coalesce(plan_type, usual_plan, 'Unknown') AS plan
     FROM history LEFT JOIN ({{usual_plans}}) USING (customer_id)
 ),

@@ -1,7 +1,8 @@
 -- Gains and calibration per tenth of the scores.
 WITH tiled AS (
     SELECT *,
-           ntile(10) OVER (PARTITION BY horizon ORDER BY probability DESC, customer_id, date) AS tile,
+           ntile(10) OVER (PARTITION BY horizon ORDER BY probability DESC, customer_id, date)
+               AS tile,
            nullif(avg(label) OVER (PARTITION BY horizon), 0) AS overall_rate,
            nullif(sum(label) OVER (PARTITION BY horizon), 0) AS all_positives
     FROM ({{labelled_scores}})

@@ -6,7 +6,8 @@ WITH cells AS (
 placed AS (
     SELECT customer_id,
            (dense_rank() OVER (
-               ORDER BY list_position(['segment', 'billing_cycle', 'pay_method', 'area'], name), value
+               ORDER BY list_position(['segment', 'billing_cycle', 'pay_method', 'area'], name),
+                        value
            ) - 1)::INT AS place
     FROM cells
     WHERE name IN (SELECT name FROM cells GROUP BY name HAVING count(DISTINCT value) >= 5)

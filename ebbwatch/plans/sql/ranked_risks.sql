@@ -6,6 +6,6 @@ WITH risks AS (
     QUALIFY row_number() OVER (PARTITION BY horizon, customer_id ORDER BY risk DESC, date) = 1
 )
 SELECT horizon,
-       row_number() OVER (PARTITION BY horizon ORDER BY risk DESC, customer_id)::INT AS risk_rank,
+       row_number() OVER (PARTITION BY horizon ORDER BY risk DESC, customer_id) AS risk_rank,
        customer_id, risk, risk_date
 FROM risks

@@ -8,7 +8,8 @@ margins AS (
            coalesce(sum(margin) FILTER (horizon = 1), 0) AS one_month,
            coalesce(sum(margin) FILTER (horizon = 2), 0) AS two_months
     FROM subjects
-    LEFT JOIN (SELECT subject, sum(added) AS margin FROM ({{tree_paths}}) GROUP BY ALL) USING (subject)
+    LEFT JOIN (SELECT subject, sum(added) AS margin FROM ({{tree_paths}}) GROUP BY ALL)
+        USING (subject)
     GROUP BY customer_id, date
 )
 SELECT customer_id, date,

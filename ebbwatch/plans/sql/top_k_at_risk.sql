@@ -1,2 +1,2 @@
 -- The hundred riskiest customers of each horizon.
-SELECT * FROM ({{ranked_risks}}) WHERE risk_rank <= 100
+SELECT * REPLACE (risk_rank::INT AS risk_rank) FROM ({{ranked_risks}}) WHERE risk_rank <= 100

@@ -1,5 +1,6 @@
 """Declared shapes of the input tables, and the check that enforces them."""
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
@@ -38,6 +39,13 @@ _MONTHLY_TYPES = {
 
 MONTHLY_FIELDS = _schema(**_MONTHLY_TYPES)
 
+# Working columns, derived features, labels and model outputs.
+_RESERVED_NAME = re.compile(
+    r"_.*|quarter|month|transaction_\d+m_avg|plan_type_mode|plan_\d+_months|churn_\d+m"
+    r"|fold|features|rawPrediction|probability|prediction|final_prediction",
+    re.IGNORECASE,
+)
+
 TABLES = {
     "customer_months": _schema(row_id=LongType(), **_MONTHLY_TYPES),
     "customer_profiles": _schema(customer_id=StringType()),
@@ -83,6 +91,18 @@ def require_columns(rows: DataFrame, expected: StructType) -> DataFrame:
     return rows
 
 
+def with_usable_names(rows: DataFrame) -> DataFrame:
+    """Prepare a table whose extra columns may be called anything.
+
+    Dots and backticks, which Spark reads as syntax, become underscores. Names that the jobs give
+    to columns of their own are refused, since their values would be overwritten.
+    """
+    names = [re.sub(r"[.`]", "_", name) for name in rows.columns]
+    if taken := [name for name in names if _RESERVED_NAME.fullmatch(name)]:
+        raise SchemaError(f"rename the columns {taken}: the jobs use these names themselves")
+    return rows.toDF(*names)
+
+
 def text_columns(rows: DataFrame, exclude: Collection[str] = ()) -> list[str]:
     """Names of the string columns, in table order."""
     return [

@@ -42,10 +42,9 @@ class FeatureTable:
         """
         touched = monthly.customers_changed_in(commit)
         fresh = engineer_features(fill_panel(monthly.panel(touched)), self.codes())
-        removed = monthly.rows.latest(touched).where(F.col(TOMBSTONE)).select(*KEY, TOMBSTONE)
-        self.rows.upsert(
-            fresh.withColumn(TOMBSTONE, F.lit(False)).unionByName(removed, allowMissingColumns=True)
-        )
+        removed = monthly.keys_deleted_in(commit).withColumn(TOMBSTONE, F.lit(True))
+        present = fresh.withColumn(TOMBSTONE, F.lit(False))
+        self.rows.upsert(present.unionByName(removed, allowMissingColumns=True))
 
     def read(self) -> DataFrame:
         """The current feature rows."""

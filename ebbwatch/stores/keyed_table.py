@@ -9,16 +9,16 @@ import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ebbwatch.operators.panel import keep_latest
 from ebbwatch.sources import files
 from ebbwatch.sources.tables import small_table
 
-COMMIT = "commit_no"
-TOMBSTONE = "is_tombstone"
+COMMIT = "_commit"
+TOMBSTONE = "_tombstone"
+REPLACED_A_ROW = "_replaced_a_row"
 MAX_SEGMENTS = 16
 MAX_LISTED_KEYS = 200
 
@@ -67,9 +67,8 @@ class KeyedTable:
         self.folder = folder
         self.keys = list(keys)
         self._precedence = [version, COMMIT] if version else [COMMIT]
-        self._stored_schema = (
-            StructType.fromDDL(f"{schema}, {TOMBSTONE} boolean, {COMMIT} bigint") if schema else None
-        )
+        stored_columns = f"{schema}, {TOMBSTONE} boolean, {COMMIT} bigint"
+        self._stored_schema = StructType.fromDDL(stored_columns) if schema else None
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -83,8 +82,8 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, token: str | None = None) -> int:
         """Commit rows, unique in the keys, and return the commit's number.
 
-        Rows with ``is_tombstone`` remove their key. If ``token`` was committed before, nothing is
-        written and that commit's number is returned, which makes a replayed batch harmless.
+        Rows with a true ``TOMBSTONE`` remove their key. If ``token`` was committed before,
+        nothing is written and that commit's number is returned, so a replayed batch is harmless.
         """
         for segment in self._all_segments():
             if segment.token == token and files.is_complete(self.spark, segment.path):
@@ -100,16 +99,22 @@ class KeyedTable:
         return self._scan(self._live_segments(commit)[-1:]).where(F.col(COMMIT) == commit)
 
     def latest(self, scope: Scope | None = None, as_of: int | None = None) -> DataFrame:
-        """The deciding row of every key, with its ``is_tombstone`` and ``commit_no``."""
+        """Every key's deciding row, with its ``TOMBSTONE``, ``COMMIT`` and ``REPLACED_A_ROW``."""
         segments = self._live_segments(as_of)
         rows = self._scan(segments)
         if scope is not None:
             rows = scope(rows)
-        return keep_latest(rows, self.keys, self._precedence) if len(segments) > 1 else rows
+        if len(segments) <= 1:
+            return rows.withColumn(REPLACED_A_ROW, F.lit(False))
+        if "customer_id" in self.keys:
+            # Readers go on to work per customer, and can then share this shuffle.
+            rows = rows.repartition("customer_id")
+        return self._resolve(rows)
 
     def read(self, scope: Scope | None = None, as_of: int | None = None) -> DataFrame:
         """The table's rows, optionally within a key ``scope`` or as of an earlier commit."""
-        return self.latest(scope, as_of).where(~F.col(TOMBSTONE)).drop(TOMBSTONE, COMMIT)
+        present = self.latest(scope, as_of).where(~F.col(TOMBSTONE))
+        return present.drop(TOMBSTONE, COMMIT, REPLACED_A_ROW)
 
     def compact(self) -> None:
         """Merge all commits into one folder, so that reads are plain scans again."""
@@ -156,9 +161,19 @@ class KeyedTable:
         self._merge(live[start:])
 
     def _merge(self, segments: Sequence[Segment]) -> None:
-        clustered = self._scan(segments).repartitionByRange(*self.keys)
-        merged = keep_latest(clustered, self.keys, self._precedence)
-        self._write(merged, segments[0].first, segments[-1].last, "merge")
+        merged = self._resolve(self._scan(segments).repartitionByRange(*self.keys))
+        self._write(merged.drop(REPLACED_A_ROW), segments[0].first, segments[-1].last, "merge")
+
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        """The winning row of each key, out of at most one per folder."""
+        newest_first = Window.partitionBy(*self.keys).orderBy(*map(F.desc, self._precedence))
+        ranked = rows.withColumns(
+            {
+                "_rank": F.row_number().over(newest_first),
+                REPLACED_A_ROW: ~F.lead(TOMBSTONE, default=True).over(newest_first),
+            }
+        )
+        return ranked.where(F.col("_rank") == 1).drop("_rank")
 
     def _scan(self, segments: Sequence[Segment]) -> DataFrame:
         paths = [segment.path for segment in segments]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.operators.panel import keep_latest, keyless_rows, latest_deliveries
 from ebbwatch.schemas import KEY, MONTHLY_FIELDS, TABLES
-from ebbwatch.stores.keyed_table import TOMBSTONE, KeyedTable, Scope, among
+from ebbwatch.stores.keyed_table import COMMIT, REPLACED_A_ROW, TOMBSTONE, KeyedTable, Scope, among
 
 
 class MonthlyTable:
@@ -49,18 +49,17 @@ class MonthlyTable:
         """A scope of the customers that a merge touched."""
         return among(self.rows.changes(commit).select("customer_id"))
 
+    def keys_deleted_in(self, commit: int) -> DataFrame:
+        """The currently deleted keys of the customers for whom a merge brought a deletion."""
+        losers = among(self.rows.changes(commit).where(F.col(TOMBSTONE)).select("customer_id"))
+        return self.rows.latest(losers).where(F.col(TOMBSTONE)).select(*KEY)
+
     def with_origin(self, commit: int) -> DataFrame:
         """The panel after a merge, each row marked as 'kept', 'updated' or 'inserted' by it."""
-        before = self.rows.read(as_of=commit - 1).select(
-            *KEY, F.col("last_update_id").alias("earlier_update_id"), F.lit(True).alias("existed")
-        )
         origin = (
-            F.when(F.col("existed").isNull(), "inserted")
-            .when(F.col("last_update_id").eqNullSafe(F.col("earlier_update_id")), "kept")
-            .otherwise("updated")
-        )
-        return (
-            self.rows.read(as_of=commit)
-            .join(before, list(KEY), "left")
-            .select(*MONTHLY_FIELDS.names, origin.alias("origin"))
+            F.when(F.col(COMMIT) != commit, "kept")
+            .when(F.col(REPLACED_A_ROW), "updated")
+            .otherwise("inserted")
         )
+        present = self.rows.latest(as_of=commit).where(~F.col(TOMBSTONE))
+        return present.select(*MONTHLY_FIELDS.names, origin.alias("origin"))

@@ -69,7 +69,8 @@ class CustomerScorer(UpdateMerger):
         """Merge the batch, rescore its customers, and remove those who have no rows left."""
         commit = self.monthly.merge(batch, token)
         panel = self.monthly.panel(self.monthly.customers_changed_in(commit))
-        rows = engineer_features(fill_panel(panel), CategoryCodes.load(self.spark, self._codes_path))
+        codes = CategoryCodes.load(self.spark, self._codes_path)
+        rows = engineer_features(fill_panel(panel), codes)
         scored = (
             rows.withColumn("last_date", F.max("date").over(Window.partitionBy("customer_id")))
             .where(F.col("date") == F.col("last_date"))

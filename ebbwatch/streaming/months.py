@@ -40,7 +40,8 @@ class RollingMeans(StreamJob):
         """Merge the batch into the recent rows of the customers it names."""
         arrived = keyed_rows(batch).drop("churn")
         stored = self.customers.read(among(arrived.select("customer_id")))
-        rows = latest_deliveries(arrived.unionByName(stored.select("customer_id", F.inline("recent"))))
+        remembered = stored.select("customer_id", F.inline("recent"))
+        rows = latest_deliveries(arrived.unionByName(remembered))
         age = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("date")))
         month = F.struct("date", "row_id", "transaction_amount", "plan_type")
         recent = (

@@ -105,7 +105,7 @@ class LiveMetrics(StreamJob):
 
 def _match(scores: DataFrame, outcomes: DataFrame) -> DataFrame:
     due = scores.withColumn("due", F.add_months("date", "horizon"))
-    known = outcomes.select("customer_id", F.col("date").alias("due"), F.col("churn").alias("label"))
+    known = outcomes.withColumnsRenamed({"date": "due", "churn": "label"})
     return due.join(known, ["customer_id", "due"]).select(
         "horizon", "date", "label", predicted_class().alias("prediction")
     )

@@ -31,7 +31,7 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
         else:
             pairs = zip(got.to_pylist(), wanted.to_pylist(), strict=True)
             row = next((index for index, (a, b) in enumerate(pairs) if a != b), None)
-            assert row is None, (name, left.slice(row, 1).to_pylist(), right.slice(row, 1).to_pylist())
+            assert row is None, [table.slice(row, 1).to_pylist() for table in (left, right)]
 
 
 def _sorted(table: pa.Table) -> pa.Table:
