@@ -2,13 +2,12 @@
 
 import argparse
 import datetime as dt
-import logging
 from collections.abc import Sequence
 
 from ebbwatch.horizons import DEFAULT_LAST_MONTH, SUPPORTED_STEPS, TWO_MONTHS, Horizon
 from ebbwatch.models.tuning import DEFAULT_SEARCH, SearchSpace
 from ebbwatch.plans.churn_job import INPUT_FORMATS, STAGES, ChurnJob
-from ebbwatch.session import open_session
+from ebbwatch.session import log_progress, open_session
 
 
 def year_month(text: str) -> dt.date:
@@ -63,7 +62,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     except ValueError as error:
         parser.error(str(error))
     horizons = [Horizon(steps, args.last_month) for steps in args.horizons]
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("ebbwatch").setLevel(logging.INFO)
+    log_progress()
     job = ChurnJob(open_session(), args.input, args.output, args.format, search)
     job.run(horizons, args.stop_after)

@@ -56,16 +56,21 @@ def feature_vector(rows: DataFrame, features: Sequence[str]) -> Column:
 
 
 def training_examples(
-    rows: DataFrame, features: Sequence[str], label: str, keep: Sequence[str] = ()
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    keep: Sequence[str] = (),
+    concurrent_fits: int = 1,
 ) -> DataFrame:
     """Checkpointed ``features`` vectors and labels, laid out for hundreds of passes.
 
-    Tasks are sized by the row count, and rows are put in key order so that a fit does not depend
-    on how its input happened to be stored.
+    Every task adds a fixed cost to every pass, so a fit gets no more tasks than its share of the
+    cores unless its rows need them. Rows are put in key order, so that a fit does not depend on
+    how its input happened to be stored.
     """
     vector = feature_vector(rows, features)
     count = rows.count()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / concurrent_fits)
     tasks = max(1, min(cores, math.ceil(count / MIN_ROWS_PER_TASK)), count // MAX_ROWS_PER_TASK)
     return checkpoint(
         rows.repartition(tasks, *KEY)
@@ -113,13 +118,21 @@ class ChurnModel:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, label: str, codes: CategoryCodes, settings: TreeSettings
+        cls,
+        rows: DataFrame,
+        label: str,
+        codes: CategoryCodes,
+        settings: TreeSettings,
+        concurrent_fits: int = 1,
     ) -> "ChurnModel":
-        """Learn ``label`` from every feature column of ``rows``, encoding text with ``codes``."""
+        """Learn ``label`` from every feature column of ``rows``, encoding text with ``codes``.
+
+        ``concurrent_fits`` says how many fits, this one included, share the cluster meanwhile.
+        """
         encoded = codes.encode(rows)
         features = feature_names(encoded)
-        trees = fit_trees(training_examples(encoded, features, label), len(features), settings)
-        return cls(trees, label, features, codes, settings)
+        examples = training_examples(encoded, features, label, concurrent_fits=concurrent_fits)
+        return cls(fit_trees(examples, len(features), settings), label, features, codes, settings)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probability`` and ``prediction`` to every row, missing features or not."""
@@ -144,6 +157,7 @@ class ChurnModel:
         """Write the model into ``folder``, replacing an earlier one."""
         self.trees.write().overwrite().save(f"{folder}/trees")
         description = {
+            "trees_id": self.trees.uid,
             "label": self.label,
             "features": self.features,
             "codes": asdict(self.codes),
@@ -153,10 +167,13 @@ class ChurnModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ChurnModel":
-        """Read a model written by ``save``."""
+        """Read a model written by ``save``. One that was only half replaced is refused."""
         description = files.read_json(spark, f"{folder}/model.json")
+        trees = GBTClassificationModel.load(f"{folder}/trees")
+        if trees.uid != description["trees_id"]:
+            raise ValueError(f"the trees in {folder} do not belong to its model.json")
         return cls(
-            GBTClassificationModel.load(f"{folder}/trees"),
+            trees,
             description["label"],
             description["features"],
             CategoryCodes(**description["codes"]),

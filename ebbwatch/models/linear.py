@@ -1,17 +1,13 @@
-"""Logistic regressions: a readable baseline for the trees, and a correction for outside scores."""
+"""A logistic regression, as a readable baseline for the trees."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.numbers import logit, softplus
-
-PROBABILITY_CLIP = (0.0001, 0.9999)
-
 
 class Term(NamedTuple):
     """One coefficient of a linear model, on the scale ``(value - center) / spread``."""
@@ -22,28 +18,12 @@ class Term(NamedTuple):
     coefficient: float | None
 
 
-class Calibration(NamedTuple):
-    """A linear correction of log-odds, with the mean log-loss without and with it."""
-
-    score_count: int
-    slope: float | None
-    intercept: float | None
-    loss_before: float
-    loss_after: float | None
-
-
-def _fit(examples: DataFrame, l2_penalty: float) -> LogisticRegressionModel:
-    """Minimise the weighted mean log-loss plus ``l2_penalty`` times the squared coefficients."""
-    return LogisticRegression(
-        regParam=2 * l2_penalty, standardization=False, weightCol="weight", tol=1e-12, maxIter=500
-    ).fit(examples)
-
-
 def fit_standardised(
     rows: DataFrame, features: Sequence[str], label: str, l2_penalty: float
 ) -> list[Term]:
     """A ridge logistic regression on standardised features, with missing values at the centre.
 
+    It minimises the mean log-loss plus ``l2_penalty`` times the squared feature coefficients.
     The last term is the intercept. Without both classes there is no finite best fit, and all
     coefficients are None.
     """
@@ -59,46 +39,11 @@ def fit_standardised(
             for name, center, spread in zip(features, centers, spreads, strict=True)
         )
         examples = rows.select(
-            array_to_vector(F.array(*standardised)).alias("features"),
-            F.col(label).alias("label"),
-            F.lit(1.0).alias("weight"),
+            array_to_vector(F.array(*standardised)).alias("features"), F.col(label).alias("label")
         )
-        model = _fit(examples, l2_penalty)
+        model = LogisticRegression(
+            regParam=2 * l2_penalty, standardization=False, tol=1e-12, maxIter=500
+        ).fit(examples)
         coefficients = [*model.coefficients.toArray().tolist(), model.intercept]
     columns = [*features, "intercept"], [*centers, None], [*spreads, None], coefficients
     return [Term(*values) for values in zip(*columns, strict=True)]
-
-
-def fit_calibration(levels: DataFrame) -> Calibration | None:
-    """Platt scaling, from the ``positives`` and ``negatives`` at each ``probability``.
-
-    Returns None without scores. Unless the two classes' scores overlap there is no unique finite
-    best correction, and only the count and the loss before are given.
-    """
-    lowest, highest = (F.lit(bound) for bound in PROBABILITY_CLIP)
-    log_odds = logit(F.least(F.greatest("probability", lowest), highest))
-    positives, negatives = F.col("positives"), F.col("negatives")
-    of_leavers, of_stayers = F.when(positives > 0, log_odds), F.when(negatives > 0, log_odds)
-
-    def mean_loss(margin: Column) -> Column:
-        total = F.sum(positives * softplus(-margin) + negatives * softplus(margin))
-        return total / F.sum(positives + negatives)
-
-    count, loss_before, classes_overlap = levels.agg(
-        F.sum(positives + negatives),
-        mean_loss(log_odds),
-        (F.min(of_leavers) < F.max(of_stayers)) & (F.min(of_stayers) < F.max(of_leavers)),
-    ).first()
-    if not count:
-        return None
-    if not classes_overlap:
-        return Calibration(count, None, None, loss_before, None)
-
-    examples = levels.select(
-        array_to_vector(F.array(log_odds)).alias("features"),
-        F.posexplode(F.array(negatives, positives)).alias("label", "weight"),
-    )
-    model = _fit(examples.where(F.col("weight") > 0), l2_penalty=0.0)
-    slope, intercept = float(model.coefficients[0]), model.intercept
-    loss_after = levels.agg(mean_loss(slope * log_odds + intercept)).first()[0]
-    return Calibration(count, slope, intercept, loss_before, min(loss_after, loss_before))

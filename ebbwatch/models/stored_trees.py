@@ -104,20 +104,21 @@ class StoredTrees:
             return kernel(trees, batch)
 
         values = (F.col(name) if name in features else F.lit(None) for name in self.inputs)
-        vector = F.array(*(value.cast("double") for value in values)).cast("array<double>")
-        return walk_trees(vector)
+        fields = (value.cast("double").alias(f"input_{at}") for at, value in enumerate(values))
+        return walk_trees(F.struct(*fields))
 
 
 def _build_tree(nodes: Mapping[int, Row], inputs: list[str]) -> Tree:
     """Link up one tree. A path ends where a node has no feature or lacks the chosen child."""
     weights, credits = [], []
+    end_number = np.min_scalar_type(len(nodes)).type
 
-    def end(weight: float, credit: Mapping[str, float]) -> int:
+    def end(weight: float, credit: Mapping[str, float]) -> np.unsignedinteger:
         weights.append(weight)
         credits.append([credit.get(name, math.nan) for name in inputs])
-        return len(weights) - 1
+        return end_number(len(weights) - 1)
 
-    def descend(node: Row, credit: Mapping[str, float]) -> Split | int:
+    def descend(node: Row, credit: Mapping[str, float]) -> Split | np.unsignedinteger:
         if node.feature is None:
             return end(node.weight, credit)
         branches = []

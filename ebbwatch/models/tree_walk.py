@@ -14,37 +14,39 @@ from pyspark import cloudpickle
 
 
 class Split(NamedTuple):
-    """A test on one input. Each branch is a further test or the number of the path's end."""
+    """A test on one input. Each branch is a further test or the number of the path's end.
+
+    Ends are numbered in the narrowest unsigned type, since the walk is bound by memory traffic.
+    """
 
     input: int
     threshold: float
     missing_left: bool
-    left: "Split | int"
-    right: "Split | int"
+    left: "Split | np.unsignedinteger"
+    right: "Split | np.unsignedinteger"
 
 
 class Tree(NamedTuple):
     """A tree, with per end: the log-odds it adds, and each input's credit on the way, or NaN."""
 
-    root: Split | int
+    root: Split | np.unsignedinteger
     weights: np.ndarray
     credits: np.ndarray
 
 
-def _by_input(batch: pa.Array) -> np.ndarray:
-    """A batch of equally long lists as one contiguous vector per input, with NaN for null."""
-    values = batch.flatten().to_numpy(zero_copy_only=False)
-    return np.ascontiguousarray(values.reshape(len(batch), -1).T)
+def _by_input(batch: pa.StructArray) -> list[np.ndarray]:
+    """One vector per input, with NaN for null."""
+    return [values.to_numpy(zero_copy_only=False) for values in batch.flatten()]
 
 
-def _ends(node: Split | int, inputs: np.ndarray) -> np.ndarray:
+def _ends(node: Split | np.unsignedinteger, inputs: list[np.ndarray]) -> np.ndarray:
     """The end that each row reaches. Missing values are NaN, for which comparisons are false."""
-    if isinstance(node, int):
-        return np.int32(node)
+    if not isinstance(node, Split):
+        return node
     values = inputs[node.input]
-    goes_left = ~(values >= node.threshold) if node.missing_left else values < node.threshold
+    goes_right = values >= node.threshold if node.missing_left else ~(values < node.threshold)
     left, right = _ends(node.left, inputs), _ends(node.right, inputs)
-    return right + goes_left * (left - right)
+    return left + goes_right.view(np.uint8) * (right - left)
 
 
 def _as_lists(matrix: np.ndarray) -> pa.Array:
@@ -53,26 +55,27 @@ def _as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), from_pandas=True))
 
 
-def margins(trees: Sequence[Tree], batch: pa.Array) -> pa.Array:
+def margins(trees: Sequence[Tree], batch: pa.StructArray) -> pa.Array:
     """Each row's summed log-odds."""
     inputs, total = _by_input(batch), np.zeros(len(batch))
     for tree in trees:
-        total += tree.weights[_ends(tree.root, inputs)]
+        total += tree.weights.take(_ends(tree.root, inputs))
     return pa.array(total)
 
 
-def running_margins(trees: Sequence[Tree], batch: pa.Array) -> pa.Array:
+def running_margins(trees: Sequence[Tree], batch: pa.StructArray) -> pa.Array:
     """Each row's summed log-odds after every tree."""
     inputs, added = _by_input(batch), np.zeros((len(trees), len(batch)))
     for index, tree in enumerate(trees):
-        added[index] = tree.weights[_ends(tree.root, inputs)]
+        added[index] = tree.weights.take(_ends(tree.root, inputs))
     return _as_lists(added.cumsum(axis=0).T)
 
 
-def contributions(trees: Sequence[Tree], batch: pa.Array) -> pa.Array:
+def contributions(trees: Sequence[Tree], batch: pa.StructArray) -> pa.Array:
     """Each row's summed credit per input; null for inputs that none of its paths tested."""
     inputs = _by_input(batch)
-    total, credited = np.zeros(inputs.T.shape), np.zeros(inputs.T.shape, dtype=bool)
+    total = np.zeros((len(batch), len(inputs)))
+    credited = np.zeros(total.shape, dtype=bool)
     for tree in trees:
         ends = _ends(tree.root, inputs)
         total += np.nan_to_num(tree.credits).take(ends, axis=0)

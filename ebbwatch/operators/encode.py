@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.schemas import text_columns
 from ebbwatch.sources import files
+from ebbwatch.sources.tables import small_table
 
 MAX_ORDINAL_VALUES = 4
 MAX_NAMED_COLUMNS = 1_000
@@ -97,10 +98,16 @@ def fit_plan_codes(filled: DataFrame) -> CategoryCodes:
 
 def text_cardinality(rows: DataFrame, keys: Sequence[str] = ("customer_id",)) -> DataFrame:
     """Per text column: exact distinct and null counts, and whether ordinal codes would fit."""
+    columns = text_columns(rows)
+    # These keep the columns of an empty table in the report.
+    zero_counts = small_table(
+        rows.sparkSession, [(name, 0) for name in columns], "column_name string, count bigint"
+    )
     value_counts = (
-        rows.unpivot([], text_columns(rows), "column_name", "value")
+        rows.unpivot([], columns, "column_name", "value")
         .groupBy("column_name", "value")
         .count()
+        .unionByName(zero_counts, allowMissingColumns=True)
     )
     nulls = F.when(F.col("value").isNull(), F.col("count")).otherwise(0)
     is_small = F.col("distinct_count") <= MAX_ORDINAL_VALUES

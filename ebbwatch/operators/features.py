@@ -1,23 +1,27 @@
 """The feature sets that churn models learn from."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.months import calendar_features, month_index, month_start
 from ebbwatch.horizons import HORIZONS, LABELS, Horizon
-from ebbwatch.operators.encode import CategoryCodes
-from ebbwatch.operators.impute import fill_panel_from_past, frequency_rank, past_rows
+from ebbwatch.operators.encode import CategoryCodes, fit_plan_codes
+from ebbwatch.operators.impute import fill_panel, fill_panel_from_past, frequency_rank, past_rows
 from ebbwatch.operators.panel import keep_latest, keyed_rows, with_finite_amounts
 from ebbwatch.operators.plan_history import PLAN_MONTHS, plan_history_columns
 from ebbwatch.operators.windows import (
+    RECENT_AMOUNTS,
     ROLLING_MEANS,
     customer_history,
     label_columns,
-    with_rolling_means,
+    recent_amounts,
+    rolling_means_of,
 )
-from ebbwatch.schemas import KEY
+from ebbwatch.schemas import KEY, MONTHLY_FIELDS, require_columns, text_columns
+from ebbwatch.sources.workspace import persisted
 
 NOT_FEATURES = (*KEY, "churn", *LABELS)
 SPEND_FEATURES = ("transaction_amount", *ROLLING_MEANS)
@@ -41,34 +45,50 @@ def engineer_features(
     Fills, mode and plan counts see the customer's whole history, later rows included; use
     ``point_in_time_features`` where that look-ahead would flatter a model.
     """
-    return (
-        codes.encode(filled)
-        .withColumns(label_columns(customer_history()) | calendar_features())
-        .transform(with_rolling_means)
-        .withColumns(plan_history_columns(plan_months))
-    )
+    return _with_history_features(codes.encode(filled), plan_history_columns(plan_months))
+
+
+@contextmanager
+def prepared(panel: DataFrame) -> Iterator[tuple[DataFrame, CategoryCodes]]:
+    """Fill a panel and fit its codes; yields its feature rows, to be used within the block.
+
+    Extra columns of the panel are carried along, and encoded if they are text. The filled rows
+    are cached as partitioned by customer, so neither the fit nor the features shuffle them again.
+    """
+    extra_text = text_columns(require_columns(panel, MONTHLY_FIELDS), MONTHLY_FIELDS.names)
+    with persisted(fill_panel(panel)) as filled:
+        codes = fit_plan_codes(filled) | CategoryCodes.fit(filled, extra_text)
+        yield engineer_features(filled, codes), codes
 
 
 def point_in_time_features(panel: DataFrame) -> DataFrame:
     """Labels, and features that use only what was known at each row's date. Plans stay text."""
     past = past_rows("customer_id")
     leading_plan = F.min(frequency_rank("plan_type", F.col("_on_plan"))).over(past)
+    plan_history = {
+        "plan_type_mode": leading_plan["plan_type"],
+        "months_seen": F.count("*").over(past),
+        "months_on_plan": F.col("_on_plan"),
+    }
     return (
         fill_panel_from_past(panel)
         .withColumn("_on_plan", F.count("*").over(past_rows("customer_id", "plan_type")))
-        .withColumns(label_columns(customer_history()) | calendar_features())
-        .transform(with_rolling_means)
-        .withColumns(
-            {
-                "plan_type_mode": leading_plan["plan_type"],
-                "months_seen": F.count("*").over(past),
-                "months_on_plan": F.col("_on_plan"),
-            }
-        )
+        .transform(_with_history_features, plan_history)
         .drop("_on_plan")
     )
 
 
+def _with_history_features(filled: DataFrame, plan_history: dict[str, Column]) -> DataFrame:
+    """Add labels, calendar, trailing means and ``plan_history`` in one pass over each history."""
+    history = customer_history()
+    derived = calendar_features() | rolling_means_of(RECENT_AMOUNTS)
+    return (
+        filled.withColumns(label_columns(history) | recent_amounts(history) | plan_history)
+        .withColumns(derived)
+        .select(*filled.columns, *LABELS, *derived, *plan_history)
+    )
+
+
 def features_by_calendar_month(rows: DataFrame) -> DataFrame:
     """Labels and trailing means that count calendar months, so that gaps do not stretch them.
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ebbwatch.operators.skew import salted_lookup
+from ebbwatch.operators.windows import all_rows
 from ebbwatch.schemas import UNKNOWN_PLAN
 
 
@@ -31,12 +32,14 @@ def fill_panel(panel: DataFrame) -> DataFrame:
 
     The result is partitioned by customer, so the feature windows that follow need no shuffle.
     """
-    usual_plan = F.mode("plan_type", deterministic=True).over(Window.partitionBy("customer_id"))
-    same_plan = Window.partitionBy("customer_id", "plan_type")
-    return (
-        panel.repartition("customer_id")
-        .withColumn("transaction_amount", _filled_amount(same_plan))
-        .withColumn("plan_type", F.coalesce("plan_type", usual_plan, F.lit(UNKNOWN_PLAN)))
+    by_plan = Window.partitionBy("customer_id").orderBy("plan_type")
+    same_plan = by_plan.rangeBetween(Window.currentRow, Window.currentRow)
+    usual_plan = F.mode("plan_type", deterministic=True).over(all_rows(by_plan))
+    return panel.withColumns(
+        {
+            "transaction_amount": _filled_amount(same_plan),
+            "plan_type": F.coalesce("plan_type", usual_plan, F.lit(UNKNOWN_PLAN)),
+        }
     )
 
 

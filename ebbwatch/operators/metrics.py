@@ -46,6 +46,13 @@ def with_precision_recall(counts: DataFrame) -> DataFrame:
     )
 
 
+def log_loss(label: Column | str = "label") -> Column:
+    """Minus the logarithm of the probability given to ``label``, kept finite."""
+    probability = F.col("probability")
+    given = F.when(F.equal_null(label, F.lit(1)), probability).otherwise(1 - probability)
+    return -F.log(F.greatest(given, F.lit(SMALLEST_PROBABILITY)))
+
+
 def evaluate(rows: DataFrame, groups: Sequence[Column | str] = ()) -> DataFrame:
     """Confusion counts, precision and recall per group; without groups, always one row."""
     return with_precision_recall(rows.groupBy(*groups).agg(*confusion_counts()))
@@ -125,11 +132,7 @@ def ranking_measures(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     caught, false_alarms = F.col("running_positives"), F.col("running_negatives")
     ordered_pairs = F.sum(negatives * (caught - positives / 2))
     precisions = F.sum(positives * caught / (caught + false_alarms))
-    probability, floor = F.col("probability"), F.lit(SMALLEST_PROBABILITY)
-    loss = -F.sum(
-        positives * F.log(F.greatest(probability, floor))
-        + negatives * F.log(F.greatest(1 - probability, floor))
-    )
+    loss = F.sum(positives * log_loss(F.lit(1)) + negatives * log_loss(F.lit(0)))
     score_count = F.sum(F.col("positives") + F.col("negatives"))
     return levels.groupBy(*groups).agg(
         score_count.alias("score_count"),

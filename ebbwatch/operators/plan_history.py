@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ebbwatch.operators.encode import MAX_ORDINAL_VALUES, fit_plan_codes, value_name
 from ebbwatch.operators.impute import usual_plan_by_count
 from ebbwatch.operators.skew import salted_lookup
+from ebbwatch.operators.windows import all_rows, customer_history
 from ebbwatch.sources.workspace import checkpoint, persisted
 
 # Each plan-count feature, with the plan code it counts.
@@ -21,7 +22,7 @@ def named_plan_months(plans: Sequence[str]) -> dict[str, int]:
 
 def plan_history_columns(plan_months: Mapping[str, int]) -> dict[str, Column]:
     """The customer's commonest plan code and rows per code, over a panel with coded plans."""
-    customer = Window.partitionBy("customer_id")
+    customer = all_rows(customer_history())
     return {
         "plan_type_mode": F.mode("plan_type", deterministic=True).over(customer),
         **{

@@ -1,13 +1,16 @@
 """Checks of raw monthly rows against what the jobs assume about them."""
 
+import string
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.months import month_index, month_start
 from ebbwatch.functions.numbers import finite
 from ebbwatch.horizons import SUPPORTED_STEPS
+from ebbwatch.operators.impute import frequency_rank
 from ebbwatch.operators.panel import keyed_rows, with_finite_amounts
-from ebbwatch.operators.windows import customer_history
+from ebbwatch.operators.windows import all_rows, customer_history
 from ebbwatch.schemas import KEY, TABLES, require_columns
 
 
@@ -103,3 +106,67 @@ def measure_label_reach(panel: DataFrame) -> DataFrame:
         .groupBy("horizon", months_ahead.alias("months_ahead"))
         .agg(F.count("*").alias("row_count"), F.avg("label").alias("label_rate"))
     )
+
+
+def find_lookalike_ids(rows: DataFrame) -> DataFrame:
+    """The ids that differ from a more frequent one only in ASCII case and outer spaces."""
+    folded = F.translate(F.trim("customer_id"), string.ascii_uppercase, string.ascii_lowercase)
+    spellings = (
+        rows.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("folded", folded)
+    )
+    leader = F.min(frequency_rank("customer_id", F.col("row_count")))
+    leaders = (
+        spellings.groupBy("folded")
+        .agg(
+            leader["customer_id"].alias("likely_id"),
+            F.max("row_count").alias("likely_id_rows"),
+            F.count("*").alias("spellings"),
+        )
+        .where(F.col("spellings") > 1)
+    )
+    return (
+        spellings.join(leaders, "folded")
+        .where(F.col("customer_id") != F.col("likely_id"))
+        .drop("folded", "spellings")
+    )
+
+
+def find_suspect_amounts(panel: DataFrame, factor: float) -> DataFrame:
+    """The amounts at least ``factor`` times the customer's median positive amount."""
+    amount = F.col("transaction_amount")
+    return (
+        panel.where(amount > 0)
+        .select(*KEY, amount)
+        .withColumn("usual_amount", F.median(amount).over(Window.partitionBy("customer_id")))
+        .where(amount >= factor * F.col("usual_amount"))
+    )
+
+
+def measure_fill_errors(panel: DataFrame) -> DataFrame:
+    """Per plan and churn flag: how far off two ways of filling would be on the known amounts.
+
+    Each amount with an earlier one on the same plan is hidden in turn. It is guessed by the mean
+    of the customer's other amounts on that plan, as the fill does, and by the one just before it.
+    """
+    amount = F.col("transaction_amount")
+    same_plan = Window.partitionBy("customer_id", "plan_type").orderBy("date")
+    total, count = F.sum(amount).over(all_rows(same_plan)), F.count("*").over(all_rows(same_plan))
+    guesses = {
+        "plan_mean": F.try_divide(total - amount, count - 1),
+        "previous_amount": F.lag(amount).over(same_plan),
+    }
+    return (
+        panel.where(amount.isNotNull() & F.col("plan_type").isNotNull() & F.col("churn").isin(0, 1))
+        .withColumns(guesses)
+        .where(F.col("previous_amount").isNotNull())
+        .groupBy("plan_type", "churn")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.avg(amount).alias("mean_amount"),
+            F.avg(F.col("plan_mean") - amount).alias("plan_mean_bias"),
+            *(F.avg(F.abs(F.col(name) - amount)).alias(f"{name}_error") for name in guesses),
+        )
+    )

@@ -23,7 +23,7 @@ def sorted_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut the sorted rows into even blocks, numbered in ``BLOCK``, consecutive in ``SEQUENCE``.
 
     Range boundaries differ between evaluations, so the result is checkpointed: every later pass
-    and every retried task sees the same blocks.
+    and every retried task sees the same blocks. Rows that tie in ``order`` share a block.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     places = {BLOCK: F.spark_partition_id(), SEQUENCE: F.monotonically_increasing_id()}

@@ -1,6 +1,6 @@
 """Look-ahead labels and trailing means, and a window that stays parallel within a hot key."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from ebbwatch.operators.skew import HotKeys
 # Each trailing mean of spend, with the number of periods it covers.
 ROLLING_MEANS = {f"transaction_{width}m_avg": width for width in range(3, 8)}
 WIDEST_MEAN = max(ROLLING_MEANS.values())
+RECENT_AMOUNTS = tuple(f"_amount_{back}" for back in range(WIDEST_MEAN))
 
 
 def customer_history() -> WindowSpec:
@@ -24,37 +25,44 @@ def customer_history() -> WindowSpec:
     return Window.partitionBy("customer_id").orderBy("date")
 
 
+def all_rows(window: WindowSpec) -> WindowSpec:
+    """The whole partition. Keeping the order lets Spark fold it into the ordered window's pass."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def label_columns(history: WindowSpec) -> dict[str, Column]:
     """Each horizon's label: the churn flag that many rows later."""
     return {horizon.label: F.lead("churn", horizon.steps).over(history) for horizon in HORIZONS}
 
 
-def recent_amounts(history: WindowSpec) -> Column:
-    """The amounts that the widest mean covers, newest first.
+def recent_amounts(history: WindowSpec) -> dict[str, Column]:
+    """The working columns ``RECENT_AMOUNTS``: what the widest mean covers, newest first.
 
     Spark reads a few offsets much faster than it re-adds five sliding frames on every row.
     """
-    earlier = (F.lag("transaction_amount", back).over(history) for back in range(1, WIDEST_MEAN))
-    return F.array("transaction_amount", *earlier)
+    amount = F.col("transaction_amount")
+    return {
+        name: F.lag(amount, back).over(history) if back else amount
+        for back, name in enumerate(RECENT_AMOUNTS)
+    }
 
 
-def rolling_means_of(amounts: Column) -> dict[str, Column]:
-    """The trailing means of a newest-first array. A null takes a place but is not averaged."""
+def rolling_means_of(amounts: Iterable[Column | str]) -> dict[str, Column]:
+    """The trailing means of newest-first amounts. A null takes a place but is not averaged."""
     total, known, mean_of_first = F.lit(0.0), F.lit(0), {}
-    for place in range(WIDEST_MEAN):
-        amount = F.get(amounts, place)
+    for width, amount in enumerate(amounts, start=1):
         total += F.coalesce(amount, F.lit(0.0))
-        known += amount.isNotNull().cast("int")
-        mean_of_first[place + 1] = F.try_divide(total, known)
+        known += F.isnotnull(amount).cast("int")
+        mean_of_first[width] = F.try_divide(total, known)
     return {name: mean_of_first[width] for name, width in ROLLING_MEANS.items()}
 
 
 def with_rolling_means(panel: DataFrame) -> DataFrame:
     """Add the trailing means of spend to a table with one row per customer and date."""
     return (
-        panel.withColumn("_amounts", recent_amounts(customer_history()))
-        .withColumns(rolling_means_of(F.col("_amounts")))
-        .drop("_amounts")
+        panel.withColumns(recent_amounts(customer_history()))
+        .withColumns(rolling_means_of(RECENT_AMOUNTS))
+        .drop(*RECENT_AMOUNTS)
     )
 
 

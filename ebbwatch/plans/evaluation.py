@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.months import month_start
 from ebbwatch.horizons import FIRST_VALIDATION_DAY, HORIZONS, SUPPORTED_STEPS
-from ebbwatch.models.linear import fit_calibration
-from ebbwatch.operators import metrics
+from ebbwatch.models.calibration import fit_calibration
+from ebbwatch.operators import alerts, metrics
 from ebbwatch.operators.retention import plan_or_unknown
-from ebbwatch.operators.scores import label_scores
+from ebbwatch.operators.scores import current_scores, label_scores
+from ebbwatch.plans.features import read_panel
 from ebbwatch.schemas import KEY
 from ebbwatch.session import run_concurrently
 from ebbwatch.sources.outputs import HorizonOutputs
@@ -85,6 +86,17 @@ def lift_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.gains_by_decile(read_labelled_scores(spark, data_dir), ["horizon"], ties=KEY)
 
 
+def warning_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many months of notice the scores gave before each customer left, if any."""
+    scores = current_scores(read_table(spark, data_dir, "score_log"))
+    return alerts.lead_times(scores, read_panel(spark, data_dir))
+
+
+def warning_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a warning survives to the next score, and so what an any-month verdict is worth."""
+    return alerts.flag_changes(current_scores(read_table(spark, data_dir, "score_log")))
+
+
 def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per horizon: the correction that makes the delivered probabilities match observed churn."""
     scores = read_labelled_scores(spark, data_dir)

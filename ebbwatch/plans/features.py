@@ -14,11 +14,13 @@ from ebbwatch.operators.features import (
     features_by_calendar_month,
     for_horizon,
     point_in_time_features,
+    prepared,
 )
 from ebbwatch.operators.impute import fill_deliveries
 from ebbwatch.operators.panel import keyed_rows, to_panel, with_finite_amounts
 from ebbwatch.operators.plan_history import plan_usage, with_plan_history
 from ebbwatch.operators.windows import (
+    RECENT_AMOUNTS,
     WIDEST_MEAN,
     customer_history,
     label_columns,
@@ -28,7 +30,7 @@ from ebbwatch.operators.windows import (
 )
 from ebbwatch.schemas import KEY
 from ebbwatch.sources.tables import read_table, write_table
-from ebbwatch.sources.workspace import new_folder
+from ebbwatch.sources.workspace import checkpoint, new_folder
 from ebbwatch.stores.feature_table import FeatureTable
 
 
@@ -45,6 +47,12 @@ def build_feature_table(
     return FeatureTable(spark, f"{output_dir}/features").build(read_panel(spark, data_dir))
 
 
+def prepare_period(spark: SparkSession, data_dir: str, period: Column) -> DataFrame:
+    """The feature rows of one period. They reflect whole histories, but only they are stored."""
+    with prepared(read_panel(spark, data_dir)) as (rows, _):
+        return checkpoint(rows.where(period))
+
+
 def preprocess_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -61,25 +69,26 @@ def temporal_split(
     """Write each horizon's training, validation and test sets, and list where every row went."""
     horizons = [Horizon(step) for step in steps]
     output_dir = output_dir or new_folder(spark, "splits")
-    rows = build_feature_table(spark, data_dir, output_dir).read()
-    listings = []
-    for horizon in horizons:
-        sets = rows.select(
-            *KEY,
-            *feature_names(rows),
-            F.col(horizon.label).alias("label"),
-            horizon.is_usable().alias("is_usable"),
-            horizon.split_name().alias("split_name"),
-        )
-        stored = write_table(sets, f"{output_dir}/splits_{horizon.name}", ["split_name"])
-        listings.append(
-            stored.select(
-                F.lit(horizon.steps).alias("horizon"), *KEY, "split_name", "label", "is_usable"
-            )
-        )
+    with prepared(read_panel(spark, data_dir)) as (rows, codes):
+        listings = [_write_splits(rows, horizon, output_dir) for horizon in horizons]
+    codes.save(spark, f"{output_dir}/split_codes.json")
     return reduce(DataFrame.unionByName, listings)
 
 
+def _write_splits(rows: DataFrame, horizon: Horizon, output_dir: str) -> DataFrame:
+    sets = rows.select(
+        *KEY,
+        *feature_names(rows),
+        F.col(horizon.label).alias("label"),
+        horizon.is_usable().alias("is_usable"),
+        horizon.split_name().alias("split_name"),
+    )
+    stored = write_table(sets, f"{output_dir}/splits_{horizon.name}", ["split_name"])
+    return stored.select(
+        F.lit(horizon.steps).alias("horizon"), *KEY, "split_name", "label", "is_usable"
+    )
+
+
 def stratified_folds(spark: SparkSession, data_dir: str, folds: int = 10) -> DataFrame:
     """The two-month training rows in unshuffled cross-validation folds with equal class shares."""
     labelled = read_panel(spark, data_dir).withColumns(label_columns(customer_history()))
@@ -117,11 +126,11 @@ def rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.select("row_id", *KEY, "transaction_amount"),
         "customer_id",
         ["date", "row_id"],
-        lambda history: {"amounts": recent_amounts(history)},
+        recent_amounts,
         before=WIDEST_MEAN - 1,
     )
-    features = calendar_features() | rolling_means_of(F.col("amounts"))
-    return with_history.withColumns(features).drop("transaction_amount", "amounts")
+    features = calendar_features() | rolling_means_of(RECENT_AMOUNTS)
+    return with_history.withColumns(features).drop("transaction_amount", *RECENT_AMOUNTS)
 
 
 def fill_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:

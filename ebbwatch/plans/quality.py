@@ -9,7 +9,10 @@ from ebbwatch.operators.encode import text_cardinality
 from ebbwatch.operators.quality import (
     check_deliveries,
     find_gaps,
+    find_lookalike_ids,
     find_repeated_keys,
+    find_suspect_amounts,
+    measure_fill_errors,
     measure_label_reach,
 )
 from ebbwatch.operators.sketches import heavy_keys
@@ -39,6 +42,21 @@ def label_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_label_reach(read_panel(spark, data_dir))
 
 
+def lookalike_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids that are probably mistyped, and so split one customer's history in two."""
+    return find_lookalike_ids(read_table(spark, data_dir, "customer_months"))
+
+
+def suspect_amounts(spark: SparkSession, data_dir: str, factor: float = 100.0) -> DataFrame:
+    """Amounts that are probably in the wrong unit; each inflates fills and seven months' means."""
+    return find_suspect_amounts(read_panel(spark, data_dir), factor)
+
+
+def fill_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a customer's plan mean stands in for a missing amount, before and after churn."""
+    return measure_fill_errors(read_panel(spark, data_dir))
+
+
 def column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct counts of all text columns, and which are small enough for ordinal codes."""
     reports = (

@@ -1,5 +1,6 @@
 """Scoring with imported models, and turning delivered scores into what the business acts on."""
 
+import operator
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.numbers import sigmoid
 from ebbwatch.horizons import FIRST_VALIDATION_DAY, HORIZONS, TWO_MONTHS
 from ebbwatch.models.stored_trees import StoredTrees
-from ebbwatch.operators.features import for_horizon
+from ebbwatch.operators.features import for_horizon, prepared
 from ebbwatch.operators.scores import (
     SCORE_KEY,
     current_scores,
@@ -21,7 +22,7 @@ from ebbwatch.operators.scores import (
     with_verdict,
 )
 from ebbwatch.operators.windows import customer_history, label_columns
-from ebbwatch.plans.features import build_feature_table, read_panel
+from ebbwatch.plans.features import prepare_period, read_panel
 from ebbwatch.schemas import KEY
 from ebbwatch.sources.outputs import HorizonOutputs
 from ebbwatch.sources.tables import read_table, write_table
@@ -35,21 +36,22 @@ def score_stored_trees(
 ) -> DataFrame:
     """Score the whole history with each horizon's imported boosted-tree model."""
     output_dir = output_dir or new_folder(spark, "stored-tree-scores")
-    rows = build_feature_table(spark, data_dir, output_dir).read()
     nodes = read_table(spark, data_dir, "tree_nodes")
-    scores = []
-    for horizon in HORIZONS:
-        margin = StoredTrees.load(nodes, horizon.steps).margin(rows)
-        scores += [
-            sigmoid(margin).alias(f"probability_{horizon.steps}m"),
-            (margin > 0).cast("int").alias(f"prediction_{horizon.steps}m"),
-        ]
-    return write_table(rows.select(*KEY, *scores), f"{output_dir}/scores")
+    with prepared(read_panel(spark, data_dir)) as (rows, _):
+        scores = []
+        for horizon in HORIZONS:
+            margin = StoredTrees.load(nodes, horizon.steps).margin(rows)
+            scores += [
+                sigmoid(margin).alias(f"probability_{horizon.steps}m"),
+                (margin > 0).cast("int").alias(f"prediction_{horizon.steps}m"),
+            ]
+        return write_table(rows.select(*KEY, *scores), f"{output_dir}/scores")
 
 
 def stored_trees_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each imported model's validation quality after every tree, to choose how many to keep."""
-    rows = build_feature_table(spark, data_dir).read()
+    validates = reduce(operator.or_, (horizon.periods()["validation"] for horizon in HORIZONS))
+    rows = prepare_period(spark, data_dir, validates)
     nodes = read_table(spark, data_dir, "tree_nodes")
     curves = (
         StoredTrees.load(nodes, horizon.steps)
@@ -63,8 +65,7 @@ def stored_trees_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_stored_scores(spark: SparkSession, data_dir: str, reasons: int = 3) -> DataFrame:
     """For each test row, the features that moved the imported two-month model's score most."""
     trees = StoredTrees.load(read_table(spark, data_dir, "tree_nodes"), TWO_MONTHS.steps)
-    rows = build_feature_table(spark, data_dir).read()
-    return trees.top_reasons(TWO_MONTHS.test_rows(rows), reasons)
+    return trees.top_reasons(prepare_period(spark, data_dir, TWO_MONTHS.periods()["test"]), reasons)
 
 
 def final_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +117,9 @@ def publish_predictions(
 ) -> DataFrame:
     """Publish the prepared test rows as CSV, with their delivered prediction and the verdict."""
     outputs = HorizonOutputs(spark, output_dir or new_folder(spark, "published"), TWO_MONTHS)
-    rows = for_horizon(build_feature_table(spark, data_dir, outputs.folder).read(), TWO_MONTHS)
     scores = scores_to_act_on(read_table(spark, data_dir, "score_log"), TWO_MONTHS)
     predictions = scores.select(*KEY, predicted_class().alias("prediction"))
-    outputs.write_predictions(with_verdict(TWO_MONTHS.test_rows(rows).join(predictions, list(KEY))))
+    with prepared(read_panel(spark, data_dir)) as (rows, _):
+        test_rows = for_horizon(TWO_MONTHS.test_rows(rows), TWO_MONTHS)
+        outputs.write_predictions(with_verdict(test_rows.join(predictions, list(KEY))))
     return outputs.read_predictions()

@@ -1,20 +1,18 @@
 -- Distinct and null counts of every text column.
-WITH cells AS (
-    SELECT 'customer_months' AS table_name, column_name, value
-    FROM customer_months UNPIVOT INCLUDE NULLS (value FOR column_name IN (customer_id, plan_type))
-    UNION ALL
-    SELECT 'month_updates', column_name, value
-    FROM month_updates UNPIVOT INCLUDE NULLS (value FOR column_name IN (customer_id, plan_type))
-    UNION ALL
-    SELECT 'customer_profiles', column_name, value
-    FROM customer_profiles UNPIVOT INCLUDE NULLS (
-        value FOR column_name
-        IN (customer_id, segment, billing_cycle, pay_method, area, support_note)
-    )
+WITH texts (table_name, column_name, cells) AS (
+    SELECT 'customer_months', 'customer_id', list(customer_id) FROM customer_months
+    UNION ALL SELECT 'customer_months', 'plan_type', list(plan_type) FROM customer_months
+    UNION ALL SELECT 'month_updates', 'customer_id', list(customer_id) FROM month_updates
+    UNION ALL SELECT 'month_updates', 'plan_type', list(plan_type) FROM month_updates
+    UNION ALL SELECT 'customer_profiles', 'customer_id', list(customer_id) FROM customer_profiles
+    UNION ALL SELECT 'customer_profiles', 'segment', list(segment) FROM customer_profiles
+    UNION ALL SELECT 'customer_profiles', 'billing_cycle', list(billing_cycle) FROM customer_profiles
+    UNION ALL SELECT 'customer_profiles', 'pay_method', list(pay_method) FROM customer_profiles
+    UNION ALL SELECT 'customer_profiles', 'area', list(area) FROM customer_profiles
+    UNION ALL SELECT 'customer_profiles', 'support_note', list(support_note) FROM customer_profiles
 )
 SELECT table_name, column_name,
-       count(DISTINCT value) AS distinct_count,
-       count(*) - count(value) AS null_count,
-       count(DISTINCT value) < 5 AND column_name <> 'customer_id' AS is_encodable
-FROM cells
-GROUP BY table_name, column_name
+       coalesce(len(list_distinct(cells)), 0) AS distinct_count,
+       coalesce(len(cells) - list_count(cells), 0) AS null_count,
+       distinct_count < 5 AND column_name <> 'customer_id' AS is_encodable
+FROM texts

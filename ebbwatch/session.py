@@ -1,7 +1,10 @@
 """Spark session defaults, and running independent Spark jobs side by side."""
 
+import logging
+import operator
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -20,6 +23,12 @@ def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("ebbwatch").config(map=options).getOrCreate()
 
 
+def log_progress() -> None:
+    """Send the library's progress messages to the console, for the command lines."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("ebbwatch").setLevel(logging.INFO)
+
+
 def run_concurrently[Item, Result](
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int = 4
 ) -> list[Result]:
@@ -34,3 +43,8 @@ def run_concurrently[Item, Result](
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run steps that do not depend on each other side by side, and return their results."""
+    return run_concurrently(spark, operator.call, steps, len(steps))

@@ -1,6 +1,7 @@
 """Small documents and listings on any file system that the session can reach."""
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -39,14 +40,22 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write one JSON file, creating its folder and replacing an earlier file. Dates become text."""
+    """Write one JSON file, creating its folder. Dates become text.
+
+    The file takes its place by a rename, so no reader ever finds half a document.
+    """
     content = json.dumps(document, default=str) + "\n"
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
+    draft = location.suffix(f".{uuid.uuid4().hex}.tmp")
+    stream = file_system.create(draft, False)
     try:
         stream.write(content.encode())
     finally:
         stream.close()
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileUtil.rename(file_system, draft, location, options)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

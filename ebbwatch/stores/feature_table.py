@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.operators.encode import CategoryCodes, fit_plan_codes
-from ebbwatch.operators.features import engineer_features
+from ebbwatch.operators.encode import CategoryCodes
+from ebbwatch.operators.features import engineer_features, prepared
 from ebbwatch.operators.impute import fill_panel
-from ebbwatch.schemas import KEY, MONTHLY_FIELDS, require_columns, text_columns
-from ebbwatch.sources.workspace import persisted
+from ebbwatch.schemas import KEY
 from ebbwatch.stores.keyed_table import TOMBSTONE, KeyedTable
 from ebbwatch.stores.monthly_table import MonthlyTable
 
@@ -22,15 +21,9 @@ class FeatureTable:
         self._codes_path = f"{folder}/codes.json"
 
     def build(self, panel: DataFrame) -> "FeatureTable":
-        """Fit the codes on ``panel`` and replace the table with its features.
-
-        Extra columns of the panel are carried along, and encoded if they are text.
-        """
-        extra_text = text_columns(require_columns(panel, MONTHLY_FIELDS), MONTHLY_FIELDS.names)
-        # The cache keeps its partitioning by customer, so fitting adds no shuffle of the rows.
-        with persisted(fill_panel(panel)) as filled:
-            codes = fit_plan_codes(filled) | CategoryCodes.fit(filled, extra_text)
-            self.rows.replace(engineer_features(filled, codes))
+        """Fit the codes on ``panel`` and replace the table with its features."""
+        with prepared(panel) as (rows, codes):
+            self.rows.replace(rows)
         codes.save(self.spark, self._codes_path)
         return self
 

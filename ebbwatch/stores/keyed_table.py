@@ -1,55 +1,37 @@
-"""A Parquet table that takes upserts and deletions without being rewritten.
+"""Upserts and deletions on plain Parquet, without rewriting the table.
 
-Each commit adds one folder holding only the changed rows, and readers keep the newest row per key.
-A folder counts once Spark has marked it complete, so a stopped write changes nothing. Small folders
-are merged from time to time. There may be many readers but only one writer.
+Changed rows are appended, and readers keep the newest row of each key.
 """
 
-import uuid
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from ebbwatch.sources import files
-from ebbwatch.sources.tables import small_table
+from ebbwatch.stores.append_table import COMMIT, AppendTable
 
-COMMIT = "_commit"
 TOMBSTONE = "_tombstone"
 REPLACED_A_ROW = "_replaced_a_row"
-MAX_SEGMENTS = 16
 MAX_LISTED_KEYS = 200
 
 type Scope = Callable[[DataFrame], DataFrame]
 
 
-class Segment(NamedTuple):
-    """One folder of the table, which holds the outcome of commits ``first`` to ``last``."""
-
-    first: int
-    last: int
-    token: str
-    path: str
-
-
 def among(keys: DataFrame) -> Scope:
     """A scope that narrows a read to the values in the single column of ``keys``.
 
-    A few values become a filter that lets Parquet skip files; more become a semi-join.
+    A few rows become a filter that lets Parquet skip data; more become a semi-join.
     """
     (column,) = keys.columns
-    values = keys.distinct()
-    listed = [value for (value,) in values.take(MAX_LISTED_KEYS + 1)]
+    listed = [value for (value,) in keys.take(MAX_LISTED_KEYS + 1)]
     if len(listed) > MAX_LISTED_KEYS:
-        return lambda rows: rows.join(values, column, "left_semi").select(*rows.columns)
-    is_listed = F.col(column).isin(listed)
+        return lambda rows: rows.join(keys.distinct(), column, "left_semi").select(*rows.columns)
+    is_listed = F.col(column).isin(set(listed))
     return lambda rows: rows.where(is_listed)
 
 
 class KeyedTable:
-    """The table in ``folder``, unique in ``keys``.
+    """The table in ``folder``, unique in ``keys``; ``log`` holds every change made to it.
 
     The greatest ``version`` wins whenever it was committed, so changes may come out of order;
     without one, the latest commit wins. A declared ``schema`` lets an empty table be read.
@@ -63,45 +45,38 @@ class KeyedTable:
         schema: str | None = None,
         version: str | None = None,
     ) -> None:
-        self.spark = spark
-        self.folder = folder
         self.keys = list(keys)
         self._precedence = [version, COMMIT] if version else [COMMIT]
-        stored_columns = f"{schema}, {TOMBSTONE} boolean, {COMMIT} bigint"
-        self._stored_schema = StructType.fromDDL(stored_columns) if schema else None
+        stored_columns = f"{schema}, {TOMBSTONE} boolean" if schema else None
+        self.log = AppendTable(spark, folder, stored_columns, self._condense)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._live_segments())
+        return bool(self.log.segments())
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Readers see the old rows until the new are complete."""
-        commit = self._next_commit()
-        self._write(self._stamp(rows, commit), 0, commit, "replace")
+        self.log.replace(self._as_stored(rows))
 
     def upsert(self, rows: DataFrame, token: str | None = None) -> int:
-        """Commit rows, unique in the keys, and return the commit's number.
+        """Commit rows, unique in the keys, at most once per ``token``; returns the commit's number.
 
-        Rows with a true ``TOMBSTONE`` remove their key. If ``token`` was committed before,
-        nothing is written and that commit's number is returned, so a replayed batch is harmless.
+        Rows with a true ``TOMBSTONE`` remove their key.
         """
-        for segment in self._all_segments():
-            if segment.token == token and files.is_complete(self.spark, segment.path):
-                return segment.last
-        self._merge_small_segments()
-        commit = self._next_commit()
-        stamped = self._stamp(rows, commit).sortWithinPartitions(*self.keys)
-        self._write(stamped, commit, commit, token or "upsert")
-        return commit
+        return self.log.append(self._as_stored(rows), token)
 
     def changes(self, commit: int) -> DataFrame:
         """The rows that one upsert wrote, deletions included."""
-        return self._scan(self._live_segments(commit)[-1:]).where(F.col(COMMIT) == commit)
+        return self.log.changes(commit)
+
+    def customers_changed_in(self, commit: int) -> Scope:
+        """A scope of the customers that one upsert named."""
+        return among(self.changes(commit).select("customer_id"))
 
     def latest(self, scope: Scope | None = None, as_of: int | None = None) -> DataFrame:
         """Every key's deciding row, with its ``TOMBSTONE``, ``COMMIT`` and ``REPLACED_A_ROW``."""
-        segments = self._live_segments(as_of)
-        rows = self._scan(segments)
+        segments = self.log.segments(as_of)
+        rows = self.log.scan(segments)
         if scope is not None:
             rows = scope(rows)
         if len(segments) <= 1:
@@ -117,52 +92,17 @@ class KeyedTable:
         return present.drop(TOMBSTONE, COMMIT, REPLACED_A_ROW)
 
     def compact(self) -> None:
-        """Merge all commits into one folder, so that reads are plain scans again."""
-        live = self._live_segments()
-        if len(live) > 1:
-            self._merge(live)
-
-    def obsolete_folders(self) -> list[str]:
-        """Replaced, merged and unfinished folders, which a retention job may remove."""
-        live = self._live_segments()
-        return [segment.path for segment in self._all_segments() if segment not in live]
-
-    def _all_segments(self) -> list[Segment]:
-        segments = []
-        for name in files.list_names(self.spark, self.folder):
-            if name.startswith("commits_"):
-                _, first, last, _, token = name.split("_", 4)
-                segments.append(Segment(int(first), int(last), token, f"{self.folder}/{name}"))
-        return segments
-
-    def _live_segments(self, as_of: int | None = None) -> list[Segment]:
-        """The fewest complete folders that cover every commit, oldest first."""
-        live: list[Segment] = []
-        for segment in sorted(self._all_segments(), key=lambda it: (it.first, -it.last)):
-            is_covered = bool(live) and segment.first <= live[-1].last
-            is_too_new = as_of is not None and segment.last > as_of
-            if not is_covered and not is_too_new and files.is_complete(self.spark, segment.path):
-                live.append(segment)
-        return live
-
-    def _next_commit(self) -> int:
-        live = self._live_segments()
-        return live[-1].last + 1 if live else 0
-
-    def _merge_small_segments(self) -> None:
-        """Merge the newest folders, leaving alone each older one that outweighs them together."""
-        live = self._live_segments()
-        if len(live) < MAX_SEGMENTS:
-            return
-        sizes = [files.size_in_bytes(self.spark, segment.path) for segment in live]
-        start = 0
-        while start < len(live) - 2 and sizes[start] > sum(sizes[start + 1 :]):
-            start += 1
-        self._merge(live[start:])
-
-    def _merge(self, segments: Sequence[Segment]) -> None:
-        merged = self._resolve(self._scan(segments).repartitionByRange(*self.keys))
-        self._write(merged.drop(REPLACED_A_ROW), segments[0].first, segments[-1].last, "merge")
+        """Store only each key's deciding row, so that reads are plain scans again."""
+        self.log.compact()
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        """Rows in key order, which lets a read of a few keys skip most pages."""
+        if TOMBSTONE not in rows.columns:
+            rows = rows.withColumn(TOMBSTONE, F.lit(False))
+        return rows.sortWithinPartitions(*self.keys)
+
+    def _condense(self, rows: DataFrame) -> DataFrame:
+        return self._resolve(rows.repartitionByRange(*self.keys)).drop(REPLACED_A_ROW)
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         """The winning row of each key, out of at most one per folder."""
@@ -174,22 +114,3 @@ class KeyedTable:
             }
         )
         return ranked.where(F.col("_rank") == 1).drop("_rank")
-
-    def _scan(self, segments: Sequence[Segment]) -> DataFrame:
-        paths = [segment.path for segment in segments]
-        if self._stored_schema is None:
-            if not paths:
-                raise FileNotFoundError(f"no table at {self.folder}")
-            return self.spark.read.parquet(*paths)
-        if not paths:
-            return small_table(self.spark, [], self._stored_schema)
-        return self.spark.read.schema(self._stored_schema).parquet(*paths)
-
-    def _stamp(self, rows: DataFrame, commit: int) -> DataFrame:
-        deleted = F.col(TOMBSTONE) if TOMBSTONE in rows.columns else F.lit(False)
-        stamped = rows.withColumns({TOMBSTONE: deleted, COMMIT: F.lit(commit).cast("bigint")})
-        return stamped if self._stored_schema is None else stamped.to(self._stored_schema)
-
-    def _write(self, rows: DataFrame, first: int, last: int, token: str) -> None:
-        attempt = uuid.uuid4().hex[:8]
-        rows.write.parquet(f"{self.folder}/commits_{first:08d}_{last:08d}_{attempt}_{token}")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ebbwatch.operators.panel import keep_latest, keyless_rows, latest_deliveries
 from ebbwatch.schemas import KEY, MONTHLY_FIELDS, TABLES
-from ebbwatch.stores.keyed_table import COMMIT, REPLACED_A_ROW, TOMBSTONE, KeyedTable, Scope, among
+from ebbwatch.stores.append_table import COMMIT
+from ebbwatch.stores.keyed_table import REPLACED_A_ROW, TOMBSTONE, KeyedTable, Scope, among
 
 
 class MonthlyTable:
@@ -28,9 +29,8 @@ class MonthlyTable:
         )
 
     def load(self, panel: DataFrame) -> None:
-        """Start the table from a panel, clustered so that one customer lies in few files."""
-        clustered = panel.repartitionByRange(*KEY).sortWithinPartitions(*KEY)
-        self.rows.replace(clustered.withColumn("last_update_id", F.lit(None).cast("bigint")))
+        """Start the table from a panel."""
+        self.rows.replace(panel.withColumn("last_update_id", F.lit(None).cast("bigint")))
 
     def merge(self, updates: DataFrame, token: str | None = None) -> int:
         """Apply updates, quarantining those without a key, and return the commit's number."""
@@ -47,7 +47,7 @@ class MonthlyTable:
 
     def customers_changed_in(self, commit: int) -> Scope:
         """A scope of the customers that a merge touched."""
-        return among(self.rows.changes(commit).select("customer_id"))
+        return self.rows.customers_changed_in(commit)
 
     def keys_deleted_in(self, commit: int) -> DataFrame:
         """The currently deleted keys of the customers for whom a merge brought a deletion."""

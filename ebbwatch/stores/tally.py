@@ -6,28 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ebbwatch.stores.keyed_table import TOMBSTONE, KeyedTable
+from ebbwatch.stores.append_table import AppendTable
 
 
 class Tally:
-    """The ``counts`` per key, for report-sized keys such as days. A key at all zeros disappears."""
+    """The ``counts`` per key. A key at all zeros disappears.
+
+    It is meant for report-sized keys such as days: each batch stores all the totals afresh.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, key_schema: str, counts: Sequence[str]
     ) -> None:
         schema = ", ".join([key_schema, *(f"{name} bigint" for name in counts)])
-        self._table = KeyedTable(spark, folder, StructType.fromDDL(key_schema).names, schema)
+        self._table = AppendTable(spark, folder, schema)
+        self._keys = StructType.fromDDL(key_schema).names
         self._counts = counts
 
     def add(self, increments: DataFrame, token: str) -> None:
-        """Add increments, which may be negative or null, at most once per ``token``."""
+        """Add increments, which may be negative, at most once per ``token``."""
         totals = (
-            increments.unionByName(self.read())
-            .groupBy(*self._table.keys)
-            .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in self._counts))
+            increments.select(*self._keys, *self._counts)
+            .unionByName(self.read())
+            .groupBy(*self._keys)
+            .agg(*(F.sum(name).alias(name) for name in self._counts))
+            .where(F.exists(F.array(*self._counts), lambda count: count != 0))
         )
-        is_empty = F.forall(F.array(*self._counts), lambda count: count == 0)
-        self._table.upsert(totals.withColumn(TOMBSTONE, is_empty), token)
+        self._table.replace(totals, token)
 
     def read(self) -> DataFrame:
         """The current counts."""

@@ -16,6 +16,7 @@ from ebbwatch.plans.features import read_panel
 from ebbwatch.sources import files
 from ebbwatch.sources.tables import read_table
 from ebbwatch.sources.workspace import new_folder
+from ebbwatch.stores.append_table import AppendTable
 from ebbwatch.stores.keyed_table import TOMBSTONE, KeyedTable, among
 from ebbwatch.stores.monthly_table import MonthlyTable
 from ebbwatch.stores.tally import Tally
@@ -98,25 +99,31 @@ class FeedHealth(StreamJob):
             "missing_amounts": ~F.col("is_deleted") & finite(F.col("transaction_amount")).isNull(),
             "late_updates": F.col("arrived_at") - F.col("changed_at") > LATE_AFTER,
         }
-        self.seen = KeyedTable(
-            spark,
-            f"{folder}/seen",
-            ["change_day", "update_id"],
-            ", ".join(["change_day date, update_id bigint", *(f"{it} int" for it in self._flags)]),
-        )
-        self.days = Tally(spark, f"{folder}/days", "change_day date", ["deliveries", *self._flags])
+        counts = ["deliveries", *self._flags]
+        columns = ["change_day date", "update_id bigint", *(f"{name} bigint" for name in counts)]
+        self.seen = AppendTable(spark, f"{folder}/seen", ", ".join(columns))
+        self.days = Tally(spark, f"{folder}/days", "change_day date", counts)
 
     def apply(self, batch: DataFrame, token: str) -> None:
-        """Count every delivery, and the flags of the updates that no earlier batch brought."""
+        """Count every delivery, and the flags of the updates that no earlier batch brought.
+
+        Copies share their day of change, so only the batch's days are searched for earlier ones.
+        """
         dated = batch.withColumn("change_day", F.col("changed_at").cast("date"))
-        updates = dated.groupBy(*self.seen.keys).agg(
-            *(F.max(flag.cast("int")).alias(name) for name, flag in self._flags.items())
+        updates = dated.groupBy("update_id", "change_day").agg(
+            F.count("*").alias("deliveries"),
+            *(F.max(flag.cast("int")).alias(name) for name, flag in self._flags.items()),
+        )
+        known = (
+            self.seen.read()
+            .transform(among(dated.select("change_day").distinct()))
+            .where(F.col("updates") == 1)
+            .select("update_id", "change_day", F.lit(True).alias("is_known"))
+        )
+        news = updates.join(known, ["update_id", "change_day"], "left").withColumns(
+            {name: F.when(F.col("is_known"), 0).otherwise(F.col(name)) for name in self._flags}
         )
-        known = self.seen.read(among(dated.select("change_day")))
-        commit = self.seen.upsert(updates.join(known, self.seen.keys, "left_anti"), token)
-        deliveries = dated.select("change_day", F.lit(1).alias("deliveries"))
-        first_seen = self.seen.changes(commit).select("change_day", *self._flags)
-        self.days.add(deliveries.unionByName(first_seen, allowMissingColumns=True), token)
+        self.days.add(self.seen.changes(self.seen.append(news, token)), token)
 
     def result(self) -> DataFrame:
         """One row per day of change."""

@@ -11,13 +11,13 @@ from ebbwatch.operators.export_lines import (
 )
 from ebbwatch.plans.ingest import restore_archive
 from ebbwatch.schemas import MONTHLY_FIELDS
+from ebbwatch.session import run_together
 from ebbwatch.sources.exports import parse_exports, scan_exports
 from ebbwatch.sources.workspace import new_folder
-from ebbwatch.stores.keyed_table import KeyedTable
+from ebbwatch.stores.append_table import AppendTable
 from ebbwatch.streaming.job import FILES_PER_BATCH, StreamJob, file_stream, replay_pace
 
-_PLACE = ["file_name", "line_no"]
-_PLACE_COLUMNS = "file_name string, line_no bigint"
+_PLACE = "file_name string, line_no bigint"
 
 
 class ExportLoader(StreamJob):
@@ -25,30 +25,29 @@ class ExportLoader(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.accepted = KeyedTable(
-            spark, f"{folder}/accepted", _PLACE, f"{_PLACE_COLUMNS}, {MONTHLY_FIELDS.toDDL()}"
+        self.accepted = AppendTable(
+            spark, f"{folder}/accepted", f"{_PLACE}, {MONTHLY_FIELDS.toDDL()}"
         )
-        self.quarantine = KeyedTable(
-            spark,
-            f"{folder}/quarantine",
-            _PLACE,
-            f"{_PLACE_COLUMNS}, line_text string, reason string",
+        self.quarantine = AppendTable(
+            spark, f"{folder}/quarantine", f"{_PLACE}, line_text string, reason string"
         )
         # The parts of one export may come in different batches, so each batch makes its own entry.
-        self.ledger = KeyedTable(
+        self.ledger = AppendTable(
             spark,
             f"{folder}/ledger",
-            ["file_name", "batch"],
-            "file_name string, batch string, accepted_lines bigint, rejected_lines bigint, "
+            "file_name string, accepted_lines bigint, rejected_lines bigint, "
             "first_date date, last_date date",
         )
 
     def apply(self, batch: DataFrame, token: str) -> None:
         """Store the lines of the batch's files, and enter the files in the ledger last."""
         lines = without_headers(parse_exports(batch))
-        self.accepted.upsert(accepted_rows(lines), token)
-        self.quarantine.upsert(rejected_lines(lines), token)
-        self.ledger.upsert(file_ledger(lines).withColumn("batch", F.lit(token)), token)
+        run_together(
+            self.spark,
+            lambda: self.accepted.append(accepted_rows(lines), token),
+            lambda: self.quarantine.append(rejected_lines(lines), token),
+        )
+        self.ledger.append(file_ledger(lines), token)
 
     def result(self) -> DataFrame:
         """Per file: its accepted and rejected lines, and the dates it covers."""

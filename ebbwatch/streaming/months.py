@@ -13,7 +13,8 @@ from ebbwatch.operators.windows import (
 )
 from ebbwatch.schemas import KEY, MONTHLY_FIELDS, TABLES
 from ebbwatch.sources.workspace import new_folder
-from ebbwatch.stores.keyed_table import COMMIT, TOMBSTONE, KeyedTable, among
+from ebbwatch.stores.append_table import COMMIT
+from ebbwatch.stores.keyed_table import TOMBSTONE, KeyedTable, among
 from ebbwatch.streaming.job import StreamJob, replay_table
 
 
@@ -56,7 +57,8 @@ class RollingMeans(StreamJob):
             "transaction_amount": newest["transaction_amount"],
             "plan_type": newest["plan_type"],
         }
-        means = rolling_means_of(F.col("recent.transaction_amount"))
+        amounts = F.col("recent.transaction_amount")
+        means = rolling_means_of(F.get(amounts, back) for back in range(WIDEST_MEAN))
         self.customers.upsert(recent.withColumns(latest_row | means), token)
 
     def result(self) -> DataFrame:
@@ -83,7 +85,7 @@ class MatureLabels(StreamJob):
     def apply(self, batch: DataFrame, token: str) -> None:
         """Rewrite only the examples with a new row between them and their outcome."""
         commit = self.history.upsert(latest_deliveries(batch), token)
-        touched = among(self.history.changes(commit).select("customer_id"))
+        touched = self.history.customers_changed_in(commit)
         history, steps = customer_history(), self.horizon.steps
         labelled = self.history.latest(touched).withColumns(
             {

@@ -1,21 +1,18 @@
 """Jobs that follow delivered scores."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.operators.metrics import CONFUSION_CELLS, confusion_counts, with_precision_recall
 from ebbwatch.operators.panel import keep_latest, keyed_rows
-from ebbwatch.operators.scores import SCORE_KEY, current_scores, predicted_class
+from ebbwatch.operators.scores import current_scores, predicted_class, valid_scores
 from ebbwatch.schemas import KEY, TABLES
 from ebbwatch.sources.workspace import new_folder
-from ebbwatch.stores.keyed_table import TOMBSTONE, KeyedTable, among
+from ebbwatch.stores.keyed_table import KeyedTable
 from ebbwatch.stores.tally import Tally
 from ebbwatch.streaming.job import StreamJob, replay_table
 
-
-def _score_table(spark: SparkSession, folder: str) -> KeyedTable:
-    schema = TABLES["score_log"].toDDL()
-    return KeyedTable(spark, f"{folder}/scores", SCORE_KEY, schema, version="score_id")
+_STORED_KEY = (*KEY, "horizon")
 
 
 class CustomerVerdicts(StreamJob):
@@ -23,11 +20,13 @@ class CustomerVerdicts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.scores = _score_table(spark, folder)
+        self.scores = KeyedTable(
+            spark, f"{folder}/scores", _STORED_KEY, TABLES["score_log"].toDDL(), version="score_id"
+        )
         self.verdicts = KeyedTable(
             spark,
             f"{folder}/verdicts",
-            ["horizon", "customer_id"],
+            ["customer_id", "horizon"],
             "horizon int, customer_id string, scored_dates bigint, flagged_dates bigint, "
             "first_flagged date, risk double, final_prediction int",
         )
@@ -35,10 +34,9 @@ class CustomerVerdicts(StreamJob):
     def apply(self, batch: DataFrame, token: str) -> None:
         """Store the batch's scores and judge its customers afresh."""
         commit = self.scores.upsert(current_scores(batch), token)
-        touched = among(self.scores.changes(commit).select("customer_id"))
         is_flagged = predicted_class() == 1
         verdicts = (
-            self.scores.read(touched)
+            self.scores.read(self.scores.customers_changed_in(commit))
             .groupBy(*self.verdicts.keys)
             .agg(
                 F.count("*").alias("scored_dates"),
@@ -58,19 +56,19 @@ class CustomerVerdicts(StreamJob):
 class LiveMetrics(StreamJob):
     """Matches scores with the outcomes on the change feed, whichever of the two comes first.
 
-    Either side can be revised, so each batch takes back what its customers contributed to the
+    Both are claims about a customer's churn on a date: an outcome is one that looks zero months
+    ahead. Any claim can be revised, so each batch takes back what its customers contributed to the
     confusion counts before, and adds what they contribute now.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.scores = _score_table(spark, folder)
-        self.outcomes = KeyedTable(
+        self.claims = KeyedTable(
             spark,
-            f"{folder}/outcomes",
-            KEY,
-            "customer_id string, date date, update_id bigint, churn int",
-            version="update_id",
+            f"{folder}/claims",
+            _STORED_KEY,
+            "customer_id string, date date, horizon int, version bigint, churn int",
+            version="version",
         )
         self.counts = Tally(
             spark, f"{folder}/counts", "horizon int, date date", list(CONFUSION_CELLS)
@@ -78,36 +76,41 @@ class LiveMetrics(StreamJob):
 
     @staticmethod
     def combine(score_log: DataFrame, month_updates: DataFrame) -> DataFrame:
-        """The two feeds as the single stream that this job reads."""
-        return score_log.unionByName(month_updates, allowMissingColumns=True)
+        """The two feeds as the single stream of claims that this job reads."""
+        scores = valid_scores(score_log).select(
+            *KEY, "horizon", F.col("score_id").alias("version"), predicted_class().alias("churn")
+        )
+        outcomes = keyed_rows(month_updates).select(
+            *KEY,
+            F.lit(0).alias("horizon"),
+            F.col("update_id").alias("version"),
+            F.when(~F.col("is_deleted"), F.col("churn")).alias("churn"),
+        )
+        return scores.unionByName(outcomes)
 
     def apply(self, batch: DataFrame, token: str) -> None:
-        """Store the batch's scores and outcomes, and adjust the counts."""
-        updates = keyed_rows(batch).where(F.col("update_id").isNotNull())
-        flags = updates.select(*KEY, "update_id", "churn", F.col("is_deleted").alias(TOMBSTONE))
-        score_commit = self.scores.upsert(current_scores(batch), token)
-        outcome_commit = self.outcomes.upsert(keep_latest(flags, KEY, ["update_id"]), token)
-        touched = among(batch.select("customer_id"))
-
-        def matches(commits_back: int, weight: int) -> DataFrame:
-            scores = self.scores.read(touched, as_of=score_commit - commits_back)
-            outcomes = self.outcomes.read(touched, as_of=outcome_commit - commits_back)
-            return _match(scores, outcomes).withColumn("weight", F.lit(weight))
-
-        difference = matches(0, weight=1).unionByName(matches(1, weight=-1))
-        increments = difference.groupBy("horizon", "date").agg(*confusion_counts(F.col("weight")))
-        self.counts.add(increments, token)
+        """Store the batch's claims, and adjust the counts."""
+        commit = self.claims.upsert(keep_latest(batch, _STORED_KEY, ["version"]), token)
+        touched = self.claims.customers_changed_in(commit)
+        before = _judge_claims(self.claims.read(touched, as_of=commit - 1), weight=-1)
+        after = _judge_claims(self.claims.read(touched, as_of=commit), weight=1)
+        self.counts.add(after.unionByName(before), token)
 
     def result(self) -> DataFrame:
         """Confusion counts, precision and recall per horizon and score date."""
         return with_precision_recall(self.counts.read())
 
 
-def _match(scores: DataFrame, outcomes: DataFrame) -> DataFrame:
-    due = scores.withColumn("due", F.add_months("date", "horizon"))
-    known = outcomes.withColumnsRenamed({"date": "due", "churn": "label"})
-    return due.join(known, ["customer_id", "due"]).select(
-        "horizon", "date", "label", predicted_class().alias("prediction")
+def _judge_claims(claims: DataFrame, weight: int) -> DataFrame:
+    """Confusion counts of the scores among ``claims`` against the outcomes among them."""
+    is_outcome = F.col("horizon") == 0
+    about_same_date = Window.partitionBy("customer_id", F.add_months("date", "horizon"))
+    return (
+        claims.withColumn("label", F.max(F.when(is_outcome, F.col("churn"))).over(about_same_date))
+        .where(~is_outcome)
+        .withColumnRenamed("churn", "prediction")
+        .groupBy("horizon", "date")
+        .agg(*confusion_counts(weight))
     )
 
 

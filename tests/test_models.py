@@ -7,10 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ebbwatch.models import stored_trees
+from ebbwatch.models import permutation, stored_trees
 from ebbwatch.models.boosting import ChurnModel, TreeSettings
+from ebbwatch.models.calibration import fit_calibration
 from ebbwatch.models.export import export_nodes
-from ebbwatch.models.linear import fit_calibration, fit_standardised
+from ebbwatch.models.linear import fit_standardised
+from ebbwatch.models.permutation import quality_without_each_feature, with_one_feature_swapped
 from ebbwatch.models.stored_trees import StoredTrees
 from ebbwatch.models.tuning import (
     DEFAULT_SEARCH,
@@ -101,6 +103,14 @@ def test_a_reloaded_model_scores_the_same_whatever_the_column_order(spark, model
     assert_same_rows(reloaded.select(*scored.columns), scored)
 
 
+def test_a_half_replaced_model_is_refused(spark, model, rows, tmp_path):
+    model.save(spark, str(tmp_path))
+    newer = ChurnModel.fit(rows.drop("noise"), LABEL, CODES, replace(SETTINGS, trees=1))
+    newer.trees.write().overwrite().save(f"{tmp_path}/trees")
+    with pytest.raises(ValueError, match="do not belong"):
+        ChurnModel.load(spark, str(tmp_path))
+
+
 def test_text_and_absent_features_are_refused_by_name(model, rows):
     with pytest.raises(SchemaError, match="remark"):
         ChurnModel.fit(rows.withColumn("remark", F.lit("text")), LABEL, CODES, SETTINGS)
@@ -120,6 +130,35 @@ def test_importances(model):
     assert shares["transaction_amount"] > 0.8 and shares["constant"] == 0
 
 
+@pytest.mark.parametrize("ring_rows", [10, 1_000])
+def test_swapping_permutes_one_feature_and_leaves_the_others(rows, monkeypatch, ring_rows):
+    monkeypatch.setattr(permutation, "ROWS_PER_RING", ring_rows)
+    features = ["transaction_amount", "noise"]
+    variants = with_one_feature_swapped(rows, features)
+    assert_same_rows(variants.where("_swapped IS NULL").drop("_swapped"), rows)
+    for name in features:
+        swapped = variants.where(F.col("_swapped") == name).drop("_swapped")
+        assert_same_rows(swapped.select(name), rows.select(name))
+        assert_same_rows(swapped.drop(name), rows.drop(name))
+        assert swapped.intersect(rows).count() < 30
+
+
+def test_permutation_importance_equals_scoring_each_variant_apart(spark, model):
+    held_out = made_up_rows(spark, seed=4)
+    scored = model.score(with_one_feature_swapped(CODES.encode(held_out), model.features))
+    table = scored.toPandas().fillna({"_swapped": "intact"})
+    chances = table.probability.where(table[LABEL] == 1, 1 - table.probability)
+    losses = -np.log(chances).groupby(table["_swapped"]).mean()
+    recalls = table[table[LABEL] == 1].groupby("_swapped").prediction.mean()
+
+    report = {it.feature: it for it in quality_without_each_feature(model, held_out).collect()}
+    assert set(report) == set(model.features)
+    for name, line in report.items():
+        assert line.loss_increase == pytest.approx(losses[name] - losses["intact"])
+        assert line.recall_drop == pytest.approx(recalls["intact"] - recalls[name])
+    assert report["transaction_amount"].loss_increase > 0.3 > 10 * report["noise"].loss_increase
+
+
 def test_loss_curve_equals_the_log_loss_of_models_of_each_size(model, rows):
     curve = model.loss_after_each_tree(rows)
     chance = F.when(F.col(LABEL) == 1, F.col("probability")).otherwise(1 - F.col("probability"))
@@ -228,6 +267,21 @@ def test_calibration_reaches_the_exact_minimum(spark):
     assert fit.score_count == len(labels) and fit.loss_after < fit.loss_before
 
 
+@pytest.mark.parametrize(
+    ("records", "slope", "intercept"),
+    [
+        ([(0.0, 1, 0), (0.45, 0, 10**5), (0.55, 10**5, 0), (1.0, 0, 1)], 38.3018576, 0.0),
+        ([(0.2, 1, 10**7), (0.7, 1, 10), (1.0, 0, 1)], 1.34157886, -13.67651285),
+        ([(0.0, 0, 10**9), (0.3, 1, 5), (0.4, 0, 1), (1.0, 1, 0)], 2.72819113, 0.26066987),
+        ([(0.5, 5, 5), (0.5001, 6, 4)], 1013.66276, 0.0),
+    ],
+    ids=["nearly separated", "rare leavers", "one huge level", "nearly equal scores"],
+)
+def test_calibration_of_lopsided_scores(spark, records, slope, intercept):
+    fit = fit_calibration(levels(spark, records))
+    assert (fit.slope, fit.intercept) == pytest.approx((slope, intercept), rel=1e-6, abs=1e-6)
+
+
 @pytest.mark.parametrize(
     "records",
     [

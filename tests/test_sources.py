@@ -7,6 +7,7 @@ from collections import Counter
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from ebbwatch.horizons import ONE_MONTH, TWO_MONTHS
 from ebbwatch.operators.export_lines import without_headers
@@ -71,6 +72,36 @@ def test_clean_csv_may_reorder_and_add_columns(spark, tmp_path):
     assert dict(rows.dtypes)["seats"] == "int"
 
 
+def test_clean_csv_knows_missing_values_and_other_tools_spellings(spark, tmp_path):
+    lines = [
+        f"{HEADER},seats,bytes,discount,area",
+        "a,2023-01-01 00:00:00,NA,null,1.0,N/A,5000000000,0.5,7",
+        'b,2023-02-01,1e2,"Core, old",NaN,4,1,,north',
+    ]
+    (tmp_path / "months.csv").write_text("\r\n".join(lines), encoding="utf-8-sig")
+    rows = read_monthly_csv(spark, str(tmp_path))
+    assert [kind for _, kind in rows.dtypes[5:]] == ["int", "bigint", "double", "string"]
+    assert rows.collect() == [
+        ("a", dt.date(2023, 1, 1), None, None, 1, None, 5_000_000_000, 0.5, "7"),
+        ("b", dt.date(2023, 2, 1), 100.0, "Core, old", None, 4, 1, None, "north"),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("line", "message"),
+    [
+        ("a,01/02/2023,1,Core,0", "date is no date: 01/02/2023"),
+        ("a,2023-01-01,ten,Core,0", "transaction_amount is no double: ten"),
+        ("a,2023-01-01,1,Core,0.5", "churn is no int: 0.5"),
+    ],
+)
+def test_clean_csv_names_a_value_that_does_not_fit(spark, tmp_path, line, message):
+    # The broken lines are made up for the test.
+    (tmp_path / "months.csv").write_text(f"{HEADER}\n{line}\n")
+    with pytest.raises(SparkRuntimeException, match=message):
+        read_monthly_csv(spark, str(tmp_path)).collect()
+
+
 def test_clean_csv_must_have_the_monthly_fields(spark, tmp_path):
     (tmp_path / "months.csv").write_text("customer_id,date,transaction_amount,plan_type\n")
     with pytest.raises(SchemaError, match="churn is missing"):

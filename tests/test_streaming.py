@@ -11,8 +11,8 @@ from ebbwatch.plans.ingest import restore_archive
 from ebbwatch.schemas import TABLES
 from ebbwatch.sources.tables import read_table, small_table
 from ebbwatch.sql_files import load_sql
-from ebbwatch.stores import keyed_table
-from ebbwatch.stores.keyed_table import KeyedTable
+from ebbwatch.stores import append_table
+from ebbwatch.stores.append_table import AppendTable
 from ebbwatch.streaming.changes import CustomerScorer, FeedHealth, UpdateMerger
 from ebbwatch.streaming.exports import ExportLoader, watch_exports
 from ebbwatch.streaming.job import replay_table, watch_table
@@ -25,17 +25,21 @@ from tests.odd_tables import month
 @pytest.fixture
 def finish_despite_stops(monkeypatch, odd_dir):
     """Runs a job that is stopped after every single write of its last batch, and checks it."""
-    monkeypatch.setattr(keyed_table, "MAX_SEGMENTS", 2)
-    upsert, stopped_at = KeyedTable.upsert, set()
+    monkeypatch.setattr(append_table, "MAX_SEGMENTS", 2)
+    stopped_at = set()
 
-    def upsert_then_stop(table, rows, token):
-        commit = upsert(table, rows, token)
-        if token.endswith("-2") and table.folder not in stopped_at:
-            stopped_at.add(table.folder)
-            raise OSError("stopped for the test")
-        return commit
+    def stopping_after(write):
+        def write_then_stop(table, rows, token=None):
+            commit = write(table, rows, token)
+            if token and token.endswith("-2") and table.folder not in stopped_at:
+                stopped_at.add(table.folder)
+                raise OSError("stopped for the test")
+            return commit
 
-    monkeypatch.setattr(KeyedTable, "upsert", upsert_then_stop)
+        return write_then_stop
+
+    monkeypatch.setattr(AppendTable, "append", stopping_after(AppendTable.append))
+    monkeypatch.setattr(AppendTable, "replace", stopping_after(AppendTable.replace))
 
     def finish(job, stream, statement):
         for stops in itertools.count():
