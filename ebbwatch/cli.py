@@ -10,9 +10,9 @@ from ebbwatch.plans.churn_job import INPUT_FORMATS, STAGES, ChurnJob
 from ebbwatch.session import log_progress, open_session
 
 
-def year_month(text: str) -> dt.date:
-    """The first day of a month written as YYYY-MM."""
-    return dt.date.fromisoformat(f"{text}-01")
+def year_month(text: str) -> dt.date | None:
+    """The first day of a month written as YYYY-MM; None for ``latest``."""
+    return None if text == "latest" else dt.date.fromisoformat(f"{text}-01")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -37,7 +37,14 @@ def build_parser() -> argparse.ArgumentParser:
         "--last-month",
         type=year_month,
         default=f"{DEFAULT_LAST_MONTH:%Y-%m}",
-        help="month in which the history ends; the splits are counted back from it",
+        help="YYYY-MM in which the history ends, or 'latest'; the splits are counted back from it",
+    )
+    parser.add_argument(
+        "--not-features",
+        nargs="+",
+        default=[],
+        metavar="COLUMN",
+        help="columns to publish without learning from them",
     )
     parser.add_argument("--stop-after", choices=STAGES, default=STAGES[-1], help="last stage")
     search = parser.add_argument_group("search space")
@@ -61,7 +68,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         )
     except ValueError as error:
         parser.error(str(error))
-    horizons = [Horizon(steps, args.last_month) for steps in args.horizons]
+    last_month = args.last_month
+    horizons = [Horizon(steps, last_month) if last_month else steps for steps in args.horizons]
     log_progress()
-    job = ChurnJob(open_session(), args.input, args.output, args.format, search)
+    job = ChurnJob(open_session(), args.input, args.output, args.format, search, args.not_features)
     job.run(horizons, args.stop_after)

@@ -12,6 +12,12 @@ SUPPORTED_STEPS = (1, 2)
 DEFAULT_LAST_MONTH = dt.date(2023, 12, 1)
 
 
+def require_supported(steps: int) -> None:
+    """Refuse a horizon for which the feature table has no label."""
+    if steps not in SUPPORTED_STEPS:
+        raise ValueError(f"horizon must be 1 or 2, got {steps!r}")
+
+
 @dataclass(frozen=True)
 class Horizon:
     """How many rows ahead churn is predicted, for a history that ends in ``last_month``.
@@ -24,8 +30,7 @@ class Horizon:
     last_month: dt.date = DEFAULT_LAST_MONTH
 
     def __post_init__(self) -> None:
-        if self.steps not in SUPPORTED_STEPS:
-            raise ValueError(f"horizon must be 1 or 2, got {self.steps!r}")
+        require_supported(self.steps)
 
     @classmethod
     def following(cls, rows: DataFrame, steps: int) -> "Horizon":

@@ -26,6 +26,8 @@ logger = logging.getLogger(__name__)
 MISSING_VALUE = -1e38
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 1_000_000
+# Every task is sent the trees grown since the last checkpoint, and replays them if rows are lost.
+TREES_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)
@@ -93,19 +95,10 @@ def fit_trees(examples: DataFrame, width: int, settings: TreeSettings) -> GBTCla
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf_rows,
         seed=settings.seed,
+        checkpointInterval=TREES_PER_CHECKPOINT,
     ).fit(examples)
 
 
-def apply_trees(trees: GBTClassificationModel, examples: DataFrame) -> DataFrame:
-    """Replace the ``features`` vector by the ``probability`` of label 1 and the ``prediction``."""
-    return (
-        trees.transform(examples)
-        .drop("features", "rawPrediction", "prediction")
-        .withColumn("probability", vector_to_array(F.col("probability"))[1])
-        .withColumn("prediction", predicted_class())
-    )
-
-
 @dataclass(frozen=True)
 class ChurnModel:
     """Fitted trees with their label, feature order, category codes and settings."""
@@ -136,22 +129,29 @@ class ChurnModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probability`` and ``prediction`` to every row, missing features or not."""
-        return apply_trees(self.trees, self._with_vector(rows))
+        return (
+            self.trees.transform(self._with_vector(rows))
+            .drop("features", "rawPrediction", "prediction")
+            .withColumn("probability", vector_to_array(F.col("probability"))[1])
+            .withColumn("prediction", predicted_class())
+        )
 
     def evaluate(self, rows: DataFrame) -> DataFrame:
         """One row of confusion counts, precision and recall over labelled ``rows``."""
         return evaluate(self.score(rows).select(F.col(self.label).alias("label"), "prediction"))
 
     def loss_after_each_tree(self, rows: DataFrame) -> list[float]:
-        """Mean log-loss over non-empty labelled ``rows``, using the first 1, 2, ... trees."""
+        """Mean log-loss of labelled ``rows`` after 1, 2, ... trees; without rows there is none."""
+        if rows.isEmpty():
+            return []
         examples = self._with_vector(rows).select("features", F.col(self.label).alias("label"))
         # MLlib reports the deviance, which is twice the log-loss.
         return [deviance / 2 for deviance in self.trees.evaluateEachIteration(examples)]
 
     def importances(self) -> dict[str, float]:
-        """Each feature's share of the total gain of all splits."""
-        shares = self.trees.featureImportances.toArray().tolist()
-        return dict(zip(self.features, shares, strict=True))
+        """Each feature's share of the total gain of all splits, largest first, then by name."""
+        shares = zip(self.features, self.trees.featureImportances.toArray().tolist(), strict=True)
+        return dict(sorted(shares, key=lambda named: (-named[1], named[0])))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model into ``folder``, replacing an earlier one."""

@@ -5,6 +5,7 @@ import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -39,6 +40,13 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def fingerprint(spark: SparkSession, path: str) -> list[int]:
+    """A summary of the names, sizes and change times of the files under ``path``; none is read."""
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return list(listing.agg(F.count("*"), digest).first())
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write one JSON file, creating its folder. Dates become text.
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.operators.panel import keep_latest, keyless_rows, latest_deliveries
 from ebbwatch.schemas import KEY, MONTHLY_FIELDS, TABLES
+from ebbwatch.session import run_together
 from ebbwatch.stores.append_table import COMMIT
 from ebbwatch.stores.keyed_table import REPLACED_A_ROW, TOMBSTONE, KeyedTable, Scope, among
 
@@ -34,12 +35,15 @@ class MonthlyTable:
 
     def merge(self, updates: DataFrame, token: str | None = None) -> int:
         """Apply updates, quarantining those without a key, and return the commit's number."""
-        self.quarantine.upsert(
-            keep_latest(keyless_rows(updates), ["update_id"], ["arrived_at"]), token
-        )
+        keyless = keep_latest(keyless_rows(updates), ["update_id"], ["arrived_at"])
         deciding = latest_deliveries(updates.drop("changed_at", "arrived_at"), ["update_id"])
         names = {"update_id": "last_update_id", "is_deleted": TOMBSTONE}
-        return self.rows.upsert(deciding.withColumnsRenamed(names), token)
+        commit, _ = run_together(
+            updates.sparkSession,
+            lambda: self.rows.upsert(deciding.withColumnsRenamed(names), token),
+            lambda: self.quarantine.upsert(keyless, token),
+        )
+        return commit
 
     def panel(self, scope: Scope | None = None) -> DataFrame:
         """The current panel."""

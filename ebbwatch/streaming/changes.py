@@ -20,7 +20,8 @@ from ebbwatch.stores.append_table import AppendTable
 from ebbwatch.stores.keyed_table import TOMBSTONE, KeyedTable, among
 from ebbwatch.stores.monthly_table import MonthlyTable
 from ebbwatch.stores.tally import Tally
-from ebbwatch.streaming.job import StreamJob, replay_table
+from ebbwatch.streaming.job import StreamJob
+from ebbwatch.streaming.replay import replay_table
 
 LATE_AFTER = dt.timedelta(hours=1)
 
@@ -136,7 +137,7 @@ def stream_merge_updates(
     """Stream the change feed into the stored panel, and return the table."""
     job = UpdateMerger(spark, output_dir or new_folder(spark, "merge-stream"))
     job.seed(read_panel(spark, data_dir))
-    return job.catch_up(replay_table(spark, data_dir, "month_updates"))
+    return job.catch_up(replay_table(spark, data_dir, "month_updates", job.folder))
 
 
 def stream_score_customers(
@@ -146,7 +147,7 @@ def stream_score_customers(
     trees = StoredTrees.load(read_table(spark, data_dir, "tree_nodes"), TWO_MONTHS.steps)
     job = CustomerScorer(spark, output_dir or new_folder(spark, "risk-stream"), trees)
     job.seed(read_panel(spark, data_dir))
-    return job.catch_up(replay_table(spark, data_dir, "month_updates"))
+    return job.catch_up(replay_table(spark, data_dir, "month_updates", job.folder))
 
 
 def stream_feed_health(
@@ -154,4 +155,4 @@ def stream_feed_health(
 ) -> DataFrame:
     """Stream the change feed, and return its daily health."""
     job = FeedHealth(spark, output_dir or new_folder(spark, "health-stream"))
-    return job.catch_up(replay_table(spark, data_dir, "month_updates"))
+    return job.catch_up(replay_table(spark, data_dir, "month_updates", job.folder))

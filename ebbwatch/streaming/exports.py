@@ -9,13 +9,13 @@ from ebbwatch.operators.export_lines import (
     rejected_lines,
     without_headers,
 )
-from ebbwatch.plans.ingest import restore_archive
 from ebbwatch.schemas import MONTHLY_FIELDS
 from ebbwatch.session import run_together
 from ebbwatch.sources.exports import parse_exports, scan_exports
 from ebbwatch.sources.workspace import new_folder
 from ebbwatch.stores.append_table import AppendTable
-from ebbwatch.streaming.job import FILES_PER_BATCH, StreamJob, file_stream, replay_pace
+from ebbwatch.streaming.job import FILES_PER_BATCH, StreamJob, file_stream
+from ebbwatch.streaming.replay import replay_exports
 
 _PLACE = "file_name string, line_no bigint"
 
@@ -74,6 +74,5 @@ def stream_export_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the archived exports through the loader, and return its ledger."""
-    inbox = restore_archive(spark, data_dir)
     loader = ExportLoader(spark, output_dir or new_folder(spark, "export-stream"))
-    return loader.catch_up(watch_exports(spark, inbox, replay_pace(spark, inbox)))
+    return loader.catch_up(replay_exports(spark, data_dir, loader.folder))

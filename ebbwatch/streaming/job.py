@@ -1,6 +1,5 @@
 """What all streaming jobs share: a checkpointed query that applies each batch exactly once."""
 
-import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +7,8 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from ebbwatch.schemas import TABLES
 from ebbwatch.sources import files
-from ebbwatch.sources.tables import read_table
-from ebbwatch.sources.workspace import new_folder
 
 FILES_PER_BATCH = 1_000
-REPLAY_BATCHES = 3
 
 
 class StreamJob(ABC):
@@ -62,19 +58,3 @@ def watch_table(
 ) -> DataFrame:
     """Stream the Parquet files that arrive in ``inbox``, with the declared schema of ``name``."""
     return file_stream(spark, files_per_batch).schema(TABLES[name]).parquet(inbox)
-
-
-def replay_pace(spark: SparkSession, inbox: str, batches: int = REPLAY_BATCHES) -> int:
-    """The number of files per batch that works through a filled inbox in about ``batches``."""
-    listing = spark.read.format("binaryFile").load(inbox, recursiveFileLookup=True)
-    return max(1, math.ceil(len(listing.inputFiles()) / batches))
-
-
-def replay_table(
-    spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_BATCHES
-) -> DataFrame:
-    """Stream a stored table in several batches, to backfill a job before it follows the feed."""
-    rows = read_table(spark, data_dir, name)
-    inbox = new_folder(spark, f"replay-{name}")
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(inbox)
-    return watch_table(spark, inbox, name, replay_pace(spark, inbox, batches))

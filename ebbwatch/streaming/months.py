@@ -15,7 +15,8 @@ from ebbwatch.schemas import KEY, MONTHLY_FIELDS, TABLES
 from ebbwatch.sources.workspace import new_folder
 from ebbwatch.stores.append_table import COMMIT
 from ebbwatch.stores.keyed_table import TOMBSTONE, KeyedTable, among
-from ebbwatch.streaming.job import StreamJob, replay_table
+from ebbwatch.streaming.job import StreamJob
+from ebbwatch.streaming.replay import replay_table
 
 
 class RollingMeans(StreamJob):
@@ -108,7 +109,7 @@ def stream_rolling_means(
 ) -> DataFrame:
     """Stream the monthly rows, and return each customer's latest trailing means."""
     job = RollingMeans(spark, output_dir or new_folder(spark, "rolling-stream"))
-    return job.catch_up(replay_table(spark, data_dir, "customer_months"))
+    return job.catch_up(replay_table(spark, data_dir, "customer_months", job.folder))
 
 
 def stream_mature_labels(
@@ -116,4 +117,4 @@ def stream_mature_labels(
 ) -> DataFrame:
     """Stream the monthly rows, and return the labelled examples released from them."""
     job = MatureLabels(spark, output_dir or new_folder(spark, "label-stream"))
-    return job.catch_up(replay_table(spark, data_dir, "customer_months"))
+    return job.catch_up(replay_table(spark, data_dir, "customer_months", job.folder))

@@ -10,7 +10,8 @@ from ebbwatch.schemas import KEY, TABLES
 from ebbwatch.sources.workspace import new_folder
 from ebbwatch.stores.keyed_table import KeyedTable
 from ebbwatch.stores.tally import Tally
-from ebbwatch.streaming.job import StreamJob, replay_table
+from ebbwatch.streaming.job import StreamJob
+from ebbwatch.streaming.replay import replay_table
 
 _STORED_KEY = (*KEY, "horizon")
 
@@ -119,7 +120,7 @@ def stream_customer_verdicts(
 ) -> DataFrame:
     """Stream the delivered scores, and return every customer's verdict."""
     job = CustomerVerdicts(spark, output_dir or new_folder(spark, "verdict-stream"))
-    return job.catch_up(replay_table(spark, data_dir, "score_log"))
+    return job.catch_up(replay_table(spark, data_dir, "score_log", job.folder))
 
 
 def stream_precision_recall(
@@ -127,5 +128,6 @@ def stream_precision_recall(
 ) -> DataFrame:
     """Stream the delivered scores and the change feed, and return the live metrics."""
     job = LiveMetrics(spark, output_dir or new_folder(spark, "metrics-stream"))
-    feeds = (replay_table(spark, data_dir, name) for name in ("score_log", "month_updates"))
-    return job.catch_up(LiveMetrics.combine(*feeds))
+    score_log = replay_table(spark, data_dir, "score_log", job.folder)
+    month_updates = replay_table(spark, data_dir, "month_updates", job.folder)
+    return job.catch_up(LiveMetrics.combine(score_log, month_updates))

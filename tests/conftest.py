@@ -20,7 +20,6 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             # Small inputs would otherwise merge into one partition, hiding errors at boundaries.
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         }
     )

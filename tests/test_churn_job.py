@@ -1,6 +1,7 @@
 """The whole job and its command line: outputs, restarts and changed inputs."""
 
 import json
+from dataclasses import replace
 
 import pandas as pd
 import pytest
@@ -15,8 +16,9 @@ from ebbwatch.operators.metrics import evaluate, ranking_measures
 from ebbwatch.operators.panel import KeyViolation
 from ebbwatch.plans import churn_job
 from ebbwatch.plans.churn_job import ChurnJob
+from ebbwatch.schemas import SchemaError
 from ebbwatch.sources.outputs import HorizonOutputs
-from ebbwatch.sources.tables import table_path
+from ebbwatch.sources.tables import read_table, table_path
 from ebbwatch.sql_files import load_sql
 from tests import odd_tables
 from tests.compare import assert_same_rows, run_sql
@@ -60,6 +62,10 @@ def test_the_export_job_prepares_the_last_accepted_line_of_each_key(spark, odd_d
     search = json.loads((tmp_path / "out" / "search_2M.json").read_text())
     assert search["best"] in [trial["settings"] for trial in search["trials"]]
 
+    records = {path: path.read_text() for path in (tmp_path / "out").glob("stages/*.json")}
+    churn_job.churn_job_2m(spark, odd_dir, f"{tmp_path}/out", SMALL_SEARCH)
+    assert len(records) == 5 and records == {path: path.read_text() for path in records}
+
 
 def test_each_horizon_has_its_own_outputs(spark, odd_dir, tmp_path):
     scored = churn_job.churn_job_both_horizons(spark, odd_dir, f"{tmp_path}/new", SMALL_SEARCH)
@@ -141,6 +147,35 @@ def test_command_line_on_one_csv_file_with_extra_columns(tmp_path):
     assert (published.prediction == published.region).all()
 
 
+def test_cutoffs_may_follow_the_data_and_columns_may_be_left_out(spark, odd_dir, tmp_path):
+    months = read_table(spark, odd_dir, "customer_months")
+    later = months.withColumns({"date": F.add_months("date", 17), "tags": F.col("plan_type")})
+    later.write.parquet(f"{tmp_path}/months")
+    job = ChurnJob(spark, f"{tmp_path}/months", str(tmp_path), training=FEW_TREES)
+    with pytest.raises(SchemaError, match="tagz"):
+        replace(job, not_features=["tagz"]).run([2])
+    replace(job, not_features=["tags", "plan_type_mode"]).run([2])
+
+    published = job.outputs(TWO_MONTHS).read_predictions()
+    assert published.count() == prepared_test_rows(odd_dir).num_rows
+    assert {"tags", "plan_type_mode"} <= set(published.columns)
+    diagnostics = json.loads((tmp_path / "diagnostics_2M.json").read_text())
+    assert len(diagnostics["importance"]) == 13 and "tags" not in diagnostics["importance"]
+    assert len(diagnostics["validation_loss"]) == FEW_TREES.trees
+
+
+def test_a_job_without_rows_still_publishes(spark, empty_dir, tmp_path):
+    assert churn_job.churn_job_2m(spark, empty_dir, str(tmp_path), SMALL_SEARCH).count() == 0
+    metrics = HorizonOutputs(spark, str(tmp_path), TWO_MONTHS).read_metrics()
+    assert metrics == {"precision": 0, "recall": 0}
+
+
+def test_an_unknown_horizon_is_refused_before_anything_is_written(spark, odd_dir, tmp_path):
+    with pytest.raises(ValueError, match="got 3"):
+        ChurnJob(spark, table_path(odd_dir, "customer_months"), str(tmp_path)).run([2, 3])
+    assert not list(tmp_path.iterdir())
+
+
 def test_repeated_keys_without_a_row_id_are_refused(spark, tmp_path):
     (tmp_path / "months.csv").write_text(odd_tables.HEADER + "\na,2023-01-01,1,Core,0" * 2)
     with pytest.raises(KeyViolation, match="'a'"):

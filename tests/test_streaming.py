@@ -13,11 +13,13 @@ from ebbwatch.sources.tables import read_table, small_table
 from ebbwatch.sql_files import load_sql
 from ebbwatch.stores import append_table
 from ebbwatch.stores.append_table import AppendTable
-from ebbwatch.streaming.changes import CustomerScorer, FeedHealth, UpdateMerger
-from ebbwatch.streaming.exports import ExportLoader, watch_exports
-from ebbwatch.streaming.job import replay_table, watch_table
+from ebbwatch.streaming.changes import CustomerScorer, FeedHealth, UpdateMerger, stream_feed_health
+from ebbwatch.streaming.exports import ExportLoader, stream_export_files, watch_exports
+from ebbwatch.streaming.job import watch_table
 from ebbwatch.streaming.months import MatureLabels, RollingMeans
+from ebbwatch.streaming.replay import replay_table
 from ebbwatch.streaming.scores import CustomerVerdicts, LiveMetrics
+from tests import odd_tables
 from tests.compare import assert_same_rows, run_sql
 from tests.odd_tables import month
 
@@ -65,13 +67,15 @@ def finish_despite_stops(monkeypatch, odd_dir):
     ],
 )
 def test_single_feed_jobs(spark, odd_dir, tmp_path, finish_despite_stops, job, table, statement):
-    finish_despite_stops(job(spark, str(tmp_path)), replay_table(spark, odd_dir, table), statement)
+    feed = replay_table(spark, odd_dir, table, str(tmp_path))
+    finish_despite_stops(job(spark, str(tmp_path)), feed, statement)
 
 
 def test_update_merger(spark, odd_dir, tmp_path, finish_despite_stops):
     job = UpdateMerger(spark, str(tmp_path))
     job.seed(read_panel(spark, odd_dir))
-    finish_despite_stops(job, replay_table(spark, odd_dir, "month_updates"), "stream_merge_updates")
+    feed = replay_table(spark, odd_dir, "month_updates", job.folder)
+    finish_despite_stops(job, feed, "stream_merge_updates")
     merged = job.result().toArrow()
     job.seed(read_panel(spark, odd_dir))
     assert_same_rows(job.result(), merged)
@@ -81,25 +85,49 @@ def test_customer_scorer(spark, odd_dir, tmp_path, finish_despite_stops):
     trees = StoredTrees.load(read_table(spark, odd_dir, "tree_nodes"), horizon=2)
     job = CustomerScorer(spark, str(tmp_path), trees)
     job.seed(read_panel(spark, odd_dir))
-    feed = replay_table(spark, odd_dir, "month_updates")
+    feed = replay_table(spark, odd_dir, "month_updates", job.folder)
     finish_despite_stops(job, feed, "stream_score_customers")
 
 
 def test_live_metrics(spark, odd_dir, tmp_path, finish_despite_stops):
-    feeds = (replay_table(spark, odd_dir, name) for name in ("score_log", "month_updates"))
     job = LiveMetrics(spark, str(tmp_path))
+    feeds = (replay_table(spark, odd_dir, it, job.folder) for it in ("score_log", "month_updates"))
     finish_despite_stops(job, LiveMetrics.combine(*feeds), "stream_precision_recall")
 
 
 def test_export_loader(spark, odd_dir, tmp_path, finish_despite_stops):
     job = ExportLoader(spark, str(tmp_path))
-    arriving = watch_exports(spark, restore_archive(spark, odd_dir), files_per_batch=1)
+    arriving = watch_exports(spark, restore_archive(spark, odd_dir, job.folder), files_per_batch=1)
     finish_despite_stops(job, arriving, "stream_export_files")
     accepted = job.accepted.read().drop("line_no")
     assert_same_rows(accepted, run_sql(odd_dir, load_sql("read_export_csv")))
     assert_same_rows(job.quarantine.read(), run_sql(odd_dir, load_sql("quarantine_export_lines")))
 
 
+@pytest.mark.parametrize("job", [stream_feed_health, stream_export_files])
+def test_a_second_start_of_a_replay_delivers_nothing_twice(spark, odd_dir, tmp_path, job):
+    job(spark, odd_dir, str(tmp_path))
+    assert_same_rows(job(spark, odd_dir, str(tmp_path)), run_sql(odd_dir, load_sql(job.__name__)))
+
+
+def test_a_replay_of_a_table_that_has_since_changed_is_refused(spark, tmp_path):
+    data_dir = odd_tables.write(tmp_path / "data", odd_tables.build())
+    replay_table(spark, data_dir, "score_log", f"{tmp_path}/job")
+    odd_tables.write(tmp_path / "data", odd_tables.build(seed=8))
+    with pytest.raises(ValueError, match="has changed"):
+        replay_table(spark, data_dir, "score_log", f"{tmp_path}/job")
+
+
+def test_a_table_of_many_files_is_streamed_in_place_and_may_grow(spark, odd_dir, tmp_path):
+    updates = read_table(spark, odd_dir, "month_updates")
+    for half in ("update_id < 150", "update_id >= 150"):
+        writer = updates.where(half).repartition(3).write
+        writer.parquet(f"{tmp_path}/month_updates.parquet", mode="append")
+        health = stream_feed_health(spark, str(tmp_path), f"{tmp_path}/job")
+    assert_same_rows(health, run_sql(odd_dir, load_sql("stream_feed_health")))
+    assert not list(tmp_path.glob("job/replayed_*"))
+
+
 def deliver(spark, job, table, records):
     """Drop one more file into the job's inbox, and let a new run pick it up."""
     inbox = f"{job.folder}/inbox"
