@@ -28,7 +28,7 @@ from ebbwatch.operators.windows import (
     rolling_means_of,
     with_sliding_columns,
 )
-from ebbwatch.schemas import KEY
+from ebbwatch.schemas import KEY, with_usable_names
 from ebbwatch.sources.tables import read_table, write_table
 from ebbwatch.sources.workspace import checkpoint, new_folder
 from ebbwatch.stores.feature_table import FeatureTable
@@ -36,7 +36,7 @@ from ebbwatch.stores.feature_table import FeatureTable
 
 def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly table reduced to the newest row of each customer and date."""
-    return to_panel(read_table(spark, data_dir, "customer_months"))
+    return to_panel(with_usable_names(read_table(spark, data_dir, "customer_months")))
 
 
 def build_feature_table(

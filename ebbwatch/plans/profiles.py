@@ -18,7 +18,7 @@ from ebbwatch.operators.impute import fill_panel
 from ebbwatch.operators.one_hot import fit_positions, hot_positions
 from ebbwatch.operators.plan_history import named_plan_months
 from ebbwatch.plans.features import build_feature_table, read_panel
-from ebbwatch.schemas import text_columns, with_usable_names
+from ebbwatch.schemas import MONTHLY_FIELDS, text_columns, with_usable_names
 from ebbwatch.sources.outputs import HorizonOutputs
 from ebbwatch.sources.tables import read_table, write_table
 from ebbwatch.sources.workspace import new_folder, persisted
@@ -109,4 +109,5 @@ def train_with_profiles(
 
 
 def _read_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_usable_names(read_table(spark, data_dir, "customer_profiles"))
+    monthly_values = set(MONTHLY_FIELDS.names) - {"customer_id"}
+    return with_usable_names(read_table(spark, data_dir, "customer_profiles"), monthly_values)

@@ -91,14 +91,14 @@ def require_columns(rows: DataFrame, expected: StructType) -> DataFrame:
     return rows
 
 
-def with_usable_names(rows: DataFrame) -> DataFrame:
+def with_usable_names(rows: DataFrame, reserved: Collection[str] = ()) -> DataFrame:
     """Prepare a table whose extra columns may be called anything.
 
     Dots and backticks, which Spark reads as syntax, become underscores. Names that the jobs give
-    to columns of their own are refused, since their values would be overwritten.
+    to columns of their own, and ``reserved`` ones, are refused, since their values would be lost.
     """
     names = [re.sub(r"[.`]", "_", name) for name in rows.columns]
-    if taken := [name for name in names if _RESERVED_NAME.fullmatch(name)]:
+    if taken := [it for it in names if _RESERVED_NAME.fullmatch(it) or it.lower() in reserved]:
         raise SchemaError(f"rename the columns {taken}: the jobs use these names themselves")
     return rows.toDF(*names)
 

@@ -63,7 +63,8 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
     hadoop = spark._jvm.org.apache.hadoop.fs
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE
-    hadoop.FileUtil.rename(file_system, draft, location, options)
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(draft, location, options)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -92,7 +92,7 @@ AWKWARD_LINES = [
     "c1,２023-01-01,1,Core,0",
     "c1,NA,1,Core,0",
     *(f"c1,2023-01-01,{amount},Core,0" for amount in ("1e999", "inf", "1d", " 1", ".", "٣")),
-    *(f"c1,2023-01-01,1,Core,{flag}" for flag in ("2", "01", "1.0", "1 ", "1 ")),
+    *(f"c1,2023-01-01,1,Core,{flag}" for flag in ("2", "01", "1.0", "1\r", "1 ", "1 ")),
     '"' + 'long ""quote"", ' * 5_000,
 ]
 

@@ -116,6 +116,13 @@ def test_an_extra_column_may_not_take_the_name_of_an_output(panel):
         with_usable_names(panel.withColumn("Probability", F.lit(0.5)))
 
 
+def test_a_profile_column_may_not_take_the_name_of_a_monthly_one(spark, odd_dir, tmp_path):
+    profiles = read_table(spark, odd_dir, "customer_profiles").withColumnRenamed("seats", "Churn")
+    profiles.write.parquet(f"{tmp_path}/customer_profiles.parquet")
+    with pytest.raises(SchemaError, match="Churn"):
+        wide_feature_table(spark, str(tmp_path))
+
+
 def test_four_values_get_codes_and_five_get_columns(spark, tmp_path):
     records = [("dcba"[n % 4], ["x", "X", "x ", "", "y"][n % 5], f"note {n}") for n in range(40)]
     schema = "four string, five string, many string"

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from ebbwatch.operators.encode import CategoryCodes
-from ebbwatch.operators.features import engineer_features
+from ebbwatch.operators.features import engineer_features, prepared
 from ebbwatch.operators.impute import fill_panel
 from ebbwatch.plans import evaluation, features, quality, retention, scoring
 from ebbwatch.plans.updates import load_monthly_table
@@ -32,6 +32,13 @@ def test_all_feature_windows_share_one_shuffle_after_deduplication(spark, odd_di
     assert shuffles(plan) == 2
     assert "partial_max_by" in plan
     assert "Python" not in plan
+    assert len(re.findall(r"^\(\d+\) Window", plan, re.MULTILINE)) == 2
+
+
+def test_fitting_the_codes_costs_the_features_no_further_shuffle(spark, odd_dir, plan_of):
+    with prepared(features.read_panel(spark, odd_dir)) as (rows, _):
+        above_the_cache, _ = plan_of(rows).split("InMemoryTableScan", 1)
+    assert "Window" in above_the_cache and "Exchange" not in above_the_cache
 
 
 def test_features_of_the_stored_panel_need_a_single_shuffle(spark, odd_dir, plan_of, tmp_path):

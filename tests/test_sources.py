@@ -14,6 +14,7 @@ from ebbwatch.operators.export_lines import without_headers
 from ebbwatch.plans.evaluation import precision_recall
 from ebbwatch.plans.ingest import load_exports
 from ebbwatch.schemas import SchemaError
+from ebbwatch.sources import files
 from ebbwatch.sources.csv_files import read_monthly_csv
 from ebbwatch.sources.exports import parse_exports, restore_exports, scan_exports
 from ebbwatch.sources.outputs import HorizonOutputs
@@ -132,6 +133,13 @@ def test_metrics_files_nest_under_the_horizon_and_are_replaced(spark, odd_dir, e
         assert written == {f"{row.horizon}M": {"precision": row.precision, "recall": row.recall}}
 
 
+def test_a_replaced_document_leaves_no_drafts_behind(spark, tmp_path):
+    for version in (1, 2):
+        files.write_json(spark, f"{tmp_path}/new folder/state.json", {"version": version})
+    assert files.read_json(spark, f"{tmp_path}/new folder/state.json") == {"version": 2}
+    assert {path.name for path in tmp_path.glob("*/*")} <= {"state.json", ".state.json.crc"}
+
+
 def test_work_folders_lie_in_the_configured_shared_folder(spark):
     first, second = new_folder(spark, "job"), new_folder(spark, "job")
     assert first != second
