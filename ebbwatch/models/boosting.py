@@ -9,7 +9,7 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType
+from pyspark.sql.types import BooleanType, FractionalType, NumericType
 
 from ebbwatch.functions.numbers import finite
 from ebbwatch.operators.encode import CategoryCodes
@@ -48,13 +48,19 @@ COMPACT_TREES = TreeSettings(max_depth=5, trees=20)
 
 def feature_vector(rows: DataFrame, features: Sequence[str]) -> Column:
     """The ``features`` of ``rows`` as one vector. Absent and non-numeric columns are refused."""
-    numeric = {it.name for it in rows.schema if isinstance(it.dataType, NumericType | BooleanType)}
-    if absent := [name for name in features if name not in rows.columns]:
+    types = {field.name: field.dataType for field in rows.schema}
+    if absent := [name for name in features if name not in types]:
         raise SchemaError(f"the input lacks the features {absent}")
-    if text := [name for name in features if name not in numeric]:
+    if text := [it for it in features if not isinstance(types[it], NumericType | BooleanType)]:
         raise SchemaError(f"features must be numeric; encode or drop {text}")
-    values = (finite(F.col(name).cast("double")) for name in features)
-    return array_to_vector(F.array(*(F.coalesce(value, F.lit(MISSING_VALUE)) for value in values)))
+    missing = F.lit(MISSING_VALUE)
+
+    def entry(name: str) -> Column:
+        value = F.col(name).cast("double")
+        may_be_nan = isinstance(types[name], FractionalType)
+        return F.coalesce(finite(value) if may_be_nan else value, missing)
+
+    return array_to_vector(F.array(*map(entry, features)))
 
 
 def training_examples(

@@ -23,7 +23,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as Parquet in place of any earlier table, and return them as stored."""
-    rows.write.partitionBy(*partition_by).parquet(folder, mode="overwrite")
+    writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
+    writer.parquet(folder, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 

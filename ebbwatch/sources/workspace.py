@@ -2,11 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbwatch.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -31,6 +33,27 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/ebbwatch/{purpose}-{uuid.uuid4().hex}"
 
 
+def staged_copy(
+    spark: SparkSession, source: str, folder: str, write: Callable[[str], None], *, renew: bool
+) -> str:
+    """Have ``write`` copy ``source`` to a new path in ``folder``, unless an earlier run did.
+
+    Returns the copy's path. If the source has changed since, ``renew`` decides between making
+    another copy and refusing.
+    """
+    record_path, fingerprint = f"{folder}/current.json", files.fingerprint(spark, source)
+    if files.exists(spark, record_path):
+        record = files.read_json(spark, record_path)
+        if record["source"] == fingerprint:
+            return f"{folder}/{record['copy']}"
+        if not renew:
+            raise ValueError(f"{source} has changed since it was copied to {folder}")
+    name = uuid.uuid4().hex
+    write(f"{folder}/{name}")
+    files.write_json(spark, record_path, {"source": fingerprint, "copy": name})
+    return f"{folder}/{name}"
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, fixing their partitions and cutting lineage."""
     shared_folder(rows.sparkSession)

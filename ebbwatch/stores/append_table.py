@@ -147,4 +147,5 @@ class AppendTable:
 
     def _write(self, rows: DataFrame, first: int, last: int, token: str) -> None:
         attempt = uuid.uuid4().hex[:8]
-        rows.write.parquet(f"{self.folder}/commits_{first:08d}_{last:08d}_{attempt}_{token}")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.folder}/commits_{first:08d}_{last:08d}_{attempt}_{token}")

@@ -102,7 +102,7 @@ class KeyedTable:
         return rows.sortWithinPartitions(*self.keys)
 
     def _condense(self, rows: DataFrame) -> DataFrame:
-        return self._resolve(rows.repartitionByRange(*self.keys)).drop(REPLACED_A_ROW)
+        return self._resolve(rows).drop(REPLACED_A_ROW)
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         """The winning row of each key, out of at most one per folder."""

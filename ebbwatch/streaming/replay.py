@@ -1,54 +1,48 @@
-"""Streaming a stored table in several batches, to rebuild a job's tables from an archived feed."""
+"""Streaming a stored table in several batches, to rebuild a job's tables from an archived feed.
+
+A stream knows files by their path, so a resumed job would take a second copy of its input for new
+rows. Copies are therefore made once per job, and a table that has changed since is refused.
+"""
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbwatch.plans.ingest import restore_archive
 from ebbwatch.sources import files
-from ebbwatch.sources.exports import restore_exports, scan_exports
+from ebbwatch.sources.exports import scan_exports
 from ebbwatch.sources.tables import read_table, table_path
+from ebbwatch.sources.workspace import staged_copy
 from ebbwatch.streaming.job import FILES_PER_BATCH, file_stream, watch_table
 
-MIN_BATCHES = 3
+REPLAY_BATCHES = 3
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, job_folder: str) -> DataFrame:
     """Stream the table ``name``: in place, or from a copy in more files if it has too few."""
     rows, source = read_table(spark, data_dir, name), table_path(data_dir, name)
-    inbox = f"{job_folder}/replayed_{name}"
-    if len(rows.inputFiles()) >= MIN_BATCHES and not files.exists(spark, inbox):
-        return watch_table(spark, source, name, _pace(len(rows.inputFiles())))
+    copies, file_count = f"{job_folder}/replayed_{name}", len(rows.inputFiles())
+    if file_count >= REPLAY_BATCHES and not files.exists(spark, copies):
+        return watch_table(spark, source, name, _pace(file_count))
 
-    def copy() -> None:
-        writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / MIN_BATCHES))
-        writer.parquet(inbox, mode="overwrite")
+    def cut_up(folder: str) -> None:
+        rows_per_file = math.ceil(rows.count() / REPLAY_BATCHES)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
 
-    return watch_table(spark, inbox, name, _pace(_fill_once(spark, source, inbox, copy)))
+    inbox = staged_copy(spark, source, copies, cut_up, renew=False)
+    return watch_table(spark, inbox, name, _pace(_count_parts(spark, inbox)))
 
 
 def replay_exports(spark: SparkSession, data_dir: str, job_folder: str) -> DataFrame:
     """Stream the lines of the archived ``export_lines``, restored as CSV files."""
-    lines = read_table(spark, data_dir, "export_lines")
-    source, inbox = table_path(data_dir, "export_lines"), f"{job_folder}/replayed_exports"
-    file_count = _fill_once(spark, source, inbox, lambda: restore_exports(lines, inbox))
-    return scan_exports(file_stream(spark, _pace(file_count)), inbox)
-
+    inbox = restore_archive(spark, data_dir, job_folder, renew=False)
+    return scan_exports(file_stream(spark, _pace(_count_parts(spark, inbox))), inbox)
 
-def _fill_once(spark: SparkSession, source: str, inbox: str, fill: Callable[[], None]) -> int:
-    """Fill ``inbox`` unless an earlier start did, and return how many files it has.
 
-    A stream knows files by their path, so a resumed job would take a second copy for new rows.
-    """
-    marker, fingerprint = f"{inbox}/_source.json", files.fingerprint(spark, source)
-    if not files.exists(spark, marker):
-        fill()
-        files.write_json(spark, marker, fingerprint)
-    elif files.read_json(spark, marker) != fingerprint:
-        raise ValueError(f"{source} has changed since its replay began; use a new output folder")
-    return sum(not name.startswith(("_", ".")) for name in files.list_names(spark, inbox))
+def _count_parts(spark: SparkSession, inbox: str) -> int:
+    return sum(name.startswith("part") for name in files.list_names(spark, inbox))
 
 
 def _pace(file_count: int) -> int:
     """How many files to take per batch."""
-    return max(1, min(FILES_PER_BATCH, math.ceil(file_count / MIN_BATCHES)))
+    return max(1, min(FILES_PER_BATCH, math.ceil(file_count / REPLAY_BATCHES)))

@@ -64,7 +64,8 @@ def test_the_export_job_prepares_the_last_accepted_line_of_each_key(spark, odd_d
 
     records = {path: path.read_text() for path in (tmp_path / "out").glob("stages/*.json")}
     churn_job.churn_job_2m(spark, odd_dir, f"{tmp_path}/out", SMALL_SEARCH)
-    assert len(records) == 5 and records == {path: path.read_text() for path in records}
+    assert {path.stem for path in records} == set(STAGES)
+    assert records == {path: path.read_text() for path in records}
 
 
 def test_each_horizon_has_its_own_outputs(spark, odd_dir, tmp_path):

@@ -24,7 +24,7 @@ from ebbwatch.models.tuning import (
 )
 from ebbwatch.operators.encode import CategoryCodes
 from ebbwatch.operators.metrics import evaluate
-from ebbwatch.schemas import SchemaError
+from ebbwatch.schemas import TABLES, SchemaError
 from ebbwatch.sources.tables import read_table, small_table
 from tests.compare import assert_same_rows
 from tests.odd_tables import month
@@ -193,6 +193,19 @@ def test_a_horizon_without_trees_has_even_odds_and_no_reasons(spark, odd_dir, ro
     assert trees.top_reasons(rows, 3).count() == 0
 
 
+@pytest.mark.parametrize("depth", [7, 8, 9])
+def test_every_leaf_of_a_deep_tree_is_reached(spark, depth):
+    nodes = []
+    for level in range(depth + 1):
+        for place in range(2**level):
+            feature = "id" if level < depth else None
+            middle = (place + 0.5) * 2 ** (depth - level)
+            nodes.append((2, 1, 2**level - 1 + place, feature, middle, True, float(place)))
+    trees = StoredTrees.load(small_table(spark, nodes, TABLES["tree_nodes"]), horizon=2)
+    values = spark.range(2**depth)
+    assert values.where(trees.margin(values) == F.col("id")).count() == 2**depth
+
+
 def test_an_oversized_node_table_is_refused(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(stored_trees, "MAX_NODES", 10)
     with pytest.raises(ValueError, match="more than 10 nodes"):

@@ -12,7 +12,7 @@ from pyspark.errors import SparkRuntimeException
 from ebbwatch.horizons import ONE_MONTH, TWO_MONTHS
 from ebbwatch.operators.export_lines import without_headers
 from ebbwatch.plans.evaluation import precision_recall
-from ebbwatch.plans.ingest import load_exports
+from ebbwatch.plans.ingest import load_exports, read_export_csv
 from ebbwatch.schemas import SchemaError
 from ebbwatch.sources import files
 from ebbwatch.sources.csv_files import read_monthly_csv
@@ -20,7 +20,9 @@ from ebbwatch.sources.exports import parse_exports, restore_exports, scan_export
 from ebbwatch.sources.outputs import HorizonOutputs
 from ebbwatch.sources.tables import read_table, small_table
 from ebbwatch.sources.workspace import new_folder, shared_folder
-from tests.compare import assert_same_rows
+from ebbwatch.sql_files import load_sql
+from tests import odd_tables
+from tests.compare import assert_same_rows, run_sql
 from tests.odd_tables import AWKWARD_IDS, HEADER
 
 
@@ -64,6 +66,13 @@ def test_exports_cut_into_parts_read_back_as_they_were(spark, odd_dir, tmp_path)
     assert_same_rows(without_headers(lines).select(*archived.columns), without_headers(archived))
 
 
+def test_an_archive_that_changed_is_restored_afresh(spark, tmp_path):
+    for tables in ({}, odd_tables.build()):
+        data_dir = odd_tables.write(tmp_path / "data", tables)
+        loaded = read_export_csv(spark, data_dir, f"{tmp_path}/out")
+    assert_same_rows(loaded, run_sql(data_dir, load_sql("read_export_csv")))
+
+
 def test_clean_csv_may_reorder_and_add_columns(spark, tmp_path):
     path = tmp_path / "months.csv"
     header = "date,customer_id,seats,churn,plan_type,transaction_amount"

@@ -122,6 +122,15 @@ def test_every_test_row_of_a_trained_model_is_explained(spark, odd_dir):
     assert_same_rows(reasons.where("reason_rank = 1").select("customer_id", "date"), expected)
 
 
+def test_permutation_importance_covers_every_feature(spark, odd_dir, empty_dir):
+    report = training.permutation_importance(spark, odd_dir, FEW_TREES).collect()
+    increases = {line.feature: line.loss_increase for line in report}
+    assert len(increases) == 14 and any(increases.values())
+    # The validation rows share one month, so permuting it changes nothing.
+    assert increases["month"] == pytest.approx(0)
+    assert training.permutation_importance(spark, empty_dir, FEW_TREES).count() == 0
+
+
 def test_calibration_covers_each_horizon_with_labelled_scores(spark, odd_dir, empty_dir):
     fits = evaluation.calibrate_scores(spark, odd_dir).collect()
     assert [fit.horizon for fit in fits] == [1, 2]
