@@ -39,15 +39,15 @@ def with_position(
     """
     blocks = sorted_blocks(rows, [*groups, *order])
     group = Window.partitionBy(*groups)
-    rows_before = F.sum("size").over(group.orderBy(BLOCK)) - F.col("size")
+    rows_before = F.sum("_size").over(group.orderBy(BLOCK)) - F.col("_size")
     offsets = checkpoint(
         blocks.groupBy(BLOCK, *groups)
-        .agg(F.count("*").alias("size"), F.min(SEQUENCE).alias("first"))
+        .agg(F.count("*").alias("_size"), F.min(SEQUENCE).alias("_first"))
         .select(
             BLOCK,
             *groups,
-            (rows_before - F.col("first")).alias("_offset"),
-            F.sum("size").over(group).alias(GROUP_SIZE),
+            (rows_before - F.col("_first")).alias("_offset"),
+            F.sum("_size").over(group).alias(GROUP_SIZE),
         )
     )
     if fits_broadcast(offsets):

@@ -2,8 +2,10 @@
 
 import logging
 import operator
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -20,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_OVERRIDE_LOCK = threading.RLock()
+
 
 def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are left to ``spark-submit``."""
@@ -27,6 +31,23 @@ def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("ebbwatch").config(map=options).getOrCreate()
 
 
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a short block. Threads take turns, so each restores its own."""
+    with _OVERRIDE_LOCK:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
 def log_progress() -> None:
     """Send the library's progress messages to the console, for the command lines."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")

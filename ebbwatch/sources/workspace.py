@@ -7,9 +7,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbwatch.session import overriding
 from ebbwatch.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,9 +57,15 @@ def staged_copy(
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, fixing their partitions and cutting lineage."""
+    """Compute ``rows`` once into the shared folder, fixing their partitions and cutting lineage.
+
+    Nothing can need the shuffles behind a checkpoint again, so Spark is told to free their disk
+    at once. It reads that setting when a DataFrame is made, hence the fresh projection.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with overriding(rows.sparkSession, {SHUFFLE_CLEANUP_SETTING: "true"}):
+        fresh = rows.select("*")
+    return fresh.checkpoint()
 
 
 @contextmanager

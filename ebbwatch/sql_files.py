@@ -4,16 +4,17 @@ They favour clarity over scale, and the tests hold each job to its statement.
 """
 
 import re
+from collections.abc import Sequence
 from importlib import resources
 
 _PACKAGES = ("ebbwatch.plans", "ebbwatch.streaming")
 
 
-def load_sql(name: str) -> str:
+def load_sql(name: str, packages: Sequence[str] = _PACKAGES) -> str:
     """The statement in ``NAME.sql``, with every ``{{other}}`` replaced by that statement."""
-    for package in _PACKAGES:
+    for package in packages:
         file = resources.files(package) / "sql" / f"{name}.sql"
         if file.is_file():
             text = file.read_text(encoding="utf-8")
-            return re.sub(r"\{\{(\w+)\}\}", lambda found: f"\n{load_sql(found[1])}", text)
+            return re.sub(r"\{\{(\w+)\}\}", lambda it: f"\n{load_sql(it[1], packages)}", text)
     raise FileNotFoundError(f"no statement named {name}")
