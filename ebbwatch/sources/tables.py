@@ -25,7 +25,8 @@ def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
     """Write ``rows`` as Parquet in place of any earlier table, and return them as stored."""
     writer = rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
     writer.parquet(folder, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def small_table(
