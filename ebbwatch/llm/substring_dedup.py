@@ -83,7 +83,9 @@ def cut_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     key = ["doc_id", "text_hash"]
     spans = checkpoint(find_repeated_spans(docs, window).groupBy(*key).agg(_spans()))
     rows = docs.select("doc_id", _text_hash(), F.struct("*").alias("row"))
-    result = rows.join(spans, key, "left").withColumn("cut", cut("row.text", "spans"))
+    # Without this mark, a filter on the counts would make Spark cut every text a second time.
+    cut_once = cut.asNondeterministic()
+    result = rows.join(spans, key, "left").withColumn("cut", cut_once("row.text", "spans"))
     text = F.coalesce("cut.text", "row.text").alias("text")
     return result.select("doc_id", text, "cut.n_words", "cut.n_removed", "row")
 
@@ -91,9 +93,8 @@ def cut_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
 def remove_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     """The documents with all their columns and their texts cut. Those that lose every word go."""
     survives = F.col("n_removed") < F.greatest("n_words", F.lit(1))
-    edited = F.col("row").withField("text", F.col("text"))
-    # A separate filter would make Spark cut every text twice.
-    return cut_repeated_spans(docs, window).select(F.inline(F.when(survives, F.array(edited))))
+    edited = F.col("row").withField("text", F.col("text")).alias("row")
+    return cut_repeated_spans(docs, window).where(survives).select(edited).select("row.*")
 
 
 def _text_hash() -> Column:
