@@ -12,6 +12,7 @@ from ebbwatch.schemas import text_columns
 KEY_BUCKETS = 16_384
 HOT_FACTOR = 4
 MIN_HOT_ROWS = 2_000
+MAX_SLICE_ROWS = 2_000_000
 BROADCAST_BYTES = 32 * 1024 * 1024
 
 _SALT = "_salt"
@@ -19,11 +20,10 @@ _SALT = "_salt"
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hash buckets of a key column that are too heavy for one task.
+    """The values of a key column that have too many rows for one task.
 
-    ``slices`` maps each heavy bucket to the number of pieces, of at most ``slice_rows`` rows, that
-    it should be cut into. Ordinary keys that share a bucket with a hot one are treated as hot too,
-    which changes only their route.
+    ``slices`` maps the hash of each to the number of pieces, of at most ``slice_rows`` rows, that
+    it should be cut into. However large the table, a slice stays within ``MAX_SLICE_ROWS``.
     """
 
     key: str
@@ -32,30 +32,29 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, key: str) -> "HotKeys":
-        """Count rows per bucket in one scan; no task emits more than ``KEY_BUCKETS`` counters."""
-        counts = rows.groupBy(_bucket(key).alias("bucket")).count()
+        """Count the rows per hash bucket, and then those of the keys inside the heavy buckets."""
+        bucket = F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS))
+        counts = rows.groupBy(bucket.alias("bucket")).count()
         large = F.when(F.col("count") > MIN_HOT_ROWS, F.struct("bucket", "count"))
         total, candidates = counts.agg(F.sum("count"), F.collect_list(large)).first()
-        slice_rows = max(MIN_HOT_ROWS, HOT_FACTOR * (total or 0) // KEY_BUCKETS)
-        slices = {
-            bucket: math.ceil(size / slice_rows) for bucket, size in candidates if size > slice_rows
-        }
-        return cls(key, slice_rows, slices)
+        even_share = HOT_FACTOR * (total or 0) // KEY_BUCKETS
+        slice_rows = max(MIN_HOT_ROWS, min(MAX_SLICE_ROWS, even_share))
+        if not (heavy := [number for number, size in candidates if size > slice_rows]):
+            return cls(key, slice_rows, {})
+        sizes = rows.where(bucket.isin(heavy)).groupBy(F.xxhash64(key)).count()
+        hot = sizes.where(F.col("count") > slice_rows).collect()
+        return cls(key, slice_rows, {name: math.ceil(size / slice_rows) for name, size in hot})
 
     def is_hot(self) -> Column:
-        """Whether the row's key lies in a heavy bucket."""
-        return _bucket(self.key).isin(list(self.slices))
+        """Whether the row's key is a hot one."""
+        return F.xxhash64(self.key).isin(list(self.slices))
 
     def slice_count(self) -> Column:
         """Into how many pieces the row's key is cut; 1 for an ordinary key."""
         if not self.slices:
             return F.lit(1)
-        by_bucket = F.map_from_arrays(F.lit(list(self.slices)), F.lit(list(self.slices.values())))
-        return F.coalesce(F.try_element_at(by_bucket, _bucket(self.key)), F.lit(1))
-
-
-def _bucket(key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).cast("int")
+        by_hash = F.map_from_arrays(F.lit(list(self.slices)), F.lit(list(self.slices.values())))
+        return F.when(self.is_hot(), by_hash[F.xxhash64(self.key)]).otherwise(1)
 
 
 def salted_lookup(

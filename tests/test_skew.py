@@ -40,7 +40,16 @@ def largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
-def test_only_the_heavy_bucket_is_hot(skewed):
+def test_slices_stop_growing_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(skew, "KEY_BUCKETS", 16)
+    monkeypatch.setattr(skew, "MAX_SLICE_ROWS", 5_000)
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key")
+    for total, slices in [(30_000, 2), (300_000, 20)]:
+        hot_keys = HotKeys.find(spark.range(total).select(key), "key")
+        assert (hot_keys.slice_rows, list(hot_keys.slices.values())) == (5_000, [slices])
+
+
+def test_only_the_heavy_key_is_hot(skewed):
     hot_keys = HotKeys.find(skewed, "key")
     assert list(hot_keys.slices.values()) == [5]
     assert skewed.where(hot_keys.is_hot()).select("key").distinct().collect() == [("house",)]
