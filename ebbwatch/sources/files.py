@@ -4,11 +4,9 @@ import json
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SUCCESS_MARKER = "_SUCCESS"
-
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -21,9 +19,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write into ``folder`` ran to its end."""
-    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the existing ``path`` is a folder rather than a file."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -40,11 +39,21 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    """The number of files under ``folder``."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getFileCount()
+
+
+def listing(spark: SparkSession, path: str) -> DataFrame:
+    """Each data file's ``path``, and a ``stamp`` that changes when the file does."""
+    found = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return found.select("path", F.xxhash64("path", "length", "modificationTime").alias("stamp"))
+
+
 def fingerprint(spark: SparkSession, path: str) -> list[int]:
     """A summary of the names, sizes and change times of the files under ``path``; none is read."""
-    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return list(listing.agg(F.count("*"), digest).first())
+    return list(listing(spark, path).agg(F.count("*"), F.bit_xor("stamp")).first())
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:

@@ -1,13 +1,13 @@
 """A Parquet table that takes each batch of rows exactly once.
 
 Spark's own append mode doubles the rows of a retried batch. Here each commit is a folder of its
-own, which counts once Spark has marked it complete, so a stopped write changes nothing. There may
-be many readers but only one writer.
+own, which counts once a small record of the live folders names it. A stopped write thus changes
+nothing, and no commit or read has to list the table. There may be many readers but only one writer.
 """
 
 import uuid
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ from ebbwatch.sources.tables import small_table
 
 COMMIT = "_commit"
 MAX_SEGMENTS = 16
+# A stream only ever repeats its last batch.
+REMEMBERED_TOKENS = 100
 
 
 class Segment(NamedTuple):
@@ -25,15 +27,14 @@ class Segment(NamedTuple):
 
     first: int
     last: int
-    token: str
-    path: str
+    name: str
 
 
 class AppendTable:
     """The table in ``folder``. Every row carries the number of the ``COMMIT`` that wrote it.
 
-    A declared ``schema`` lets an empty table be read. Small folders are merged from time to time,
-    and ``condense`` lays out their rows for the merged folder.
+    A declared ``schema`` lets an empty table be read; without one, the first rows fix the columns.
+    Small folders are merged from time to time, and ``condense`` lays out their rows for that.
     """
 
     def __init__(
@@ -47,16 +48,18 @@ class AppendTable:
         self.folder = folder
         self._schema = StructType.fromDDL(f"{schema}, {COMMIT} bigint") if schema else None
         self._condense = condense
+        self._record_path = f"{folder}/_live.json"
 
     def append(self, rows: DataFrame, token: str | None = None) -> int:
         """Commit ``rows`` and return the commit's number.
 
         If ``token`` was committed before, nothing is written and that commit's number is returned.
         """
-        if (commit := self._commit_of(token)) is None:
+        if (commit := self._record()["tokens"].get(token)) is None:
             self._merge_small_segments()
             commit = self._next_commit()
-            self._write(self._stamp(rows, commit), commit, commit, token or "append")
+            stamped = self._stamp(rows, commit, self._stored_schema())
+            self._commit(stamped, commit, commit, "append", token)
         return commit
 
     def replace(self, rows: DataFrame, token: str | None = None) -> None:
@@ -64,9 +67,9 @@ class AppendTable:
 
         Readers see the old rows until the new are complete.
         """
-        if self._commit_of(token) is None:
+        if token not in self._record()["tokens"]:
             commit = self._next_commit()
-            self._write(self._stamp(rows, commit), 0, commit, token or "replace")
+            self._commit(self._stamp(rows, commit, self._schema), 0, commit, "replace", token)
 
     def read(self) -> DataFrame:
         """The rows of all commits."""
@@ -74,28 +77,25 @@ class AppendTable:
 
     def changes(self, commit: int) -> DataFrame:
         """The rows that one commit wrote."""
-        return self.scan(self.segments(commit)[-1:]).where(F.col(COMMIT) == commit)
+        holding = [it for it in self.segments() if it.first <= commit <= it.last]
+        return self.scan(holding).where(F.col(COMMIT) == commit)
 
     def segments(self, as_of: int | None = None) -> list[Segment]:
-        """The fewest complete folders that cover every commit up to ``as_of``, oldest first."""
-        live: list[Segment] = []
-        for segment in sorted(self._all_segments(), key=lambda it: (it.first, -it.last)):
-            is_covered = bool(live) and segment.first <= live[-1].last
-            is_too_new = as_of is not None and segment.last > as_of
-            if not is_covered and not is_too_new and files.is_complete(self.spark, segment.path):
-                live.append(segment)
-        return live
+        """The folders that cover every commit up to ``as_of``, oldest first."""
+        live = [Segment(*entry) for entry in self._record()["segments"]]
+        if as_of is None:
+            return live
+        if any(segment.first <= as_of < segment.last for segment in live):
+            raise ValueError(f"commit {as_of} of {self.folder} has been merged with later ones")
+        return [segment for segment in live if segment.last <= as_of]
 
     def scan(self, segments: Sequence[Segment]) -> DataFrame:
         """The rows of ``segments``, with their ``COMMIT``."""
-        paths = [segment.path for segment in segments]
-        if self._schema is None:
-            if not paths:
-                raise FileNotFoundError(f"no table at {self.folder}")
-            return self.spark.read.parquet(*paths)
-        if not paths:
-            return small_table(self.spark, [], self._schema)
-        return self.spark.read.schema(self._schema).parquet(*paths)
+        if (schema := self._stored_schema()) is None:
+            raise FileNotFoundError(f"no table at {self.folder}")
+        if not segments:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*map(self._path, segments))
 
     def compact(self) -> None:
         """Merge all commits into one folder."""
@@ -105,22 +105,23 @@ class AppendTable:
 
     def obsolete_folders(self) -> list[str]:
         """Replaced, merged and unfinished folders, which may go once the writer has ended well."""
-        live = self.segments()
-        return [segment.path for segment in self._all_segments() if segment not in live]
-
-    def _all_segments(self) -> list[Segment]:
-        segments = []
-        for name in files.list_names(self.spark, self.folder):
-            if name.startswith("commits_"):
-                _, first, last, _, token = name.split("_", 4)
-                segments.append(Segment(int(first), int(last), token, f"{self.folder}/{name}"))
-        return segments
-
-    def _commit_of(self, token: str | None) -> int | None:
-        for segment in self._all_segments():
-            if segment.token == token and files.is_complete(self.spark, segment.path):
-                return segment.last
-        return None
+        live = {segment.name for segment in self.segments()}
+        names = (it for it in files.list_names(self.spark, self.folder) if it not in live)
+        return [f"{self.folder}/{name}" for name in names if name.startswith("commits_")]
+
+    def _record(self) -> dict[str, Any]:
+        if files.exists(self.spark, self._record_path):
+            return files.read_json(self.spark, self._record_path)
+        return {"segments": [], "tokens": {}, "schema": None}
+
+    def _stored_schema(self) -> StructType | None:
+        if self._schema is not None:
+            return self._schema
+        stored = self._record()["schema"]
+        return StructType.fromJson(stored) if stored else None
+
+    def _path(self, segment: Segment) -> str:
+        return f"{self.folder}/{segment.name}"
 
     def _next_commit(self) -> int:
         live = self.segments()
@@ -131,7 +132,7 @@ class AppendTable:
         live = self.segments()
         if len(live) < MAX_SEGMENTS:
             return
-        sizes = [files.size_in_bytes(self.spark, segment.path) for segment in live]
+        sizes = [files.size_in_bytes(self.spark, self._path(segment)) for segment in live]
         start = 0
         while start < len(live) - 2 and sizes[start] > sum(sizes[start + 1 :]):
             start += 1
@@ -139,13 +140,23 @@ class AppendTable:
 
     def _merge(self, segments: Sequence[Segment]) -> None:
         merged = self._condense(self.scan(segments))
-        self._write(merged, segments[0].first, segments[-1].last, "merge")
+        self._commit(merged, segments[0].first, segments[-1].last, "merge")
 
-    def _stamp(self, rows: DataFrame, commit: int) -> DataFrame:
+    def _stamp(self, rows: DataFrame, commit: int, schema: StructType | None) -> DataFrame:
         stamped = rows.withColumn(COMMIT, F.lit(commit).cast("bigint"))
-        return stamped if self._schema is None else stamped.to(self._schema)
+        return stamped if schema is None else stamped.to(schema)
 
-    def _write(self, rows: DataFrame, first: int, last: int, token: str) -> None:
-        attempt = uuid.uuid4().hex[:8]
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.folder}/commits_{first:08d}_{last:08d}_{attempt}_{token}")
+    def _commit(
+        self, rows: DataFrame, first: int, last: int, action: str, token: str | None = None
+    ) -> None:
+        """Write a folder, and then let it take the place of those from commit ``first`` on."""
+        name = f"commits_{first:08d}_{last:08d}_{uuid.uuid4().hex[:8]}_{action}"
+        segment, record = Segment(first, last, name), self._record()
+        rows.write.parquet(self._path(segment))
+        tokens = record["tokens"] | ({} if token is None else {token: last})
+        record = {
+            "segments": [*(it for it in record["segments"] if Segment(*it).last < first), segment],
+            "tokens": dict(list(tokens.items())[-REMEMBERED_TOKENS:]),
+            "schema": rows.schema.toNullable().jsonValue(),
+        }
+        files.write_json(self.spark, self._record_path, record)

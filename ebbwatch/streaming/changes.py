@@ -11,20 +11,25 @@ from ebbwatch.models.stored_trees import StoredTrees
 from ebbwatch.operators.encode import CategoryCodes, fit_plan_codes
 from ebbwatch.operators.features import engineer_features
 from ebbwatch.operators.impute import fill_panel
+from ebbwatch.operators.panel import keyed_rows, with_finite_amounts
 from ebbwatch.operators.scores import predicted_class
 from ebbwatch.plans.features import read_panel
+from ebbwatch.schemas import MONTHLY_FIELDS
 from ebbwatch.sources import files
-from ebbwatch.sources.tables import read_table
+from ebbwatch.sources.tables import read_table, write_table
 from ebbwatch.sources.workspace import new_folder
 from ebbwatch.stores.append_table import AppendTable
 from ebbwatch.stores.keyed_table import TOMBSTONE, KeyedTable, among
 from ebbwatch.stores.monthly_table import MonthlyTable
 from ebbwatch.stores.tally import Tally
-from ebbwatch.streaming.job import StreamJob
+from ebbwatch.streaming.histories import current_rows, with_histories
+from ebbwatch.streaming.job import HistoryJob, StreamJob, file_stream
 from ebbwatch.streaming.replay import replay_table
 
 LATE_AFTER = dt.timedelta(hours=1)
 
+_BEFORE_ANY_UPDATE = -(2**63)
+
 
 class UpdateMerger(StreamJob):
     """Keeps the stored monthly table current. A batch costs only as much as its own rows."""
@@ -47,8 +52,8 @@ class UpdateMerger(StreamJob):
         return self.monthly.rows.read()
 
 
-class CustomerScorer(UpdateMerger):
-    """Also rescores, with a stored model, the latest row of every customer that a batch touches."""
+class CustomerScorer(HistoryJob):
+    """Rescores, with a stored model, the latest row of every customer that an update touches."""
 
     def __init__(self, spark: SparkSession, folder: str, trees: StoredTrees) -> None:
         super().__init__(spark, folder)
@@ -59,18 +64,27 @@ class CustomerScorer(UpdateMerger):
             ["customer_id"],
             "customer_id string, last_date date, probability double, prediction int",
         )
-        self._codes_path = f"{folder}/codes.json"
+        self._seed_path, self._codes_path = f"{folder}/seed", f"{folder}/codes.json"
 
     def seed(self, panel: DataFrame) -> None:
         """Start from ``panel`` and fix the plan codes on it, unless an earlier run already did."""
-        super().seed(panel)
         if not files.exists(self.spark, self._codes_path):
-            fit_plan_codes(fill_panel(self.monthly.panel())).save(self.spark, self._codes_path)
+            stored = write_table(panel.select(*MONTHLY_FIELDS.names), self._seed_path)
+            fit_plan_codes(fill_panel(stored)).save(self.spark, self._codes_path)
+
+    def histories(self, stream: DataFrame) -> DataFrame:
+        """The seed and the updates as one stream, in which any update outranks a seeded row."""
+        updates = keyed_rows(stream).select(*MONTHLY_FIELDS.names, "update_id", "is_deleted")
+        seeded = file_stream(self.spark).schema(MONTHLY_FIELDS).parquet(self._seed_path)
+        rows = with_finite_amounts(updates.unionByName(seeded, allowMissingColumns=True))
+        version = F.coalesce("update_id", F.lit(_BEFORE_ANY_UPDATE))
+        return with_histories(rows, F.unix_date("date"), version)
 
     def apply(self, batch: DataFrame, token: str) -> None:
-        """Merge the batch, rescore its customers, and remove those who have no rows left."""
-        commit = self.monthly.merge(batch, token)
-        panel = self.monthly.panel(self.monthly.customers_changed_in(commit))
+        """Rescore the batch's updated customers, and remove those who have no rows left."""
+        updates = F.count("update_id").over(Window.partitionBy("customer_id"))
+        updated = current_rows(batch).withColumn("updates", updates).where(F.col("updates") > 0)
+        panel = updated.where(~F.col("is_deleted").eqNullSafe(True)).select(*MONTHLY_FIELDS.names)
         codes = CategoryCodes.load(self.spark, self._codes_path)
         rows = engineer_features(fill_panel(panel), codes)
         scored = (
@@ -79,7 +93,7 @@ class CustomerScorer(UpdateMerger):
             .select("customer_id", "last_date", self.trees.probability(rows).alias("probability"))
             .withColumn("prediction", predicted_class())
         )
-        touched = self.monthly.rows.changes(commit).select("customer_id").distinct()
+        touched = updated.select("customer_id").distinct()
         revised = touched.join(scored, "customer_id", "left")
         self.risks.upsert(revised.withColumn(TOMBSTONE, F.col("last_date").isNull()), token)
 

@@ -9,22 +9,30 @@ from ebbwatch.operators.export_lines import (
     rejected_lines,
     without_headers,
 )
+from ebbwatch.plans.ingest import restore_archive
 from ebbwatch.schemas import MONTHLY_FIELDS
 from ebbwatch.session import run_together
-from ebbwatch.sources.exports import parse_exports, scan_exports
+from ebbwatch.sources.exports import odd_headers, scan_exports, store_exports, with_line_numbers
 from ebbwatch.sources.workspace import new_folder
 from ebbwatch.stores.append_table import AppendTable
 from ebbwatch.streaming.job import FILES_PER_BATCH, StreamJob, file_stream
-from ebbwatch.streaming.replay import replay_exports
+from ebbwatch.streaming.replay import replay_pace
 
 _PLACE = "file_name string, line_no bigint"
 
 
 class ExportLoader(StreamJob):
-    """Appends each new file's lines to ``accepted`` or ``quarantine``, and counts them per file."""
+    """Appends the lines of each new file in ``inbox`` to ``accepted`` or ``quarantine``.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    It also counts them per file, and lists unexpected first lines in ``odd_headers``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, inbox: str) -> None:
         super().__init__(spark, folder)
+        self.inbox = inbox
+        self.odd_headers = AppendTable(
+            spark, f"{folder}/odd_headers", "file_name string, line_text string"
+        )
         self.accepted = AppendTable(
             spark, f"{folder}/accepted", f"{_PLACE}, {MONTHLY_FIELDS.toDDL()}"
         )
@@ -39,13 +47,19 @@ class ExportLoader(StreamJob):
             "first_date date, last_date date",
         )
 
+    def watch(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """The stream for this job: the lines of the exports as they arrive."""
+        return scan_exports(file_stream(self.spark, files_per_batch), self.inbox)
+
     def apply(self, batch: DataFrame, token: str) -> None:
         """Store the lines of the batch's files, and enter the files in the ledger last."""
-        lines = without_headers(parse_exports(batch))
+        stored = store_exports(batch, self.inbox, f"{self.folder}/last_batch")
+        lines = without_headers(with_line_numbers(stored))
         run_together(
             self.spark,
             lambda: self.accepted.append(accepted_rows(lines), token),
             lambda: self.quarantine.append(rejected_lines(lines), token),
+            lambda: self.odd_headers.append(odd_headers(stored), token),
         )
         self.ledger.append(file_ledger(lines), token)
 
@@ -63,16 +77,10 @@ class ExportLoader(StreamJob):
         )
 
 
-def watch_exports(
-    spark: SparkSession, inbox: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """Stream the lines of the CSV exports that arrive in ``inbox``."""
-    return scan_exports(file_stream(spark, files_per_batch), inbox)
-
-
 def stream_export_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stream the archived exports through the loader, and return its ledger."""
-    loader = ExportLoader(spark, output_dir or new_folder(spark, "export-stream"))
-    return loader.catch_up(replay_exports(spark, data_dir, loader.folder))
+    folder = output_dir or new_folder(spark, "export-stream")
+    loader = ExportLoader(spark, folder, restore_archive(spark, data_dir, folder, renew=False))
+    return loader.catch_up(loader.watch(replay_pace(spark, loader.inbox)))

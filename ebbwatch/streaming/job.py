@@ -6,9 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from ebbwatch.schemas import TABLES
+from ebbwatch.session import overriding
 from ebbwatch.sources import files
+from ebbwatch.sources.workspace import persisted
 
 FILES_PER_BATCH = 1_000
+# By default Spark ignores a file that is a week older than the newest, as a moved one may well be.
+MAX_FILE_AGE = "36500d"
+
+# Spark's default state store copies all its keys in every batch, and keeps them on the heap.
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -36,10 +48,10 @@ class StreamJob(ABC):
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             stream_id = files.read_json(self.spark, f"{progress}/metadata")["id"]
-            self.apply(batch, f"{stream_id}-{batch_id}")
+            self._receive(batch, f"{stream_id}-{batch_id}")
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(on_batch).trigger(**trigger)
+        writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
         return writer.option("checkpointLocation", progress).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -47,10 +59,32 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def _receive(self, batch: DataFrame, token: str) -> None:
+        self.apply(batch, token)
+
+
+class HistoryJob(StreamJob):
+    """A job whose batches hold the whole history of every customer for whom something changed."""
+
+    @abstractmethod
+    def histories(self, stream: DataFrame) -> DataFrame:
+        """Pass the stream through ``with_histories``."""
+
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start or resume, with the histories in a state store on disk."""
+        with overriding(self.spark, STATE_STORE_SETTINGS):
+            return super().start(self.histories(stream), interval)
+
+    def _receive(self, batch: DataFrame, token: str) -> None:
+        # Computing the batch is what updates the state, even if every table has its token already.
+        with persisted(batch):
+            batch.count()
+            self.apply(batch, token)
+
 
 def file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
-    """A stream reader whose batches stay bounded however large the backlog is."""
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    """A stream reader that takes files of any age, in batches bounded whatever the backlog."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
 
 
 def watch_table(

@@ -1,25 +1,25 @@
 """Jobs that follow the raw monthly rows as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.horizons import TWO_MONTHS, Horizon
-from ebbwatch.operators.panel import keyed_rows, latest_deliveries
+from ebbwatch.operators.panel import keyed_rows, with_finite_amounts
 from ebbwatch.operators.windows import (
     ROLLING_MEANS,
     WIDEST_MEAN,
     customer_history,
-    rolling_means_of,
+    with_rolling_means,
 )
 from ebbwatch.schemas import KEY, MONTHLY_FIELDS, TABLES
 from ebbwatch.sources.workspace import new_folder
-from ebbwatch.stores.append_table import COMMIT
-from ebbwatch.stores.keyed_table import TOMBSTONE, KeyedTable, among
-from ebbwatch.streaming.job import StreamJob
+from ebbwatch.stores.keyed_table import TOMBSTONE, KeyedTable
+from ebbwatch.streaming.histories import current_rows, with_histories
+from ebbwatch.streaming.job import HistoryJob
 from ebbwatch.streaming.replay import replay_table
 
 
-class RollingMeans(StreamJob):
+class RollingMeans(HistoryJob):
     """Keeps each customer's latest row and trailing spend means.
 
     Rows are restated but never withdrawn, so a date that has left a customer's latest seven can
@@ -34,48 +34,33 @@ class RollingMeans(StreamJob):
             f"{folder}/customers",
             ["customer_id"],
             f"customer_id string, last_date date, transaction_amount double, plan_type string, "
-            f"{means}, recent array<struct<"
-            f"date: date, row_id: bigint, transaction_amount: double, plan_type: string>>",
+            f"{means}",
         )
 
+    def histories(self, stream: DataFrame) -> DataFrame:
+        """The latest rows of each customer."""
+        return _monthly_histories(stream, keep=WIDEST_MEAN)
+
     def apply(self, batch: DataFrame, token: str) -> None:
-        """Merge the batch into the recent rows of the customers it names."""
-        arrived = keyed_rows(batch).drop("churn")
-        stored = self.customers.read(among(arrived.select("customer_id")))
-        remembered = stored.select("customer_id", F.inline("recent"))
-        rows = latest_deliveries(arrived.unionByName(remembered))
-        age = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("date")))
-        month = F.struct("date", "row_id", "transaction_amount", "plan_type")
-        recent = (
-            rows.withColumn("age", age)
-            .where(F.col("age") <= WIDEST_MEAN)
-            .groupBy("customer_id")
-            .agg(F.sort_array(F.collect_list(month), asc=False).alias("recent"))
+        """Replace the rows of the batch's customers."""
+        latest = (
+            with_rolling_means(current_rows(batch))
+            .withColumn("next_date", F.lead("date").over(customer_history()))
+            .where(F.col("next_date").isNull())
         )
-        newest = F.col("recent")[0]
-        latest_row = {
-            "last_date": newest["date"],
-            "transaction_amount": newest["transaction_amount"],
-            "plan_type": newest["plan_type"],
-        }
-        amounts = F.col("recent.transaction_amount")
-        means = rolling_means_of(F.get(amounts, back) for back in range(WIDEST_MEAN))
-        self.customers.upsert(recent.withColumns(latest_row | means), token)
+        self.customers.upsert(latest.withColumnRenamed("date", "last_date"), token)
 
     def result(self) -> DataFrame:
         """One row per customer."""
-        return self.customers.read().drop("recent")
+        return self.customers.read()
 
 
-class MatureLabels(StreamJob):
+class MatureLabels(HistoryJob):
     """Releases a training example once its outcome arrives, and revises or withdraws it later."""
 
     def __init__(self, spark: SparkSession, folder: str, horizon: Horizon = TWO_MONTHS) -> None:
         super().__init__(spark, folder)
         self.horizon = horizon
-        self.history = KeyedTable(
-            spark, f"{folder}/history", KEY, TABLES["customer_months"].toDDL(), version="row_id"
-        )
         self.examples = KeyedTable(
             spark,
             f"{folder}/examples",
@@ -83,19 +68,21 @@ class MatureLabels(StreamJob):
             f"{MONTHLY_FIELDS.toDDL()}, label_date date, {horizon.label} int",
         )
 
+    def histories(self, stream: DataFrame) -> DataFrame:
+        """All rows of each customer."""
+        return _monthly_histories(stream)
+
     def apply(self, batch: DataFrame, token: str) -> None:
         """Rewrite only the examples with a new row between them and their outcome."""
-        commit = self.history.upsert(latest_deliveries(batch), token)
-        touched = self.history.customers_changed_in(commit)
         history, steps = customer_history(), self.horizon.steps
-        labelled = self.history.latest(touched).withColumns(
+        labelled = batch.where("is_current").withColumns(
             {
                 "label_date": F.lead("date", steps).over(history),
                 self.horizon.label: F.lead("churn", steps).over(history),
-                "changed_in": F.max(COMMIT).over(history.rowsBetween(0, steps)),
+                "is_unchanged": F.every("was_current").over(history.rowsBetween(0, steps)),
             }
         )
-        affected = labelled.where((F.col("changed_in") == commit) & F.col("label_date").isNotNull())
+        affected = labelled.where(~F.col("is_unchanged") & F.col("label_date").isNotNull())
         is_withdrawn = ~self.horizon.is_labelled().eqNullSafe(True)
         self.examples.upsert(affected.withColumn(TOMBSTONE, is_withdrawn), token)
 
@@ -104,6 +91,11 @@ class MatureLabels(StreamJob):
         return self.examples.read()
 
 
+def _monthly_histories(stream: DataFrame, keep: int | None = None) -> DataFrame:
+    rows = with_finite_amounts(keyed_rows(stream)).select(*TABLES["customer_months"].names)
+    return with_histories(rows, F.unix_date("date"), F.col("row_id"), keep)
+
+
 def stream_rolling_means(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

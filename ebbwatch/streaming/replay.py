@@ -1,48 +1,60 @@
 """Streaming a stored table in several batches, to rebuild a job's tables from an archived feed.
 
-A stream knows files by their path, so a resumed job would take a second copy of its input for new
-rows. Copies are therefore made once per job, and a table that has changed since is refused.
+A stream knows files by their path. So between two starts of a job, a table of any size may gain
+files, which are then delivered, but one that was delivered already must not be rewritten.
 """
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ebbwatch.plans.ingest import restore_archive
 from ebbwatch.sources import files
-from ebbwatch.sources.exports import scan_exports
 from ebbwatch.sources.tables import read_table, table_path
-from ebbwatch.sources.workspace import staged_copy
-from ebbwatch.streaming.job import FILES_PER_BATCH, file_stream, watch_table
+from ebbwatch.stores.append_table import AppendTable
+from ebbwatch.streaming.job import FILES_PER_BATCH, file_stream
 
 REPLAY_BATCHES = 3
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, job_folder: str) -> DataFrame:
-    """Stream the table ``name``: in place, or from a copy in more files if it has too few."""
+    """Stream the table ``name`` with all its columns.
+
+    If it starts with too few files for several batches, those are read from a copy in more files.
+    """
     rows, source = read_table(spark, data_dir, name), table_path(data_dir, name)
-    copies, file_count = f"{job_folder}/replayed_{name}", len(rows.inputFiles())
-    if file_count >= REPLAY_BATCHES and not files.exists(spark, copies):
-        return watch_table(spark, source, name, _pace(file_count))
+    folder, listing = f"{job_folder}/replayed_{name}", files.listing(spark, source)
+    _refuse_rewritten(AppendTable(spark, f"{folder}/files", "path string, stamp bigint"), listing)
+    if not files.exists(spark, record_path := f"{folder}/copied.json"):
+        is_few = listing.count() < REPLAY_BATCHES
+        files.write_json(spark, record_path, _cut_up(rows, f"{folder}/copy") if is_few else None)
 
-    def cut_up(folder: str) -> None:
-        rows_per_file = math.ceil(rows.count() / REPLAY_BATCHES)
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    def watch(inbox: str) -> DataFrame:
+        return file_stream(spark, replay_pace(spark, inbox)).schema(rows.schema).parquet(inbox)
 
-    inbox = staged_copy(spark, source, copies, cut_up, renew=False)
-    return watch_table(spark, inbox, name, _pace(_count_parts(spark, inbox)))
+    if (copied := files.read_json(spark, record_path)) is None:
+        return watch(source)
+    if not files.is_folder(spark, source):
+        return watch(f"{folder}/copy")
+    added = watch(source).where(~F.col("_metadata.file_path").isin(copied))
+    return watch(f"{folder}/copy").unionByName(added)
 
 
-def replay_exports(spark: SparkSession, data_dir: str, job_folder: str) -> DataFrame:
-    """Stream the lines of the archived ``export_lines``, restored as CSV files."""
-    inbox = restore_archive(spark, data_dir, job_folder, renew=False)
-    return scan_exports(file_stream(spark, _pace(_count_parts(spark, inbox))), inbox)
+def replay_pace(spark: SparkSession, inbox: str) -> int:
+    """How many of the folder's files to take per batch."""
+    return max(1, min(FILES_PER_BATCH, round(files.count_files(spark, inbox) / REPLAY_BATCHES)))
 
 
-def _count_parts(spark: SparkSession, inbox: str) -> int:
-    return sum(name.startswith("part") for name in files.list_names(spark, inbox))
+def _refuse_rewritten(seen: AppendTable, listing: DataFrame) -> None:
+    earlier = seen.read().withColumnRenamed("stamp", "earlier")
+    if rewritten := listing.join(earlier, "path").where("stamp <> earlier").first():
+        raise ValueError(f"{rewritten.path} has changed since it was replayed")
+    seen.replace(listing)
 
 
-def _pace(file_count: int) -> int:
-    """How many files to take per batch."""
-    return max(1, min(FILES_PER_BATCH, math.ceil(file_count / REPLAY_BATCHES)))
+def _cut_up(rows: DataFrame, folder: str) -> list[str]:
+    """Copy a table of a file or two into more files, and return the paths of the originals."""
+    per_file = dict(rows.groupBy("_metadata.file_path").count().collect())
+    rows_per_file = math.ceil(sum(per_file.values()) / REPLAY_BATCHES)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="overwrite")
+    return list(per_file)

@@ -1,29 +1,26 @@
 """Jobs that follow delivered scores."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ebbwatch.horizons import SUPPORTED_STEPS
 from ebbwatch.operators.metrics import CONFUSION_CELLS, confusion_counts, with_precision_recall
-from ebbwatch.operators.panel import keep_latest, keyed_rows
-from ebbwatch.operators.scores import current_scores, predicted_class, valid_scores
+from ebbwatch.operators.panel import keyed_rows
+from ebbwatch.operators.scores import predicted_class, valid_scores
 from ebbwatch.schemas import KEY, TABLES
 from ebbwatch.sources.workspace import new_folder
 from ebbwatch.stores.keyed_table import KeyedTable
 from ebbwatch.stores.tally import Tally
-from ebbwatch.streaming.job import StreamJob
+from ebbwatch.streaming.histories import current_rows, with_histories
+from ebbwatch.streaming.job import HistoryJob
 from ebbwatch.streaming.replay import replay_table
 
-_STORED_KEY = (*KEY, "horizon")
 
-
-class CustomerVerdicts(StreamJob):
+class CustomerVerdicts(HistoryJob):
     """Keeps each customer's any-month verdict. A replaced score can lower or withdraw it."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.scores = KeyedTable(
-            spark, f"{folder}/scores", _STORED_KEY, TABLES["score_log"].toDDL(), version="score_id"
-        )
         self.verdicts = KeyedTable(
             spark,
             f"{folder}/verdicts",
@@ -32,12 +29,16 @@ class CustomerVerdicts(StreamJob):
             "first_flagged date, risk double, final_prediction int",
         )
 
+    def histories(self, stream: DataFrame) -> DataFrame:
+        """The newest valid score of each customer, date and horizon."""
+        scores = valid_scores(stream).select(*TABLES["score_log"].names)
+        return with_histories(scores, _date_and_horizon(), F.col("score_id"))
+
     def apply(self, batch: DataFrame, token: str) -> None:
-        """Store the batch's scores and judge its customers afresh."""
-        commit = self.scores.upsert(current_scores(batch), token)
+        """Judge the batch's customers afresh."""
         is_flagged = predicted_class() == 1
         verdicts = (
-            self.scores.read(self.scores.customers_changed_in(commit))
+            current_rows(batch)
             .groupBy(*self.verdicts.keys)
             .agg(
                 F.count("*").alias("scored_dates"),
@@ -54,7 +55,7 @@ class CustomerVerdicts(StreamJob):
         return self.verdicts.read()
 
 
-class LiveMetrics(StreamJob):
+class LiveMetrics(HistoryJob):
     """Matches scores with the outcomes on the change feed, whichever of the two comes first.
 
     Both are claims about a customer's churn on a date: an outcome is one that looks zero months
@@ -64,13 +65,6 @@ class LiveMetrics(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.claims = KeyedTable(
-            spark,
-            f"{folder}/claims",
-            _STORED_KEY,
-            "customer_id string, date date, horizon int, version bigint, churn int",
-            version="version",
-        )
         self.counts = Tally(
             spark, f"{folder}/counts", "horizon int, date date", list(CONFUSION_CELLS)
         )
@@ -89,12 +83,14 @@ class LiveMetrics(StreamJob):
         )
         return scores.unionByName(outcomes)
 
+    def histories(self, stream: DataFrame) -> DataFrame:
+        """The newest claim of each customer, date and horizon."""
+        return with_histories(stream, _date_and_horizon(), F.col("version"))
+
     def apply(self, batch: DataFrame, token: str) -> None:
-        """Store the batch's claims, and adjust the counts."""
-        commit = self.claims.upsert(keep_latest(batch, _STORED_KEY, ["version"]), token)
-        touched = self.claims.customers_changed_in(commit)
-        before = _judge_claims(self.claims.read(touched, as_of=commit - 1), weight=-1)
-        after = _judge_claims(self.claims.read(touched, as_of=commit), weight=1)
+        """Adjust the counts."""
+        before = _judge_claims(current_rows(batch, "was_current"), weight=-1)
+        after = _judge_claims(current_rows(batch), weight=1)
         self.counts.add(after.unionByName(before), token)
 
     def result(self) -> DataFrame:
@@ -102,6 +98,10 @@ class LiveMetrics(StreamJob):
         return with_precision_recall(self.counts.read())
 
 
+def _date_and_horizon() -> Column:
+    return F.unix_date("date").cast("long") * (max(SUPPORTED_STEPS) + 1) + F.col("horizon")
+
+
 def _judge_claims(claims: DataFrame, weight: int) -> DataFrame:
     """Confusion counts of the scores among ``claims`` against the outcomes among them."""
     is_outcome = F.col("horizon") == 0

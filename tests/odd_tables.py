@@ -58,6 +58,12 @@ SCHEMAS = {
         "missing_left": pa.bool_(),
         "weight": pa.float64(),
     },
+    "retention_contacts": {
+        "contact_id": pa.int64(),
+        "customer_id": pa.string(),
+        "contact_date": pa.date32(),
+        "is_held_out": pa.bool_(),
+    },
     "orders": {"o_custkey": pa.int64(), "o_totalprice": pa.float64(), "o_orderdate": _TIME},
 }
 
@@ -160,7 +166,9 @@ def build(seed: int = 7, plans: tuple[str, ...] = ("Core", "Plus", "")) -> dict[
         "tree_nodes": _tree_nodes(rng),
         "orders": orders,
     }
-    return {name: rng.sample(records, len(records)) for name, records in tables.items()}
+    shuffled = {name: rng.sample(records, len(records)) for name, records in tables.items()}
+    contacts = [(-n, *key(8, 11), rng.choice([True, False, False, None])) for n in range(150)]
+    return shuffled | {"retention_contacts": contacts}
 
 
 def _export_lines(rng: random.Random) -> list[tuple]:
@@ -170,6 +178,7 @@ def _export_lines(rng: random.Random) -> list[tuple]:
         "büro 1+2=50%.csv": [HEADER, *clean],
         "_again.csv": [HEADER, *clean[:5], *clean[:5]],
         "header_only.csv": [HEADER],
+        "выгрузка" * 25 + ".csv": [HEADER, clean[0]],
         "all_bad.csv": [HEADER, "export halted"],
         "no_amounts.csv": ["c1,2023-01-01,1,Core,0", "17,2023-01-01,,2023-01-01,1"],
     }

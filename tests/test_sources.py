@@ -10,13 +10,18 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from ebbwatch.horizons import ONE_MONTH, TWO_MONTHS
-from ebbwatch.operators.export_lines import without_headers
+from ebbwatch.operators.export_lines import (
+    accepted_rows,
+    parse_lines,
+    rejected_lines,
+    without_headers,
+)
 from ebbwatch.plans.evaluation import precision_recall
 from ebbwatch.plans.ingest import load_exports, read_export_csv
 from ebbwatch.schemas import SchemaError
 from ebbwatch.sources import files
 from ebbwatch.sources.csv_files import read_monthly_csv
-from ebbwatch.sources.exports import parse_exports, restore_exports, scan_exports
+from ebbwatch.sources.exports import restore_exports, scan_exports, store_exports, with_line_numbers
 from ebbwatch.sources.outputs import HorizonOutputs
 from ebbwatch.sources.tables import read_table, small_table
 from ebbwatch.sources.workspace import new_folder, shared_folder
@@ -26,6 +31,11 @@ from tests.compare import assert_same_rows, run_sql
 from tests.odd_tables import AWKWARD_IDS, HEADER
 
 
+def numbered_lines(spark, inbox):
+    stored = store_exports(scan_exports(spark.read, inbox), inbox, new_folder(spark, "lines"))
+    return without_headers(with_line_numbers(stored))
+
+
 def test_loading_plain_files_accounts_for_every_line(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -43,6 +53,26 @@ def test_loading_plain_files_accounts_for_every_line(spark, tmp_path):
     quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine")
     faults = sorted(quarantine.select("line_no", "reason").collect())
     assert faults == [(3, "malformed"), (4, "bad_date"), (5, "bad_amount")]
+    assert spark.read.parquet(f"{tmp_path}/out/odd_headers").isEmpty()
+    typed = spark.read.parquet(f"{tmp_path}/out/lines/kind=accepted")
+    assert sorted(typed.select("customer_id", "line_text").collect()) == [("a", None), ("c", None)]
+
+
+def test_odd_headers_are_reported_and_an_unread_file_fails_the_load(spark, tmp_path):
+    inbox, row = tmp_path / "inbox", "a,2023-01-01,1,Core,0"
+    inbox.mkdir()
+    swapped = "plan_type,date,transaction_amount,customer_id,churn"
+    quoted = ",".join(f'"{name}"' for name in HEADER.split(","))
+    for name, first_line in [("swapped", swapped), ("bare", row), ("quoted", quoted)]:
+        (inbox / name).write_text(f"{first_line}\n{row}\n")
+    with pytest.raises(RuntimeError, match="expected 4 lines, but stored 3"):
+        load_exports(spark, str(inbox), f"{tmp_path}/out", expected_lines=4)
+    reported = spark.read.parquet(f"{tmp_path}/out/odd_headers").collect()
+    assert sorted(reported) == [("bare", row), ("swapped", swapped)]
+
+    (inbox / "_north.csv").write_text(f"{HEADER}\n{row}\n")
+    with pytest.raises(RuntimeError, match="were not read"):
+        load_exports(spark, str(inbox), f"{tmp_path}/out")
 
 
 def test_lines_are_numbered_across_the_splits_of_one_file(spark, tmp_path):
@@ -52,7 +82,7 @@ def test_lines_are_numbered_across_the_splits_of_one_file(spark, tmp_path):
     try:
         scanned = scan_exports(spark.read, str(tmp_path))
         assert scanned.select("split_start").distinct().count() > 5
-        lines = without_headers(parse_exports(scanned)).collect()
+        lines = numbered_lines(spark, str(tmp_path)).collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(lines) == 1_998
@@ -62,8 +92,9 @@ def test_lines_are_numbered_across_the_splits_of_one_file(spark, tmp_path):
 def test_exports_cut_into_parts_read_back_as_they_were(spark, odd_dir, tmp_path):
     archived = read_table(spark, odd_dir, "export_lines").drop("line_id")
     restore_exports(archived, f"{tmp_path}/exports", lines_per_part=20)
-    lines = parse_exports(scan_exports(spark.read, f"{tmp_path}/exports"))
-    assert_same_rows(without_headers(lines).select(*archived.columns), without_headers(archived))
+    lines = numbered_lines(spark, f"{tmp_path}/exports")
+    for part in (accepted_rows, rejected_lines):
+        assert_same_rows(part(lines), part(parse_lines(without_headers(archived))))
 
 
 def test_an_archive_that_changed_is_restored_afresh(spark, tmp_path):

@@ -1,6 +1,9 @@
 """Streaming jobs that are stopped in the middle of a batch and resumed."""
 
 import itertools
+import os
+import time
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,7 +17,7 @@ from ebbwatch.sql_files import load_sql
 from ebbwatch.stores import append_table
 from ebbwatch.stores.append_table import AppendTable
 from ebbwatch.streaming.changes import CustomerScorer, FeedHealth, UpdateMerger, stream_feed_health
-from ebbwatch.streaming.exports import ExportLoader, stream_export_files, watch_exports
+from ebbwatch.streaming.exports import ExportLoader, stream_export_files
 from ebbwatch.streaming.job import watch_table
 from ebbwatch.streaming.months import MatureLabels, RollingMeans
 from ebbwatch.streaming.replay import replay_table
@@ -96,9 +99,8 @@ def test_live_metrics(spark, odd_dir, tmp_path, finish_despite_stops):
 
 
 def test_export_loader(spark, odd_dir, tmp_path, finish_despite_stops):
-    job = ExportLoader(spark, str(tmp_path))
-    arriving = watch_exports(spark, restore_archive(spark, odd_dir, job.folder), files_per_batch=1)
-    finish_despite_stops(job, arriving, "stream_export_files")
+    job = ExportLoader(spark, str(tmp_path), restore_archive(spark, odd_dir, str(tmp_path)))
+    finish_despite_stops(job, job.watch(files_per_batch=1), "stream_export_files")
     accepted = job.accepted.read().drop("line_no")
     assert_same_rows(accepted, run_sql(odd_dir, load_sql("read_export_csv")))
     assert_same_rows(job.quarantine.read(), run_sql(odd_dir, load_sql("quarantine_export_lines")))
@@ -118,14 +120,43 @@ def test_a_replay_of_a_table_that_has_since_changed_is_refused(spark, tmp_path):
         replay_table(spark, data_dir, "score_log", f"{tmp_path}/job")
 
 
-def test_a_table_of_many_files_is_streamed_in_place_and_may_grow(spark, odd_dir, tmp_path):
+@pytest.mark.parametrize("file_count", [1, 3])
+def test_a_replayed_table_of_any_size_may_grow(spark, odd_dir, tmp_path, file_count):
     updates = read_table(spark, odd_dir, "month_updates")
     for half in ("update_id < 150", "update_id >= 150"):
-        writer = updates.where(half).repartition(3).write
+        writer = updates.where(half).repartition(file_count).write
         writer.parquet(f"{tmp_path}/month_updates.parquet", mode="append")
         health = stream_feed_health(spark, str(tmp_path), f"{tmp_path}/job")
     assert_same_rows(health, run_sql(odd_dir, load_sql("stream_feed_health")))
-    assert not list(tmp_path.glob("job/replayed_*"))
+    assert bool(list(tmp_path.glob("job/replayed_*/copy"))) == (file_count == 1)
+
+
+def make_a_month_old(path):
+    os.utime(path, (time.time() - 30 * 86_400,) * 2)
+
+
+def test_a_resumed_csv_stream_loads_a_file_that_is_a_month_old(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    job = ExportLoader(spark, f"{tmp_path}/job", str(inbox))
+    for name in ("new.csv", "old.csv"):
+        (inbox / name).write_text(f"{odd_tables.HEADER}\na,2023-01-01,1,Core,0\n")
+        if name == "old.csv":
+            make_a_month_old(inbox / name)
+        ledger = job.catch_up(job.watch())
+    assert sorted(line[:2] for line in ledger.collect()) == [("new.csv", 1), ("old.csv", 1)]
+
+
+def test_a_resumed_parquet_stream_counts_a_file_that_is_a_month_old(spark, odd_dir, tmp_path):
+    updates, inbox = read_table(spark, odd_dir, "month_updates"), f"{tmp_path}/inbox"
+    job = FeedHealth(spark, f"{tmp_path}/job")
+    updates.where("update_id < 150").write.parquet(inbox)
+    job.catch_up(watch_table(spark, inbox, "month_updates"))
+    earlier = set(Path(inbox).iterdir())
+    updates.where("update_id >= 150").write.parquet(inbox, mode="append")
+    for path in set(Path(inbox).iterdir()) - earlier:
+        make_a_month_old(path)
+    health = job.catch_up(watch_table(spark, inbox, "month_updates"))
+    assert_same_rows(health, run_sql(odd_dir, load_sql("stream_feed_health")))
 
 
 def deliver(spark, job, table, records):
@@ -135,6 +166,23 @@ def deliver(spark, job, table, records):
     return job.catch_up(watch_table(spark, inbox, table))
 
 
+@pytest.mark.parametrize("job_type", [RollingMeans, MatureLabels])
+def test_a_batch_reads_only_its_own_customers_as_the_state_grows(spark, tmp_path, job_type):
+    job, batch_rows = job_type(spark, str(tmp_path)), []
+
+    def apply_without_scans(batch, token):
+        batch_rows.append(batch.count())
+        with pytest.MonkeyPatch.context() as patch:
+            patch.delattr(AppendTable, "scan")
+            job_type.apply(job, batch, token)
+
+    job.apply = apply_without_scans
+    for row_id, customers in enumerate([range(300), range(250), range(300, 3_000), range(250)]):
+        records = [(row_id, f"c{number}", month(0), 1.0, "Core", 0) for number in customers]
+        deliver(spark, job, "customer_months", records)
+    assert batch_rows == [300, 2 * 250, 2_700, 2 * 250]
+
+
 def test_a_newer_score_withdraws_a_verdict_and_an_older_one_does_not_restore_it(spark, tmp_path):
     job = CustomerVerdicts(spark, str(tmp_path))
     verdicts = [
