@@ -4,7 +4,7 @@ import argparse
 import datetime as dt
 from collections.abc import Sequence
 
-from ebbwatch.horizons import DEFAULT_LAST_MONTH, SUPPORTED_STEPS, TWO_MONTHS, Horizon
+from ebbwatch.horizons import SUPPORTED_STEPS, TWO_MONTHS, Horizon
 from ebbwatch.models.tuning import DEFAULT_SEARCH, SearchSpace
 from ebbwatch.plans.churn_job import INPUT_FORMATS, STAGES, ChurnJob
 from ebbwatch.session import log_progress, open_session
@@ -36,7 +36,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--last-month",
         type=year_month,
-        default=f"{DEFAULT_LAST_MONTH:%Y-%m}",
+        default="latest",
         help="YYYY-MM in which the history ends, or 'latest'; the splits are counted back from it",
     )
     parser.add_argument(
@@ -44,7 +44,12 @@ def build_parser() -> argparse.ArgumentParser:
         nargs="+",
         default=[],
         metavar="COLUMN",
-        help="columns to publish without learning from them",
+        help="columns to publish without learning from them, such as free text",
+    )
+    parser.add_argument(
+        "--named-plans",
+        action="store_true",
+        help="keep plans as text with a count each; needed for five or more plans",
     )
     parser.add_argument("--stop-after", choices=STAGES, default=STAGES[-1], help="last stage")
     search = parser.add_argument_group("search space")
@@ -71,5 +76,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     last_month = args.last_month
     horizons = [Horizon(steps, last_month) if last_month else steps for steps in args.horizons]
     log_progress()
-    job = ChurnJob(open_session(), args.input, args.output, args.format, search, args.not_features)
+    options = args.format, search, args.not_features, args.named_plans
+    job = ChurnJob(open_session(), args.input, args.output, *options)
     job.run(horizons, args.stop_after)

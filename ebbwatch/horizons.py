@@ -12,6 +12,10 @@ SUPPORTED_STEPS = (1, 2)
 DEFAULT_LAST_MONTH = dt.date(2023, 12, 1)
 
 
+class NothingToTrainOn(ValueError):
+    """There are rows to judge or score, but no labelled row lies before the cut-off."""
+
+
 def require_supported(steps: int) -> None:
     """Refuse a horizon for which the feature table has no label."""
     if steps not in SUPPORTED_STEPS:
@@ -83,6 +87,16 @@ class Horizon:
         """The labelled rows before the validation month."""
         return rows.where(self.periods()["train"] & self.is_labelled())
 
+    def rows_to_learn_from(self, rows: DataFrame) -> DataFrame:
+        """The training rows. If there are none, there must be nothing to validate or score."""
+        training = self.training_rows(rows)
+        if training.isEmpty() and not rows.where(self.is_usable()).isEmpty():
+            raise NothingToTrainOn(
+                f"no row with {self.label} lies before the cut-off {self.validation_start}, "
+                f"which assumes that the history ends in {self.last_month:%Y-%m}"
+            )
+        return training
+
     def validation_rows(self, rows: DataFrame) -> DataFrame:
         """The labelled rows of the validation month."""
         return rows.where(self.periods()["validation"] & self.is_labelled())

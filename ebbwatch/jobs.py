@@ -56,6 +56,7 @@ JOBS: tuple[Job, ...] = (
     scoring.score_stored_trees,
     scoring.stored_trees_loss_curve,
     scoring.explain_stored_scores,
+    scoring.partial_dependence,
     scoring.final_predictions,
     scoring.top_k_at_risk,
     scoring.expected_leavers,
@@ -70,6 +71,7 @@ JOBS: tuple[Job, ...] = (
     evaluation.lift_by_decile,
     evaluation.warning_lead_time,
     evaluation.warning_stability,
+    evaluation.campaign_effect,
     evaluation.calibrate_scores,
     retention.monthly_churn_rates,
     retention.cohort_survival,
@@ -83,6 +85,7 @@ JOBS: tuple[Job, ...] = (
     updates.refresh_features,
     updates.score_new_months,
     updates.retrain_after_updates,
+    updates.monthly_cycle,
     exports.stream_export_files,
     months.stream_rolling_means,
     months.stream_mature_labels,
@@ -94,12 +97,15 @@ JOBS: tuple[Job, ...] = (
     churn_job.churn_job_2m,
     churn_job.churn_job_1m,
     churn_job.churn_job_both_horizons,
+    churn_job.churn_job_many_plans,
     churn_job.churn_job_restart,
     training.train_and_evaluate,
     training.validation_loss_curve,
     training.feature_importance,
     training.permutation_importance,
     training.explain_trained_scores,
+    training.learn_missing_directions,
+    training.feature_correlations,
     training.logistic_baseline,
     training.backtest_by_month,
     training.early_warning_model,

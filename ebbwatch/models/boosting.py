@@ -1,117 +1,97 @@
-"""The boosted-tree churn model: MLlib trees plus what is needed to feed them the same way again."""
+"""The boosted-tree churn model: the trees, and what is needed to feed them the same way again."""
 
-import logging
-import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, FractionalType, NumericType
+from pyspark.sql.types import BooleanType, NumericType
 
-from ebbwatch.functions.numbers import finite
+from ebbwatch.functions.numbers import sigmoid, softplus
+from ebbwatch.models.binned_trees import Feature, Nodes, to_cells
+from ebbwatch.models.shared_boosting import Member, SharedBoosting, TreeSettings
 from ebbwatch.operators.encode import CategoryCodes
 from ebbwatch.operators.features import feature_names
 from ebbwatch.operators.metrics import evaluate
 from ebbwatch.operators.scores import predicted_class
 from ebbwatch.schemas import KEY, SchemaError
 from ebbwatch.sources import files
-from ebbwatch.sources.workspace import checkpoint
-
-logger = logging.getLogger(__name__)
-
-# MLlib's trees take no nulls. A value below every real one lets a split set missing values apart.
-MISSING_VALUE = -1e38
-MIN_ROWS_PER_TASK = 25_000
-MAX_ROWS_PER_TASK = 1_000_000
-# Every task is sent the trees grown since the last checkpoint, and replays them if rows are lost.
-TREES_PER_CHECKPOINT = 5
-
-
-@dataclass(frozen=True)
-class TreeSettings:
-    """How an ensemble is grown."""
-
-    learning_rate: float = 0.27
-    max_depth: int = 6
-    trees: int = 83
-    min_leaf_rows: int = 20
-    seed: int = 42
 
+# The thresholds between bins are quantiles of at most this many rows. All rows are then fitted.
+BINNING_SAMPLE_ROWS = 50_000
 
 DEFAULT_TREES = TreeSettings()
 # Every tree level is one pass over the rows. This ensemble needs a fifth of the default's passes.
 COMPACT_TREES = TreeSettings(max_depth=5, trees=20)
 
 
-def feature_vector(rows: DataFrame, features: Sequence[str]) -> Column:
-    """The ``features`` of ``rows`` as one vector. Absent and non-numeric columns are refused."""
+def model_inputs(rows: DataFrame, names: Sequence[str], codes: CategoryCodes) -> Column:
+    """The named columns as one struct: categories as text, and all others as doubles.
+
+    Ordinal columns may be text or codes already. Absent columns and other text are refused.
+    """
     types = {field.name: field.dataType for field in rows.schema}
-    if absent := [name for name in features if name not in types]:
+    if absent := [name for name in names if name not in types]:
         raise SchemaError(f"the input lacks the features {absent}")
-    if text := [it for it in features if not isinstance(types[it], NumericType | BooleanType)]:
-        raise SchemaError(f"features must be numeric; encode or drop {text}")
-    missing = F.lit(MISSING_VALUE)
 
-    def entry(name: str) -> Column:
-        value = F.col(name).cast("double")
-        may_be_nan = isinstance(types[name], FractionalType)
-        return F.coalesce(finite(value) if may_be_nan else value, missing)
+    def value(name: str) -> Column:
+        if name in codes.one_hot:
+            return F.col(name).cast("string")
+        if isinstance(types[name], NumericType | BooleanType):
+            return F.col(name).cast("double")
+        if name in codes.ordinal:
+            return codes.code(name).cast("double")
+        raise SchemaError(f"features must be numeric; encode or drop {name}")
 
-    return array_to_vector(F.array(*map(entry, features)))
+    return F.struct(*(value(name).alias(name) for name in names))
 
 
-def training_examples(
-    rows: DataFrame,
-    features: Sequence[str],
-    label: str,
-    keep: Sequence[str] = (),
-    concurrent_fits: int = 1,
-) -> DataFrame:
-    """Checkpointed ``features`` vectors and labels, laid out for hundreds of passes.
+def bin_features(rows: DataFrame, codes: CategoryCodes, settings: TreeSettings) -> list[Feature]:
+    """Bins for every feature column: one per value of a category, and quantiles of a number.
 
-    Every task adds a fixed cost to every pass, so a fit gets no more tasks than its share of the
-    cores unless its rows need them. Rows are put in key order, so that a fit does not depend on
-    how its input happened to be stored.
+    The sample is drawn by a hash of the keys, so it is the same however the rows are stored.
     """
-    vector = feature_vector(rows, features)
-    count = rows.count()
-    cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / concurrent_fits)
-    tasks = max(1, min(cores, math.ceil(count / MIN_ROWS_PER_TASK)), count // MAX_ROWS_PER_TASK)
-    return checkpoint(
-        rows.repartition(tasks, *KEY)
-        .sortWithinPartitions(*KEY)
-        .select(vector.alias("features"), F.col(label).cast("double").alias("label"), *keep)
-    )
-
-
-def fit_trees(examples: DataFrame, width: int, settings: TreeSettings) -> GBTClassificationModel:
-    """Boost trees with logistic loss on examples whose vectors have ``width`` entries."""
-    if examples.isEmpty():
-        logger.warning("no labelled training rows: the model will give even odds to everyone")
-        examples = examples.sparkSession.range(2).select(
-            array_to_vector(F.array_repeat(F.lit(MISSING_VALUE), width)).alias("features"),
-            F.col("id").cast("double").alias("label"),
-        )
-    return GBTClassifier(
-        maxIter=settings.trees,
-        stepSize=settings.learning_rate,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        seed=settings.seed,
-        checkpointInterval=TREES_PER_CHECKPOINT,
-    ).fit(examples)
+    names = feature_names(rows)
+    lottery = rows.orderBy(F.xxhash64(F.lit(settings.seed), *KEY)).limit(BINNING_SAMPLE_ROWS)
+    drawn = lottery.select(model_inputs(rows, names, codes).alias("inputs"))
+    sample = drawn.select("inputs.*").drop(*codes.one_hot).toArrow()
+    return [
+        Feature(name, codes.one_hot[name], is_category=True)
+        if name in codes.one_hot
+        else Feature(name, _thresholds(sample[name].to_numpy(), settings.max_bins), False)
+        for name in names
+    ]
+
+
+def _thresholds(sample: np.ndarray, max_bins: int) -> list[float]:
+    """Cut off one bin after another, each an even share of the rows that are left."""
+    values, counts = np.unique(sample[np.isfinite(sample)], return_counts=True)
+    if len(values) <= max_bins:
+        return values[1:].tolist()
+    below, starts = np.cumulative_sum(counts, include_initial=True), [0]
+    for bins_left in range(max_bins, 1, -1):
+        goal = below[starts[-1]] + (below[-1] - below[starts[-1]]) / bins_left
+        starts.append(min(np.searchsorted(below, goal), len(values) - bins_left + 1))
+    return values[starts[1:]].tolist()
+
+
+def training_examples(
+    rows: DataFrame, inputs: Sequence[Feature], codes: CategoryCodes, label: str, fold: Column
+) -> DataFrame:
+    """The three columns that boosting reads: ``inputs``, ``label`` and ``fold``."""
+    values = model_inputs(rows, [feature.name for feature in inputs], codes)
+    return rows.select(values, label, fold).toDF("inputs", "label", "fold")
 
 
 @dataclass(frozen=True)
 class ChurnModel:
-    """Fitted trees with their label, feature order, category codes and settings."""
+    """Fitted trees with their label, binned inputs, category codes and settings."""
 
-    trees: GBTClassificationModel
+    trees: list[Nodes]
     label: str
-    features: list[str]
+    inputs: list[Feature]
     codes: CategoryCodes
     settings: TreeSettings
 
@@ -122,25 +102,30 @@ class ChurnModel:
         label: str,
         codes: CategoryCodes,
         settings: TreeSettings,
-        concurrent_fits: int = 1,
+        inputs: list[Feature] | None = None,
     ) -> "ChurnModel":
         """Learn ``label`` from every feature column of ``rows``, encoding text with ``codes``.
 
-        ``concurrent_fits`` says how many fits, this one included, share the cluster meanwhile.
+        ``inputs`` reuses the bins of another model. Without rows the model has no trees, and
+        refuses to score anything.
         """
-        encoded = codes.encode(rows)
-        features = feature_names(encoded)
-        examples = training_examples(encoded, features, label, concurrent_fits=concurrent_fits)
-        return cls(fit_trees(examples, len(features), settings), label, features, codes, settings)
+        inputs, trees = inputs or bin_features(rows, codes, settings), []
+        if count := rows.count():
+            examples = training_examples(rows, inputs, codes, label, fold=F.lit(0))
+            with SharedBoosting(examples, count, inputs, [Member(settings)]) as boosting:
+                boosting.grow_to(settings.trees)
+            (trees,) = boosting.trees
+        return cls(trees, label, inputs, codes, settings)
+
+    @property
+    def features(self) -> list[str]:
+        """The names of the inputs, in order."""
+        return [feature.name for feature in self.inputs]
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probability`` and ``prediction`` to every row, missing features or not."""
-        return (
-            self.trees.transform(self._with_vector(rows))
-            .drop("features", "rawPrediction", "prediction")
-            .withColumn("probability", vector_to_array(F.col("probability"))[1])
-            .withColumn("prediction", predicted_class())
-        )
+        scored = rows.withColumn("probability", sigmoid(self._margins(rows, after_each_tree=False)))
+        return scored.withColumn("prediction", predicted_class())
 
     def evaluate(self, rows: DataFrame) -> DataFrame:
         """One row of confusion counts, precision and recall over labelled ``rows``."""
@@ -148,44 +133,57 @@ class ChurnModel:
 
     def loss_after_each_tree(self, rows: DataFrame) -> list[float]:
         """Mean log-loss of labelled ``rows`` after 1, 2, ... trees; without rows there is none."""
-        if rows.isEmpty():
-            return []
-        examples = self._with_vector(rows).select("features", F.col(self.label).alias("label"))
-        # MLlib reports the deviance, which is twice the log-loss.
-        return [deviance / 2 for deviance in self.trees.evaluateEachIteration(examples)]
+        margins = F.posexplode(self._margins(rows, after_each_tree=True)).alias("tree", "margin")
+        row_loss = softplus((1 - 2 * F.col(self.label)) * F.col("margin"))
+        losses = rows.select(self.label, margins).groupBy("tree").agg(F.avg(row_loss))
+        return [loss for _, loss in sorted(losses.collect())]
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the total gain of all splits, largest first, then by name."""
-        shares = zip(self.features, self.trees.featureImportances.toArray().tolist(), strict=True)
+        gains = np.zeros(len(self.inputs))
+        for tree in self.trees:
+            np.add.at(gains, tree.feature, tree.gain)
+        shares = zip(self.features, (gains / (gains.sum() or 1)).tolist(), strict=True)
         return dict(sorted(shares, key=lambda named: (-named[1], named[0])))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the model into ``folder``, replacing an earlier one."""
-        self.trees.write().overwrite().save(f"{folder}/trees")
+        """Write the model into ``folder`` as one file, which replaces an earlier one at once."""
         description = {
-            "trees_id": self.trees.uid,
             "label": self.label,
-            "features": self.features,
-            "codes": asdict(self.codes),
             "settings": asdict(self.settings),
+            "codes": asdict(self.codes),
+            "features": [feature._asdict() for feature in self.inputs],
+            "trees": [
+                {name: values.tolist() for name, values in tree._asdict().items()}
+                for tree in self.trees
+            ],
         }
         files.write_json(spark, f"{folder}/model.json", description)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ChurnModel":
-        """Read a model written by ``save``. One that was only half replaced is refused."""
+        """Read a model written by ``save``."""
         description = files.read_json(spark, f"{folder}/model.json")
-        trees = GBTClassificationModel.load(f"{folder}/trees")
-        if trees.uid != description["trees_id"]:
-            raise ValueError(f"the trees in {folder} do not belong to its model.json")
         return cls(
-            trees,
+            [Nodes(*(np.array(it[name]) for name in Nodes._fields)) for it in description["trees"]],
             description["label"],
-            description["features"],
+            [Feature(**feature) for feature in description["features"]],
             CategoryCodes(**description["codes"]),
             TreeSettings(**description["settings"]),
         )
 
-    def _with_vector(self, rows: DataFrame) -> DataFrame:
-        encoded = self.codes.encode(rows)
-        return encoded.withColumn("features", feature_vector(encoded, self.features))
+    def _margins(self, rows: DataFrame, after_each_tree: bool) -> Column:
+        trees, features, depth = self.trees, self.inputs, self.settings.max_depth
+
+        @F.arrow_udf("array<double>" if after_each_tree else "double")
+        def margins(values: pa.Array) -> pa.Array:
+            if not trees:
+                raise ValueError("the model had no rows to train on, and cannot score any")
+            cells = to_cells(features, values.flatten())
+            running = np.column_stack([it.log_odds(cells, 0, depth) for it in trees]).cumsum(axis=1)
+            if not after_each_tree:
+                return pa.array(running[:, -1])
+            offsets = np.arange(len(cells) + 1, dtype=np.int32) * len(trees)
+            return pa.ListArray.from_arrays(offsets, running.ravel())
+
+        return margins(model_inputs(rows, self.features, self.codes))

@@ -1,35 +1,73 @@
 """Exporting a trained model as a node table, so that it can be scored and explained anywhere."""
 
-import math
+import sys
 from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ebbwatch.models.boosting import MISSING_VALUE, ChurnModel
+from ebbwatch.models.binned_trees import Nodes, first_cells, to_cells
+from ebbwatch.models.boosting import ChurnModel, model_inputs
 from ebbwatch.schemas import TABLES
 from ebbwatch.sources.tables import small_table
 
 
-def export_nodes(spark: SparkSession, model_path: str, horizon: int) -> DataFrame:
-    """The saved model in the layout of ``tree_nodes``, giving the same probabilities."""
-    model = ChurnModel.load(spark, model_path)
-    saved = spark.read.parquet(f"{model_path}/trees/data").select("treeID", "nodeData.*")
-    nodes = {(node.treeID, node.id): node for node in saved.collect()}
-    # MLlib's margin is half the log-odds.
-    scales = [2 * weight for weight in model.trees.treeWeights]
-
-    def records(tree: int, saved_id: int, node_no: int) -> Iterator[tuple]:
-        node = nodes[tree, saved_id]
-        place, weight = (horizon, tree + 1, node_no), scales[tree] * node.prediction
-        if node.leftChild < 0:
-            yield *place, None, None, False, weight
-            return
-        # MLlib goes left up to and including its threshold; the node table only below its own.
-        (limit,) = node.split.leftCategoriesOrThreshold
-        feature = model.features[node.split.featureIndex]
-        yield *place, feature, math.nextafter(limit, math.inf), limit >= MISSING_VALUE, weight
-        yield from records(tree, node.leftChild, 2 * node_no + 1)
-        yield from records(tree, node.rightChild, 2 * node_no + 2)
-
-    exported = [record for tree in range(len(scales)) for record in records(tree, 0, 0)]
-    return small_table(spark, exported, TABLES["tree_nodes"])
+def export_nodes(spark: SparkSession, model: ChurnModel, horizon: int) -> DataFrame:
+    """The model in the layout of ``tree_nodes``, giving the same probabilities on encoded rows.
+
+    That layout knows only thresholds, so a model that tests a one-hot category is refused.
+    """
+    firsts, records = first_cells(model.inputs), []
+    for tree_no, tree in enumerate(model.trees, start=1):
+        for node, node_no in enumerate(_node_numbers(tree)):
+            test = None, None, False
+            if tree.child[node] != node:
+                feature, missing = model.inputs[tree.feature[node]], firsts[tree.feature[node]]
+                if feature.is_category:
+                    raise ValueError(f"a node table cannot test the category {feature.name}")
+                # Below the lowest number there is none, so only missing values go left.
+                threshold = [-sys.float_info.max, *feature.cuts][tree.high[node] - missing]
+                test = feature.name, threshold, bool(tree.low[node] == missing)
+            records.append((horizon, tree_no, node_no, *test, tree.weight[node]))
+    return small_table(spark, records, TABLES["tree_nodes"])
+
+
+def node_traffic(model: ChurnModel, rows: DataFrame) -> DataFrame:
+    """Per node: the ``row_count`` that reaches it, and the ``missing_rows`` of its feature."""
+    trees, features, depth = model.trees, model.inputs, model.settings.max_depth
+    numbers, missing_cells = [_node_numbers(tree) for tree in trees], first_cells(features)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = [np.zeros((2, len(tree.child)), np.int64) for tree in trees]
+        for batch in batches:
+            cells = to_cells(features, batch["inputs"].flatten())
+            for tree, (reaching, missing) in zip(trees, totals, strict=True):
+                above = -1
+                for level in range(depth + 1):
+                    nodes = tree.descend(cells, 0, level)
+                    tested = tree.feature[nodes]
+                    lacks = cells[np.arange(len(cells)), tested] == missing_cells[tested]
+                    np.add.at(reaching, nodes[nodes != above], 1)
+                    np.add.at(missing, nodes[lacks & (tree.child[nodes] != nodes)], 1)
+                    above = nodes
+        for tree_no, (node_nos, counts) in enumerate(zip(numbers, totals, strict=True), start=1):
+            columns = [[tree_no] * len(node_nos), node_nos, *counts]
+            yield pa.record_batch(columns, ["tree_no", "node_no", "row_count", "missing_rows"])
+
+    return (
+        rows.select(model_inputs(rows, model.features, model.codes).alias("inputs"))
+        .mapInArrow(count, "tree_no long, node_no long, row_count long, missing_rows long")
+        .groupBy("tree_no", "node_no")
+        .agg(*(F.sum(name).alias(name) for name in ("row_count", "missing_rows")))
+    )
+
+
+def _node_numbers(tree: Nodes) -> list[int]:
+    """Each node's number in a node table, where node n has the children 2n+1 and 2n+2."""
+    numbers = [0] * len(tree.child)
+    for node, child in enumerate(tree.child):
+        if child != node:
+            numbers[child : child + 2] = 2 * numbers[node] + 1, 2 * numbers[node] + 2
+    return numbers

@@ -33,11 +33,11 @@ class StoredTrees:
     inputs: list[str]
 
     @classmethod
-    def load(cls, nodes: DataFrame, horizon: int) -> "StoredTrees":
-        """Fetch the trees of one horizon from a node table."""
-        fetched = nodes.where(F.col("horizon") == horizon).take(MAX_NODES + 1)
-        if len(fetched) > MAX_NODES:
-            raise ValueError(f"the model for horizon {horizon} has more than {MAX_NODES} nodes")
+    def load(cls, nodes: DataFrame, horizon: int, max_nodes: int = MAX_NODES) -> "StoredTrees":
+        """Fetch the trees of one horizon from a node table, refusing more than ``max_nodes``."""
+        fetched = nodes.where(F.col("horizon") == horizon).take(max_nodes + 1)
+        if len(fetched) > max_nodes:
+            raise ValueError(f"the model for horizon {horizon} has more than {max_nodes} nodes")
         inputs = sorted({node.feature for node in fetched} - {None})
         by_tree: dict[int, dict[int, Row]] = defaultdict(dict)
         for node in fetched:

@@ -1,5 +1,7 @@
 """Turning text columns into numbers, with codes that are saved for later scoring."""
 
+import json
+import logging
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -7,12 +9,16 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.schemas import text_columns
+from ebbwatch.schemas import SchemaError, text_columns
 from ebbwatch.sources import files
 from ebbwatch.sources.tables import small_table
+from ebbwatch.sources.workspace import persisted
+
+logger = logging.getLogger(__name__)
 
 MAX_ORDINAL_VALUES = 4
-MAX_NAMED_COLUMNS = 1_000
+# Vocabularies travel with the model to every task, so they are measured before they are fetched.
+MAX_VOCABULARY_BYTES = 32 * 1024 * 1024
 NO_CODE = -1
 
 
@@ -22,19 +28,44 @@ def vocabulary(rows: DataFrame, column: str, max_values: int) -> list[str] | Non
     return [value for (value,) in values] if len(values) <= max_values else None
 
 
+def whole_vocabularies(
+    rows: DataFrame, columns: Sequence[str], max_bytes: int = MAX_VOCABULARY_BYTES
+) -> dict[str, list[str]]:
+    """Every distinct non-null value of each column, in code-point order, from one scan.
+
+    No value is ever dropped. A column whose values exceed ``max_bytes`` is refused by name.
+    """
+    found = {name: [] for name in columns}
+    if not columns:
+        return found
+    with persisted(rows.unpivot([], list(columns), "name", "value").dropna().distinct()) as values:
+        sizes = values.groupBy("name").agg(F.sum(F.octet_length("value") + 16)).collect()
+        if large := sorted(name for name, size in sizes if size > max_bytes):
+            raise SchemaError(f"the values of {large} exceed {max_bytes} bytes; is it free text?")
+        for name, value in sorted(values.collect()):
+            found[name].append(value)
+    return found
+
+
 def value_name(code: int, value: str) -> str:
     """A readable part of a column name; the code keeps look-alike values apart."""
     words = re.findall(r"[a-z0-9]+", value.lower())
     return "_".join([str(code), *words])
 
 
+def text_array(values: Sequence[str]) -> Column:
+    """A constant array, made in one call however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
 @dataclass(frozen=True)
 class CategoryCodes:
     """The fitted vocabularies of a table's text columns.
 
     ``ordinal`` columns become their value's rank, or -1 for null and for values not seen in the
     fit; a vocabulary of None marks a column with too many values, whose code is always null.
-    ``one_hot`` columns become one 0/1 column per value.
+    ``one_hot`` columns stand for one 0/1 feature per value. Models take them as text, which costs
+    one lookup per row however many values there are; ``expand`` spells the columns out.
     """
 
     ordinal: Mapping[str, list[str] | None] = field(default_factory=dict)
@@ -42,21 +73,12 @@ class CategoryCodes:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, columns: Sequence[str], max_values: int = MAX_NAMED_COLUMNS
+        cls, rows: DataFrame, columns: Sequence[str], max_bytes: int = MAX_VOCABULARY_BYTES
     ) -> "CategoryCodes":
-        """Ordinal codes for columns with under five values, one-hot columns for the larger ones.
-
-        Columns with more than ``max_values`` are not categories, and stay text.
-        """
-        if not columns:
-            return cls()
-        # A rough count rules out free text before its values are shuffled for an exact one.
-        estimates = rows.agg(*(F.approx_count_distinct(name, 0.1) for name in columns)).first()
+        """Ordinal codes for columns with under five values, one-hot features for all others."""
         ordinal, one_hot = {}, {}
-        for name, estimate in zip(columns, estimates, strict=True):
-            values = vocabulary(rows, name, max_values) if estimate <= 4 * max_values else None
-            if values is not None:
-                (ordinal if len(values) <= MAX_ORDINAL_VALUES else one_hot)[name] = values
+        for name, values in whole_vocabularies(rows, columns, max_bytes).items():
+            (ordinal if len(values) <= MAX_ORDINAL_VALUES else one_hot)[name] = values
         return cls(ordinal, one_hot)
 
     def __or__(self, other: "CategoryCodes") -> "CategoryCodes":
@@ -71,15 +93,22 @@ class CategoryCodes:
         return F.coalesce(*matches, F.lit(NO_CODE))
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Replace the fitted columns that are still text; all other columns pass through."""
-        text = text_columns(rows)
-        expanded = [name for name in text if name in self.one_hot]
-        encoded = {name: self.code(name) for name in text if name in self.ordinal}
-        for name in expanded:
-            for code, value in enumerate(self.one_hot[name]):
-                flag = F.col(name).eqNullSafe(value).cast("int")
-                encoded[f"{name}_{value_name(code, value)}"] = flag
-        return rows.withColumns(encoded).drop(*expanded)
+        """Replace the ordinal columns that are still text; all other columns pass through."""
+        coded = [name for name in text_columns(rows) if name in self.ordinal]
+        return rows.withColumns({name: self.code(name) for name in coded})
+
+    def expand(self, rows: DataFrame) -> DataFrame:
+        """Replace each one-hot column by a named 0/1 column per value."""
+        expanded = [name for name in rows.columns if name in self.one_hot]
+        places = {
+            name: F.array_position(text_array(self.one_hot[name]), F.col(name)) for name in expanded
+        }
+        flags = (
+            f"CAST(`{name}` <=> {code + 1} AS INT) AS `{name}_{value_name(code, value)}`"
+            for name in expanded
+            for code, value in enumerate(self.one_hot[name])
+        )
+        return rows.withColumns(places).selectExpr("*", *flags).drop(*expanded)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the vocabularies as one JSON file."""
@@ -91,9 +120,33 @@ class CategoryCodes:
         return cls(**files.read_json(spark, path))
 
 
+def fit_ordinal_codes(rows: DataFrame, columns: Sequence[str]) -> CategoryCodes:
+    """Ordinal codes for those of the columns that have fewer than five values."""
+    if not columns:
+        return CategoryCodes()
+    # A rough count rules out free text before its values are shuffled for an exact one.
+    estimates = rows.agg(*(F.approx_count_distinct(name, 0.1) for name in columns)).first()
+    return CategoryCodes(
+        {
+            name: vocabulary(rows, name, MAX_ORDINAL_VALUES)
+            for name, estimate in zip(columns, estimates, strict=True)
+            if estimate <= 4 * MAX_ORDINAL_VALUES
+        }
+    )
+
+
 def fit_plan_codes(filled: DataFrame) -> CategoryCodes:
     """Ordinal codes for the filled plans."""
-    return CategoryCodes({"plan_type": vocabulary(filled, "plan_type", MAX_ORDINAL_VALUES)})
+    plans = vocabulary(filled, "plan_type", MAX_ORDINAL_VALUES)
+    if plans is None:
+        logger.warning("five or more plans get no codes; only named plans keep their features")
+    return CategoryCodes({"plan_type": plans})
+
+
+def fit_plan_names(filled: DataFrame) -> CategoryCodes:
+    """One-hot codes for the filled plans and the usual plan, however many there are."""
+    plans = whole_vocabularies(filled, ["plan_type"])["plan_type"]
+    return CategoryCodes(one_hot={"plan_type": plans, "plan_type_mode": plans})
 
 
 def text_cardinality(rows: DataFrame, keys: Sequence[str] = ("customer_id",)) -> DataFrame:

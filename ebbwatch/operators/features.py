@@ -1,6 +1,6 @@
 """The feature sets that churn models learn from."""
 
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.months import calendar_features, month_index, month_start
 from ebbwatch.horizons import HORIZONS, LABELS, Horizon
-from ebbwatch.operators.encode import CategoryCodes, fit_plan_codes
+from ebbwatch.operators.encode import CategoryCodes, fit_plan_codes, fit_plan_names
 from ebbwatch.operators.impute import fill_panel, fill_panel_from_past, frequency_rank, past_rows
 from ebbwatch.operators.panel import keep_latest, keyed_rows, with_finite_amounts
-from ebbwatch.operators.plan_history import PLAN_MONTHS, plan_history_columns
+from ebbwatch.operators.plan_history import PLAN_MONTHS, named_plan_months, plan_history_columns
 from ebbwatch.operators.windows import (
     RECENT_AMOUNTS,
     ROLLING_MEANS,
@@ -20,7 +20,7 @@ from ebbwatch.operators.windows import (
     recent_amounts,
     rolling_means_of,
 )
-from ebbwatch.schemas import KEY, MONTHLY_FIELDS, require_columns, text_columns
+from ebbwatch.schemas import KEY, MONTHLY_FIELDS, require_columns
 from ebbwatch.sources.workspace import persisted
 
 NOT_FEATURES = (*KEY, "churn", *LABELS)
@@ -37,27 +37,33 @@ def for_horizon(rows: DataFrame, horizon: Horizon) -> DataFrame:
     return rows.drop(*(label for label in LABELS if label != horizon.label))
 
 
-def engineer_features(
-    filled: DataFrame, codes: CategoryCodes, plan_months: Mapping[str, int] = PLAN_MONTHS
-) -> DataFrame:
-    """Encode a filled panel and add labels and the calendar, rolling and plan-history features.
+def engineer_features(filled: DataFrame, codes: CategoryCodes) -> DataFrame:
+    """Add labels and the calendar, rolling and plan-history features to a filled panel.
+
+    Ordinal plans become their codes, with four counts by code. One-hot plans stay text, and each
+    gets a count that carries its name. Other columns pass through unchanged.
 
     Fills, mode and plan counts see the customer's whole history, later rows included; use
     ``point_in_time_features`` where that look-ahead would flatter a model.
     """
-    return _with_history_features(codes.encode(filled), plan_history_columns(plan_months))
+    if "plan_type" in codes.one_hot:
+        rows, plan_months = filled, named_plan_months(codes.one_hot["plan_type"])
+    else:
+        rows, plan_months = filled.withColumn("plan_type", codes.code("plan_type")), PLAN_MONTHS
+    return _with_history_features(rows, plan_history_columns(plan_months))
 
 
 @contextmanager
-def prepared(panel: DataFrame) -> Iterator[tuple[DataFrame, CategoryCodes]]:
-    """Fill a panel and fit its codes; yields its feature rows, to be used within the block.
+def prepared(
+    panel: DataFrame, named_plans: bool = False
+) -> Iterator[tuple[DataFrame, CategoryCodes]]:
+    """Fill a panel and fit its plan codes; yields its feature rows, to be used within the block.
 
-    Extra columns of the panel are carried along, and encoded if they are text. The filled rows
-    are cached as partitioned by customer, so neither the fit nor the features shuffle them again.
+    With ``named_plans`` there may be any number of plans. The filled rows are cached as
+    partitioned by customer, so neither the fit nor the features shuffle them again.
     """
-    extra_text = text_columns(require_columns(panel, MONTHLY_FIELDS), MONTHLY_FIELDS.names)
-    with persisted(fill_panel(panel)) as filled:
-        codes = fit_plan_codes(filled) | CategoryCodes.fit(filled, extra_text)
+    with persisted(fill_panel(require_columns(panel, MONTHLY_FIELDS))) as filled:
+        codes = fit_plan_names(filled) if named_plans else fit_plan_codes(filled)
         yield engineer_features(filled, codes), codes
 
 

@@ -15,19 +15,19 @@ from ebbwatch.sources.workspace import checkpoint, persisted
 PLAN_MONTHS = {f"plan_{code}_months": code for code in range(MAX_ORDINAL_VALUES)}
 
 
-def named_plan_months(plans: Sequence[str]) -> dict[str, int]:
+def named_plan_months(plans: Sequence[str]) -> dict[str, str]:
     """Plan-count features that carry the plan's name, one for each of any number of plans."""
-    return {f"plan_{value_name(code, plan)}_months": code for code, plan in enumerate(plans)}
+    return {f"plan_{value_name(code, plan)}_months": plan for code, plan in enumerate(plans)}
 
 
-def plan_history_columns(plan_months: Mapping[str, int]) -> dict[str, Column]:
-    """The customer's commonest plan code and rows per code, over a panel with coded plans."""
+def plan_history_columns(plan_months: Mapping[str, int | str]) -> dict[str, Column]:
+    """The customer's commonest plan and rows per plan, over a panel with plan codes or names."""
     customer = all_rows(customer_history())
     return {
         "plan_type_mode": F.mode("plan_type", deterministic=True).over(customer),
         **{
-            name: F.count_if(F.col("plan_type") == code).over(customer)
-            for name, code in plan_months.items()
+            name: F.count_if(F.col("plan_type") == plan).over(customer)
+            for name, plan in plan_months.items()
         },
     }
 

@@ -79,14 +79,16 @@ def top_share(risks: DataFrame, share: float) -> DataFrame:
     )
 
 
+def still_active(panel: DataFrame) -> DataFrame:
+    """The latest row of each customer who has not left by then."""
+    is_latest = F.lead("date").over(customer_history()).isNull()
+    marked = panel.withColumn("_is_latest", is_latest)
+    return marked.where(F.col("_is_latest") & (F.col("churn") == 0)).drop("_is_latest")
+
+
 def spend_at_risk(risks: DataFrame, panel: DataFrame) -> DataFrame:
     """Per horizon and plan: the recent monthly spend of active customers, and its expected loss."""
-    is_latest = F.lead("date").over(customer_history()).isNull()
-    active = (
-        with_rolling_means(fill_panel(panel))
-        .withColumn("is_latest", is_latest)
-        .where(F.col("is_latest") & (F.col("churn") == 0))
-    )
+    active = still_active(with_rolling_means(fill_panel(panel)))
     spend = F.coalesce("transaction_3m_avg", F.lit(0.0))
     return (
         active.join(risks, "customer_id")

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.months import month_start
-from ebbwatch.horizons import FIRST_VALIDATION_DAY, HORIZONS, SUPPORTED_STEPS
+from ebbwatch.horizons import FIRST_VALIDATION_DAY, HORIZONS, SUPPORTED_STEPS, TWO_MONTHS
 from ebbwatch.models.calibration import fit_calibration
-from ebbwatch.operators import alerts, metrics
+from ebbwatch.operators import alerts, campaigns, metrics
 from ebbwatch.operators.retention import plan_or_unknown
 from ebbwatch.operators.scores import current_scores, label_scores
 from ebbwatch.plans.features import read_panel
@@ -97,6 +97,16 @@ def warning_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.flag_changes(current_scores(read_table(spark, data_dir, "score_log")))
 
 
+def campaign_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The later churn of contacted and held-out customers per risk decile: do the offers help?"""
+    score_log = read_table(spark, data_dir, "score_log").where(F.col("horizon") == TWO_MONTHS.steps)
+    return campaigns.effect_by_decile(
+        read_table(spark, data_dir, "retention_contacts"),
+        current_scores(score_log),
+        read_panel(spark, data_dir).select(*KEY, "churn"),
+    )
+
+
 def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per horizon: the correction that makes the delivered probabilities match observed churn."""
     scores = read_labelled_scores(spark, data_dir)

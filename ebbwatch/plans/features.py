@@ -1,7 +1,6 @@
 """Building the feature table and its splits, and each preparation step as a report of its own."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
@@ -56,8 +55,15 @@ def prepare_period(spark: SparkSession, data_dir: str, period: Column) -> DataFr
 def preprocess_panel(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The feature table: two-month label, filled gaps, plan codes, calendar, spend and plans."""
-    return for_horizon(build_feature_table(spark, data_dir, output_dir).read(), TWO_MONTHS)
+    """The feature table: two-month label, filled gaps, plan codes, calendar, spend and plans.
+
+    It is published as plain Parquet under ``prepared``, in place of any earlier one.
+    """
+    output_dir = output_dir or new_folder(spark, "prepared")
+    with prepared(read_panel(spark, data_dir)) as (rows, codes):
+        stored = write_table(for_horizon(rows, TWO_MONTHS), f"{output_dir}/prepared")
+    codes.save(spark, f"{output_dir}/prepared_codes.json")
+    return stored
 
 
 def temporal_split(
@@ -69,23 +75,20 @@ def temporal_split(
     """Write each horizon's training, validation and test sets, and list where every row went."""
     horizons = [Horizon(step) for step in steps]
     output_dir = output_dir or new_folder(spark, "splits")
+    places = F.inline(F.array(*map(_place_under, dict.fromkeys(horizons))))
     with prepared(read_panel(spark, data_dir)) as (rows, codes):
-        listings = [_write_splits(rows, horizon, output_dir) for horizon in horizons]
+        sets = rows.select(*KEY, *feature_names(rows), places)
+        stored = write_table(sets, f"{output_dir}/splits", ["horizon", "split_name"])
     codes.save(spark, f"{output_dir}/split_codes.json")
-    return reduce(DataFrame.unionByName, listings)
+    return stored.select("horizon", *KEY, "split_name", "label", "is_usable")
 
 
-def _write_splits(rows: DataFrame, horizon: Horizon, output_dir: str) -> DataFrame:
-    sets = rows.select(
-        *KEY,
-        *feature_names(rows),
+def _place_under(horizon: Horizon) -> Column:
+    return F.struct(
+        F.lit(horizon.steps).alias("horizon"),
+        horizon.split_name().alias("split_name"),
         F.col(horizon.label).alias("label"),
         horizon.is_usable().alias("is_usable"),
-        horizon.split_name().alias("split_name"),
-    )
-    stored = write_table(sets, f"{output_dir}/splits_{horizon.name}", ["split_name"])
-    return stored.select(
-        F.lit(horizon.steps).alias("horizon"), *KEY, "split_name", "label", "is_usable"
     )
 
 

@@ -7,21 +7,14 @@ from pyspark.sql import functions as F
 
 from ebbwatch.horizons import TWO_MONTHS
 from ebbwatch.models.boosting import COMPACT_TREES, ChurnModel, TreeSettings
-from ebbwatch.operators.encode import (
-    MAX_NAMED_COLUMNS,
-    MAX_ORDINAL_VALUES,
-    CategoryCodes,
-    vocabulary,
-)
-from ebbwatch.operators.features import engineer_features
-from ebbwatch.operators.impute import fill_panel
+from ebbwatch.operators.encode import CategoryCodes, fit_ordinal_codes
+from ebbwatch.operators.features import prepared
 from ebbwatch.operators.one_hot import fit_positions, hot_positions
-from ebbwatch.operators.plan_history import named_plan_months
 from ebbwatch.plans.features import build_feature_table, read_panel
 from ebbwatch.schemas import MONTHLY_FIELDS, text_columns, with_usable_names
 from ebbwatch.sources.outputs import HorizonOutputs
 from ebbwatch.sources.tables import read_table, write_table
-from ebbwatch.sources.workspace import new_folder, persisted
+from ebbwatch.sources.workspace import new_folder
 
 FREE_TEXT = ("support_note",)
 
@@ -33,7 +26,7 @@ def ordinal_encode_profiles(
     output_dir = output_dir or new_folder(spark, "profile-codes")
     profiles = _read_profiles(spark, data_dir)
     columns = text_columns(profiles, exclude=["customer_id"])
-    codes = CategoryCodes.fit(profiles, columns, MAX_ORDINAL_VALUES)
+    codes = fit_ordinal_codes(profiles, columns)
     codes.save(spark, f"{output_dir}/profile_codes.json")
     return profiles.withColumns({f"{name}_code": codes.code(name) for name in columns})
 
@@ -61,21 +54,17 @@ def wide_feature_table(
     """The feature table for use outside this library, with columns that follow the data.
 
     It has both labels, a named count for each of any number of plans, and every profile column:
-    small categories as codes, larger ones as a named 0/1 column per value, the rest unchanged.
+    small categories as codes, larger ones and the plans as a named 0/1 column per value, however
+    many there are. Numbers, and the columns named as ``free_text``, are unchanged.
     """
     output_dir = output_dir or new_folder(spark, "wide-features")
     profiles = _read_profiles(spark, data_dir)
-    not_categories = ["customer_id", "plan_type", *free_text]
-    with persisted(fill_panel(read_panel(spark, data_dir))) as filled:
-        plans = vocabulary(filled, "plan_type", MAX_NAMED_COLUMNS)
-        if plans is None:
-            raise ValueError(f"more than {MAX_NAMED_COLUMNS} plans cannot have a column each")
-        codes = CategoryCodes({"plan_type": plans})
-        for table in (filled, profiles):
-            codes |= CategoryCodes.fit(table, text_columns(table, not_categories))
-        features = engineer_features(filled, codes, named_plan_months(plans))
-        # Encoding after the join keeps the one-hot columns out of the shuffle.
-        wide = codes.encode(features.join(profiles, "customer_id", "left"))
+    codes = CategoryCodes.fit(profiles, text_columns(profiles, ["customer_id", *free_text]))
+    with prepared(read_panel(spark, data_dir), named_plans=True) as (features, plans):
+        extras = text_columns(features, ["customer_id", *plans.one_hot, *free_text])
+        codes |= plans | CategoryCodes.fit(features, extras)
+        # Expanding after the join keeps the one-hot columns out of the shuffle.
+        wide = codes.expand(codes.encode(features.join(profiles, "customer_id", "left")))
         stored = write_table(wide, f"{output_dir}/wide_features")
     codes.save(spark, f"{output_dir}/wide_feature_codes.json")
     return stored
@@ -92,10 +81,11 @@ def train_with_profiles(
     output_dir = output_dir or new_folder(spark, "profile-model")
     table = build_feature_table(spark, data_dir, output_dir)
     profiles = _read_profiles(spark, data_dir).drop(*free_text)
-    codes = table.codes() | CategoryCodes.fit(profiles, text_columns(profiles, ["customer_id"]))
+    codes = table.codes_for_training(free_text)
+    codes |= CategoryCodes.fit(profiles, text_columns(profiles, ["customer_id"]))
     rows = table.read().join(profiles.withColumn("has_profile", F.lit(True)), "customer_id", "left")
 
-    training = TWO_MONTHS.training_rows(rows).drop("has_profile")
+    training = TWO_MONTHS.rows_to_learn_from(rows).drop("has_profile", *free_text)
     model = ChurnModel.fit(training, TWO_MONTHS.label, codes, settings)
     model.save(spark, HorizonOutputs(spark, output_dir, TWO_MONTHS).model_path)
     return model.score(TWO_MONTHS.validation_rows(rows)).select(

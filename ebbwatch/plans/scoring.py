@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.numbers import sigmoid
-from ebbwatch.horizons import FIRST_VALIDATION_DAY, HORIZONS, TWO_MONTHS
+from ebbwatch.horizons import HORIZONS, TWO_MONTHS
+from ebbwatch.models.dependence import partial_dependence_of
 from ebbwatch.models.stored_trees import StoredTrees
-from ebbwatch.operators.features import for_horizon, prepared
+from ebbwatch.operators.features import feature_names, for_horizon, prepared
 from ebbwatch.operators.scores import (
     SCORE_KEY,
     current_scores,
@@ -17,6 +18,7 @@ from ebbwatch.operators.scores import (
     predicted_class,
     scores_to_act_on,
     spend_at_risk,
+    still_active,
     top_risks,
     top_share,
     with_verdict,
@@ -26,7 +28,7 @@ from ebbwatch.plans.features import prepare_period, read_panel
 from ebbwatch.schemas import KEY
 from ebbwatch.sources.outputs import HorizonOutputs
 from ebbwatch.sources.tables import read_table, write_table
-from ebbwatch.sources.workspace import new_folder
+from ebbwatch.sources.workspace import checkpoint, new_folder
 
 SHORTLIST_COLUMNS = ("horizon", "risk_rank", "customer_id", "risk", "risk_date")
 
@@ -68,6 +70,13 @@ def explain_stored_scores(spark: SparkSession, data_dir: str, reasons: int = 3)
     return trees.top_reasons(prepare_period(spark, data_dir, TWO_MONTHS.periods()["test"]), reasons)
 
 
+def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The imported two-month model's mean risk as each feature moves through its nine deciles."""
+    trees = StoredTrees.load(read_table(spark, data_dir, "tree_nodes"), TWO_MONTHS.steps)
+    rows = prepare_period(spark, data_dir, TWO_MONTHS.periods()["test"])
+    return partial_dependence_of(trees, rows, feature_names(rows))
+
+
 def final_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current score's prediction, with the customer's any-month verdict for that horizon."""
     scores = current_scores(read_table(spark, data_dir, "score_log"))
@@ -85,23 +94,24 @@ def top_k_at_risk(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame
 
 
 def expected_leavers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per horizon, as many of the riskiest customers as the latest observed churn share implies.
+    """Per horizon, as many of the riskiest active customers as can be expected to leave.
 
-    Sizing the list by the validation month's outcomes works even if the scores are miscalibrated.
+    The share is that of the validation month's active customers who went on to leave. Sizing the
+    list by it works even if the scores are miscalibrated. Nobody who has left already is listed.
     """
-    recent = read_panel(spark, data_dir).where(F.col("date") >= FIRST_VALIDATION_DAY)
-    labelled = recent.withColumns(label_columns(customer_history()))
-    churn_shares = labelled.agg(
+    panel = checkpoint(read_panel(spark, data_dir).select(*KEY, "churn"))
+    were_active = panel.withColumns(label_columns(customer_history())).where(F.col("churn") == 0)
+    leaving_shares = were_active.agg(
         *(
             F.avg(F.when(each.periods()["validation"] & each.is_labelled(), F.col(each.label)))
             for each in HORIZONS
         )
     ).first()
-    score_log = read_table(spark, data_dir, "score_log")
-    shortlists = (
-        top_share(customer_risks(scores_to_act_on(score_log, horizon)), share or 0.0)
-        for horizon, share in zip(HORIZONS, churn_shares, strict=True)
-    )
+    score_log, active = read_table(spark, data_dir, "score_log"), still_active(panel)
+    shortlists = []
+    for horizon, share in zip(HORIZONS, leaving_shares, strict=True):
+        risks = customer_risks(scores_to_act_on(score_log, horizon))
+        shortlists.append(top_share(risks.join(active, "customer_id", "left_semi"), share or 0.0))
     return reduce(DataFrame.unionByName, shortlists).select(*SHORTLIST_COLUMNS)
 
 

@@ -41,8 +41,8 @@ MONTHLY_FIELDS = _schema(**_MONTHLY_TYPES)
 
 # Working columns, derived features, labels and model outputs.
 _RESERVED_NAME = re.compile(
-    r"_.*|quarter|month|transaction_\d+m_avg|plan_type_mode|plan_\d+_months|churn_\d+m"
-    r"|fold|features|rawPrediction|probability|prediction|final_prediction",
+    r"_.*|quarter|month|transaction_\d+m_avg|plan_type_mode|plan_\d+(_\w+)?_months|churn_\d+m"
+    r"|fold|last_update_id|probability|prediction|final_prediction",
     re.IGNORECASE,
 )
 
@@ -57,6 +57,12 @@ TABLES = {
         changed_at=TimestampNTZType(),
         arrived_at=TimestampNTZType(),
     ),
+    "retention_contacts": _schema(
+        contact_id=LongType(),
+        customer_id=StringType(),
+        contact_date=DateType(),
+        is_held_out=BooleanType(),
+    ),
     "score_log": _schema(
         score_id=LongType(),
         horizon=IntegerType(),

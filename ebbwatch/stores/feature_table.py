@@ -1,18 +1,23 @@
 """The stored feature table, which every model job reads instead of preparing the rows again."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.operators.encode import CategoryCodes
 from ebbwatch.operators.features import engineer_features, prepared
 from ebbwatch.operators.impute import fill_panel
-from ebbwatch.schemas import KEY
+from ebbwatch.schemas import KEY, text_columns
 from ebbwatch.stores.keyed_table import TOMBSTONE, KeyedTable
 from ebbwatch.stores.monthly_table import MonthlyTable
 
 
 class FeatureTable:
-    """Features and the labels of all horizons per customer and date, with their category codes."""
+    """Features and the labels of all horizons per customer and date, with their plan codes.
+
+    Extra columns of the panel are stored as they came.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -20,9 +25,9 @@ class FeatureTable:
         self.rows = KeyedTable(spark, f"{folder}/rows", KEY)
         self._codes_path = f"{folder}/codes.json"
 
-    def build(self, panel: DataFrame) -> "FeatureTable":
-        """Fit the codes on ``panel`` and replace the table with its features."""
-        with prepared(panel) as (rows, codes):
+    def build(self, panel: DataFrame, named_plans: bool = False) -> "FeatureTable":
+        """Fit the plan codes on ``panel`` and replace the table with its features."""
+        with prepared(panel, named_plans) as (rows, codes):
             self.rows.replace(rows)
         codes.save(self.spark, self._codes_path)
         return self
@@ -44,5 +49,11 @@ class FeatureTable:
         return self.rows.read()
 
     def codes(self) -> CategoryCodes:
-        """The category codes fitted when the table was built."""
+        """The plan codes fitted when the table was built."""
         return CategoryCodes.load(self.spark, self._codes_path)
+
+    def codes_for_training(self, not_features: Collection[str] = ()) -> CategoryCodes:
+        """The plan codes, and fresh ones for every other text column that is to be learned from."""
+        plans, rows = self.codes(), self.read()
+        others = text_columns(rows, exclude=[*KEY, *plans.one_hot, *not_features])
+        return plans | CategoryCodes.fit(rows, others)

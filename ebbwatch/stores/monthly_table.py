@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.operators.panel import keep_latest, keyless_rows, latest_deliveries
-from ebbwatch.schemas import KEY, MONTHLY_FIELDS, TABLES
+from ebbwatch.schemas import KEY, TABLES, SchemaError
 from ebbwatch.session import run_together
 from ebbwatch.stores.append_table import COMMIT
 from ebbwatch.stores.keyed_table import REPLACED_A_ROW, TOMBSTONE, KeyedTable, Scope, among
@@ -14,27 +14,28 @@ class MonthlyTable:
     """One row per customer and date, with the ``last_update_id`` that set it, if any.
 
     The highest update of a key decides, whenever and however often it arrives. Deletions are
-    remembered, so an older change that comes late cannot bring a row back.
+    remembered, so an older change that comes late cannot bring a row back. The table has all the
+    columns that it was first given, so extra ones need not be named.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.rows = KeyedTable(
-            spark,
-            f"{folder}/rows",
-            KEY,
-            f"{MONTHLY_FIELDS.toDDL()}, last_update_id bigint",
-            version="last_update_id",
-        )
-        self.quarantine = KeyedTable(
-            spark, f"{folder}/quarantine", ["update_id"], TABLES["month_updates"].toDDL()
-        )
+        self.rows = KeyedTable(spark, f"{folder}/rows", KEY, version="last_update_id")
+        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", ["update_id"])
 
     def load(self, panel: DataFrame) -> None:
         """Start the table from a panel."""
         self.rows.replace(panel.withColumn("last_update_id", F.lit(None).cast("bigint")))
 
     def merge(self, updates: DataFrame, token: str | None = None) -> int:
-        """Apply updates, quarantining those without a key, and return the commit's number."""
+        """Apply updates, quarantining those without a key, and return the commit's number.
+
+        An update is the whole new row: a stored column that it lacks becomes null. One that it
+        has but the table lacks is refused, since its values would be lost.
+        """
+        if self.rows.exists():
+            known = {*self.rows.read().columns, *TABLES["month_updates"].names}
+            if unknown := sorted(set(updates.columns) - known):
+                raise SchemaError(f"the stored monthly table has no columns {unknown}")
         keyless = keep_latest(keyless_rows(updates), ["update_id"], ["arrived_at"])
         deciding = latest_deliveries(updates.drop("changed_at", "arrived_at"), ["update_id"])
         names = {"update_id": "last_update_id", "is_deleted": TOMBSTONE}
@@ -47,7 +48,7 @@ class MonthlyTable:
 
     def panel(self, scope: Scope | None = None) -> DataFrame:
         """The current panel."""
-        return self.rows.read(scope).select(*MONTHLY_FIELDS.names)
+        return self.rows.read(scope).drop("last_update_id")
 
     def customers_changed_in(self, commit: int) -> Scope:
         """A scope of the customers that a merge touched."""
@@ -66,4 +67,4 @@ class MonthlyTable:
             .otherwise("inserted")
         )
         present = self.rows.latest(as_of=commit).where(~F.col(TOMBSTONE))
-        return present.select(*MONTHLY_FIELDS.names, origin.alias("origin"))
+        return present.select(*self.panel().columns, origin.alias("origin"))

@@ -9,7 +9,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from ebbwatch import cli
-from ebbwatch.horizons import HORIZONS, TWO_MONTHS
+from ebbwatch.horizons import HORIZONS, TWO_MONTHS, NothingToTrainOn
 from ebbwatch.models.boosting import ChurnModel, TreeSettings
 from ebbwatch.models.tuning import SearchSpace
 from ebbwatch.operators.metrics import evaluate, ranking_measures
@@ -25,6 +25,7 @@ from tests.compare import assert_same_rows, run_sql
 
 FEW_TREES = TreeSettings(max_depth=2, trees=2)
 SMALL_SEARCH = SearchSpace(learning_rates=(0.3,), max_depths=(2,), trees=(1, 2), folds=2)
+MID_SEARCH = SearchSpace(learning_rates=(0.27,), max_depths=(4, 5), trees=(15, 20), folds=3)
 STAGES = ["features", "model_2M", "metrics_2M", "predictions_2M"]
 
 
@@ -43,6 +44,11 @@ def assert_verdicts(predictions):
     assert (table.final_prediction == highest).all()
 
 
+def assert_predictions_follow_churn(predictions):
+    flagged = dict(predictions.groupBy("churn").agg(F.avg("prediction")).collect())
+    assert flagged[1] >= 0.35 and flagged[0] <= 0.15
+
+
 def test_the_export_job_prepares_the_last_accepted_line_of_each_key(spark, odd_dir, tmp_path):
     accepted = run_sql(
         odd_dir,
@@ -68,6 +74,31 @@ def test_the_export_job_prepares_the_last_accepted_line_of_each_key(spark, odd_d
     assert records == {path: path.read_text() for path in records}
 
 
+def test_the_one_month_job_publishes_the_saved_model_on_december(spark, small_dir, tmp_path):
+    published = churn_job.churn_job_1m(spark, small_dir, str(tmp_path), SMALL_SEARCH)
+    prepared = f"WITH history AS ({load_sql('panel')}) FROM ({load_sql('history_features')})"
+    december = f"SELECT * EXCLUDE (churn_2m) FROM ({prepared}) WHERE date >= '2023-12-01'"
+    rows = spark.createDataFrame(run_sql(small_dir, december))
+    expected = ChurnModel.load(spark, f"{tmp_path}/model_1M").score(rows).drop("probability")
+    assert_same_rows(published.drop("final_prediction"), expected)
+    assert_verdicts(published)
+
+
+def test_with_named_plans_every_plan_keeps_its_features(spark, odd_dir, tmp_path):
+    published = churn_job.churn_job_many_plans(spark, odd_dir, str(tmp_path), SMALL_SEARCH)
+    months = run_sql(odd_dir, load_sql("merge_month_updates")).to_pandas()
+    by_customer = months.groupby("customer_id").plan_type
+    usual = by_customer.agg(lambda plans: min(plans.mode(), default="Unknown"))
+    months["plan_type"] = months.plan_type.fillna(months.customer_id.map(usual))
+    counts = pd.crosstab(months.customer_id, months.plan_type)
+    scored = months[months.date >= TWO_MONTHS.test_start][["customer_id", "date", "plan_type"]]
+    expected = [(*row, usual[row[0]], [*counts.loc[row[0]]]) for row in scored.to_numpy()]
+    plans = published.select("customer_id", "date", "plan_type", "plan_type_mode", "plan_months")
+    assert len(counts.columns) >= 5 and sorted(plans.collect()) == sorted(expected)
+    assert len(ChurnModel.load(spark, f"{tmp_path}/model_2M").features) == 10 + len(counts.columns)
+    assert_verdicts(published)
+
+
 def test_each_horizon_has_its_own_outputs(spark, odd_dir, tmp_path):
     scored = churn_job.churn_job_both_horizons(spark, odd_dir, f"{tmp_path}/new", SMALL_SEARCH)
     usable = f"FROM ({load_sql('temporal_split')}) WHERE is_usable AND split_name <> 'train'"
@@ -137,7 +168,7 @@ def test_command_line_on_one_csv_file_with_extra_columns(tmp_path):
         for month in range(1, 9)
     ]
     (tmp_path / "months.csv").write_text("\n".join(lines))
-    options = "--format csv --last-month 2025-08 --learning-rates 0.3 --max-depths 1 --trees 1"
+    options = "--format csv --learning-rates 0.3 --max-depths 1 --trees 1"
     paths = ["--input", f"{tmp_path}/months.csv", "--output", f"{tmp_path}/out"]
     cli.main([*paths, *options.split(), "--folds", "2"])
 
@@ -145,7 +176,7 @@ def test_command_line_on_one_csv_file_with_extra_columns(tmp_path):
     assert metrics == {"2M": {"precision": 1.0, "recall": 1.0}}
     published = pd.concat(map(pd.read_csv, (tmp_path / "out" / "predictions_2M").glob("*.csv")))
     assert len(published) == 120 and set(published.date) == {"2025-07-01", "2025-08-01"}
-    assert (published.prediction == published.region).all()
+    assert (published.prediction == (published.region == "b")).all()
 
 
 def test_cutoffs_may_follow_the_data_and_columns_may_be_left_out(spark, odd_dir, tmp_path):
@@ -153,6 +184,9 @@ def test_cutoffs_may_follow_the_data_and_columns_may_be_left_out(spark, odd_dir,
     later = months.withColumns({"date": F.add_months("date", 17), "tags": F.col("plan_type")})
     later.write.parquet(f"{tmp_path}/months")
     job = ChurnJob(spark, f"{tmp_path}/months", str(tmp_path), training=FEW_TREES)
+    with pytest.raises(NothingToTrainOn, match="cut-off 2023-10-01"):
+        job.run([TWO_MONTHS])
+    assert job.stages.record("model_2M")["state"] == "started"
     with pytest.raises(SchemaError, match="tagz"):
         replace(job, not_features=["tagz"]).run([2])
     replace(job, not_features=["tags", "plan_type_mode"]).run([2])
@@ -193,12 +227,16 @@ def test_bad_arguments_are_refused_before_anything_is_written(tmp_path, capsys,
 
 @pytest.mark.slow
 class TestHeldOutQuality:
-    @pytest.mark.parametrize("job", [churn_job.churn_job_1m, churn_job.churn_job_2m])
-    def test_predictions_follow_churn(self, spark, medium_dir, job):
-        flagged = dict(job(spark, medium_dir).groupBy("churn").agg(F.avg("prediction")).collect())
-        assert flagged[1] >= 0.35 and flagged[0] <= 0.15
+    def test_the_full_search_from_the_exports(self, spark, medium_dir, tmp_path):
+        assert_predictions_follow_churn(churn_job.churn_job_2m(spark, medium_dir, str(tmp_path)))
+        trials = json.loads((tmp_path / "search_2M.json").read_text())["trials"]
+        assert [len(trial["fold_recalls"]) for trial in trials] == [10] * 27
+        assert 0.45 <= max(sum(trial["fold_recalls"]) / 10 for trial in trials) <= 0.85
+
+    def test_one_month_predictions_follow_churn(self, spark, medium_dir):
+        assert_predictions_follow_churn(churn_job.churn_job_1m(spark, medium_dir, None, MID_SEARCH))
 
     def test_both_horizons_rank_well(self, spark, medium_dir):
-        scored = churn_job.churn_job_both_horizons(spark, medium_dir)
+        scored = churn_job.churn_job_both_horizons(spark, medium_dir, None, MID_SEARCH)
         measures = ranking_measures(scored.where("split_name = 'validation'"), ["horizon"])
         assert [line.roc_auc >= 0.85 for line in measures.collect()] == [True, True]

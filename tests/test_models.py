@@ -5,12 +5,14 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from ebbwatch.models import permutation, stored_trees
+from ebbwatch.models import permutation, shared_boosting
+from ebbwatch.models.binned_trees import Nodes
 from ebbwatch.models.boosting import ChurnModel, TreeSettings
 from ebbwatch.models.calibration import fit_calibration
-from ebbwatch.models.export import export_nodes
+from ebbwatch.models.export import export_nodes, node_traffic
 from ebbwatch.models.linear import fit_standardised
 from ebbwatch.models.permutation import quality_without_each_feature, with_one_feature_swapped
 from ebbwatch.models.stored_trees import StoredTrees
@@ -28,18 +30,19 @@ from ebbwatch.schemas import TABLES, SchemaError
 from ebbwatch.sources.tables import read_table, small_table
 from tests.compare import assert_same_rows
 from tests.odd_tables import month
+from tests.test_cluster_conditions import lose_executors
 
 LABEL = "churn_2m"
 CODES = CategoryCodes({"plan_type": ["Core", "Plus"]})
 SETTINGS = TreeSettings(max_depth=2, trees=4)
 
 
-def made_up_rows(spark, seed):
+def made_up_rows(spark, seed, count=900, missing_share=0.1):
     """Customers mostly leave when their spend is low or missing; nothing else matters."""
     rng = np.random.default_rng(seed)
     records = []
-    for number in range(900):
-        amount = None if rng.random() < 0.1 else rng.uniform(0, 100)
+    for number in range(count):
+        amount = None if rng.random() < missing_share else rng.uniform(0, 100)
         leaves = (amount is None or amount < 30) != (rng.random() < 0.08)
         plan = ["Core", "Plus", None][number % 3]
         records.append((f"c{number}", month(0), amount, plan, rng.normal(), 7, int(leaves)))
@@ -80,6 +83,49 @@ def newton(inputs, labels, penalty):
     return weights
 
 
+def plain_boosting(values, labels, cuts, settings):
+    """Second-order boosting written out recursively; returns the training rows' probabilities."""
+    margins = np.zeros(len(labels))
+
+    def grow(inside, slopes, curvatures, depth):
+        def merit(side):
+            return slopes[side].sum() ** 2 / (curvatures[side].sum() + settings.l2_penalty)
+
+        tests = [
+            inside & np.where(np.isnan(column), missing_left, column < threshold)
+            for column, thresholds in zip(values.T, cuts, strict=True)
+            for missing_left in (True, False)
+            for threshold in (-np.inf, *thresholds)
+        ]
+        splits = [(left, inside & ~left) for left in tests if depth]
+        allowed = [it for it in splits if min(curvatures[side].sum() for side in it) >= 1]
+        best = max(allowed, key=lambda sides: sum(map(merit, sides)), default=())
+        if sum(map(merit, best)) > merit(inside):
+            return sum(grow(side, slopes, curvatures, depth - 1) for side in best)
+        return inside * -slopes[inside].sum() / (curvatures[inside].sum() + settings.l2_penalty)
+
+    for _ in range(settings.trees):
+        chances = 1 / (1 + np.exp(-margins))
+        gradients = chances - labels, chances * (1 - chances)
+        margins += settings.learning_rate * grow(labels >= 0, *gradients, settings.max_depth)
+    return 1 / (1 + np.exp(-margins))
+
+
+def assert_same_trees(actual, expected):
+    assert len(actual.trees) == len(expected.trees)
+    for tree, other in zip(actual.trees, expected.trees, strict=True):
+        for name in Nodes._fields:
+            np.testing.assert_array_equal(getattr(tree, name), getattr(other, name))
+
+
+def test_the_trees_are_those_of_plain_recursive_boosting(model, rows):
+    table = model.score(CODES.encode(rows)).toPandas()
+    cuts = [feature.cuts for feature in model.inputs]
+    values, labels = table[model.features].to_numpy(float), table[LABEL].to_numpy()
+    expected = plain_boosting(values, labels, cuts, SETTINGS)
+    np.testing.assert_allclose(table.probability, expected, atol=1e-4)
+
+
 def test_the_rule_carries_over_to_held_out_rows(spark, model):
     measures = model.evaluate(made_up_rows(spark, seed=4)).first()
     assert measures.tp + measures.fp + measures.fn + measures.tn == 900
@@ -91,10 +137,52 @@ def test_a_missing_feature_is_a_signal_of_its_own(model, rows):
     assert without_amount.select("prediction").distinct().collect() == [(1,)]
 
 
-def test_a_fit_does_not_depend_on_the_order_of_its_rows(model, rows):
+def test_rare_missing_values_get_a_split_and_the_direction_that_they_need(spark):
+    rows = made_up_rows(spark, seed=5, count=6_000, missing_share=0.005)
+    is_missing = F.col("transaction_amount").isNull()
+    loyal = rows.withColumn(LABEL, F.when(is_missing, 0).otherwise(F.col(LABEL)))
+    assert 10 < loyal.where(is_missing).count() < 60
+    for labelled, goes_with_low_spend in ((rows, True), (loyal, False)):
+        model = ChurnModel.fit(labelled, LABEL, CODES, replace(SETTINGS, trees=1))
+        root = export_nodes(spark, model, horizon=2).first()
+        assert (root.feature, root.missing_left) == ("transaction_amount", goes_with_low_spend)
+        predictions = model.score(rows.where(is_missing)).select("prediction").distinct()
+        assert predictions.collect() == [(int(goes_with_low_spend),)]
+
+
+def test_any_one_of_1500_categories_can_be_singled_out(spark):
+    area = F.col("id") % 1_500
+    rows = spark.range(15_000).select(
+        F.col("id").cast("string").alias("customer_id"),
+        F.lit(month(0)).alias("date"),
+        F.concat(F.lit("area "), area).alias("area"),
+        (area == 999).cast("int").alias(LABEL),
+    )
+    codes = CategoryCodes.fit(rows, ["area"])
+    model = ChurnModel.fit(rows, LABEL, codes, replace(SETTINGS, trees=1))
+    assert len(codes.one_hot["area"]) == 1_500
+    assert model.evaluate(rows).select("tp", "fp", "fn").first() == (10, 0, 0)
+    with pytest.raises(ValueError, match="category area"):
+        export_nodes(spark, model, horizon=2)
+
+
+def test_a_fit_depends_neither_on_the_order_nor_on_the_number_of_tasks(model, rows, monkeypatch):
+    monkeypatch.setattr(shared_boosting, "MAX_TASK_WORK", 130)
+    monkeypatch.setattr(shared_boosting, "MAX_FAN_IN", 3)
     reordered = rows.repartition(5).sortWithinPartitions("noise")
-    refitted = ChurnModel.fit(reordered, LABEL, CODES, SETTINGS)
-    assert_same_rows(refitted.score(rows), model.score(rows))
+    assert_same_trees(ChurnModel.fit(reordered, LABEL, CODES, SETTINGS), model)
+
+
+def test_a_fit_survives_the_loss_of_its_executors_after_every_tree(spark, model, rows, monkeypatch):
+    advance = shared_boosting.SharedBoosting._advance
+
+    def advance_then_lose(boosting, nodes):
+        advance(boosting, nodes)
+        lose_executors(spark)
+
+    monkeypatch.setattr(shared_boosting, "TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(shared_boosting.SharedBoosting, "_advance", advance_then_lose)
+    assert_same_trees(ChurnModel.fit(rows, LABEL, CODES, SETTINGS), model)
 
 
 def test_a_reloaded_model_scores_the_same_whatever_the_column_order(spark, model, model_path, rows):
@@ -103,12 +191,12 @@ def test_a_reloaded_model_scores_the_same_whatever_the_column_order(spark, model
     assert_same_rows(reloaded.select(*scored.columns), scored)
 
 
-def test_a_half_replaced_model_is_refused(spark, model, rows, tmp_path):
-    model.save(spark, str(tmp_path))
-    newer = ChurnModel.fit(rows.drop("noise"), LABEL, CODES, replace(SETTINGS, trees=1))
-    newer.trees.write().overwrite().save(f"{tmp_path}/trees")
-    with pytest.raises(ValueError, match="do not belong"):
-        ChurnModel.load(spark, str(tmp_path))
+def test_a_model_is_one_file_and_so_never_half_replaced(spark, model, tmp_path):
+    newer = replace(model, trees=model.trees[:1])
+    for version in (model, newer):
+        version.save(spark, str(tmp_path))
+    assert [path.name for path in tmp_path.glob("[!.]*")] == ["model.json"]
+    assert_same_trees(ChurnModel.load(spark, str(tmp_path)), newer)
 
 
 def test_text_and_absent_features_are_refused_by_name(model, rows):
@@ -118,9 +206,11 @@ def test_text_and_absent_features_are_refused_by_name(model, rows):
         model.score(rows.drop("noise"))
 
 
-def test_without_training_rows_nobody_is_flagged(rows):
+def test_without_training_rows_nothing_can_be_scored(rows):
     blank = ChurnModel.fit(rows.limit(0), LABEL, CODES, SETTINGS)
-    assert blank.score(rows).select("probability", "prediction").distinct().collect() == [(0.5, 0)]
+    assert blank.score(rows.limit(0)).collect() == []
+    with pytest.raises(PythonException, match="no rows to train on"):
+        blank.score(rows).collect()
     assert set(blank.importances().values()) == {0.0}
 
 
@@ -167,8 +257,8 @@ def test_loss_curve_equals_the_log_loss_of_models_of_each_size(model, rows):
         assert curve[trees - 1] == pytest.approx(scored.agg(-F.avg(F.log(chance))).first()[0])
 
 
-def test_exported_nodes_give_the_same_probabilities(spark, model, model_path, rows):
-    trees = StoredTrees.load(export_nodes(spark, model_path, horizon=2), horizon=2)
+def test_exported_nodes_give_the_same_probabilities(spark, model, rows):
+    trees = StoredTrees.load(export_nodes(spark, model, horizon=2), horizon=2)
     encoded = CODES.encode(rows)
     assert_same_rows(
         encoded.select("customer_id", trees.probability(encoded).alias("probability")),
@@ -176,8 +266,8 @@ def test_exported_nodes_give_the_same_probabilities(spark, model, model_path, ro
     )
 
 
-def test_contributions_and_root_weights_add_up_to_the_log_odds(spark, model_path, rows):
-    nodes, encoded = export_nodes(spark, model_path, horizon=2), CODES.encode(rows)
+def test_contributions_and_root_weights_add_up_to_the_log_odds(spark, model, rows):
+    nodes, encoded = export_nodes(spark, model, horizon=2), CODES.encode(rows)
     trees = StoredTrees.load(nodes, horizon=2)
     roots = nodes.where("node_no = 0").agg(F.sum("weight")).first()[0]
     reasons = trees.top_reasons(encoded, count=len(trees.inputs))
@@ -187,6 +277,21 @@ def test_contributions_and_root_weights_add_up_to_the_log_odds(spark, model_path
     )
 
 
+def test_node_traffic_equals_walking_the_exported_nodes(spark, model, rows):
+    nodes = {(it.tree_no, it.node_no): it for it in export_nodes(spark, model, 2).collect()}
+    expected = {place: [0, 0] for place in nodes}
+    for row in CODES.encode(rows).collect():
+        for tree_no in range(1, SETTINGS.trees + 1):
+            node = nodes[tree_no, 0]
+            while node.feature:
+                value, counts = row[node.feature], expected[tree_no, node.node_no]
+                counts[:] = counts[0] + 1, counts[1] + (value is None)
+                goes_left = node.missing_left if value is None else value < node.threshold
+                node = nodes[tree_no, 2 * node.node_no + 2 - goes_left]
+            expected[tree_no, node.node_no][0] += 1
+    assert {it[:2]: list(it[2:]) for it in node_traffic(model, rows).collect()} == expected
+
+
 def test_a_horizon_without_trees_has_even_odds_and_no_reasons(spark, odd_dir, rows):
     trees = StoredTrees.load(read_table(spark, odd_dir, "tree_nodes"), horizon=9)
     assert rows.select(trees.probability(rows)).distinct().collect() == [(0.5,)]
@@ -206,10 +311,9 @@ def test_every_leaf_of_a_deep_tree_is_reached(spark, depth):
     assert values.where(trees.margin(values) == F.col("id")).count() == 2**depth
 
 
-def test_an_oversized_node_table_is_refused(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(stored_trees, "MAX_NODES", 10)
+def test_an_oversized_node_table_is_refused(spark, odd_dir):
     with pytest.raises(ValueError, match="more than 10 nodes"):
-        StoredTrees.load(read_table(spark, odd_dir, "tree_nodes"), horizon=2)
+        StoredTrees.load(read_table(spark, odd_dir, "tree_nodes"), horizon=2, max_nodes=10)
 
 
 def test_the_default_search_has_27_candidates_in_order():
@@ -227,10 +331,11 @@ def test_shared_fits_give_the_recalls_of_fitting_every_candidate_apart(rows):
         for fold, recall in enumerate(trial.fold_recalls):
             held_out = F.col("fold") == fold
             others = folded.where(~held_out).drop("fold")
-            apart = ChurnModel.fit(others, LABEL, CODES, trial.settings)
+            apart = ChurnModel.fit(others, LABEL, CODES, trial.settings, winner.inputs)
             assert recall == pytest.approx(apart.evaluate(folded.where(held_out)).first().recall)
     assert len({trial.mean_recall for trial in trials}) > 2
     assert winner.settings == best_trial(trials).settings
+    assert_same_trees(winner, ChurnModel.fit(noisy, LABEL, CODES, winner.settings))
 
 
 def test_the_first_of_equally_good_trials_wins():

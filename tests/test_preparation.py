@@ -8,14 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbwatch.horizons import ONE_MONTH, TWO_MONTHS, Horizon
+from ebbwatch.models.boosting import ChurnModel, TreeSettings
 from ebbwatch.operators.encode import CategoryCodes
 from ebbwatch.operators.features import feature_names, point_in_time_features
 from ebbwatch.operators.impute import fill_deliveries, fill_panel
 from ebbwatch.operators.panel import KeyViolation, require_unique_keys, to_panel
 from ebbwatch.operators.quality import check_deliveries
 from ebbwatch.operators.windows import ROLLING_MEANS, with_rolling_means
-from ebbwatch.plans.features import read_panel, temporal_split
-from ebbwatch.plans.profiles import wide_feature_table
+from ebbwatch.plans.features import preprocess_panel, read_panel, temporal_split
+from ebbwatch.plans.profiles import train_with_profiles, wide_feature_table
 from ebbwatch.schemas import MONTHLY_FIELDS, TABLES, SchemaError, with_usable_names
 from ebbwatch.sources.tables import read_table, small_table
 from ebbwatch.stores.feature_table import FeatureTable
@@ -127,10 +128,11 @@ def test_four_values_get_codes_and_five_get_columns(spark, tmp_path):
     records = [("dcba"[n % 4], ["x", "X", "x ", "", "y"][n % 5], f"note {n}") for n in range(40)]
     schema = "four string, five string, many string"
     rows = small_table(spark, records, schema)
-    CategoryCodes.fit(rows, rows.columns, max_values=5).save(spark, f"{tmp_path}/codes.json")
+    CategoryCodes.fit(rows, ["four", "five"]).save(spark, f"{tmp_path}/codes.json")
 
     later = small_table(spark, [("b", "x ", "n"), ("new", "new", "n"), (None, None, None)], schema)
-    encoded = CategoryCodes.load(spark, f"{tmp_path}/codes.json").encode(later)
+    codes = CategoryCodes.load(spark, f"{tmp_path}/codes.json")
+    encoded = codes.expand(codes.encode(later))
     flags = ["five_0", "five_1_x", "five_2_x", "five_3_x", "five_4_y"]
     assert encoded.columns == ["four", "many", *flags]
     assert encoded.collect() == [
@@ -140,6 +142,29 @@ def test_four_values_get_codes_and_five_get_columns(spark, tmp_path):
     ]
 
 
+def test_a_vocabulary_too_large_for_a_task_is_refused_by_name(panel):
+    with pytest.raises(SchemaError, match="plan_type.*free text"):
+        CategoryCodes.fit(panel, ["customer_id", "plan_type"], max_bytes=60)
+
+
+def test_all_of_1500_areas_are_encoded(spark, tmp_path):
+    profiles = [(f"c{n}", None, None, None, f"area {n:04}", 1, "a note") for n in range(1_500)]
+    tables = odd_tables.build() | {"customer_profiles": profiles}
+    data_dir = odd_tables.write(tmp_path / "data", tables)
+    wide = wide_feature_table(spark, data_dir).toArrow().to_pandas()
+    assert len(wide.filter(regex="^area_").columns) == 1_500 and "area" not in wide
+    assert (wide.area_19_area_0019 == (wide.customer_id == "c19")).all()
+    scored = train_with_profiles(spark, data_dir, str(tmp_path), TreeSettings(max_depth=1, trees=1))
+    assert scored.where("probability BETWEEN 0 AND 1").count() == scored.count() > 0
+    assert len(ChurnModel.load(spark, f"{tmp_path}/model_2M").codes.one_hot["area"]) == 1_500
+
+
+def test_two_runs_publish_one_plain_feature_table(spark, odd_dir, tmp_path):
+    first = preprocess_panel(spark, odd_dir, str(tmp_path)).toArrow()
+    preprocess_panel(spark, odd_dir, str(tmp_path))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/prepared", recursiveFileLookup=True), first)
+
+
 def test_wide_table_names_any_number_of_plans_and_values(spark, tmp_path):
     tables = odd_tables.build(plans=("Core", "core", "Plus", "Pro Max", "Vista"))
     data_dir = odd_tables.write(tmp_path / "data", tables)
@@ -181,7 +206,7 @@ def test_cutoffs_can_follow_the_data(panel):
 
 def test_split_sets_are_stored_apart_without_current_churn(spark, odd_dir, tmp_path):
     listing = temporal_split(spark, odd_dir, str(tmp_path), steps=[1])
-    stored = spark.read.parquet(f"{tmp_path}/splits_1M/split_name=validation")
+    stored = spark.read.parquet(f"{tmp_path}/splits/horizon=1/split_name=validation")
     assert stored.count() == listing.where("split_name = 'validation'").count() > 0
     assert not {"churn", "churn_1m", "churn_2m"} & set(stored.columns)
 

@@ -3,17 +3,20 @@
 import datetime as dt
 import json
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ebbwatch.horizons import TWO_MONTHS
 from ebbwatch.models.boosting import ChurnModel, TreeSettings
+from ebbwatch.models.stored_trees import StoredTrees
 from ebbwatch.models.tuning import SearchSpace
-from ebbwatch.operators.metrics import ranking_measures
+from ebbwatch.operators.metrics import evaluate, ranking_measures
 from ebbwatch.plans import evaluation, profiles, training, updates
 from ebbwatch.sql_files import load_sql
 from ebbwatch.stores.feature_table import FeatureTable
 from tests.compare import assert_same_rows, run_sql
+from tests.test_models import newton
 
 FEW_TREES = TreeSettings(max_depth=2, trees=2)
 LABELLED = "churn_2m IN (0, 1)"
@@ -28,6 +31,12 @@ def count(data_dir, statement, condition):
     return select(data_dir, "1", statement, condition).num_rows
 
 
+def training_table(data_dir):
+    condition = f"{LABELLED} AND date < '2023-10-01'"
+    columns = "* EXCLUDE (customer_id, date, churn)"
+    return select(data_dir, columns, "preprocess_panel", condition).to_pandas().astype(float)
+
+
 def roc_auc(scored):
     return ranking_measures(scored.where("label IN (0, 1)")).first().roc_auc
 
@@ -58,7 +67,7 @@ def test_the_search_saves_its_winner(spark, odd_dir, tmp_path):
     assert best == max(trials, key=lambda trial: trial.mean_recall)
     saved = ChurnModel.load(spark, f"{tmp_path}/model_2M")
     assert saved.settings.learning_rate == best.learning_rate
-    assert saved.trees.getNumTrees == best.trees
+    assert len(saved.trees) == best.trees
 
 
 def test_new_months_are_all_scored_with_the_saved_codes(spark, odd_dir):
@@ -112,7 +121,8 @@ def test_profile_columns_become_features_without_being_named(spark, odd_dir, tmp
     model = ChurnModel.load(spark, f"{tmp_path}/model_2M")
     assert set(model.codes.ordinal) == {"plan_type", "segment", "billing_cycle"}
     assert set(model.codes.one_hot) == {"pay_method", "area"}
-    assert {"seats", "segment", "pay_method_4_cash"} <= set(model.features)
+    assert {"seats", "segment", "pay_method"} <= set(model.features)
+    assert "cash" in model.inputs[model.features.index("pay_method")].cuts
     assert not {"support_note", "has_profile", "churn", "churn_1m"} & set(model.features)
 
 
@@ -122,8 +132,9 @@ def test_every_test_row_of_a_trained_model_is_explained(spark, odd_dir):
     assert_same_rows(reasons.where("reason_rank = 1").select("customer_id", "date"), expected)
 
 
-def test_permutation_importance_covers_every_feature(spark, odd_dir, empty_dir):
-    report = training.permutation_importance(spark, odd_dir, FEW_TREES).collect()
+def test_permutation_importance_covers_every_feature(spark, odd_dir, small_dir, empty_dir):
+    assert training.permutation_importance(spark, odd_dir, FEW_TREES).count() == 14
+    report = training.permutation_importance(spark, small_dir, FEW_TREES).collect()
     increases = {line.feature: line.loss_increase for line in report}
     assert len(increases) == 14 and any(increases.values())
     # The validation rows share one month, so permuting it changes nothing.
@@ -131,6 +142,50 @@ def test_permutation_importance_covers_every_feature(spark, odd_dir, empty_dir):
     assert training.permutation_importance(spark, empty_dir, FEW_TREES).count() == 0
 
 
+def test_the_linear_baseline_is_the_exact_minimum_on_the_training_rows(spark, small_dir):
+    table = training_table(small_dir)
+    labels = table.pop("churn_2m").to_numpy()
+    standardised = ((table - table.mean()) / table.std(ddof=0)).fillna(0)
+    weights = newton(standardised.to_numpy(), labels, penalty=0.005)
+    terms = training.logistic_baseline(spark, small_dir).collect()
+    assert [term.term for term in terms] == [*table.columns, "intercept"]
+    assert [term.coefficient for term in terms] == pytest.approx(weights, abs=1e-5)
+    assert [term.center for term in terms] == pytest.approx([*table.mean(), None])
+
+
+def test_the_importance_of_a_stump_is_all_on_the_feature_of_the_best_split(spark, small_dir):
+    table = training_table(small_dir)
+    slopes = 0.5 - table.pop("churn_2m").to_numpy()
+
+    def best_merit(name):
+        values = table[name].to_numpy()
+        below = values < np.unique(values[~np.isnan(values)])[:, None]
+        left = np.vstack([below, below | np.isnan(values)])
+        return sum((side @ slopes) ** 2 / (side.sum(1) / 4 + 1) for side in (left, ~left)).max()
+
+    stump = TreeSettings(max_depth=1, trees=1, max_bins=len(table))
+    ranking = training.feature_importance(spark, small_dir, settings=stump).collect()
+    best = max(table.columns, key=best_merit)
+    others = enumerate(sorted(set(table.columns) - {best}), start=2)
+    assert ranking == [(best, 1.0, 1), *((name, 0.0, rank) for rank, name in others)]
+
+
+@pytest.mark.parametrize("tables", ["odd_dir", "medium_dir", "empty_dir"])
+def test_correlations_equal_those_of_pandas(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    table, report = training_table(data_dir), training.feature_correlations(spark, data_dir)
+    pearson, by_rank, known = table.corr(), table.rank().corr(), table.notna().astype(int)
+    lines = report.toPandas().set_index(["column_a", "column_b"])
+    assert len(lines) == 105 and all(a < b for a, b in lines.index)
+    for name, matrix, tolerance in [
+        ("pair_count", known.T @ known, 0),
+        ("correlation", pearson, 1e-9),
+        ("rank_correlation", by_rank, 1e-3),
+    ]:
+        expected = [matrix.loc[pair] for pair in lines.index]
+        np.testing.assert_allclose(lines[name].astype(float), expected, atol=tolerance)
+
+
 def test_calibration_covers_each_horizon_with_labelled_scores(spark, odd_dir, empty_dir):
     fits = evaluation.calibrate_scores(spark, odd_dir).collect()
     assert [fit.horizon for fit in fits] == [1, 2]
@@ -158,6 +213,18 @@ class TestHeldOutQuality:
         spend = sum(share for name, share in shares.items() if name.startswith("transaction"))
         assert spend > max(0.25, shares["quarter"] + shares["month"])
 
+    def test_learned_missing_directions(self, spark, medium_dir, tmp_path):
+        nodes = training.learn_missing_directions(spark, medium_dir, str(tmp_path))
+        assert nodes.where("missing_rows > 0").select("missing_left").distinct().count() == 2
+        trees = StoredTrees.load(spark.read.parquet(f"{tmp_path}/tree_nodes"), horizon=2)
+        rows = FeatureTable(spark, f"{tmp_path}/features").read()
+        scored = rows.withColumns({"risk": trees.probability(rows), "label": F.col("churn_2m")})
+        unknown = TWO_MONTHS.training_rows(scored).where("transaction_amount IS NULL")
+        assert abs(unknown.agg(F.avg("risk") - F.avg("label")).first()[0]) <= 0.03
+        predicted = scored.withColumn("prediction", (F.col("risk") > 0.5).cast("int"))
+        measures = evaluate(TWO_MONTHS.validation_rows(predicted)).first()
+        assert measures.precision >= 0.7 and measures.recall >= 0.45
+
     def test_more_trees_lower_the_loss(self, spark, medium_dir):
         curve = training.validation_loss_curve(spark, medium_dir, TreeSettings(trees=6)).collect()
         assert curve[-1].log_loss < min(curve[0].log_loss, 0.75 * curve[-1].baseline_loss)
