@@ -7,6 +7,7 @@ the job, and only those that come out whole may skip the merges.
 
 import os
 import re
+import string
 from array import array
 from dataclasses import dataclass
 from functools import lru_cache
@@ -30,7 +31,9 @@ MEMO_BYTES = 96 * 1024 * 1024
 _MEMO_ENTRY_BYTES = 150
 # The bytes with which a white-space character can begin in UTF-8.
 _BEGINS_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_PROBE = "It's 12.5%  of the  Café's\n\n menu, isn't it? \t İ ΟΔΟΣ é 漢字 a  b . of the "
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
+_PROBE = "It's 12.5%  of the  Café's\n\n menu, isn't it?! \t İ ΟΔΟΣ é 漢字 a-b  c . of the "
 
 
 def tokenizer_file(name: str = DEFAULT_TOKENIZER, folder: str | None = None) -> str:
@@ -48,21 +51,52 @@ def prove_whole_tokens(tokenizer: Tokenizer) -> dict[str, int]:
     return whole
 
 
+def pre_tokens(tokenizer: Tokenizer, text: str) -> list[str]:
+    """The pieces in which a text without added tokens reaches the model."""
+    normalised = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+    return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalised)]
+
+
+def _letter_forms(tokenizer: Tokenizer) -> dict[str, str]:
+    """What a leading space and each Latin letter become in the pre-token of a plain word.
+
+    There are none if the tokenizer does not turn such words into pre-tokens letter by letter.
+    """
+    alone = {letter: pre_tokens(tokenizer, letter) for letter in _LATIN_LETTERS}
+    forms = {letter: pieces[0] for letter, pieces in alone.items() if len(pieces) == 1}
+    words = [f"{lead}{it}{it}a{it}A{it}" for it in forms for lead in ("", " ")] + ["".join(forms)]
+    forms[" "] = "".join(pre_tokens(tokenizer, " "))
+    table = str.maketrans(forms)
+    return forms if all(pre_tokens(tokenizer, it) == [it.translate(table)] for it in words) else {}
+
+
+def _word_ends(tokenizer: Tokenizer, added_tokens: list[str]) -> list[int]:
+    """The punctuation bytes that begin a new pre-token after a letter."""
+    return [
+        ord(mark)
+        for mark in set(string.punctuation + "\n").difference(*added_tokens)
+        if pre_tokens(tokenizer, f"a{mark}b")[1:] == pre_tokens(tokenizer, f"{mark}b")
+    ]
+
+
 class ShortcutEncoder:
     """Encodes batches of texts inside one worker.
 
-    Texts are cut before the spaces that lead a word, where no pre-token is ever joined. Each
-    distinct fragment is encoded once, and remembered while there is room.
+    Texts are cut before the spaces that lead a word and the punctuation that ends one, where no
+    pre-token is ever joined. Each distinct fragment is encoded once, and remembered while there
+    is room.
     """
 
     def __init__(self, definition: str, whole_tokens: dict[str, int]) -> None:
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        self._normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
         self._merge = tokenizer.model.tokenize
         self._whole_tokens = whole_tokens
-        added = [re.escape(it.content) for it in tokenizer.get_added_tokens_decoder().values()]
-        self._find_added = re.compile("|".join(added) or "(?!)").search
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._find_added = re.compile("|".join(map(re.escape, added)) or "(?!)").search
+        self._ends_word = np.isin(np.arange(256), _word_ends(tokenizer, added))
+        forms = _letter_forms(tokenizer)
+        self._forms, letters = str.maketrans(forms), "".join(forms).strip()
+        self._is_plain_word = re.compile(f" ?[{letters}]+" if letters else "(?!)").fullmatch
         self._memo: dict[bytes, bytes] = {}
         self._room = MEMO_BYTES
 
@@ -83,6 +117,8 @@ class ShortcutEncoder:
         spaces = np.flatnonzero(content[:-1] == ord(" "))
         is_cut = np.zeros(len(content) + 1, bool)
         is_cut[spaces[~_BEGINS_SPACE[content[spaces + 1]]]] = True
+        marks = 1 + np.flatnonzero(self._ends_word.take(content[1:]))
+        is_cut[marks[_IS_LETTER[content[marks - 1]]]] = True
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         fragments = pc.dictionary_encode(to_blobs(content, cuts))
@@ -91,21 +127,24 @@ class ShortcutEncoder:
         return encoded, fragments.indices.to_numpy(), np.searchsorted(cuts, bounds)
 
     def _encode(self, fragment: bytes) -> bytes:
-        text, ids = fragment.decode(errors="replace"), array("I")
+        text = fragment.decode(errors="replace")
         if self._find_added(text):
-            ids.extend(self._tokenizer.encode(text, add_special_tokens=False).ids)
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        elif self._is_plain_word(text):
+            ids = self._ids_of(text.translate(self._forms))
         else:
-            for pre_token, _ in self._split(self._normalise(text)):
-                if (whole := self._whole_tokens.get(pre_token)) is not None:
-                    ids.append(whole)
-                else:
-                    ids.fromlist([token.id for token in self._merge(pre_token)])
-        packed = ids.tobytes()
+            ids = [it for piece in pre_tokens(self._tokenizer, text) for it in self._ids_of(piece)]
+        packed = array("I", ids).tobytes()
         if (cost := _MEMO_ENTRY_BYTES + len(fragment) + len(packed)) <= self._room:
             self._memo[fragment] = packed
             self._room -= cost
         return packed
 
+    def _ids_of(self, pre_token: str) -> list[int]:
+        """The shortcut: only a pre-token that is not a proven whole token is merged."""
+        whole = self._whole_tokens.get(pre_token)
+        return [token.id for token in self._merge(pre_token)] if whole is None else [whole]
+
 
 @dataclass(frozen=True)
 class SharedTokenizer:
