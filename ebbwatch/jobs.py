@@ -119,13 +119,13 @@ def numeric_options(job: Job) -> dict[str, int | float]:
     return {name: value for name, value in defaults.items() if isinstance(value, int | float)}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Job] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(
         prog="ebbwatch-job", description="Run one job and store its result as OUTPUT/result."
     )
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job)
         command = commands.add_parser(
             job.__name__, help=description.splitlines()[0], description=description
@@ -141,9 +141,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Job] = JOBS) -> None:
     """Run the named job, store its result and show the first rows."""
-    args = build_parser().parse_args(argv)
+    args = build_parser(jobs).parse_args(argv)
     options = {name: getattr(args, name) for name in numeric_options(args.job)}
     if "output_dir" in inspect.signature(args.job).parameters:
         options["output_dir"] = args.output

@@ -16,7 +16,7 @@ from ebbwatch.operators.scores import predicted_class
 from ebbwatch.plans.features import read_panel
 from ebbwatch.schemas import MONTHLY_FIELDS
 from ebbwatch.sources import files
-from ebbwatch.sources.tables import read_table, write_table
+from ebbwatch.sources.tables import read_table
 from ebbwatch.sources.workspace import new_folder
 from ebbwatch.stores.append_table import AppendTable
 from ebbwatch.stores.keyed_table import TOMBSTONE, KeyedTable, among
@@ -64,18 +64,22 @@ class CustomerScorer(HistoryJob):
             ["customer_id"],
             "customer_id string, last_date date, probability double, prediction int",
         )
-        self._seed_path, self._codes_path = f"{folder}/seed", f"{folder}/codes.json"
+        self._seed = AppendTable(spark, f"{folder}/seed", MONTHLY_FIELDS.toDDL())
+        self._codes_path = f"{folder}/codes.json"
 
     def seed(self, panel: DataFrame) -> None:
         """Start from ``panel`` and fix the plan codes on it, unless an earlier run already did."""
         if not files.exists(self.spark, self._codes_path):
-            stored = write_table(panel.select(*MONTHLY_FIELDS.names), self._seed_path)
-            fit_plan_codes(fill_panel(stored)).save(self.spark, self._codes_path)
+            self._seed.replace(panel)
+            fit_plan_codes(fill_panel(self._seed.read())).save(self.spark, self._codes_path)
 
     def histories(self, stream: DataFrame) -> DataFrame:
         """The seed and the updates as one stream, in which any update outranks a seeded row."""
         updates = keyed_rows(stream).select(*MONTHLY_FIELDS.names, "update_id", "is_deleted")
-        seeded = file_stream(self.spark).schema(MONTHLY_FIELDS).parquet(self._seed_path)
+        if not files.exists(self.spark, self._codes_path):
+            raise FileNotFoundError(f"the job in {self.folder} has not been seeded")
+        seed_path = f"{self._seed.folder}/{self._seed.segments()[0].name}"
+        seeded = file_stream(self.spark).schema(MONTHLY_FIELDS).parquet(seed_path)
         rows = with_finite_amounts(updates.unionByName(seeded, allowMissingColumns=True))
         version = F.coalesce("update_id", F.lit(_BEFORE_ANY_UPDATE))
         return with_histories(rows, F.unix_date("date"), version)

@@ -30,6 +30,7 @@ class ExportLoader(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, inbox: str) -> None:
         super().__init__(spark, folder)
         self.inbox = inbox
+        self._batch_folder = new_folder(spark, "export-batch")
         self.odd_headers = AppendTable(
             spark, f"{folder}/odd_headers", "file_name string, line_text string"
         )
@@ -53,7 +54,7 @@ class ExportLoader(StreamJob):
 
     def apply(self, batch: DataFrame, token: str) -> None:
         """Store the lines of the batch's files, and enter the files in the ledger last."""
-        stored = store_exports(batch, self.inbox, f"{self.folder}/last_batch")
+        stored = store_exports(batch, self.inbox, self._batch_folder)
         lines = without_headers(with_line_numbers(stored))
         run_together(
             self.spark,

@@ -5,6 +5,7 @@ files, which are then delivered, but one that was delivered already must not be
 """
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,17 +28,17 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, job_folder: str)
     _refuse_rewritten(AppendTable(spark, f"{folder}/files", "path string, stamp bigint"), listing)
     if not files.exists(spark, record_path := f"{folder}/copied.json"):
         is_few = listing.count() < REPLAY_BATCHES
-        files.write_json(spark, record_path, _cut_up(rows, f"{folder}/copy") if is_few else None)
+        files.write_json(spark, record_path, _cut_up(rows, folder) if is_few else None)
 
     def watch(inbox: str) -> DataFrame:
         return file_stream(spark, replay_pace(spark, inbox)).schema(rows.schema).parquet(inbox)
 
     if (copied := files.read_json(spark, record_path)) is None:
         return watch(source)
+    copy = watch(f"{folder}/{copied['name']}")
     if not files.is_folder(spark, source):
-        return watch(f"{folder}/copy")
-    added = watch(source).where(~F.col("_metadata.file_path").isin(copied))
-    return watch(f"{folder}/copy").unionByName(added)
+        return copy
+    return copy.union(watch(source).where(~F.col("_metadata.file_path").isin(copied["originals"])))
 
 
 def replay_pace(spark: SparkSession, inbox: str) -> int:
@@ -52,9 +53,10 @@ def _refuse_rewritten(seen: AppendTable, listing: DataFrame) -> None:
     seen.replace(listing)
 
 
-def _cut_up(rows: DataFrame, folder: str) -> list[str]:
-    """Copy a table of a file or two into more files, and return the paths of the originals."""
+def _cut_up(rows: DataFrame, folder: str) -> dict:
+    """Copy a table of a file or two into more files under ``folder``, and describe the copy."""
+    name = f"copy-{uuid.uuid4().hex}"
     per_file = dict(rows.groupBy("_metadata.file_path").count().collect())
     rows_per_file = math.ceil(sum(per_file.values()) / REPLAY_BATCHES)
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="overwrite")
-    return list(per_file)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{folder}/{name}")
+    return {"name": name, "originals": list(per_file)}

@@ -128,7 +128,7 @@ def test_a_replayed_table_of_any_size_may_grow(spark, odd_dir, tmp_path, file_co
         writer.parquet(f"{tmp_path}/month_updates.parquet", mode="append")
         health = stream_feed_health(spark, str(tmp_path), f"{tmp_path}/job")
     assert_same_rows(health, run_sql(odd_dir, load_sql("stream_feed_health")))
-    assert bool(list(tmp_path.glob("job/replayed_*/copy"))) == (file_count == 1)
+    assert bool(list(tmp_path.glob("job/replayed_*/copy-*"))) == (file_count == 1)
 
 
 def make_a_month_old(path):
