@@ -68,7 +68,7 @@ def extract_main_text(pages: DataFrame, rule: RepeatRule = DEFAULT_RULE) -> Data
     parts = hosted.groupBy("host").agg(F.ceil(F.sum(weight) / GROUP_BYTES).alias("parts"))
     large = checkpoint(parts.where(F.col("parts") > 1))
     sized = hosted.join(F.broadcast(large) if fits_broadcast(large) else large, "host", "left")
-    part = F.pmod(F.xxhash64("page_id", "url"), F.coalesce("parts", F.lit(1)))
+    part = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("parts", F.lit(1)))
     grouped = sized.select(*hosted.columns, F.xxhash64("host", part).alias("group"))
     return map_groups(grouped, ["group"], partial(_extract_groups, rule), _RESULT)
 

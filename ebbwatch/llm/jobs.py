@@ -138,3 +138,17 @@ def substring_dedup(spark: SparkSession, data_dir: str, window: int = 50) -> Dat
     digest = F.sha2(F.coalesce(single_spaced, F.lit("")), 256).alias("kept_sha256")
     cut = cut_repeated_spans(read_table(spark, data_dir, "documents"), window)
     return cut.select("doc_id", "n_words", "n_removed", digest)
+
+
+JOBS = (
+    html_main_text,
+    toxicity_scores,
+    quality_grades,
+    ngram_jaccard_join,
+    embedding_near_dedup,
+    substring_dedup,
+    benchmark_decontamination,
+    token_counts,
+    least_squares_packing,
+    virtual_slot_sharding,
+)

@@ -18,6 +18,7 @@ from ebbwatch.llm.arrays import dense_ids, mix, owners, ranges, starts_run
 from ebbwatch.llm.batches import score_texts, text_slices
 from ebbwatch.llm.fitting import DEFAULT_BOUNDS, Bags, SampleBounds, draw_sample, minimise, sigmoid
 from ebbwatch.llm.words import WordRule, Words
+from ebbwatch.sources import files
 
 BUCKETS = 2**18
 LONG_WORD_BYTES = 16
@@ -63,6 +64,16 @@ class QualityModel:
             expected += (grade - below) * self.tail_probability(merit, grade)
         return expected
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one JSON file."""
+        files.write_json(spark, path, vars(self) | {"weights": self.weights.tolist()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """Read a model written by ``save``."""
+        stored = files.read_json(spark, path)
+        return cls(np.array(stored["weights"]), stored["grades"], stored["thresholds"])
+
 
 def train_quality(
     docs: DataFrame,

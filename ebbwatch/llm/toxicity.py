@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.arrays import dense_ids, offsets_of, ranges, slices
@@ -25,6 +25,7 @@ from ebbwatch.llm.fitting import (
     sigmoid,
 )
 from ebbwatch.llm.words import NOT_ALPHANUMERIC, WordRule, Words, hash_bytes
+from ebbwatch.sources import files
 
 WORDS = WordRule(NOT_ALPHANUMERIC, fold_case=True)
 NGRAM_LENGTHS = (3, 4, 5, 6)
@@ -74,6 +75,17 @@ class ToxicityModel:
         bias = self.biases @ _CLASS_SIGNS
         return score_texts(partial(_probabilities, self.buckets, log_odds, bias), text)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one JSON file."""
+        files.write_json(spark, path, {name: part.tolist() for name, part in vars(self).items()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """Read a model written by ``save``."""
+        parts = {name: np.array(part) for name, part in files.read_json(spark, path).items()}
+        embeddings = parts["embeddings"].reshape(-1, len(parts["weights"]))
+        return cls(parts["buckets"].astype(np.int64), embeddings, parts["weights"], parts["biases"])
+
 
 def train_toxicity(
     docs: DataFrame,

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.fitting import SampleBounds, draw_sample
-from ebbwatch.llm.quality import grade_documents, select_by_quality, train_quality
-from ebbwatch.llm.toxicity import remove_toxic, train_toxicity
+from ebbwatch.llm.quality import QualityModel, grade_documents, select_by_quality, train_quality
+from ebbwatch.llm.toxicity import ToxicityModel, remove_toxic, train_toxicity
 from ebbwatch.sources.tables import small_table
 from tests.llm.corpus import BLANK_TEXTS, documents, prose, with_clashing_columns
 
@@ -93,6 +93,18 @@ def test_every_row_is_scored_by_its_whole_text_alone(spark, toxicity, quality):
     assert forwards[4, 0] < 0.5 < forwards[5, 0] and forwards[5, 1] < forwards[4, 1]
 
 
+def test_reloaded_models_score_the_same(spark, toxicity, quality, tmp_path):
+    def scores(toxicity, quality):
+        docs = documents(spark, enumerate([comment(0, MISSPELT), essay(1)]))
+        return docs.select(toxicity.score(), quality.expected_grade(quality.merit(spark))).collect()
+
+    first, second = f"{tmp_path}/toxicity.json", f"{tmp_path}/quality.json"
+    toxicity.save(spark, first)
+    quality.save(spark, second)
+    reloaded = ToxicityModel.load(spark, first), QualityModel.load(spark, second)
+    assert scores(*reloaded) == scores(toxicity, quality)
+
+
 @pytest.mark.parametrize(("known", "score", "grade"), [([], 0.5, None), ([(1, 0)], 1 / 3, 0.0)])
 def test_too_few_labels_give_constant_results(spark, known, score, grade):
     docs, nothing = documents(spark, [(1, "a text")]), documents(spark, [])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from ebbwatch.jobs import main
 from ebbwatch.llm import jobs
 from ebbwatch.llm.tokens import tokenizer_file
 from ebbwatch.sources.tables import read_table
@@ -77,6 +78,12 @@ def test_eight_shards_of_near_equal_bytes(spark, medium_dir):
     assert all(sorted(slots) == list(range(len(slots))) for _, slots in shards.slot)
 
 
+def test_a_job_runs_from_the_command_line(spark, small_dir, tmp_path):
+    folders = ["--data", small_dir, "--output", str(tmp_path)]
+    main(["virtual_slot_sharding", *folders, "--shards", "3"], jobs.JOBS)
+    assert spark.read.parquet(f"{tmp_path}/result").select("shard").distinct().count() == 3
+
+
 @pytest.mark.parametrize(
     ("job", "is_right"),
     [(jobs.toxicity_scores, "predicted = toxic"), (jobs.quality_grades, "keep = (quality = 1)")],
