@@ -175,7 +175,10 @@ def _order_block(
 
     Unique shingles come before all others and match nothing, so they are only counted. Most
     documents fill their prefix with them; these can have no link, and need no ``shared`` list.
-    Equal sets have the same ``digest``, unless they are empty.
+
+    Sets of one size that differ only in unique shingles are equally similar to any other set. If
+    they also link with each other, they get one ``digest`` and count as copies. A template filled
+    in a million times is thus verified once.
     """
     doc_ids, shingles, sizes = _block_sets(block, shingle_words)
     offsets, doc_of = offsets_of(sizes), owners(sizes)
@@ -191,10 +194,11 @@ def _order_block(
     min_hashes = np.zeros(len(sizes), np.uint64)
     for permuted in (shared, mix(shared)):
         min_hashes[prefix > 0] += np.minimum.reduceat(permuted, shared_offsets[:-1][prefix > 0])
-    digests = [
-        xxhash.xxh3_128_digest(shingles[start:end] if start < end else str(doc_id).encode())
-        for doc_id, (start, end) in zip(doc_ids, pairwise(offsets.tolist()), strict=True)
-    ]
+    digests = [f"alone {doc_id}".encode() for doc_id in doc_ids.tolist()]
+    links_alike = (prefix > 0) & (np.diff(shared_offsets) >= _needed_overlap(sizes, sizes, least))
+    for doc in np.flatnonzero(links_alike):
+        content = shared[shared_offsets[doc] : shared_offsets[doc + 1]]
+        digests[doc] = xxhash.xxh3_128_digest(content, seed=int(sizes[doc]))
     return pa.table(
         {
             "node": doc_ids,

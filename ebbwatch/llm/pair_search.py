@@ -49,10 +49,11 @@ PairMeasure = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]
 
 @dataclass(frozen=True)
 class SimilarityGraph:
-    """The result of a similarity join. Exact copies form a class, named by its smallest id.
+    """The result of a similarity join, with copies collapsed.
 
-    ``members`` has each item's ``node``, its ``representative`` and the class's number of
-    ``copies``. ``links`` has the adjacency lists of the representatives, each link once.
+    The copies in a class all link with each other and with the same other items.
+    ``members`` has each item's ``node``, the class's smallest as its ``representative``, and the
+    number of ``copies``. ``links`` has the representatives' adjacency lists, each link once.
     """
 
     id_column: str

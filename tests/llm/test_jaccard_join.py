@@ -2,9 +2,10 @@
 
 import random
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from ebbwatch.llm import jaccard_join as module
 from ebbwatch.llm import pair_search
@@ -55,10 +56,21 @@ def test_links_equal_those_of_all_pairs(spark, monkeypatch, width, threshold, bl
     graph = jaccard_join(documents(spark, texts.items()), width, threshold)
     expected = [(it, len(sets[it]), *found) for it, found in clusters(sets, links).items()]
     assert sorted(graph.clusters().collect()) == sorted(expected)
-    firsts = {min(it for it in sets if sets[it] == own) for own in sets.values()}
-    between_classes = [(*it, float(similarities[it])) for it in links if firsts.issuperset(it)]
-    assert sorted(graph.pairs().collect()) == sorted(between_classes)
-    assert len(between_classes) > 50
+    classes = dict(graph.members.groupBy("representative").agg(F.collect_list("node")).collect())
+    pairs = graph.pairs().collect()
+    within = [pair for members in classes.values() for pair in combinations(members, 2)]
+    between = [pair for a, b, _ in pairs for pair in product(classes[a], classes[b])]
+    assert sorted(tuple(sorted(pair)) for pair in within + between) == sorted(links)
+    assert len(pairs) > 50 and all(value == float(similarities[a, b]) for a, b, value in pairs)
+
+
+def test_a_template_filled_in_many_times_is_one_class_only_if_its_fillings_link(spark):
+    long, short = prose(1, 60), prose(2, 9)
+    records = [(it, f"{long if it < 3_000 else short} serial{it}") for it in range(4_000)]
+    graph = jaccard_join(documents(spark, records))
+    assert graph.pairs().isEmpty()
+    expected = [(it, 57, 2_999, 0) if it < 3_000 else (it, 6, 0, it) for it in range(4_000)]
+    assert sorted(graph.clusters().collect()) == expected
 
 
 def test_ties_link_and_odd_ids_have_their_stated_fate(spark):
