@@ -1,6 +1,12 @@
-"""The shared session and input tables."""
+"""The shared session and input tables, and running independent tests side by side.
 
+One small Spark job leaves most cores idle. Tests that need nothing but the session, the tables and
+a folder of their own are therefore started together on threads, and end before any other begins.
+"""
+
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,6 +15,56 @@ from tests import odd_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
+TEST_THREADS = 6
+SHARED_FIXTURES = {"spark", "small_dir", "medium_dir", "odd_dir", "empty_dir", "tables"}
+
+
+def parameters_of(test):
+    """The values that its marks give the test, as opposed to those that fixtures take."""
+    listed = (mark.args[0] for mark in test.iter_markers("parametrize"))
+    names = (name for it in listed for name in ([it] if isinstance(it, str) else it))
+    return {name: test.callspec.params[name] for name in names}
+
+
+def fixtures_of(test):
+    return inspect.signature(test.obj).parameters.keys() - parameters_of(test).keys()
+
+
+def is_independent(test):
+    if not test.path.is_relative_to(os.path.dirname(__file__)):
+        return False
+    is_marked = any(map(test.get_closest_marker, ["exclusive", "usefixtures"]))
+    needs = fixtures_of(test)
+    return not is_marked and "spark" in needs and needs <= {*SHARED_FIXTURES, "tmp_path"}
+
+
+def pytest_collection_modifyitems(items):
+    """The independent tests come first, and among them the long ones."""
+    items.sort(key=lambda test: (not is_independent(test), test.cls is None))
+    for test in filter(is_independent, items):
+        test.fixturenames.append("started_tests")
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    if not is_independent(pyfuncitem):
+        return None
+    pyfuncitem.funcargs["started_tests"][pyfuncitem].result()
+    return True
+
+
+@pytest.fixture(scope="session")
+def started_tests(request, tmp_path_factory):
+    def argument(name):
+        is_folder = name == "tmp_path"
+        return tmp_path_factory.mktemp("test") if is_folder else request.getfixturevalue(name)
+
+    pool, outcomes = ThreadPoolExecutor(TEST_THREADS), {}
+    for test in filter(is_independent, request.session.items):
+        arguments = {name: argument(name) for name in fixtures_of(test)}
+        outcomes[test] = pool.submit(test.obj, **arguments, **parameters_of(test))
+    yield outcomes
+    pool.shutdown(cancel_futures=True)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,6 +76,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             # Small inputs would otherwise merge into one partition, hiding errors at boundaries.
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
+            # Thousands of tiny queries spend their time compiling, not running.
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
         }
     )
@@ -49,3 +107,9 @@ def odd_dir(tmp_path_factory):
 def empty_dir(tmp_path_factory):
     """Every table without rows."""
     return odd_tables.write(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def tables(odd_dir, small_dir, medium_dir, empty_dir):
+    """The folders of tables by name, for tests that run on several."""
+    return {"odd": odd_dir, "small": small_dir, "medium": medium_dir, "empty": empty_dir}

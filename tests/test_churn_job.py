@@ -113,6 +113,7 @@ def test_each_horizon_has_its_own_outputs(spark, odd_dir, tmp_path):
         assert_verdicts(own.where("split_name = 'test'"))
 
 
+@pytest.mark.exclusive
 def test_a_job_that_dies_while_publishing_resumes_without_training(spark, odd_dir, tmp_path):
     job = ChurnJob(spark, table_path(odd_dir, "customer_months"), str(tmp_path), training=FEW_TREES)
     failing = F.when(F.col("customer_id") == "house", F.raise_error("executor lost")).otherwise(0)

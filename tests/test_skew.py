@@ -120,6 +120,7 @@ def test_running_totals_equal_a_plain_window(skewed):
     )
 
 
+@pytest.mark.exclusive
 @settings(max_examples=6, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 @given(sizes=st.lists(st.integers(1, 400), min_size=1, max_size=4), tiles=st.integers(1, 12))
 def test_tiles_equal_ntile(spark, sizes, tiles):

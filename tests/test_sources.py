@@ -75,6 +75,7 @@ def test_odd_headers_are_reported_and_an_unread_file_fails_the_load(spark, tmp_p
         load_exports(spark, str(inbox), f"{tmp_path}/out")
 
 
+@pytest.mark.exclusive
 def test_lines_are_numbered_across_the_splits_of_one_file(spark, tmp_path):
     body = "".join(f"line {number},2023-01-01,1,Core,0\n" for number in range(2, 2_000))
     (tmp_path / "large.csv").write_text(f"{HEADER}\n{body}")

@@ -166,6 +166,7 @@ def deliver(spark, job, table, records):
     return job.catch_up(watch_table(spark, inbox, table))
 
 
+@pytest.mark.exclusive
 @pytest.mark.parametrize("job_type", [RollingMeans, MatureLabels])
 def test_a_batch_reads_only_its_own_customers_as_the_state_grows(spark, tmp_path, job_type):
     job, batch_rows = job_type(spark, str(tmp_path)), []

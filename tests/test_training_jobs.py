@@ -170,9 +170,9 @@ def test_the_importance_of_a_stump_is_all_on_the_feature_of_the_best_split(spark
     assert ranking == [(best, 1.0, 1), *((name, 0.0, rank) for rank, name in others)]
 
 
-@pytest.mark.parametrize("tables", ["odd_dir", "medium_dir", "empty_dir"])
-def test_correlations_equal_those_of_pandas(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("kind", ["odd", "medium", "empty"])
+def test_correlations_equal_those_of_pandas(spark, tables, kind):
+    data_dir = tables[kind]
     table, report = training_table(data_dir), training.feature_correlations(spark, data_dir)
     pearson, by_rank, known = table.corr(), table.rank().corr(), table.notna().astype(int)
     lines = report.toPandas().set_index(["column_a", "column_b"])
