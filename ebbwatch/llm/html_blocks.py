@@ -26,6 +26,8 @@ FURNITURE_WORDS = frozenset(
     "navigation newsletter notice popup promo related share sidebar social sponsor sponsored "
     "subscribe".split()
 )
+# The names of these say nothing of their role, and neither do those inside highlighted code.
+NAMED_FREELY = frozenset("body h1 h2 h3 h4 h5 h6 html".split())
 
 
 class Block(NamedTuple):
@@ -113,7 +115,7 @@ def read_blocks(html: str | None) -> list[Block]:
 
 def _describe(tag: str, attributes: dict[str, str | None], parent: _Element) -> _Element:
     marks = {tag} & FURNITURE_TAGS
-    if tag not in ("html", "body"):
+    if tag not in NAMED_FREELY and parent.block_tag != "pre":
         for name in attributes.keys() & {"class", "id", "role"}:
             marks |= FURNITURE_WORDS & {*re.findall("[a-z]+", (attributes[name] or "").lower())}
     if parent.in_article:

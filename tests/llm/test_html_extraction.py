@@ -37,9 +37,10 @@ def unmarked_page(site, paragraphs, number):
         ("<div class=has-sidebar><main><p>a <span class=ad>x</span> b</main></div>", ["a b"]),
         ("<p class=notice>x<p>a<ul><li class=share>x<li>b</ul><p hidden>x<p>c", ["a", "b", "c"]),
         ("<header>x</header><div><a>x</a> <a>y</a></div><p>a <a>link</a></i></div>", ["a link"]),
+        ("<h2 id=related-work>a</h2><pre>b <span class=comment>c</span></pre>", ["a", "b c"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_what_the_markup_alone_leaves(html, expected):
     assert [block.text for block in read_blocks(html) if not block.is_furniture] == expected
