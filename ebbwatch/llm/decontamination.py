@@ -29,6 +29,7 @@ from ebbwatch.llm.arrays import (
 from ebbwatch.llm.batches import Columns, identified_texts, map_partitions, text_slices
 from ebbwatch.llm.suffix_array import SuffixArray, Symbols
 from ebbwatch.llm.words import NOT_ALPHANUMERIC, WordRule, Words
+from ebbwatch.sources.workspace import checkpoint
 
 WORDS = WordRule(NOT_ALPHANUMERIC, fold_case=True)
 BENCHMARK_BLOCK_BYTES = 4 * 1024 * 1024
@@ -55,19 +56,19 @@ class _TestItems:
 class _ShardSearch:
     """One shard's suffix array, and the longest match in it of every test suffix."""
 
-    def __init__(self, shard: pa.RecordBatch, tests: _TestItems) -> None:
-        words = Words(shard["text"], WORDS)
+    def __init__(self, texts: pa.Array, tests: _TestItems) -> None:
+        words = Words(texts, WORDS)
         known = len(tests.vocabulary)
         symbols = dense_ids(np.concatenate([tests.vocabulary, words.hashes()]))[known:]
         stream = np.insert(symbols + _FIRST_WORD, words.offsets[1:], _DOCUMENT_END)
-        self.tests, self.doc_ids = tests, shard["doc_id"]
-        self.word_counts, self.offsets = words.counts, offsets_of(words.counts + 1)
+        self.tests, self.word_counts = tests, words.counts
+        self.offsets = offsets_of(words.counts + 1)
         self.index = SuffixArray(stream, depth=tests.lengths.max(initial=1))
         self.lengths, self.places = self.index.longest_matches(
             tests.symbols, tests.starts, tests.lengths
         )
 
-    def matches(self, min_words: int) -> Columns:
+    def matches(self, doc_ids: pa.Array, min_words: int) -> Columns:
         """Per test suffix that matches at least ``min_words``: where, and for how long."""
         tests, found = self.tests, np.flatnonzero(self.lengths >= min_words)
         docs = self._doc_at(self.places[found])
@@ -75,11 +76,15 @@ class _ShardSearch:
             tests.ids.take(tests.item_of[found]),
             (tests.item_lengths - tests.lengths)[found],
             self.lengths[found],
-            self.doc_ids.take(docs),
+            doc_ids.take(docs),
             self.places[found] - self.offsets[docs],
         )
 
-    def hits(self, window: int) -> Columns:
+    def hits(self, doc_ids: pa.Array, window: int) -> Columns:
+        """Per document: its id and number of words, followed by its ``quotations``."""
+        return doc_ids, self.word_counts, *self.quotations(window)
+
+    def quotations(self, window: int) -> tuple[pa.Array, pa.Array]:
         """Per document: its words inside any occurrence of a window, and those windows' items."""
         tests = self.tests
         widths = np.minimum(tests.item_lengths, window)
@@ -98,8 +103,6 @@ class _ShardSearch:
         places = np.flatnonzero(is_hit)
         hit_words = places - self.offsets[self._doc_at(places)]
         return (
-            self.doc_ids,
-            self.word_counts,
             to_lists(hit_words, offsets_of(list_sums(is_hit, self.offsets))),
             to_lists(tests.ids.take(items), np.searchsorted(docs, np.arange(len(self.offsets)))),
         )
@@ -139,32 +142,52 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
         values = F.array_compact(F.flatten(F.collect_set(name)))
         return F.sort_array(F.array_distinct(values)).alias(name)
 
+    columns = f"n_words long, hit_words array<int>, item_ids array<{_id_type(benchmark)}>"
+    report = partial(_ShardSearch.hits, window=_checked(window))
     return (
-        _hits(docs, benchmark, window)
+        _search(docs, benchmark, report, f"doc_id long, {columns}")
         .groupBy("doc_id")
         .agg(F.max("n_words").alias("n_words"), merged("hit_words"), merged("item_ids"))
     )
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The documents without a hit, with all their columns.
+    """The rows without a hit, with all their columns. Nothing is shuffled.
 
-    Rows that repeat an id share its fate, and rows without an id stay.
+    Each row is judged by its text alone, whatever its id.
     """
-    affected = _hits(docs, benchmark, window).where(F.size("hit_words") > 0).select("doc_id")
-    return docs.join(affected, docs["doc_id"] == affected["doc_id"], "left_anti")
+    window = _checked(window)
+
+    def is_clean(block: Broadcast) -> Column:
+        @F.arrow_udf("boolean")
+        def quotes_nothing(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            tests = _TestItems(block.value)
+            for texts in batches:
+                hit_counts = np.empty(len(texts), np.int64)
+                for shard in text_slices(texts):
+                    hit_words, _ = _ShardSearch(texts[shard], tests).quotations(window)
+                    hit_counts[shard] = hit_words.value_lengths()
+                yield pa.array(hit_counts == 0)
 
+        return quotes_nothing("text")
 
-def _hits(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    for number, block in enumerate(_blocks(benchmark)):
+        # The checkpoint keeps a task from having to hold more than one block.
+        docs = (checkpoint(docs) if number else docs).where(is_clean(block))
+    return docs
+
+
+def _checked(window: int) -> int:
     if window < 1:
         raise ValueError(f"a window needs at least one word, got {window}")
-    columns = f"n_words long, hit_words array<int>, item_ids array<{_id_type(benchmark)}>"
-    report = partial(_ShardSearch.hits, window=window)
-    return _search(docs, benchmark, report, f"doc_id long, {columns}")
+    return window
 
 
 def _search(
-    docs: DataFrame, benchmark: DataFrame, report: Callable[[_ShardSearch], Columns], schema: str
+    docs: DataFrame,
+    benchmark: DataFrame,
+    report: Callable[[_ShardSearch, pa.Array], Columns],
+    schema: str,
 ) -> DataFrame:
     """What ``report`` says of every shard of the documents, for every block of the benchmark."""
 
@@ -172,7 +195,7 @@ def _search(
         tests = _TestItems(block.value)
         for batch in batches:
             for shard in text_slices(batch["text"]):
-                yield report(_ShardSearch(batch[shard], tests))
+                yield report(_ShardSearch(batch["text"][shard], tests), batch["doc_id"][shard])
 
     texts = identified_texts(docs)
     passes = (map_partitions(texts, partial(search, it), schema) for it in _blocks(benchmark))

@@ -69,10 +69,13 @@ def test_every_test_suffix_gets_its_longest_match_and_a_true_location(spark, mon
         assert length == len(suffix) or f" {' '.join(suffix[: length + 1])} " not in corpus
 
 
-def test_affected_documents_go_and_the_others_keep_their_columns(spark):
-    docs = documents(spark, [(1, "a nameless item"), (1, "x"), (2, "nameless"), (3, None)])
-    kept = remove_contaminated(docs, benchmark(spark, ITEMS))
-    assert sorted(kept.collect()) == docs.where("doc_id > 1").collect()
+@pytest.mark.parametrize("block_bytes", [400, 10**6])
+def test_affected_rows_go_and_the_others_keep_their_columns(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(decontamination, "BENCHMARK_BLOCK_BYTES", block_bytes)
+    clean = [(1, "x"), (2, "nameless"), (3, None)]
+    quoting = [(1, "a nameless item"), *((None, text) for _, text in ITEMS[:10])]
+    kept = remove_contaminated(documents(spark, quoting + clean), benchmark(spark, ITEMS))
+    assert sorted(kept.collect()) == documents(spark, clean).collect()
 
 
 def test_either_table_may_be_empty(spark):
