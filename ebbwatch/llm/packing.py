@@ -24,6 +24,7 @@ from ebbwatch.sources.workspace import checkpoint
 # Lengths are rounded up to at most this many sizes, which bounds the least-squares problem.
 MAX_SIZES = 512
 
+_OUTLINE = ("doc_id", "start", "length")
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -83,7 +84,8 @@ def pack_pieces(pieces: DataFrame, window: int = 4096, depth: int = 3) -> DataFr
     capacity, length = min(window, MAX_SIZES), F.col("length")
     size = F.when(length.between(1, window), F.ceil(length * capacity / window)).otherwise(0)
     carried = pieces.drop("sequence_id", "offset")
-    sized = checkpoint(carried.select(size.alias("size"), F.struct("*").alias("piece")))
+    number = F.monotonically_increasing_id().alias("number")
+    sized = checkpoint(carried.select(number, size.alias("size"), F.struct("*").alias("piece")))
 
     histogram = np.zeros(capacity + 1, np.int64)
     for found, count in sized.groupBy("size").count().collect():
@@ -91,13 +93,14 @@ def pack_pieces(pieces: DataFrame, window: int = 4096, depth: int = 3) -> DataFr
     if histogram[0]:
         raise ValueError(f"{histogram[0]} pieces have no length from 1 to {window}")
 
-    order = [F.col("piece.doc_id"), F.col("piece.start")]
-    placed = with_position(sized, ["size"], order).withColumn(
+    # Only these narrow rows are ranked, so whatever else the pieces carry is shuffled just once.
+    outlines = checkpoint(sized.select("number", "size", *(f"piece.{it}" for it in _OUTLINE)))
+    placed = with_position(outlines, ["size"], [*_OUTLINE, "number"]).withColumn(
         "sequence_id", _sequence_of(plan_recipes(histogram, depth), histogram)
     )
     so_far = Window.partitionBy("sequence_id").orderBy(F.desc("size"), POSITION)
-    offset = F.sum("piece.length").over(so_far) - F.col("piece.length")
-    return placed.withColumn("offset", offset).select("piece.*", "sequence_id", "offset")
+    places = placed.withColumn("offset", F.sum(length).over(so_far) - length)
+    return sized.join(places, "number").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, window: int, pad_id: int) -> DataFrame:
