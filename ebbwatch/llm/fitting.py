@@ -103,16 +103,20 @@ class Bags:
     def keeping(self, is_kept: np.ndarray) -> "Bags":
         """The same rows with only some of the features, which are numbered anew."""
         stays, numbers = is_kept[self.features], is_kept.cumsum(dtype=np.int32) - 1
-        sizes = list_sums(stays, offsets_of(self.sizes))
+        sizes = Bags(self.features, self.sizes, self.width).row_sums(is_kept).astype(np.int64)
         return Bags(numbers[self.features[stays]], sizes, int(is_kept.sum()), self.values[stays])
 
     def counted(self) -> "Bags":
         """The same rows with each feature once, valued by the number of its entries."""
-        cells = owners(self.sizes) * self.width + self.features
-        cells, counts = np.unique(cells, return_counts=True)
-        sizes = np.diff(np.searchsorted(cells, np.arange(len(self.sizes) + 1) * self.width))
-        features = cells - owners(sizes) * self.width
-        return Bags(features.astype(np.int32), sizes, self.width, counts.astype(float))
+        features, counts = [np.empty(0, np.int32)], [np.empty(0, np.float32)]
+        sizes = np.zeros_like(self.sizes)
+        for rows, entries, offsets in self._steps:
+            cells = owners(self.sizes[rows]) * self.width + self.features[entries]
+            cells, found = np.unique(cells, return_counts=True)
+            sizes[rows] = np.diff(np.searchsorted(cells, np.arange(len(offsets)) * self.width))
+            features.append((cells - owners(sizes[rows]) * self.width).astype(np.int32))
+            counts.append(found.astype(np.float32))
+        return Bags(np.concatenate(features), sizes, self.width, np.concatenate(counts))
 
 
 def minimise(

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbwatch.llm.arrays import dense_ids, offsets_of, ranges, slices
-from ebbwatch.llm.batches import score_texts
+from ebbwatch.llm.arrays import dense_ids, from_blobs, offsets_of, ranges, slices, to_blobs
+from ebbwatch.llm.batches import score_texts, text_slices
 from ebbwatch.llm.fitting import (
     DEFAULT_BOUNDS,
     ENTRIES_PER_STEP,
@@ -137,16 +137,29 @@ def remove_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7)
     return docs.where(model.score() < threshold)
 
 
+def _word_bags(texts: pa.Array) -> tuple[Bags, pa.Array]:
+    """Which distinct words each text holds, and those words, each followed by a space."""
+    ids, counts, vocabularies = [], [], []
+    for part in text_slices(texts):
+        words = Words(texts[part], WORDS)
+        own_ids = dense_ids(words.hashes())
+        examples = np.empty(own_ids.max(initial=-1) + 1, np.int64)
+        examples[own_ids] = np.arange(len(words))
+        ids.append(own_ids + sum(map(len, vocabularies)))
+        counts.append(words.counts)
+        vocabularies.append(to_blobs(*words.spelled(examples)))
+    merged = pa.concat_arrays(vocabularies).dictionary_encode()
+    features = merged.indices.to_numpy()[np.concatenate(ids)]
+    return Bags(features, np.concatenate(counts), len(merged.dictionary)), merged.dictionary
+
+
 def _subword_bags(texts: pa.Array) -> tuple[Bags, Bags]:
     """Which distinct words each text holds, and which buckets each of those words.
 
     A word stands for itself and for the n-grams of its bytes, with a space at either end.
     """
-    words = Words(texts, WORDS)
-    ids = dense_ids(words.hashes())
-    examples = np.empty(ids.max(initial=-1) + 1, np.int64)
-    examples[ids] = np.arange(len(ids))
-    spelled, offsets = words.spelled(examples)
+    words, vocabulary = _word_bags(texts)
+    spelled, offsets = from_blobs(vocabulary, np.uint8)
     spelled, whole = np.insert(spelled, 0, ord(" ")), np.diff(offsets) + 1
 
     widths = np.column_stack([np.tile(NGRAM_LENGTHS, (len(whole), 1)), whole])
@@ -158,7 +171,7 @@ def _subword_bags(texts: pa.Array) -> tuple[Bags, Bags]:
         starts = ranges(offsets[part].repeat(widths.shape[1]), each)
         hashes = hash_bytes(spelled, starts, widths[part].ravel().repeat(each))
         buckets[places[part.start] : places[part.stop]] = hashes & (BUCKETS - 1)
-    return Bags(ids, words.counts, len(examples)), Bags(buckets, sizes, BUCKETS)
+    return words, Bags(buckets, sizes, BUCKETS)
 
 
 def _paces(
