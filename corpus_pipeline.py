@@ -62,8 +62,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, and return the packed pieces.
 
     Null and blank texts are nobody's duplicates and quote nothing; each ends as one end-of-document
-    token. Long texts are read whole. Rows without an id are only scored and packed, and rows that
-    repeat an id are not each other's duplicates. Extra columns of any name pass through the first
+    token. Long texts are read whole. Rows without an id are nobody's duplicates either, and rows
+    that repeat an id are not each other's. Extra columns of any name pass through the first
     four stages. No documents give no pieces.
     """
     folder, docs = new_folder(spark, "corpus"), read_table(spark, sf_dir, "documents")
