@@ -37,8 +37,8 @@ from ebbwatch.models.binned_trees import (
 from ebbwatch.sources.workspace import checkpoint
 
 NO_FOLD = -1
-# A task's work is its rows times the models. Every task adds a fixed cost to every pass.
-MIN_TASK_WORK = 20_000
+# Work is rows times models. Starting a task and merging its sums costs as much as this work.
+TASK_OVERHEAD = 200_000
 MAX_TASK_WORK = 20_000_000
 MAX_FAN_IN = 16
 # After the loss of an executor, at most this many trees are added to its rows again.
@@ -108,9 +108,9 @@ class SharedBoosting:
             np.array([getattr(it.settings, name) for it in members])
             for name in ("learning_rate", "max_depth", "min_leaf_weight", "l2_penalty")
         )
-        work, cores = count * len(members), examples.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, math.ceil(work / MIN_TASK_WORK)), math.ceil(work / MAX_TASK_WORK))
-        self._merge_levels = max(1, math.ceil(math.log(tasks, MAX_FAN_IN)))
+        cores = examples.sparkSession.sparkContext.defaultParallelism
+        tasks = _task_count(count * len(members), cores)
+        self._merge_levels = math.ceil(math.log(tasks, MAX_FAN_IN))
         self._blocks = _to_blocks(examples.repartition(tasks), features, len(members))
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
         self._superseded: list[RDD] = []
@@ -231,6 +231,12 @@ class SharedBoosting:
         return _Splits(*self._ranges[:, best], gains, sides)
 
 
+def _task_count(work: int, cores: int) -> int:
+    """The number that balances the tasks' overhead against their length, or keeps them small."""
+    fastest = min(cores, math.isqrt(work // TASK_OVERHEAD))
+    return max(2, fastest, math.ceil(work / MAX_TASK_WORK))
+
+
 def _to_blocks(examples: DataFrame, features: Sequence[Feature], models: int) -> RDD:
     """Bin the rows once into checkpointed blocks, in which every model starts at even odds."""
 
