@@ -1,3 +1,4 @@
+-- The words of each document that lie in a 10-word window of a benchmark item.
 WITH split AS (
     SELECT doc_id, regexp_extract_all({{folded_text}}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM documents

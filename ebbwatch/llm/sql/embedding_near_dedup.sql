@@ -1,3 +1,4 @@
+-- Groups of vectors with one label and a cosine of 0.93 or more, from all pairs.
 WITH RECURSIVE usable AS (
     SELECT vec_id, label, len(embedding) AS length, embedding::DOUBLE[] AS vector
     FROM embeddings

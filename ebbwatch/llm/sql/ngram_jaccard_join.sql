@@ -1,3 +1,4 @@
+-- Groups of documents whose 3-word shingles have a Jaccard similarity of 0.9 or more.
 WITH RECURSIVE split AS (
     SELECT doc_id, regexp_extract_all(folded, '[^\x20\x09-\x0D]+') AS words
     FROM (SELECT doc_id, {{folded_text}} AS folded FROM documents)
