@@ -7,6 +7,8 @@ folder and read back, so a lost executor costs part of one stage at most.
 """
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,28 +24,53 @@ from ebbwatch.session import open_session
 from ebbwatch.sources.tables import read_table, write_table
 from ebbwatch.sources.workspace import new_folder
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8_000_000
 
+type Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """Have Spark hand the stage its text in small batches, unless the session names a size.
+
+    Every task holds several copies of a batch outside the heap, of 64 MiB each by default.
+    """
+
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+            spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return configured
+
+
+@in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labelled documents, and drop all that score as toxic."""
     return remove_toxic(docs, train_toxicity(docs, training_labels(spark, sf_dir)), TOXIC_SCORE)
 
 
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of exact and near copies."""
     return remove_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
+@in_small_batches
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of 50 words that an earlier document has, and count the characters anew."""
     cut = remove_repeated_spans(docs, window=50)
     return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
+@in_small_batches
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote ten words of a benchmark item, or all of a shorter one."""
     return remove_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents, and give each piece, with its ids, its place in a sequence."""
     return pack_documents(docs, tokenizer_file(), END_OF_DOCUMENT_ID, SEQUENCE_TOKENS)
