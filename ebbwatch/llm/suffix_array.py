@@ -6,17 +6,47 @@ from ebbwatch.llm.arrays import mix, starts_run
 from ebbwatch.llm.words import RunHasher
 
 
+class Heads:
+    """Packs the first ``width`` symbols of a suffix into one number, which sorts as they do.
+
+    The width is what ``bits`` have room for, from 1 to ``depth``. One digit lies below all the
+    ``symbols``, for places past the end, and one above them, for those of another sequence.
+    """
+
+    def __init__(self, symbols: np.ndarray, depth: int, bits: int = 62) -> None:
+        self._top_digit = int(symbols.max(initial=0)) + 2
+        self._digit_bits = self._top_digit.bit_length()
+        self.width = max(1, min(int(depth), bits // self._digit_bits))
+
+    def of(self, symbols: np.ndarray) -> np.ndarray:
+        """The head of every suffix."""
+        digits = np.minimum(symbols.astype(np.int64) + 1, self._top_digit)
+        heads = digits.copy()
+        for ahead in range(1, self.width):
+            heads <<= self._digit_bits
+            heads[:-ahead] |= digits[ahead:]
+        return heads
+
+    def bounds(self, heads: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The half-open range of heads that agree with each in its first ``lengths`` symbols."""
+        free_bits = self._digit_bits * np.maximum(self.width - lengths, 0, dtype=np.int64)
+        fixed = heads >> free_bits
+        return fixed << free_bits, (fixed + 1) << free_bits
+
+
 def sort_suffixes(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Sort the suffixes by their first ``depth`` symbols, which are small natural numbers.
 
     Returns the suffixes' starts in sorted order, and a rank per start that is equal exactly where
-    those symbols are. Each step of prefix doubling sorts only the suffixes that still tie.
+    those symbols are. The first sort takes as many symbols as fit a number, and each step of
+    prefix doubling after it sorts only the suffixes that still tie.
     """
     size = len(symbols)
     tied = np.arange(size)
-    keys, order = np.divmod(np.sort(symbols.astype(np.int64) * size + tied), max(size, 1))
+    heads = Heads(symbols, depth, bits=63 - size.bit_length())
+    keys, order = np.divmod(np.sort(heads.of(symbols) * size + tied), max(size, 1))
     ranks = np.zeros(size + 1, np.int64)
-    starts, sorted_depth = order, 1
+    starts, sorted_depth = order, heads.width
     while True:
         is_new = starts_run(keys)
         ranks[starts] = 1 + np.maximum.accumulate(np.where(is_new, tied, 0))
@@ -59,12 +89,15 @@ class SuffixArray:
     """An index of a sequence whose last symbol occurs in no pattern.
 
     Patterns are runs of a ``query`` sequence, given by ``starts`` and ``lengths`` from 1 to
-    ``depth``. All of them are searched at once, one halving step at a time.
+    ``depth``. Each is first searched among the suffixes' packed heads, where most searches end.
+    The others go on together, one halving step at a time.
     """
 
     def __init__(self, symbols: np.ndarray, depth: int) -> None:
         self.symbols = Symbols(symbols)
         self.order, _ = sort_suffixes(symbols, depth)
+        self._heads = Heads(symbols, depth)
+        self._sorted_heads = self._heads.of(symbols)[self.order]
 
     def longest_matches(
         self, query: Symbols, starts: np.ndarray, lengths: np.ndarray
@@ -89,7 +122,8 @@ class SuffixArray:
     def _bisect(
         self, query: Symbols, starts: np.ndarray, lengths: np.ndarray, after_matches: bool
     ) -> np.ndarray:
-        low, high = np.zeros(len(starts), np.int64), np.full(len(starts), len(self.order))
+        bounds = self._heads.bounds(self._heads.of(query.values)[starts], lengths)
+        low, high = np.searchsorted(self._sorted_heads, np.column_stack(bounds)).T
         while len(unsure := np.flatnonzero(low < high)):
             middle = (low[unsure] + high[unsure]) // 2
             places, begins, limits = self.order[middle], starts[unsure], lengths[unsure]

@@ -16,6 +16,8 @@ relaxed = settings(deadline=None, database=None, max_examples=150)
 pieces = st.sampled_from(["a", "A", "É", "é", "\0", " ", "\n", "\v", "\xa0", "1234567", "x" * 31])
 texts = st.none() | st.lists(pieces).map("".join)
 symbols = st.lists(st.integers(1, 3), min_size=1, max_size=60)
+# The further apart the symbols lie, the fewer of them fit one packed head.
+gaps = st.sampled_from([1, 2**12, 2**17, 2**25, 2**40])
 
 
 @relaxed
@@ -39,9 +41,9 @@ def test_runs_hash_alike_only_if_equal(flat, width):
 
 
 @relaxed
-@given(symbols, st.integers(1, 70))
-def test_suffixes_are_sorted_and_ranked_to_the_given_depth(values, depth):
-    order, ranks = sort_suffixes(np.array(values), depth)
+@given(symbols, st.integers(1, 70), gaps)
+def test_suffixes_are_sorted_and_ranked_to_the_given_depth(values, depth, gap):
+    order, ranks = sort_suffixes(gap * np.array(values), depth)
     heads = [tuple(values[start : start + depth]) for start in range(len(values))]
     assert sorted(order) == list(range(len(values)))
     assert [heads[start] for start in order] == sorted(heads)
@@ -49,10 +51,10 @@ def test_suffixes_are_sorted_and_ranked_to_the_given_depth(values, depth):
 
 
 @relaxed
-@given(symbols, symbols)
-def test_binary_search_finds_the_longest_match_and_all_its_occurrences(values, query):
-    index, patterns = SuffixArray(np.array([*values, 0]), len(query)), Symbols(np.array(query))
-    starts = np.arange(len(query))
+@given(symbols, st.lists(st.sampled_from([1, 2, 3, 4, 255]), min_size=1, max_size=60), gaps)
+def test_binary_search_finds_the_longest_match_and_all_its_occurrences(values, query, gap):
+    index = SuffixArray(gap * np.array([*values, 0]), len(query))
+    patterns, starts = Symbols(gap * np.array(query)), np.arange(len(query))
     lengths, places = index.longest_matches(patterns, starts, len(query) - starts)
     low, high = index.occurrences(patterns, starts, np.maximum(lengths, 1))
     for start, length in enumerate(lengths):
