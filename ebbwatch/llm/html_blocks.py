@@ -2,7 +2,9 @@
 
 import re
 from collections import Counter
+from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import takewhile
 from typing import NamedTuple
 
 # Elements of the HTML standard, by what they mean for a page's text.
@@ -21,14 +23,19 @@ CLOSED_BY_SIBLING = frozenset("dd dt li td th".split())
 ARTICLE_MARKS = frozenset(["article", "main"])
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "
-    "navigation newsletter notice popup promo related share sidebar social sponsor sponsored "
-    "subscribe".split()
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
+    "commentlist comments complementary consent contentinfo cookie cookies footer header masthead "
+    "menu modal nav navbar navigation newsletter notice pager pagination popup promo related "
+    "replies reply share sidebar social sponsor sponsored subscribe".split()
 )
+# After one of these, a name says what its element has or is about: "has-sidebar", "tag-social".
+DESCRIBING_WORDS = frozenset("category has no tag topic with without".split())
 # The names of these say nothing of their role, and neither do those inside highlighted code.
 NAMED_FREELY = frozenset("body h1 h2 h3 h4 h5 h6 html".split())
 
+_WORD_OF_NAME = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+_HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+
 
 class Block(NamedTuple):
     """A paragraph, heading, list item or cell, with what the markup says about it."""
@@ -113,14 +120,31 @@ def read_blocks(html: str | None) -> list[Block]:
     return blocks
 
 
+@lru_cache(maxsize=1024)
+def _furniture_words(names: str) -> frozenset[str]:
+    """Those among the words of names such as ``ad-slot``, ``commentBody`` or ``SideBar``."""
+    found = set()
+    for name in names.split():
+        words = [word.lower() for word in _WORD_OF_NAME.findall(name)]
+        found.update(takewhile(lambda word: word not in DESCRIBING_WORDS, words), ["".join(words)])
+    return FURNITURE_WORDS & found
+
+
+def _is_hidden(tag: str, attributes: dict[str, str | None]) -> bool:
+    """Whether a reader would not see the element. A whole page is hidden only while it loads."""
+    if not attributes or tag in ("body", "html"):
+        return False
+    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+
+
 def _describe(tag: str, attributes: dict[str, str | None], parent: _Element) -> _Element:
     marks = {tag} & FURNITURE_TAGS
     if tag not in NAMED_FREELY and parent.block_tag != "pre":
         for name in attributes.keys() & {"class", "id", "role"}:
-            marks |= FURNITURE_WORDS & {*re.findall("[a-z]+", (attributes[name] or "").lower())}
+            marks |= _furniture_words(attributes[name] or "")
     if parent.in_article:
         marks -= {"header"}
-    unseen = parent.unseen or tag in UNSEEN_TAGS or "hidden" in attributes
+    unseen = parent.unseen or tag in UNSEEN_TAGS or _is_hidden(tag, attributes)
     if tag not in BLOCK_TAGS:
         # A line must not be broken up, so furniture inside one is dropped on the spot.
         block_tag = "" if tag in UNSEEN_TAGS else parent.block_tag

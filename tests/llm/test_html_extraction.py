@@ -39,8 +39,12 @@ def unmarked_page(site, paragraphs, number):
         ("<header>x</header><div><a>x</a> <a>y</a></div><p>a <a>link</a></i></div>", ["a link"]),
         ("<h2 id=related-work>a</h2><pre>b <span class=comment>c</span></pre>", ["a", "b c"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
+        ("<div class='page-with-sidebar tag-social'><p>a</p><div id=SideBar>x</div></div>", ["a"]),
+        ("<p>a</p><div class=userComments>x</div><ol class=replies><li>x</ol>", ["a"]),
+        ("<body style='display:none'><p style='color:red; DISPLAY: none'>x<p style>a", ["a"]),
+        ("<p style='backface-visibility:hidden'>a<p style='visibility:hidden'>x", ["a"]),
     ],
-    ids=range(11),
+    ids=range(15),
 )
 def test_what_the_markup_alone_leaves(html, expected):
     assert [block.text for block in read_blocks(html) if not block.is_furniture] == expected
