@@ -1,14 +1,15 @@
 """From raw documents to packed training sequences, in five stages.
 
-    spark-submit corpus_pipeline.py TABLES OUTPUT
+    spark-submit corpus_pipeline.py TABLES OUTPUT [--work FOLDER]
 
 Each stage works on all that the one before it kept. Its result is written as Parquet to the shared
-folder and read back, so a lost executor costs part of one stage at most.
+folder and read back, so a lost executor costs part of one stage at most. With a work folder, a run
+that was stopped resumes after its last finished stage.
 """
 
 import argparse
 from collections.abc import Callable
-from functools import wraps
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ from ebbwatch.llm.substring_dedup import remove_repeated_spans
 from ebbwatch.llm.tokens import tokenizer_file
 from ebbwatch.llm.toxicity import remove_toxic, train_toxicity
 from ebbwatch.session import open_session
-from ebbwatch.sources.tables import read_table, write_table
-from ebbwatch.sources.workspace import new_folder
+from ebbwatch.sources.tables import read_table
+from ebbwatch.sources.workspace import new_folder, staged_copy
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 8_000_000
@@ -85,17 +86,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, and return the packed pieces.
 
+    Give the same ``work_dir`` again, outside ``sf_dir``, to reuse the stages that finished. If any
+    file in ``sf_dir`` has changed since, all are redone. Nothing is overwritten or deleted.
+
     Null and blank texts are nobody's duplicates and quote nothing; each ends as one end-of-document
     token. Long texts are read whole. Rows without an id are nobody's duplicates either, and rows
     that repeat an id are not each other's. Extra columns of any name pass through the first
     four stages. No documents give no pieces.
     """
-    folder, docs = new_folder(spark, "corpus"), read_table(spark, sf_dir, "documents")
+
+    def write(stage: Stage, docs: DataFrame, path: str) -> None:
+        stage(spark, docs, sf_dir).write.parquet(path)
+
+    folder = work_dir or new_folder(spark, "corpus")
+    source, docs = sf_dir, read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        apply = partial(write, stage, docs)
+        source = staged_copy(spark, source, f"{folder}/{name}", apply, renew=True)
+        docs = spark.read.parquet(source)
     return docs
 
 
@@ -104,8 +115,9 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a text corpus.")
     parser.add_argument("tables", help="the folder of documents, labels and benchmark")
     parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("--work", help="a folder for the stages' results; give it again to resume")
     arguments = parser.parse_args()
-    run(open_session(), arguments.tables).write.parquet(arguments.output)
+    run(open_session(), arguments.tables, arguments.work).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
