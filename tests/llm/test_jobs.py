@@ -144,5 +144,30 @@ def test_the_pipeline_removes_what_was_planted_and_packs_all_the_rest(spark, tmp
     assert sorted(map(tuple, pieces), key=str) == sorted(expected, key=str)
 
 
+def test_a_stopped_pipeline_resumes_unless_its_tables_have_changed(spark, tmp_path, monkeypatch):
+    started = []
+
+    def without(doc_id):
+        def stage(spark, docs, data_dir):
+            started.append(doc_id)
+            kept = docs.where(docs["doc_id"] != doc_id)
+            return kept.selectExpr("raise_error('stopped') = 1") if started == [1, 2] else kept
+
+        return f"without_{doc_id}", stage
+
+    def ids_left():
+        pieces = corpus_pipeline.run(spark, data_dir, f"{tmp_path}/work")
+        return sorted(row.doc_id for row in pieces.collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without(1), without(2)])
+    (tables := tmp_path / "tables").mkdir()
+    data_dir = write_corpus(tables, [(1, "a"), (2, "b"), (3, "c")], {}, [])
+    with pytest.raises(Exception, match="stopped"):
+        ids_left()
+    assert ids_left() == ids_left() == [3] and started == [1, 2, 2]
+    write_corpus(tables, [(2, "b"), (3, "c"), (4, "d"), (5, "e")], {}, [])
+    assert ids_left() == [3, 4, 5] and started == [1, 2, 2, 1, 2]
+
+
 def test_the_pipeline_takes_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], {}, [])).collect() == []
