@@ -6,6 +6,7 @@ unique runs left, those that the markup calls furniture go too: a reader's comme
 advert is not repeated, and a host with one page repeats nothing.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -13,11 +14,11 @@ from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.arrays import covered, dense_ids, distinct, list_sums, owners, run_offsets
-from ebbwatch.llm.batches import Columns, map_groups
+from ebbwatch.llm.batches import Columns, map_groups, map_texts
 from ebbwatch.llm.html_blocks import Block, read_blocks
 from ebbwatch.llm.suffix_array import sort_suffixes
 from ebbwatch.llm.words import WordRule, Words
@@ -25,9 +26,12 @@ from ebbwatch.operators.skew import fits_broadcast
 from ebbwatch.sources.workspace import checkpoint
 
 GROUP_BYTES = 2 * 1024 * 1024
+GROUP_PAGES = 32
+MAX_GROUP_BYTES = 16 * 1024 * 1024
 
 _PAGE_OVERHEAD_BYTES = 200
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
+_READ_PAGES = "page_id long, url string, blocks string"
 _RESULT = "page_id long, url string, text string, n_repeated_blocks long, n_marked_blocks long"
 
 
@@ -54,8 +58,9 @@ def extract_main_text(pages: DataFrame, rule: RepeatRule = DEFAULT_RULE) -> Data
     """Per row: ``page_id``, ``url`` and the main ``text``, one block per line.
 
     ``n_repeated_blocks`` counts the blocks removed as the host's boilerplate, ``n_marked_blocks``
-    those removed after that for their markup. A large host is dealt into groups of about
-    ``GROUP_BYTES``, each with a suffix array of its own.
+    those removed after that for their markup. Pages are parsed where they lie, so markup, scripts
+    and styles are never shuffled. A large host is dealt into groups of bounded size, each with a
+    suffix array of its own.
 
     Pages of any length are read whole, and a null or empty one gives an empty text. Pages with the
     same blocks count as one, so copies do not erase each other. A page whose ``url`` is null or
@@ -63,12 +68,12 @@ def extract_main_text(pages: DataFrame, rule: RepeatRule = DEFAULT_RULE) -> Data
     other. Other columns are ignored, and an empty table gives no rows.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1)).alias("host")
-    hosted = pages.select("page_id", "url", "html", host)
-    weight = F.coalesce(F.octet_length("html"), F.lit(0)).cast("long") + _PAGE_OVERHEAD_BYTES
-    parts = hosted.groupBy("host").agg(F.ceil(F.sum(weight) / GROUP_BYTES).alias("parts"))
+    parts = pages.groupBy(host).agg(_group_count().alias("parts"))
     large = checkpoint(parts.where(F.col("parts") > 1))
+    sources = pages.select("page_id", "url", F.col("html").alias("text"))
+    hosted = map_texts(sources, _read_pages, _READ_PAGES).select("*", host)
     sized = hosted.join(F.broadcast(large) if fits_broadcast(large) else large, "host", "left")
-    part = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("parts", F.lit(1)))
+    part = F.pmod(F.xxhash64("page_id", "url", "blocks"), F.coalesce("parts", F.lit(1)))
     grouped = sized.select(*hosted.columns, F.xxhash64("host", part).alias("group"))
     return map_groups(grouped, ["group"], partial(_extract_groups, rule), _RESULT)
 
@@ -103,16 +108,34 @@ def find_boilerplate(pages: Sequence[Sequence[Block]], rule: RepeatRule) -> np.n
     )
 
 
+def _group_count() -> Column:
+    """Into how many groups of ``GROUP_BYTES`` of HTML a host is dealt.
+
+    A template shows only on several pages, so groups of heavy pages grow until they average
+    ``GROUP_PAGES`` pages or ``MAX_GROUP_BYTES``.
+    """
+    size = F.sum(F.coalesce(F.octet_length("html"), F.lit(0)).cast("long") + _PAGE_OVERHEAD_BYTES)
+    wanted = F.least(F.ceil(size / GROUP_BYTES), F.floor(F.count("*") / GROUP_PAGES))
+    return F.greatest(wanted, F.ceil(size / MAX_GROUP_BYTES))
+
+
+def _read_pages(batch: pa.RecordBatch) -> Iterator[Columns]:
+    """Each page's blocks as one JSON text, which Spark moves without looking at each block."""
+    blocks = (read_blocks(html) for html in batch["text"].to_pylist())
+    encode = json.JSONEncoder(ensure_ascii=False, separators=(",", ":")).encode
+    yield batch["page_id"], batch["url"], list(map(encode, blocks))
+
+
 def _extract_groups(rule: RepeatRule, batch: pa.RecordBatch) -> Iterator[Columns]:
     results = []
     for start, end in pairwise(run_offsets(batch["group"].to_numpy()).tolist()):
-        pages = [tuple(read_blocks(html)) for html in batch["html"][start:end].to_pylist()]
-        different = list(dict.fromkeys(pages))
+        pages = batch["blocks"][start:end].to_pylist()
+        different = {page: [Block(*it) for it in json.loads(page)] for page in dict.fromkeys(pages)}
         if batch["host"][start].as_py() and len(different) > 1:
-            verdicts = iter(find_boilerplate(different, rule).tolist())
+            verdicts = iter(find_boilerplate(list(different.values()), rule).tolist())
         else:
             verdicts = repeat(False)
-        extracted = {page: _keep_unique_runs(page, verdicts) for page in different}
+        extracted = {page: _keep_unique_runs(it, verdicts) for page, it in different.items()}
         results += [extracted[page] for page in pages]
     yield batch["page_id"], batch["url"], *map(list, zip(*results, strict=True))
 

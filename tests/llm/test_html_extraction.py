@@ -70,6 +70,16 @@ def test_repeats_alone_remove_the_template_of_small_and_split_hosts(spark, monke
     assert sorted(found) == [(at, "\n".join(it), 6, 0) for at, it in enumerate(articles)]
 
 
+def test_pages_heavy_with_scripts_still_meet_enough_others_to_show_their_template(spark):
+    script, articles = f"<script>{'f();' * 250_000}</script>", [prose(it, 40) for it in range(12)]
+    records = [
+        (number, "https://heavy.example/", script + unmarked_page("heavy", [article], number))
+        for number, article in enumerate(articles)
+    ]
+    found = extract_main_text(pages(spark, records)).select("page_id", "text").collect()
+    assert sorted(found) == list(enumerate(articles))
+
+
 def test_articles_keep_what_they_share_unless_nearly_all_do(spark):
     quote, plea = prose(50, 30), "Please tell all your friends about this article"
     articles = [[prose(seed % 8, 40), *[quote] * (seed % 2)] for seed in range(12)]
