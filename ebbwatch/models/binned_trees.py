@@ -19,6 +19,8 @@ from pyspark import cloudpickle
 # the rows of one block they fit 32 bits, which lets one addition carry a slope and a curvature.
 GRADIENT_SCALE = 2**16
 BLOCK_ROWS = 2**14
+MAX_PATHS_PER_STEP = 64
+MAX_COLLECTED_OBJECTS = 20_000
 
 # The cells of each row, its label and fold, and its log-odds so far under each model.
 Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
@@ -40,6 +42,40 @@ class Feature(NamedTuple):
         return np.where(np.isfinite(numbers), np.searchsorted(self.cuts, numbers, "right") + 1, 0)
 
 
+class Paths(NamedTuple):
+    """The ways from ``roots`` down to some nodes of one level.
+
+    ``tests`` lists the distinct splits on them, by feature and range of cells. ``turns`` has a row
+    per level and a column per path: twice the number of the test, plus 1 for a turn to the right.
+    """
+
+    roots: np.ndarray
+    tests: list[list[int]]
+    turns: np.ndarray
+
+    def follow(
+        self, columns: np.ndarray, enters: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The paths' numbers beside those of the rows that take them, a few paths at a time.
+
+        ``enters`` says per root which rows start there. Models share most of their tests, so each
+        is made once, into a bit per row, and a path is the intersection of its turns.
+        """
+        entering, size = np.packbits(enters, axis=1), columns.shape[1]
+        turning = np.empty((2 * len(self.tests), entering.shape[1]), np.uint8)
+        for left, (feature, low, high) in zip(turning[::2], self.tests, strict=True):
+            left[:] = np.packbits((columns[feature] >= low) & (columns[feature] <= high))
+        turning[1::2] = ~turning[::2]
+        step = min(2 ** (len(self.turns) + 1), MAX_PATHS_PER_STEP)
+        for first in range(0, len(self.roots), step):
+            arriving = entering[self.roots[first : first + step]]
+            for turns in self.turns[:, first : first + step]:
+                arriving &= turning[turns]
+            found = np.flatnonzero(np.unpackbits(arriving, axis=1, count=size).view(bool))
+            paths = found // size
+            yield first + paths, found - paths * size
+
+
 class Nodes(NamedTuple):
     """The nodes of one or more trees, as one array per property.
 
@@ -67,6 +103,20 @@ class Nodes(NamedTuple):
         """What the tree at ``root`` adds to each row."""
         return self.weight.take(self.descend(cells, root, depth))
 
+    def paths_to(self, ends: np.ndarray, level: int) -> Paths:
+        """The paths to the nodes ``ends``, which lie ``level`` steps below their roots."""
+        inner = np.flatnonzero(self.child != np.arange(len(self.child)))
+        parent = np.zeros_like(self.child)
+        parent[self.child[inner]] = parent[self.child[inner] + 1] = inner
+        upwards = np.tile(ends, (level + 1, 1))
+        for step in range(level):
+            upwards[step + 1] = parent[upwards[step]]
+        splits, goes_right = upwards[1:], upwards[:-1] - self.child[upwards[1:]]
+        ranges = self.low[splits].astype(np.int64) << 32 | self.high[splits]
+        _, examples, test_of = np.unique(ranges, return_index=True, return_inverse=True)
+        tests = np.column_stack([self.feature, self.low, self.high])[splits.take(examples)]
+        return Paths(upwards[-1], tests.tolist(), 2 * test_of.reshape(splits.shape) + goes_right)
+
 
 def first_cells(features: Sequence[Feature]) -> np.ndarray:
     """Where each feature's cells begin, followed by the number of all cells."""
@@ -82,35 +132,28 @@ def to_cells(features: Sequence[Feature], columns: Sequence[pa.Array]) -> np.nda
 
 
 def gradient_histograms(
-    nodes: Nodes,
-    wanted: np.ndarray,
-    level: int,
-    held_out: dict[int, int],
-    cell_count: int,
-    blocks: Iterable[Block],
+    paths: Paths, held_out: np.ndarray, cell_count: int, blocks: Iterable[Block]
 ) -> Iterator[np.ndarray]:
-    """Per block, the log-loss's summed curvature and slope in each cell of the ``wanted`` nodes.
+    """Per block, the log-loss's summed curvature and slope in each cell at the end of each path.
 
     Model ``m`` has its root at node ``m``, and does not see the rows of fold ``held_out[m]``.
     """
     # A worker collects its garbage after every task. Exempting the modules that it has loaded
     # saves more time than a pass over a small block takes.
-    if not gc.get_freeze_count():
+    if len(gc.get_objects()) > MAX_COLLECTED_OBJECTS:
         gc.freeze()
-    start_of = np.full(len(nodes.child), -1)
-    start_of[wanted] = np.arange(len(wanted)) * cell_count
     for cells, labels, folds, margins in blocks:
-        sums = np.zeros(len(wanted) * cell_count, "<i8")
-        for model, fold in held_out.items():
-            starts = start_of.take(nodes.descend(cells, model, level))
-            rows = np.flatnonzero((starts >= 0) & (folds != fold))
-            chance = 0.5 + 0.5 * np.tanh(0.5 * margins[model].take(rows))
+        columns = np.ascontiguousarray(cells.T)
+        sums = np.zeros(len(paths.roots) * cell_count, "<i8")
+        for ends, rows in paths.follow(columns, folds != held_out.astype(folds.dtype)[:, None]):
+            margin = margins.take(paths.roots.take(ends) * len(labels) + rows)
+            chance = 0.5 + 0.5 * np.tanh(0.5 * margin)
             slope = np.rint((chance - labels.take(rows)) * GRADIENT_SCALE).astype(np.int64)
             curvature = (chance * (1 - chance) * GRADIENT_SCALE).astype(np.int64) + 1
-            places = starts.take(rows).repeat(cells.shape[1])
-            places += cells.take(rows, axis=0).ravel()
-            np.add.at(sums, places, ((slope << 32) + curvature).repeat(cells.shape[1]))
-        yield sums.view("<i4").reshape(len(wanted), cell_count, 2)
+            starts, gradients = ends * cell_count, (slope << 32) + curvature
+            for column in columns:
+                np.add.at(sums, starts + column.take(rows), gradients)
+        yield sums.view("<i4").reshape(-1, cell_count, 2)
 
 
 def add_wide(first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -141,7 +141,7 @@ class SharedBoosting:
         Only the lighter child of a split is counted. Its sibling has the rest of their parent.
         """
         owners = frontier = np.arange(len(self.trees))
-        sums = self._histograms(_leaves(0, np.zeros(len(owners))), frontier, owners, level=0)
+        sums = self._histograms(_leaves(0, np.zeros(len(owners))), frontier, level=0)
         nodes = _leaves(0, self._weights(sums[:, : self._firsts[1]].sum(axis=1), owners))
         for level in range(1, self._depth.max() + 1):
             best = self._best_splits(sums, owners[frontier])
@@ -160,17 +160,14 @@ class SharedBoosting:
             if not goes_on.any():
                 break
             lefts, right_is_lighter = lefts[goes_on], sides[goes_on, 1, 0] < sides[goes_on, 0, 0]
-            lighter = self._histograms(nodes, lefts + right_is_lighter, owners, level)
+            lighter = self._histograms(nodes, lefts + right_is_lighter, level)
             sums = np.concatenate([lighter, sums[splitting[goes_on]] - lighter])
             frontier = np.concatenate([lefts + right_is_lighter, lefts + ~right_is_lighter])
         return nodes, owners
 
-    def _histograms(
-        self, nodes: Nodes, wanted: np.ndarray, owners: np.ndarray, level: int
-    ) -> np.ndarray:
-        held_out = {it: int(self._held_out[it]) for it in sorted(set(owners[wanted].tolist()))}
-        routes = nodes._replace(weight=None, gain=None)
-        count = partial(gradient_histograms, routes, wanted, level, held_out, self._firsts[-1])
+    def _histograms(self, nodes: Nodes, wanted: np.ndarray, level: int) -> np.ndarray:
+        paths = nodes.paths_to(wanted, level)
+        count = partial(gradient_histograms, paths, self._held_out, self._firsts[-1])
         return self._total(self._blocks.mapPartitions(count))
 
     def _total(self, counts: RDD) -> np.ndarray:
