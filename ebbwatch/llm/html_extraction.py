@@ -4,24 +4,30 @@ The token streams of a host's pages are concatenated and their suffixes sorted.
 that stand on many distinct pages are the site's template, and the blocks that they cover go. Of the
 unique runs left, those that the markup calls furniture go too: a reader's comment or a rotating
 advert is not repeated, and a host with one page repeats nothing.
+
+A host too large for one suffix array is split into groups, whose counts are summed before any limit
+is applied. Its pages get the same text however it is split.
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.llm.arrays import covered, dense_ids, distinct, list_sums, owners, run_offsets
-from ebbwatch.llm.batches import Columns, map_groups, map_texts
+from ebbwatch.llm.batches import Columns, Kernel, map_batches, map_groups, map_texts
 from ebbwatch.llm.html_blocks import Block, read_blocks
 from ebbwatch.llm.suffix_array import sort_suffixes
-from ebbwatch.llm.words import WordRule, Words
+from ebbwatch.llm.words import RunHasher, WordRule, Words
 from ebbwatch.operators.skew import fits_broadcast
 from ebbwatch.sources.workspace import checkpoint
 
@@ -32,6 +38,8 @@ MAX_GROUP_BYTES = 16 * 1024 * 1024
 _PAGE_OVERHEAD_BYTES = 200
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 _READ_PAGES = "page_id long, url string, blocks string"
+_DIGESTS = "host string, group long, digest binary"
+_RUN_COUNTS = "host string, run long, pages long"
 _RESULT = "page_id long, url string, text string, n_repeated_blocks long, n_marked_blocks long"
 
 
@@ -39,7 +47,7 @@ _RESULT = "page_id long, url string, text string, n_repeated_blocks long, n_mark
 class RepeatRule:
     """When a block is boilerplate: ``min_cover`` of its words lie in repeats of ``min_tokens``.
 
-    A repeat must stand on ``min_pages`` distinct pages and on ``min_share`` of those compared.
+    A repeat must stand on ``min_pages`` distinct pages and on ``min_share`` of all its host's.
     Articles may quote and copy each other, so inside one the two stricter limits hold.
     """
 
@@ -54,13 +62,21 @@ class RepeatRule:
 DEFAULT_RULE = RepeatRule()
 
 
+class HostCounts(NamedTuple):
+    """On how many ``pages`` of a host's ``total`` each of the ascending hashes ``runs`` stands."""
+
+    runs: np.ndarray
+    pages: np.ndarray
+    total: int
+
+
 def extract_main_text(pages: DataFrame, rule: RepeatRule = DEFAULT_RULE) -> DataFrame:
     """Per row: ``page_id``, ``url`` and the main ``text``, one block per line.
 
     ``n_repeated_blocks`` counts the blocks removed as the host's boilerplate, ``n_marked_blocks``
     those removed after that for their markup. Pages are parsed where they lie, so markup, scripts
     and styles are never shuffled. A large host is dealt into groups of bounded size, each with a
-    suffix array of its own.
+    suffix array of its own, but repeats are always counted over all pages of the host.
 
     Pages of any length are read whole, and a null or empty one gives an empty text. Pages with the
     same blocks count as one, so copies do not erase each other. A page whose ``url`` is null or
@@ -74,40 +90,129 @@ def extract_main_text(pages: DataFrame, rule: RepeatRule = DEFAULT_RULE) -> Data
     hosted = map_texts(sources, _read_pages, _READ_PAGES).select("*", host)
     sized = hosted.join(F.broadcast(large) if fits_broadcast(large) else large, "host", "left")
     part = F.pmod(F.xxhash64("page_id", "url", "blocks"), F.coalesce("parts", F.lit(1)))
-    grouped = sized.select(*hosted.columns, F.xxhash64("host", part).alias("group"))
-    return map_groups(grouped, ["group"], partial(_extract_groups, rule), _RESULT)
+    is_split = (F.col("parts").isNotNull() & (F.col("host") != "")).alias("is_split")
+    # Every pass reads all columns of this one shuffle, so Spark parses and stores the pages once.
+    grouped = sized.select(*hosted.columns, is_split, _group(part)).repartition("group")
+    counts = _count_across_groups(grouped, large, rule)
+    return _map_groups_with(grouped, counts, partial(_extract_groups, rule), _RESULT)
 
 
-def find_boilerplate(pages: Sequence[Sequence[Block]], rule: RepeatRule) -> np.ndarray:
+def find_boilerplate(
+    pages: Sequence[Sequence[Block]], rule: RepeatRule, host: HostCounts | None = None
+) -> np.ndarray:
     """Whether each block of these distinct pages is covered by repeats.
 
-    A block's tokens are its opening tag, its words and its closing tag. The last token of each
-    page is unlike any other, so that no repeat runs on into the next page.
+    If the pages are only a part of their host, ``host`` has the counts of the whole.
     """
-    blocks = [block for page in pages for block in page]
-    spelled = pa.array([f"<{it.tag}> {it.text} </{it.tag}>" for it in blocks], pa.large_string())
-    tokens = Words(spelled, WordRule())
-    page_of = np.repeat(owners(np.array([len(page) for page in pages])), tokens.counts)
-    symbols = dense_ids(tokens.hashes()) + len(pages)
-    page_ends = run_offsets(page_of)[1:] - 1
-    symbols[page_ends] = page_of[page_ends]
-
-    _, ranks = sort_suffixes(symbols, rule.min_tokens)
-    pages_with = np.bincount(distinct(ranks * len(pages) + page_of) // len(pages))[ranks]
+    runs = _Runs(pages, rule.min_tokens)
+    tokens = runs.tokens
+    pages_with, total = (runs.look_up(host), host.total) if host else (runs.count(), len(pages))
 
     def is_covered(min_pages: int, min_share: float) -> np.ndarray:
-        starts = np.flatnonzero(pages_with >= max(2, min_pages, min_share * len(pages)))
+        starts = np.flatnonzero(pages_with >= max(2, min_pages, min_share * total))
         in_repeat = covered(len(tokens), starts, starts + rule.min_tokens)
         in_repeat[tokens.offsets[:-1]] = in_repeat[tokens.offsets[1:] - 1] = False
         return list_sums(in_repeat, tokens.offsets) >= rule.min_cover * (tokens.counts - 2)
 
     return np.where(
-        [block.in_article for block in blocks],
+        [block.in_article for page in pages for block in page],
         is_covered(rule.article_pages, rule.article_share),
         is_covered(rule.min_pages, rule.min_share),
     )
 
 
+class _Runs:
+    """The runs of ``length`` tokens on distinct pages, one beginning at each token.
+
+    A block's tokens are its opening tag, its words and its closing tag. The last token of each
+    page is unlike any other, so that no repeat runs on into the next page.
+    """
+
+    def __init__(self, pages: Sequence[Sequence[Block]], length: int) -> None:
+        spelled = [f"<{it.tag}> {it.text} </{it.tag}>" for page in pages for it in page]
+        self.tokens = Words(pa.array(spelled, pa.large_string()), WordRule())
+        self._length, self._page_count, self._hashes = length, len(pages), self.tokens.hashes()
+        block_counts = np.array([len(page) for page in pages])
+        self._page_of = np.repeat(owners(block_counts), self.tokens.counts)
+        self._page_ends = run_offsets(self._page_of)[1:] - 1
+
+    def count(self) -> np.ndarray:
+        """On how many of these pages each run stands."""
+        total = self._page_count
+        symbols = dense_ids(self._hashes) + total
+        symbols[self._page_ends] = self._page_of[self._page_ends]
+        _, ranks = sort_suffixes(symbols, self._length)
+        return np.bincount(distinct(ranks * total + self._page_of) // total)[ranks]
+
+    def hashed(self) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and 64-bit hashes of the runs that end before their page's last token."""
+        ends = np.repeat(self._page_ends, np.diff(self._page_ends, prepend=-1))
+        starts = np.flatnonzero(np.arange(len(ends)) + self._length <= ends)
+        return starts, RunHasher(self._hashes)(starts, self._length).view(np.int64)
+
+    def look_up(self, host: HostCounts) -> np.ndarray:
+        """On how many of the host's pages each run stands; 0 for one that is not listed."""
+        starts, hashes = self.hashed()
+        listed = _is_among(hashes, host.runs)
+        pages_with = np.zeros(len(self.tokens), np.int64)
+        pages_with[starts[listed]] = host.pages[np.searchsorted(host.runs, hashes[listed])]
+        return pages_with
+
+
+def _count_across_groups(grouped: DataFrame, large: DataFrame, rule: RepeatRule) -> DataFrame:
+    """Per ``group`` of a split host: the host's ``total`` of distinct pages, and its ``counts``.
+
+    These are exact, and list every run that can meet the rule. Groups first report the runs that
+    have half the rule's share of their own pages. What they leave out adds up to less than that
+    half of the host, so a repeat must show in the reports with the other half. Such candidates,
+    whose number does not grow with the host, are then counted on every page.
+    """
+    parts = large.select("host", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    groups = parts.select("host", _group(F.col("part")))
+    # Copies stay spread over the groups, however many there are. Just one group counts them.
+    digests = map_batches(grouped, _list_digests, _DIGESTS)
+    different = digests.groupBy("host", "digest").agg(F.min("group").alias("group"))
+    owned = different.groupBy("group").agg(F.collect_list("digest").alias("owned"))
+    totals = different.groupBy("host").agg(F.count("*").alias("total"))
+    share = min(rule.min_share, rule.article_share)
+
+    def summed(asked: DataFrame) -> DataFrame:
+        kernel = partial(_count_runs, rule.min_tokens, share / 2)
+        reports = _map_groups_with(grouped, asked, kernel, _RUN_COUNTS)
+        return reports.groupBy("host", "run").agg(F.sum("pages").alias("pages"))
+
+    fewest = F.lit(max(2, min(rule.min_pages, rule.article_pages)))
+    at_most = F.col("pages") + share / 2 * F.col("total")
+    candidates = (
+        summed(owned)
+        .join(totals, "host")
+        .where(at_most >= F.greatest(fewest, share * F.col("total")))
+        .groupBy("host")
+        .agg(F.collect_list("run").alias("candidates"))
+    )
+    counts = (
+        summed(groups.join(candidates, "host").join(owned, "group").drop("host"))
+        .groupBy("host")
+        .agg(F.sort_array(F.collect_list(F.struct("run", "pages"))).alias("counts"))
+    )
+    return counts.join(totals, "host").join(groups, "host").drop("host")
+
+
+def _map_groups_with(
+    grouped: DataFrame, extras: DataFrame, kernel: Kernel, schema: str
+) -> DataFrame:
+    """Run ``kernel`` over whole groups, whose first rows carry their group's row of ``extras``."""
+    place = F.row_number().over(Window.partitionBy("group").orderBy("group"))
+    keyed = extras.withColumnRenamed("group", "for_group").hint("merge")
+    is_first = (F.col("group") == F.col("for_group")) & (F.col("place") == 1)
+    joined = grouped.withColumn("place", place).join(keyed, is_first, "left").drop("for_group")
+    return map_groups(joined, ["group", "place"], kernel, schema)
+
+
+def _group(part: Column) -> Column:
+    return F.xxhash64("host", part.cast("long")).alias("group")
+
+
 def _group_count() -> Column:
     """Into how many groups of ``GROUP_BYTES`` of HTML a host is dealt.
 
@@ -126,20 +231,74 @@ def _read_pages(batch: pa.RecordBatch) -> Iterator[Columns]:
     yield batch["page_id"], batch["url"], list(map(encode, blocks))
 
 
-def _extract_groups(rule: RepeatRule, batch: pa.RecordBatch) -> Iterator[Columns]:
-    results = []
+def _decode(pages: Iterable[str]) -> dict[str, list[Block]]:
+    """The blocks of each distinct page."""
+    return {page: [Block(*it) for it in json.loads(page)] for page in dict.fromkeys(pages)}
+
+
+def _digest(page: str) -> bytes:
+    return xxhash.xxh3_128_digest(page.encode())
+
+
+def _is_among(hashes: np.ndarray, listed: np.ndarray | pa.Array) -> np.ndarray:
+    return pc.is_in(hashes, pa.array(listed)).to_numpy(zero_copy_only=False)
+
+
+def _each_group(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for start, end in pairwise(run_offsets(batch["group"].to_numpy()).tolist()):
-        pages = batch["blocks"][start:end].to_pylist()
-        different = {page: [Block(*it) for it in json.loads(page)] for page in dict.fromkeys(pages)}
-        if batch["host"][start].as_py() and len(different) > 1:
-            verdicts = iter(find_boilerplate(list(different.values()), rule).tolist())
+        yield batch[start:end]
+
+
+def _list_digests(batch: pa.RecordBatch) -> Iterator[Columns]:
+    split = batch.filter(batch["is_split"])
+    yield split["host"], split["group"], [_digest(page.as_py()) for page in split["blocks"]]
+
+
+def _count_runs(length: int, min_share: float, batch: pa.RecordBatch) -> Iterator[Columns]:
+    """Each group's counts over the pages it owns.
+
+    It reports the ``candidates``, or without that column the runs on ``min_share`` of the pages.
+    """
+    for group in _each_group(batch):
+        owned = set(group["owned"][0].as_py() or ())
+        pages = _decode(it for it in group["blocks"].to_pylist() if owned and _digest(it) in owned)
+        if not any(pages.values()):
+            continue
+        runs = _Runs(list(pages.values()), length)
+        starts, hashes = runs.hashed()
+        pages_with = runs.count()[starts]
+        if "candidates" in group.column_names:
+            wanted = _is_among(hashes, group["candidates"][0].values)
         else:
-            verdicts = repeat(False)
+            wanted = pages_with >= min_share * len(pages)
+        found, firsts = np.unique(hashes[wanted], return_index=True)
+        yield pa.repeat(group["host"][0], len(found)), found, pages_with[wanted][firsts]
+
+
+def _extract_groups(rule: RepeatRule, batch: pa.RecordBatch) -> Iterator[Columns]:
+    results = []
+    for group in _each_group(batch):
+        pages = group["blocks"].to_pylist()
+        different = _decode(pages)
+        verdicts = _judge_blocks(group, list(different.values()), rule)
         extracted = {page: _keep_unique_runs(it, verdicts) for page, it in different.items()}
         results += [extracted[page] for page in pages]
     yield batch["page_id"], batch["url"], *map(list, zip(*results, strict=True))
 
 
+def _judge_blocks(
+    group: pa.RecordBatch, pages: Sequence[Sequence[Block]], rule: RepeatRule
+) -> Iterator[bool]:
+    """Whether each block is boilerplate. A split host without counts has no repeats."""
+    if (counts := group["counts"][0]).is_valid and any(pages):
+        runs, pages_with = (it.to_numpy() for it in counts.values.flatten())
+        host = HostCounts(runs, pages_with, group["total"][0].as_py())
+        return iter(find_boilerplate(pages, rule, host).tolist())
+    if group["host"][0].as_py() and not group["is_split"][0].as_py() and len(pages) > 1:
+        return iter(find_boilerplate(pages, rule).tolist())
+    return repeat(False)
+
+
 def _keep_unique_runs(page: Sequence[Block], is_repeated: Iterator[bool]) -> tuple[str, int, int]:
     unique = [block for block in page if not next(is_repeated)]
     kept = [block.text for block in unique if not block.is_furniture]

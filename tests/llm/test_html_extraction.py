@@ -70,6 +70,35 @@ def test_repeats_alone_remove_the_template_of_small_and_split_hosts(spark, monke
     assert sorted(found) == [(at, "\n".join(it), 6, 0) for at, it in enumerate(articles)]
 
 
+@pytest.mark.parametrize("group_bytes", [4_000, 10**9], ids=["split", "whole"])
+def test_limits_hold_for_the_whole_host_however_it_is_split(spark, monkeypatch, group_bytes):
+    monkeypatch.setattr(html_extraction, "GROUP_BYTES", group_bytes)
+    on_5_percent, on_2_percent, too_rare = (prose(seed, 20) for seed in (1_001, 1_002, 1_003))
+    notices = [on_5_percent] * 20 + [on_2_percent] * 8 + [too_rare] * 7 + [""] * 364
+    site = [
+        (f"<p>{it}<p>{prose(at, 30)}", (f"{it}\n" if it == too_rare else "") + prose(at, 30))
+        for at, it in enumerate(notices)
+    ]
+    site += [site[30]] * 200 + [(None, "")] * 50
+    hosts = {"a": site, "b": [(f"<p>{on_5_percent}<p>b", f"{on_5_percent}\nb")] * 100}
+    hosts["blank"] = [(None, "")] * 100
+    rows = [(f"http://{host}.example/", *page) for host, it in hosts.items() for page in it]
+    records = [(at, url, html) for at, (url, html, _) in enumerate(rows)]
+    found = extract_main_text(pages(spark, records)).select("page_id", "text").collect()
+    assert sorted(found) == [(at, text) for at, (*_, text) in enumerate(rows)]
+
+
+def test_a_repeat_counts_also_in_groups_where_it_is_rare(spark, monkeypatch):
+    monkeypatch.setattr(html_extraction, "GROUP_BYTES", 50_000)
+    at_limit = [prose(seed, 12) for seed in range(5_000, 5_020)]
+    just_below = [prose(seed, 12) for seed in range(6_000, 6_020)]
+    notices = at_limit * 40 + just_below * 39 + [""] * 420
+    records = [(at, "http://a.example/", f"<p>{it}<p>{at}") for at, it in enumerate(notices)]
+    found = extract_main_text(pages(spark, records)).select("page_id", "text").collect()
+    texts = [f"{it}\n{at}" if it in just_below else str(at) for at, it in enumerate(notices)]
+    assert sorted(found) == list(enumerate(texts))
+
+
 def test_pages_heavy_with_scripts_still_meet_enough_others_to_show_their_template(spark):
     script, articles = f"<script>{'f();' * 250_000}</script>", [prose(it, 40) for it in range(12)]
     records = [
