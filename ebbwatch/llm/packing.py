@@ -21,9 +21,6 @@ from ebbwatch.llm.tokens import share_tokenizer
 from ebbwatch.operators.ranking import POSITION, with_position
 from ebbwatch.sources.workspace import checkpoint
 
-# Lengths are rounded up to at most this many sizes, which bounds the least-squares problem.
-MAX_SIZES = 512
-
 _OUTLINE = ("doc_id", "start", "length")
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
@@ -81,13 +78,13 @@ def pack_pieces(pieces: DataFrame, window: int = 4096, depth: int = 3) -> DataFr
     """
     if depth < 1:
         raise ValueError(f"a recipe needs room for at least one piece, got {depth}")
-    capacity, length = min(window, MAX_SIZES), F.col("length")
-    size = F.when(length.between(1, window), F.ceil(length * capacity / window)).otherwise(0)
+    length = F.col("length")
+    size = F.when(length.between(1, window), F.ceil(length)).otherwise(0)
     carried = pieces.drop("sequence_id", "offset")
     number = F.monotonically_increasing_id().alias("number")
     sized = checkpoint(carried.select(number, size.alias("size"), F.struct("*").alias("piece")))
 
-    histogram = np.zeros(capacity + 1, np.int64)
+    histogram = np.zeros(window + 1, np.int64)
     for found, count in sized.groupBy("size").count().collect():
         histogram[found] = count
     if histogram[0]:
@@ -118,20 +115,22 @@ def assemble_sequences(packed: DataFrame, window: int, pad_id: int) -> DataFrame
 def _sequence_of(plan: Counter[Recipe], histogram: np.ndarray) -> Column:
     """The sequence of a piece, from its ``size`` and its position among the pieces of that size.
 
-    Every place in a recipe takes a run of consecutive pieces, one for each repeat.
+    Every size in a recipe takes a run of consecutive pieces, dealt in turn to its repeats.
     """
     recipes = sorted(plan)
     firsts = offsets_of(np.array([plan[recipe] for recipe in recipes], np.int64))
     runs = sorted(
-        (size, firsts[at], plan[recipe]) for at, recipe in enumerate(recipes) for size in recipe
+        (size, firsts[at], plan[recipe], uses)
+        for at, recipe in enumerate(recipes)
+        for size, uses in Counter(recipe).items()
     )
-    _, first_sequences, repeats = np.array(runs, np.int64).reshape(-1, 3).T
-    run_starts, size_starts = offsets_of(repeats), offsets_of(histogram)
+    _, first_sequences, repeats, uses = np.array(runs, np.int64).reshape(-1, 4).T
+    run_starts, size_starts = offsets_of(repeats * uses), offsets_of(histogram)
 
     @F.arrow_udf("long")
     def sequence_of(sizes: pa.Array, positions: pa.Array) -> pa.Array:
         ranks = size_starts[sizes.to_numpy()] + positions.to_numpy()
         run = np.searchsorted(run_starts, ranks, "right") - 1
-        return pa.array(first_sequences[run] + ranks - run_starts[run])
+        return pa.array(first_sequences[run] + (ranks - run_starts[run]) % repeats[run])
 
     return sequence_of("size", POSITION)

@@ -5,11 +5,17 @@ and non-negative least squares finds how often to repeat each. The cost depends
 sizes, never on the number of pieces.
 """
 
+from bisect import bisect_left, bisect_right, insort
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
+from ebbwatch.llm.arrays import list_sums, run_offsets
+
+# One least-squares problem has at most this many sizes, or classes of sizes.
+MAX_SIZES = 512
+
 Recipe = tuple[int, ...]
 
 
@@ -17,48 +23,58 @@ def plan_recipes(histogram: np.ndarray, depth: int) -> Counter[Recipe]:
     """How often to use each recipe, so that every piece has exactly one place.
 
     ``histogram[size]`` counts the pieces of each size from 1 on, and its last size fills a window.
-    The solved repeats are rounded down and held to the pieces there are. The rest go greedily.
+    Least squares is solved for the commonest sizes as they are, and in a long window also for all
+    sizes in classes. The pieces that a solution leaves go greedily by their true sizes, into the
+    room left in its windows and into new ones. The plan with fewer windows wins.
     """
-    left, plan = histogram.copy(), Counter()
-    for recipe, repeats in solve_repeats(histogram, depth).most_common():
-        in_stock = min(left[size] // uses for size, uses in Counter(recipe).items())
-        if count := int(min(repeats + 1e-6, in_stock)):
-            plan[recipe] = count
-            np.subtract.at(left, list(recipe), count)
-    return plan + pack_greedily(left)
+    plans = [_plan_by_sizes(histogram, depth)]
+    if len(histogram) - 1 > MAX_SIZES:
+        plans.append(_plan_by_classes(histogram, depth))
+    return min(plans, key=Counter.total)
+
 
+def exact_recipes(
+    capacity: int, depth: int, among: Sequence[int] | None = None
+) -> Iterator[Recipe]:
+    """All ways to write ``capacity`` as a sum of at most ``depth`` sizes, largest first.
 
-def exact_recipes(capacity: int, depth: int, largest: int | None = None) -> Iterator[Recipe]:
-    """All ways to write ``capacity`` as a sum of at most ``depth`` sizes, largest first."""
+    ``among`` lists the sizes to use in ascending order; by default they are all allowed.
+    """
+    among = range(1, capacity + 1) if among is None else among
     if capacity == 0:
         yield ()
     elif depth:
-        for size in range(min(capacity, largest or capacity), (capacity - 1) // depth, -1):
-            for rest in exact_recipes(capacity - size, depth - 1, size):
-                yield size, *rest
+        low, high = bisect_right(among, (capacity - 1) // depth), bisect_right(among, capacity)
+        for at in reversed(range(low, high)):
+            for rest in exact_recipes(capacity - among[at], depth - 1, among[: at + 1]):
+                yield among[at], *rest
 
 
-def solve_repeats(histogram: np.ndarray, depth: int) -> Counter[Recipe]:
+def solve_repeats(
+    histogram: np.ndarray, depth: int, among: Sequence[int] | None = None
+) -> Counter[Recipe]:
     """The non-negative repeats of exact recipes whose pieces come closest to the histogram.
 
     Squared errors are weighted by size, since a missing small piece leaves little padding. This is
     Lawson and Hanson's active-set method, in which a recipe's column is just its list of sizes.
     """
     capacity = len(histogram) - 1
-    recipes = list(exact_recipes(capacity, depth))
-    sizes = np.array([recipe + (0,) * (depth - len(recipe)) for recipe in recipes])
-    weights = np.sqrt(np.arange(capacity + 1) / capacity)
-    target = weights * histogram
+    if not (recipes := list(exact_recipes(capacity, depth, among))):
+        return Counter()
+    padded = np.array([recipe + (0,) * (depth - len(recipe)) for recipe in recipes])
+    used, sizes = np.unique(padded, return_inverse=True)
+    weights = np.sqrt(used / capacity)
+    target = weights * histogram[used]
     tolerance = 1e-9 * max(target.max(), 1)
 
     active, repeats = np.empty(0, np.int64), np.empty(0)
-    columns, gram = np.empty((0, capacity + 1)), np.empty((0, 0))
-    for _ in range(10 * capacity):
+    columns, gram = np.empty((0, len(used))), np.empty((0, 0))
+    for _ in range(10 * len(used)):
         gains = (weights * (target - repeats @ columns))[sizes.T].sum(axis=0)
         gains[active] = 0
         if gains[best := gains.argmax()] <= tolerance:
             break
-        column = weights * np.bincount(sizes[best], minlength=capacity + 1)
+        column = weights * np.bincount(sizes[best], minlength=len(used))
         active, repeats = np.append(active, best), np.append(repeats, 0.0)
         columns, gram = np.vstack([columns, column]), np.pad(gram, (0, 1))
         gram[-1] = gram[:, -1] = columns @ column
@@ -73,24 +89,80 @@ def solve_repeats(histogram: np.ndarray, depth: int) -> Counter[Recipe]:
     return Counter({recipes[at]: count for at, count in zip(active, repeats, strict=True)})
 
 
-def pack_greedily(histogram: np.ndarray) -> Counter[Recipe]:
-    """Best-fit decreasing, applied to whole batches of equal windows at a time."""
+def pack_greedily(histogram: np.ndarray, begun: Counter[Recipe] | None = None) -> Counter[Recipe]:
+    """Best-fit decreasing, applied to whole batches of equal windows at a time.
+
+    The windows of ``begun`` hold other pieces already. They are filled up, and part of the result.
+    """
     capacity = len(histogram) - 1
-    by_room: list[list[tuple[Recipe, int]]] = [[] for _ in histogram]
-    by_room[capacity].append(((), int(histogram.sum())))
+    by_room: dict[int, list[tuple[Recipe, int]]] = {}
+    rooms: list[int] = []
+
+    def offer(room: int, recipe: Recipe, count: int) -> None:
+        if room not in by_room:
+            insort(rooms, room)
+        by_room.setdefault(room, []).append((recipe, count))
+
+    offer(capacity, (), int(histogram.sum()))
+    for recipe, count in (begun or {}).items():
+        offer(capacity - sum(recipe), recipe, count)
     for size in range(capacity, 0, -1):
         left = int(histogram[size])
         while left:
-            room = next(room for room in range(size, capacity + 1) if by_room[room])
+            room = rooms[at := bisect_left(rooms, size)]
             recipe, count = by_room[room].pop()
+            if not by_room[room]:
+                del by_room[room], rooms[at]
             each = min(room // size, left)
             filled = min(count, left // each)
             if filled < count:
-                by_room[room].append((recipe, count - filled))
-            by_room[room - each * size].append((recipe + (size,) * each, filled))
+                offer(room, recipe, count - filled)
+            offer(room - each * size, recipe + (size,) * each, filled)
             left -= each * filled
+    by_room.pop(capacity, None)
     plan = Counter()
-    for windows in by_room[:capacity]:
+    for windows in by_room.values():
         for recipe, count in windows:
             plan[recipe] += count
     return plan
+
+
+def _plan_by_sizes(histogram: np.ndarray, depth: int) -> Counter[Recipe]:
+    """Begin with windows that the commonest sizes fill exactly."""
+    commonest = np.sort(np.argsort(-histogram[1:], stable=True)[:MAX_SIZES] + 1).tolist()
+    left, plan = histogram.copy(), Counter()
+    for recipe, repeats in solve_repeats(histogram, depth, commonest).most_common():
+        if count := _take(left, recipe, int(repeats + 1e-6)):
+            plan[recipe] = count
+    return pack_greedily(left, plan)
+
+
+def _plan_by_classes(histogram: np.ndarray, depth: int) -> Counter[Recipe]:
+    """Begin with windows that rounded-up sizes fill, each with the largest pieces that are left."""
+    window = len(histogram) - 1
+    bounds = run_offsets(-(-np.arange(window + 1) * MAX_SIZES // window))
+    classes, left, plan = list_sums(histogram, bounds), histogram.copy(), Counter()
+    for solved, repeats in solve_repeats(classes, depth).most_common():
+        wanted = _take(classes, solved, int(repeats + 1e-6))
+        while wanted:
+            recipe = _largest_sizes(solved, left, bounds)
+            count = _take(left, recipe, wanted)
+            plan[recipe] += count
+            wanted -= count
+    return pack_greedily(left, plan)
+
+
+def _take(stock: np.ndarray, recipe: Recipe, wanted: int) -> int:
+    """Take the pieces for up to ``wanted`` repeats out of ``stock``, and say for how many."""
+    count = int(min(wanted, *(stock[size] // uses for size, uses in Counter(recipe).items())))
+    np.subtract.at(stock, list(recipe), count)
+    return count
+
+
+def _largest_sizes(classes: Recipe, stock: np.ndarray, bounds: np.ndarray) -> Recipe:
+    """For each class in turn, the largest of its sizes that still has a piece in ``stock``."""
+    chosen: list[int] = []
+    for number in classes:
+        sizes = reversed(range(bounds[number], bounds[number + 1]))
+        chosen.append(next(size for size in sizes if stock[size] > chosen.count(size)))
+    return tuple(chosen)

@@ -82,6 +82,27 @@ def test_documents_come_back_out_of_the_sequences(spark, window):
     assert sum(padding) < 0.02 * window * len(sequences)
 
 
+@pytest.mark.parametrize(
+    ("lengths", "fewest"),
+    [
+        ([9] * 1_820, 4),
+        ([1] * 8_192, 2),
+        ([4_089, 7] * 30, 30),
+        ([2_041, 2_043, 12] * 20 + [2_048] * 10, 25),
+    ],
+    ids=["short", "blank", "beside long ones", "beside pairs"],
+)
+def test_pieces_take_only_the_room_of_their_true_length(spark, lengths, fewest):
+    records = [(doc_id, 0, length) for doc_id, length in enumerate(lengths)]
+    pieces = small_table(spark, records, "doc_id long, start long, length long")
+    packed, ends = pack_pieces(pieces, window=4_096).collect(), Counter()
+    for piece in sorted(packed, key=lambda it: it.offset):
+        assert piece.offset == ends[piece.sequence_id]
+        ends[piece.sequence_id] += piece.length
+    assert sorted(piece[:3] for piece in packed) == records
+    assert sorted(ends) == list(range(fewest)) and max(ends.values()) <= 4_096
+
+
 def test_pieces_keep_their_columns_and_impossible_lengths_are_refused(spark):
     records = [(1, 0, 5, "old"), (2, 0, 3, "old"), (3, 0, None, "old"), (4, 0, 9, "old")]
     pieces = small_table(spark, records, "doc_id long, start long, length int, offset string")
