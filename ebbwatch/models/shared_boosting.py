@@ -52,7 +52,8 @@ class TreeSettings:
     """How an ensemble is grown.
 
     A leaf needs a summed curvature of ``min_leaf_weight``, and ``l2_penalty`` shrinks its value.
-    Each number is cut into at most ``max_bins`` bins, at quantiles of a sample drawn with ``seed``.
+    Each number is cut into at most ``max_bins`` bins, at quantiles of all training rows. Nothing
+    is drawn at random, so ``seed`` is only recorded with the model.
     """
 
     learning_rate: float = 0.27

@@ -8,9 +8,9 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from ebbwatch.models import permutation, shared_boosting
+from ebbwatch.models import boosting, permutation, shared_boosting
 from ebbwatch.models.binned_trees import Nodes
-from ebbwatch.models.boosting import ChurnModel, TreeSettings
+from ebbwatch.models.boosting import ChurnModel, TreeSettings, bin_features
 from ebbwatch.models.calibration import fit_calibration
 from ebbwatch.models.export import export_nodes, node_traffic
 from ebbwatch.models.linear import fit_standardised
@@ -150,6 +150,33 @@ def test_rare_missing_values_get_a_split_and_the_direction_that_they_need(spark)
         assert predictions.collect() == [(int(goes_with_low_spend),)]
 
 
+def test_a_flag_on_a_single_row_of_a_large_table_gets_its_threshold(spark):
+    rows = spark.range(200_000).select(
+        F.col("id").cast("string").alias("customer_id"),
+        F.lit(month(0)).alias("date"),
+        F.col("id").alias("amount"),
+        *((F.col("id") == number).alias(f"flag_{number}") for number in range(8)),
+    )
+    amount, *flags = bin_features(rows, CODES, replace(SETTINGS, max_bins=4))
+    assert [flag.cuts for flag in flags] == [[1.0]] * 8
+    assert amount.cuts == [50_000, 100_000, 150_000]
+
+
+def test_thresholds_are_the_same_wherever_they_are_found(spark, monkeypatch):
+    rows = spark.range(1_000).selectExpr(
+        "sin(id) AS even",
+        "least(id, 20) AS heavy_top",
+        "if(id % 3 = 0, id - 500, 0) AS heavy_middle",
+        "double(elt(int(id % 6) + 1, 'NaN', 'inf', '-inf', '-0.0', '0.0', '2')) AS odd",
+        "double(NULL) AS missing",
+    )
+    settings = replace(SETTINGS, max_bins=7)
+    collected = bin_features(rows, CODES, settings)
+    assert [len(feature.cuts) for feature in collected] == [6, 6, 6, 1, 0]
+    monkeypatch.setattr(boosting, "COLLECTED_VALUES", 0)
+    assert bin_features(rows, CODES, settings) == collected
+
+
 def test_any_one_of_1500_categories_can_be_singled_out(spark):
     area = F.col("id") % 1_500
     rows = spark.range(15_000).select(
