@@ -1,5 +1,6 @@
 """Exporting a trained model as a node table, so that it can be scored and explained anywhere."""
 
+import itertools
 import sys
 from collections.abc import Iterator
 
@@ -13,6 +14,8 @@ from ebbwatch.models.boosting import ChurnModel, model_inputs
 from ebbwatch.schemas import TABLES
 from ebbwatch.sources.tables import small_table
 
+BATCHES_PER_WALK = 8
+
 
 def export_nodes(spark: SparkSession, model: ChurnModel, horizon: int) -> DataFrame:
     """The model in the layout of ``tree_nodes``, giving the same probabilities on encoded rows.
@@ -36,22 +39,23 @@ def export_nodes(spark: SparkSession, model: ChurnModel, horizon: int) -> DataFr
 
 def node_traffic(model: ChurnModel, rows: DataFrame) -> DataFrame:
     """Per node: the ``row_count`` that reaches it, and the ``missing_rows`` of its feature."""
-    trees, features, depth = model.trees, model.inputs, model.settings.max_depth
+    trees, features = model.trees, model.inputs
     numbers, missing_cells = [_node_numbers(tree) for tree in trees], first_cells(features)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = [np.zeros((2, len(tree.child)), np.int64) for tree in trees]
-        for batch in batches:
-            cells = to_cells(features, batch["inputs"].flatten())
+        for some in itertools.batched(batches, BATCHES_PER_WALK):
+            cells = to_cells(features, pa.concat_batches(some)["inputs"].flatten())
+            is_missing = cells.T == missing_cells[:-1, None]
             for tree, (reaching, missing) in zip(trees, totals, strict=True):
-                above = -1
-                for level in range(depth + 1):
-                    nodes = tree.descend(cells, 0, level)
-                    tested = tree.feature[nodes]
-                    lacks = cells[np.arange(len(cells)), tested] == missing_cells[tested]
-                    np.add.at(reaching, nodes[nodes != above], 1)
-                    np.add.at(missing, nodes[lacks & (tree.child[nodes] != nodes)], 1)
-                    above = nodes
+                waiting = [(0, np.ones(len(cells), bool))]
+                while waiting:
+                    node, arrives = waiting.pop()
+                    reaching[node] += np.count_nonzero(arrives)
+                    if (child := tree.child[node]) != node:
+                        missing[node] += np.count_nonzero(arrives & is_missing[tree.feature[node]])
+                        left = arrives & tree.goes_left(cells, node)
+                        waiting += (child, left), (child + 1, arrives ^ left)
         for tree_no, (node_nos, counts) in enumerate(zip(numbers, totals, strict=True), start=1):
             columns = [[tree_no] * len(node_nos), node_nos, *counts]
             yield pa.record_batch(columns, ["tree_no", "node_no", "row_count", "missing_rows"])
