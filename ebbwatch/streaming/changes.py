@@ -82,7 +82,7 @@ class CustomerScorer(HistoryJob):
         seeded = file_stream(self.spark).schema(MONTHLY_FIELDS).parquet(seed_path)
         rows = with_finite_amounts(updates.unionByName(seeded, allowMissingColumns=True))
         version = F.coalesce("update_id", F.lit(_BEFORE_ANY_UPDATE))
-        return with_histories(rows, F.unix_date("date"), version)
+        return with_histories(rows, F.unix_date("date"), version, groups=self.groups())
 
     def apply(self, batch: DataFrame, token: str) -> None:
         """Rescore the batch's updated customers, and remove those who have no rows left."""
@@ -164,6 +164,7 @@ def stream_score_customers(
     """Stream the change feed, and return the two-month risk of every customer it touched."""
     trees = StoredTrees.load(read_table(spark, data_dir, "tree_nodes"), TWO_MONTHS.steps)
     job = CustomerScorer(spark, output_dir or new_folder(spark, "risk-stream"), trees)
+    job.size_for(*(read_table(spark, data_dir, it) for it in ("customer_months", "month_updates")))
     job.seed(read_panel(spark, data_dir))
     return job.catch_up(replay_table(spark, data_dir, "month_updates", job.folder))
 

@@ -1,74 +1,155 @@
-"""Each customer's rows in Spark's state store, so that a batch costs only its own customers."""
+"""Customers' rows in Spark's state store, in small groups, of which a batch reads only its own.
 
+A call into Python costs as much as a thousand rows, so customers share one by the hash of their id.
+This module is shipped by value.
+"""
+
+import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructField, StructType
 
-_STATE = "places array<long>, versions array<long>, rows array<string>"
+DEFAULT_GROUPS = 2**16
 
 
 def with_histories(
-    stream: DataFrame, place: Column, version: Column, keep: int | None = None
+    stream: DataFrame,
+    place: Column,
+    version: Column,
+    keep: int | None = None,
+    groups: int = DEFAULT_GROUPS,
 ) -> DataFrame:
     """Turn a stream of rows into one of the whole histories that those rows change.
 
     A history has one row per ``place``, an integer: the one with the greatest ``version``, whenever
     it arrives. With ``keep``, only so many of the highest places are remembered. Every row comes
     with ``was_current`` and ``is_current``, for before and after the batch. State never expires.
+    The number of ``groups`` changes no result, but must stay the same when a stream is resumed.
     """
-    values, names = stream.drop("customer_id"), pd.Index(["customer_id", "rows"])
+    fields = stream.drop("customer_id").schema.fields
     entries = stream.select(
+        F.pmod(F.xxhash64("customer_id"), F.lit(groups)).alias("group"),
         "customer_id",
         place.cast("long").alias("place"),
         version.cast("long").alias("version"),
-        F.to_json(F.struct(*values.columns)).alias("row"),
+        *(_packed(field).alias(f"value_{at}") for at, field in enumerate(fields)),
+        *(F.isnotnull(it.name).alias(f"has_{at}") for at, it in enumerate(fields) if _is_dense(it)),
     )
+    entry = entries.schema.toNullable()
+    layout = to_arrow_schema(StructType(entry.fields[1:]))
+    reported = entries.drop("group", "place", "version").schema.toNullable()
 
     def newest_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Collapse restatements before the shuffle, so that no customer arrives in bulk."""
         for batch in batches:
-            ordered = pa.table(batch).sort_by("version")
-            places = ordered.group_by(["customer_id", "place"], use_threads=False)
-            newest = places.aggregate([("version", "last"), ("row", "last")])
-            yield from newest.rename_columns(batch.column_names).to_batches()
-
-    def revise(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-        before = {it[0]: it[1:] for it in zip(*state.get, strict=True)} if state.exists else {}
-        after = dict(before)
+            yield batch.take(_newest(pa.table(batch)))
+
+    def revise(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        after = before = _from_bytes(*state.get) if state.exists else layout.empty_table()
+        origins = np.arange(len(before))
         for batch in batches:
-            for _, at, number, row in batch.to_numpy().tolist():
-                if at not in after or after[at][0] < number:
-                    after[at] = number, row
-        after = {at: after[at] for at in sorted(after, reverse=True)[:keep]}
-        if after != before:
-            state.update((list(after), *map(list, zip(*after.values(), strict=True))))
-            flagged = (
-                f'{{"row":{it[1][1]},"was":{it in before.items():d},"is":{it in after.items():d}}}'
-                for it in before.items() | after.items()
-            )
-            yield pd.DataFrame([[key[0], f"[{','.join(flagged)}]"]], columns=names, dtype=object)
+            arrived = pa.table([batch[name].to_numpy() for name in layout.names], schema=layout)
+            after = pa.concat_tables([after, arrived])
+            winners = _newest(after, keep)
+            after = after.take(winners)
+            origins = np.append(origins, np.full(len(batch), -1))[winners]
+        if (origins < 0).any():
+            state.update((_to_bytes(after),))
+            found = _changed_histories(before, after, origins)
+            # Spark turns the columns into objects anyway, and joins one block faster than many.
+            cells = np.array([column.to_numpy() for column in found.columns], object)
+            yield pd.DataFrame(cells.T, columns=found.column_names, dtype=object)
 
     changed = (
-        entries.mapInArrow(newest_only, entries.schema)
-        .groupBy("customer_id")
+        entries.mapInArrow(newest_only, entry)
+        .groupBy("group")
         .applyInPandasWithState(
-            revise, "customer_id string, rows string", _STATE, "update", GroupStateTimeout.NoTimeout
+            revise,
+            f"{reported.toDDL()}, was_current boolean, is_current boolean",
+            "entries binary",
+            "update",
+            GroupStateTimeout.NoTimeout,
         )
     )
-    entry = StructType().add("row", values.schema).add("was", "integer").add("is", "integer")
-    return changed.select("customer_id", F.inline(F.from_json("rows", ArrayType(entry)))).select(
-        "customer_id",
-        "row.*",
-        (F.col("was") == 1).alias("was_current"),
-        (F.col("is") == 1).alias("is_current"),
-    )
+    values = (_unpacked(field, at).alias(field.name) for at, field in enumerate(fields))
+    return changed.select("customer_id", *values, "was_current", "is_current")
 
 
 def current_rows(histories: DataFrame, flag: str = "is_current") -> DataFrame:
     """The histories as they are after the batch or, by the other ``flag``, were before it."""
     return histories.where(flag).drop("was_current", "is_current")
+
+
+def _is_dense(field: StructField) -> bool:
+    """Whether the column's nulls are flagged apart, as pandas would make floats of its numbers."""
+    return field.dataType.simpleString() in ("boolean", "date", "int", "bigint", "double")
+
+
+def _packed(field: StructField) -> Column:
+    """The column as numbers without nulls, or as text."""
+    value, kind = F.col(field.name), field.dataType.simpleString()
+    if kind == "date":
+        return F.coalesce(F.unix_date(value), F.lit(0))
+    if _is_dense(field):
+        return F.coalesce(value, F.lit(0).cast(kind))
+    return value if kind == "string" else F.to_json(F.struct(value))
+
+
+def _unpacked(field: StructField, at: int) -> Column:
+    value, kind = F.col(f"value_{at}"), field.dataType.simpleString()
+    if not _is_dense(field):
+        return value if kind == "string" else F.from_json(value, StructType([field]))[field.name]
+    if kind == "date":
+        value = F.date_from_unix_date(value)
+    if kind == "double":
+        value = F.coalesce(value, F.lit(np.nan))
+    return F.when(F.col(f"has_{at}"), value)
+
+
+def _newest(entries: pa.Table, keep: int | None = None) -> np.ndarray:
+    """Where each customer's and place's greatest version stands, the first on ties."""
+    ids = entries["customer_id"].combine_chunks()
+    customers = ids.dictionary_encode(null_encoding="encode").indices.to_numpy()
+    places = entries["place"].to_numpy()
+    order = np.lexsort((~entries["version"].to_numpy(), ~places, customers))
+    is_first = np.diff(customers[order], prepend=-1) != 0
+    winners = order[is_first | (np.diff(places[order], prepend=0) != 0)]
+    if keep is None:
+        return winners
+    owners = customers[winners]
+    return winners[np.arange(len(owners)) - np.searchsorted(owners, owners) < keep]
+
+
+def _changed_histories(before: pa.Table, after: pa.Table, origins: np.ndarray) -> pa.Table:
+    """The old and new entries of customers with a new one, whose origin in ``before`` is -1."""
+    is_old, is_dropped = origins >= 0, np.ones(len(before), bool)
+    is_dropped[origins[is_old]] = False
+    both = pa.concat_tables([after, before.filter(is_dropped)]).drop_columns(["place", "version"])
+    was_current = np.append(is_old, is_dropped[is_dropped])
+    both = both.append_column("was_current", pa.array(was_current))
+    both = both.append_column("is_current", pa.array(np.arange(len(both)) < len(after)))
+    return both.filter(pc.is_in(both["customer_id"], after["customer_id"].filter(~is_old)))
+
+
+def _to_bytes(entries: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, entries.schema, options=options) as writer:
+        writer.write_table(entries)
+    return sink.getvalue().to_pybytes()
+
+
+def _from_bytes(stored: bytes) -> pa.Table:
+    return pa.ipc.open_stream(stored, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -12,6 +12,7 @@ from ebbwatch.operators.windows import (
     with_rolling_means,
 )
 from ebbwatch.schemas import KEY, MONTHLY_FIELDS, TABLES
+from ebbwatch.sources.tables import read_table
 from ebbwatch.sources.workspace import new_folder
 from ebbwatch.stores.keyed_table import TOMBSTONE, KeyedTable
 from ebbwatch.streaming.histories import current_rows, with_histories
@@ -39,7 +40,7 @@ class RollingMeans(HistoryJob):
 
     def histories(self, stream: DataFrame) -> DataFrame:
         """The latest rows of each customer."""
-        return _monthly_histories(stream, keep=WIDEST_MEAN)
+        return _monthly_histories(stream, self.groups(), keep=WIDEST_MEAN)
 
     def apply(self, batch: DataFrame, token: str) -> None:
         """Replace the rows of the batch's customers."""
@@ -70,7 +71,7 @@ class MatureLabels(HistoryJob):
 
     def histories(self, stream: DataFrame) -> DataFrame:
         """All rows of each customer."""
-        return _monthly_histories(stream)
+        return _monthly_histories(stream, self.groups())
 
     def apply(self, batch: DataFrame, token: str) -> None:
         """Rewrite only the examples with a new row between them and their outcome."""
@@ -91,9 +92,9 @@ class MatureLabels(HistoryJob):
         return self.examples.read()
 
 
-def _monthly_histories(stream: DataFrame, keep: int | None = None) -> DataFrame:
+def _monthly_histories(stream: DataFrame, groups: int, keep: int | None = None) -> DataFrame:
     rows = with_finite_amounts(keyed_rows(stream)).select(*TABLES["customer_months"].names)
-    return with_histories(rows, F.unix_date("date"), F.col("row_id"), keep)
+    return with_histories(rows, F.unix_date("date"), F.col("row_id"), keep, groups)
 
 
 def stream_rolling_means(
@@ -101,6 +102,7 @@ def stream_rolling_means(
 ) -> DataFrame:
     """Stream the monthly rows, and return each customer's latest trailing means."""
     job = RollingMeans(spark, output_dir or new_folder(spark, "rolling-stream"))
+    job.size_for(read_table(spark, data_dir, "customer_months"))
     return job.catch_up(replay_table(spark, data_dir, "customer_months", job.folder))
 
 
@@ -109,4 +111,5 @@ def stream_mature_labels(
 ) -> DataFrame:
     """Stream the monthly rows, and return the labelled examples released from them."""
     job = MatureLabels(spark, output_dir or new_folder(spark, "label-stream"))
+    job.size_for(read_table(spark, data_dir, "customer_months"))
     return job.catch_up(replay_table(spark, data_dir, "customer_months", job.folder))
