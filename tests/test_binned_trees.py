@@ -3,7 +3,13 @@
 import numpy as np
 import pytest
 
-from ebbwatch.models.binned_trees import GRADIENT_SCALE, Nodes, gradient_histograms
+from ebbwatch.models.binned_trees import (
+    GRADIENT_SCALE,
+    Nodes,
+    gradient_histograms,
+    split_tester,
+    to_bundles,
+)
 
 MODELS, DEPTH, FEATURES, BINS = 3, 6, 4, 5
 
@@ -39,3 +45,65 @@ def test_each_row_adds_its_gradients_to_the_cells_of_the_node_that_it_reaches(le
     paths, block = nodes.paths_to(wanted, level), (cells, labels, folds, margins)
     (found,) = gradient_histograms(paths, held_out, FEATURES * BINS, [block])
     np.testing.assert_allclose(found, GRADIENT_SCALE * expected[wanted], atol=rows)
+
+
+def random_cells(rng, rows):
+    return (rng.integers(BINS, size=(rows, FEATURES)) + BINS * np.arange(FEATURES)).astype("u1")
+
+
+def walk(nodes, cells, root, levels):
+    reached = np.full(len(cells), root)
+    for _ in range(levels):
+        cell = cells[np.arange(len(cells)), nodes.feature[reached]]
+        outside = (cell < nodes.low[reached]) | (cell > nodes.high[reached])
+        reached = nodes.child[reached] + outside
+    return reached
+
+
+@pytest.mark.parametrize("rows", [20_001, 70_001])
+@pytest.mark.parametrize("level", [0, 2, DEPTH])
+def test_features_that_share_an_addition_keep_their_exact_sums(level, rows):
+    rng = np.random.default_rng(level)
+    nodes, cells, held_out = full_trees(rng), random_cells(rng, rows), np.array([-1, 0, 1])
+    labels, folds = rng.integers(2, size=rows, dtype="i1"), rng.integers(10, size=rows)
+    margins = rng.normal(size=(MODELS, rows)).astype("f4")
+    assert [len(bundle.spans) for bundle in to_bundles(cells.T, BINS**3)] == [3, 1]
+
+    expected = np.zeros((len(nodes.child), FEATURES * BINS, 2), np.int64)
+    for model, chance in enumerate(0.5 + 0.5 * np.tanh(0.5 * margins)):
+        curvature = np.floor(chance * (1 - chance) * GRADIENT_SCALE) + 1
+        gradients = np.column_stack([curvature, np.rint((chance - labels) * GRADIENT_SCALE)])
+        gradients[folds == held_out[model]] = 0
+        reached = walk(nodes, cells, model, level)
+        np.add.at(expected, (reached[:, None], cells), gradients.astype(np.int64)[:, None])
+
+    wanted = np.arange(MODELS * (2**level - 1), MODELS * (2 ** (level + 1) - 1))
+    paths, block = nodes.paths_to(wanted, level), (cells, labels, folds, margins)
+    (found,) = gradient_histograms(paths, held_out, FEATURES * BINS, [block])
+    np.testing.assert_array_equal(found, expected[wanted])
+
+
+def test_trees_share_their_tests_and_send_every_row_to_its_own_node():
+    rng = np.random.default_rng(0)
+    nodes, cells = full_trees(rng), random_cells(rng, 301)
+    test = split_tester(cells)
+    for model in range(MODELS):
+        for levels in (0, 1, DEPTH):
+            ends, reached = nodes.descend(test, len(cells), model, levels)
+            np.testing.assert_array_equal(np.take(ends, reached), walk(nodes, cells, model, levels))
+    assert test.cache_info().misses <= FEATURES * BINS * (BINS + 1) // 2
+
+
+def test_a_tree_may_have_more_leaves_than_a_byte_can_number():
+    depth, numbers = 9, np.arange(2**10 - 1)
+    feature = np.log2(numbers + 1).astype(int) % depth
+    child = np.where(numbers < 2**depth - 1, 2 * numbers + 1, numbers)
+    nodes = Nodes(feature, 2 * feature, 2 * feature, child, numbers, None)
+    leaves, zeros = numbers[2**depth - 1 :], np.zeros(2**depth, int)
+    digits = np.arange(2**depth)[:, None] >> np.arange(depth)[::-1] & 1
+    cells = (digits + 2 * np.arange(depth)).astype("u1")
+    np.testing.assert_array_equal(nodes.log_odds(split_tester(cells), len(cells), 0, depth), leaves)
+
+    paths, block = nodes.paths_to(leaves, depth), (cells, zeros, zeros, np.zeros((1, 2**depth)))
+    (found,) = gradient_histograms(paths, np.array([-1]), 2 * depth, [block])
+    np.testing.assert_array_equal(found[:, 1::2, 1], digits * GRADIENT_SCALE // 2)

@@ -29,3 +29,22 @@ def test_the_largest_gradients_of_a_full_block_do_not_overflow():
 
 def test_many_tasks_come_in_whole_waves():
     assert shared_boosting._task_count(17 * shared_boosting.MAX_TASK_WORK, cores=12) == 24
+
+
+def test_blocks_are_cached_as_they_are_and_the_child_with_fewer_rows_is_counted(spark):
+    counted = []
+
+    class Watched(SharedBoosting):
+        def _histograms(self, nodes, wanted, level):
+            counted.extend(wanted.tolist() if level else [])
+            return super()._histograms(nodes, wanted, level)
+
+    # Nobody leaves among the many rows on the left, so they soon hold less curvature than the few.
+    examples = spark.range(5_000).selectExpr(
+        "struct(double(id) AS amount) AS inputs", "if(id < 4000, 0, id % 2) AS label", "0 AS fold"
+    )
+    features, settings = [Feature("amount", [4_000.0], False)], TreeSettings(1.0, max_depth=2)
+    with Watched(examples, 5_000, features, [Member(settings)]) as boosting:
+        boosting.grow_to(4)
+        assert boosting._blocks.getStorageLevel().deserialized
+    assert counted == [2, 2, 2, 2]
