@@ -85,21 +85,33 @@ class CustomerScorer(HistoryJob):
         return with_histories(rows, F.unix_date("date"), version, groups=self.groups())
 
     def apply(self, batch: DataFrame, token: str) -> None:
-        """Rescore the batch's updated customers, and remove those who have no rows left."""
-        updates = F.count("update_id").over(Window.partitionBy("customer_id"))
-        updated = current_rows(batch).withColumn("updates", updates).where(F.col("updates") > 0)
-        panel = updated.where(~F.col("is_deleted").eqNullSafe(True)).select(*MONTHLY_FIELDS.names)
+        """Rescore the batch's updated customers, and remove those who have no rows left.
+
+        One deleted row stands in for each of the latter, so both take the same single pass.
+        """
+        customer, date = Window.partitionBy("customer_id"), F.col("date")
+        is_present, is_gone = ~F.col("is_deleted").eqNullSafe(True), F.col("last_date").isNull()
+        summary = {
+            "updates": F.count("update_id").over(customer),
+            "last_date": F.max(F.when(is_present, date)).over(customer),
+            "last_entry": F.max(date).over(customer),
+        }
+        panel = (
+            current_rows(batch)
+            .withColumns(summary)
+            .where(F.col("updates") > 0)
+            .where(is_present | (is_gone & (date == F.col("last_entry"))))
+            .select(*MONTHLY_FIELDS.names, "last_date")
+        )
         codes = CategoryCodes.load(self.spark, self._codes_path)
         rows = engineer_features(fill_panel(panel), codes)
-        scored = (
-            rows.withColumn("last_date", F.max("date").over(Window.partitionBy("customer_id")))
-            .where(F.col("date") == F.col("last_date"))
-            .select("customer_id", "last_date", self.trees.probability(rows).alias("probability"))
-            .withColumn("prediction", predicted_class())
+        probability = F.when(~is_gone, self.trees.probability(rows.drop("last_date")))
+        revised = (
+            rows.where(is_gone | (date == F.col("last_date")))
+            .select("customer_id", "last_date", probability.alias("probability"))
+            .withColumns({"prediction": predicted_class(), TOMBSTONE: is_gone})
         )
-        touched = updated.select("customer_id").distinct()
-        revised = touched.join(scored, "customer_id", "left")
-        self.risks.upsert(revised.withColumn(TOMBSTONE, F.col("last_date").isNull()), token)
+        self.risks.upsert(revised, token)
 
     def result(self) -> DataFrame:
         """The current risk of every touched customer who still has a row."""

@@ -1,6 +1,7 @@
 """Customers' rows in Spark's state store, in small groups, of which a batch reads only its own.
 
 A call into Python costs as much as a thousand rows, so customers share one by the hash of their id.
+A group's changes leave the state as one Arrow parcel, as pandas would box each of their values.
 This module is shipped by value.
 """
 
@@ -19,6 +20,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructField, StructType
 
 DEFAULT_GROUPS = 2**16
+BYTES_PER_ROW = 2_048
+ROWS_PER_BATCH = 10_000
 
 
 def with_histories(
@@ -63,22 +66,19 @@ def with_histories(
             after = after.take(winners)
             origins = np.append(origins, np.full(len(batch), -1))[winners]
         if (origins < 0).any():
-            state.update((_to_bytes(after),))
-            found = _changed_histories(before, after, origins)
-            # Spark turns the columns into objects anyway, and joins one block faster than many.
-            cells = np.array([column.to_numpy() for column in found.columns], object)
-            yield pd.DataFrame(cells.T, columns=found.column_names, dtype=object)
+            stored = _to_bytes(after)
+            state.update((stored,))
+            parcel = _to_bytes(_changed_histories(before, after, origins), compression=None)
+            yield _weighed(parcel, len(parcel) + len(stored))
 
     changed = (
         entries.mapInArrow(newest_only, entry)
         .groupBy("group")
         .applyInPandasWithState(
-            revise,
-            f"{reported.toDDL()}, was_current boolean, is_current boolean",
-            "entries binary",
-            "update",
-            GroupStateTimeout.NoTimeout,
+            revise, "parcel binary", "entries binary", "update", GroupStateTimeout.NoTimeout
         )
+        .where(F.col("parcel").isNotNull())
+        .mapInArrow(_opened, f"{reported.toDDL()}, was_current boolean, is_current boolean")
     )
     values = (_unpacked(field, at).alias(field.name) for at, field in enumerate(fields))
     return changed.select("customer_id", *values, "was_current", "is_current")
@@ -140,9 +140,21 @@ def _changed_histories(before: pa.Table, after: pa.Table, origins: np.ndarray) -
     return both.filter(pc.is_in(both["customer_id"], after["customer_id"].filter(~is_old)))
 
 
-def _to_bytes(entries: pa.Table) -> bytes:
+def _weighed(parcel: bytes, size: int) -> pd.DataFrame:
+    """The parcel, and empty rows for ``size`` bytes: Spark bounds what it buffers by rows alone."""
+    return pd.DataFrame({"parcel": [parcel, *[None] * (size // BYTES_PER_ROW)]})
+
+
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows inside batches of parcels."""
+    for batch in filter(len, batches):
+        rows = pa.concat_tables(_from_bytes(parcel.as_py()) for parcel in batch["parcel"])
+        yield from rows.combine_chunks().to_batches(ROWS_PER_BATCH)
+
+
+def _to_bytes(entries: pa.Table, compression: str | None = "zstd") -> bytes:
     sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression=compression, use_threads=False)
     with pa.ipc.new_stream(sink, entries.schema, options=options) as writer:
         writer.write_table(entries)
     return sink.getvalue().to_pybytes()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.schemas import TABLES
 from ebbwatch.sources.tables import small_table
-from ebbwatch.streaming.histories import with_histories
+from ebbwatch.streaming.histories import BYTES_PER_ROW, _weighed, with_histories
 from ebbwatch.streaming.job import MIN_GROUPS, ROWS_PER_GROUP, watch_table
 from ebbwatch.streaming.months import MatureLabels
 from tests.odd_tables import month
@@ -52,3 +52,7 @@ def test_only_the_changed_customer_returns_and_with_exact_values(spark, tmp_path
         )
     assert batches[0] == sorted((*record, False, True) for record in [old, *others])
     assert batches[1:] == [[(*old, True, False), (*new, False, True)]]
+
+
+def test_a_parcel_counts_for_as_many_rows_as_its_size_is_worth():
+    assert _weighed(b"rows", 3 * BYTES_PER_ROW)["parcel"].tolist() == [b"rows", None, None, None]
