@@ -45,8 +45,9 @@ class RollingMeans(HistoryJob):
     def apply(self, batch: DataFrame, token: str) -> None:
         """Replace the rows of the batch's customers."""
         latest = (
-            with_rolling_means(current_rows(batch))
+            current_rows(batch)
             .withColumn("next_date", F.lead("date").over(customer_history()))
+            .transform(with_rolling_means)
             .where(F.col("next_date").isNull())
         )
         self.customers.upsert(latest.withColumnRenamed("date", "last_date"), token)

@@ -8,6 +8,7 @@ from ebbwatch.models.stored_trees import StoredTrees
 from ebbwatch.schemas import MONTHLY_FIELDS, TABLES
 from ebbwatch.sources.tables import small_table
 from ebbwatch.streaming.changes import CustomerScorer
+from ebbwatch.streaming.months import RollingMeans
 from tests.odd_tables import month
 
 FLAGS = "was_current boolean, is_current boolean"
@@ -49,3 +50,12 @@ def test_customers_are_rescored_and_removed_in_one_shuffle(spark, tmp_path, step
     assert job.result().collect() == [("shortened", month(0), 0.5, 0)]
     assert job.risks.changes(1).count() == 2
     assert steps.count("Exchange") == 1
+
+
+def test_the_latest_row_and_its_means_come_from_one_window(spark, tmp_path, steps_written):
+    job = RollingMeans(spark, str(tmp_path))
+    rows = [("a", month(at), 2.0 * at, "Core", 0, False, True) for at in range(4)]
+    steps = steps_written(job.customers, "upsert")
+    job.apply(small_table(spark, rows, f"{MONTHLY_FIELDS.toDDL()}, {FLAGS}"), "first")
+    assert job.result().collect() == [("a", month(3), 6.0, "Core", 4.0, 3.0, 3.0, 3.0, 3.0)]
+    assert steps.count("Window") == 1
