@@ -90,9 +90,7 @@ class LiveMetrics(HistoryJob):
 
     def apply(self, batch: DataFrame, token: str) -> None:
         """Adjust the counts."""
-        before = _judge_claims(current_rows(batch, "was_current"), weight=-1)
-        after = _judge_claims(current_rows(batch), weight=1)
-        self.counts.add(after.unionByName(before), token)
+        self.counts.add(_judge_claims(batch), token)
 
     def result(self) -> DataFrame:
         """Confusion counts, precision and recall per horizon and score date."""
@@ -103,16 +101,23 @@ def _date_and_horizon() -> Column:
     return F.unix_date("date").cast("long") * (max(SUPPORTED_STEPS) + 1) + F.col("horizon")
 
 
-def _judge_claims(claims: DataFrame, weight: int) -> DataFrame:
-    """Confusion counts of the scores among ``claims`` against the outcomes among them."""
+def _judge_claims(claims: DataFrame) -> DataFrame:
+    """Confusion counts of the scores against the outcomes, as they are less as they were."""
     is_outcome = F.col("horizon") == 0
-    about_same_date = Window.partitionBy("customer_id", F.add_months("date", "horizon"))
+    about_same_date = Window.partitionBy("customer_id", "outcome_date")
+
+    def judgement(counts: Column, weight: int) -> Column:
+        label = F.max(F.when(is_outcome & counts, F.col("churn"))).over(about_same_date)
+        return F.struct(F.when(counts, label).alias("label"), F.lit(weight).alias("weight"))
+
+    judgements = F.array(judgement(F.col("was_current"), -1), judgement(F.col("is_current"), 1))
     return (
-        claims.withColumn("label", F.max(F.when(is_outcome, F.col("churn"))).over(about_same_date))
+        claims.withColumn("outcome_date", F.add_months("date", "horizon"))
+        .withColumn("judgements", judgements)
         .where(~is_outcome)
-        .withColumnRenamed("churn", "prediction")
+        .select("horizon", "date", F.col("churn").alias("prediction"), F.inline("judgements"))
         .groupBy("horizon", "date")
-        .agg(*confusion_counts(weight))
+        .agg(*confusion_counts(F.col("weight")))
     )
 
 

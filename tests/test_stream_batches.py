@@ -9,6 +9,7 @@ from ebbwatch.schemas import MONTHLY_FIELDS, TABLES
 from ebbwatch.sources.tables import small_table
 from ebbwatch.streaming.changes import CustomerScorer
 from ebbwatch.streaming.months import RollingMeans
+from ebbwatch.streaming.scores import LiveMetrics
 from tests.odd_tables import month
 
 FLAGS = "was_current boolean, is_current boolean"
@@ -59,3 +60,16 @@ def test_the_latest_row_and_its_means_come_from_one_window(spark, tmp_path, step
     job.apply(small_table(spark, rows, f"{MONTHLY_FIELDS.toDDL()}, {FLAGS}"), "first")
     assert job.result().collect() == [("a", month(3), 6.0, "Core", 4.0, 3.0, 3.0, 3.0, 3.0)]
     assert steps.count("Window") == 1
+
+
+def test_claims_are_taken_back_and_judged_anew_in_one_window(spark, tmp_path, steps_written):
+    job = LiveMetrics(spark, str(tmp_path))
+    schema = f"customer_id string, date date, horizon int, churn int, {FLAGS}"
+    score, stayed, left = ("a", month(0), 2, 1), ("a", month(2), 0, 0), ("a", month(2), 0, 1)
+    job.apply(small_table(spark, [(*score, False, True), (*stayed, False, True)], schema), "first")
+    assert job.counts.read().collect() == [(2, month(0), 0, 1, 0, 0)]
+    steps = steps_written(job.counts, "add")
+    revised = [(*score, True, True), (*stayed, True, False), (*left, False, True)]
+    job.apply(small_table(spark, revised, schema), "second")
+    assert job.counts.read().collect() == [(2, month(0), 1, 0, 0, 0)]
+    assert steps.count("Window") == 1
