@@ -34,6 +34,10 @@ class Tally:
         )
         self._table.replace(totals, token)
 
+    def has(self, token: str) -> bool:
+        """Whether the increments of ``token`` have been added."""
+        return self._table.has(token)
+
     def read(self) -> DataFrame:
         """The current counts."""
         return self._table.read()

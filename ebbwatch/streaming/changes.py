@@ -84,6 +84,10 @@ class CustomerScorer(HistoryJob):
         version = F.coalesce("update_id", F.lit(_BEFORE_ANY_UPDATE))
         return with_histories(rows, F.unix_date("date"), version, groups=self.groups())
 
+    def has_applied(self, token: str) -> bool:
+        """Whether the risks hold that batch."""
+        return self.risks.log.has(token)
+
     def apply(self, batch: DataFrame, token: str) -> None:
         """Rescore the batch's updated customers, and remove those who have no rows left.
 

@@ -42,6 +42,10 @@ class RollingMeans(HistoryJob):
         """The latest rows of each customer."""
         return _monthly_histories(stream, self.groups(), keep=WIDEST_MEAN)
 
+    def has_applied(self, token: str) -> bool:
+        """Whether the customers' rows hold that batch."""
+        return self.customers.log.has(token)
+
     def apply(self, batch: DataFrame, token: str) -> None:
         """Replace the rows of the batch's customers."""
         latest = (
@@ -74,6 +78,10 @@ class MatureLabels(HistoryJob):
         """All rows of each customer."""
         return _monthly_histories(stream, self.groups())
 
+    def has_applied(self, token: str) -> bool:
+        """Whether the examples hold that batch."""
+        return self.examples.log.has(token)
+
     def apply(self, batch: DataFrame, token: str) -> None:
         """Rewrite only the examples with a new row between them and their outcome."""
         history, steps = customer_history(), self.horizon.steps

@@ -1,5 +1,6 @@
 """The work that one batch of histories costs its job."""
 
+import datetime as dt
 import re
 
 import pytest
@@ -8,8 +9,9 @@ from ebbwatch.models.stored_trees import StoredTrees
 from ebbwatch.schemas import MONTHLY_FIELDS, TABLES
 from ebbwatch.sources.tables import small_table
 from ebbwatch.streaming.changes import CustomerScorer
+from ebbwatch.streaming.job import watch_table
 from ebbwatch.streaming.months import RollingMeans
-from ebbwatch.streaming.scores import LiveMetrics
+from ebbwatch.streaming.scores import CustomerVerdicts, LiveMetrics
 from tests.odd_tables import month
 
 FLAGS = "was_current boolean, is_current boolean"
@@ -73,3 +75,21 @@ def test_claims_are_taken_back_and_judged_anew_in_one_window(spark, tmp_path, st
     job.apply(small_table(spark, revised, schema), "second")
     assert job.counts.read().collect() == [(2, month(0), 1, 0, 0, 0)]
     assert steps.count("Window") == 1
+
+
+def test_a_batch_goes_from_the_state_to_its_table_once_and_uncached(spark, tmp_path):
+    cached, inbox = [], f"{tmp_path}/inbox"
+
+    class Watched(CustomerVerdicts):
+        def apply(self, batch, token):
+            cached.append(batch.is_cached)
+            super().apply(batch, token)
+
+    score = "id AS score_id", "'a' AS customer_id", "date'2023-01-01' AS date", "2 AS horizon"
+    spark.range(1).selectExpr(*score, "0.75D AS probability").write.parquet(inbox)
+    job = Watched(spark, f"{tmp_path}/job")
+    query = job.start(watch_table(spark, inbox, "score_log"))
+    query.awaitTermination()
+    assert job.result().collect() == [(2, "a", 1, 1, dt.date(2023, 1, 1), 0.75, 1)]
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == 1
+    assert cached == [False]
