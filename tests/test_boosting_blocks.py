@@ -48,3 +48,9 @@ def test_blocks_are_cached_as_they_are_and_the_child_with_fewer_rows_is_counted(
         boosting.grow_to(4)
         assert boosting._blocks.getStorageLevel().deserialized
     assert counted == [2, 2, 2, 2]
+
+
+def test_models_that_share_their_rows_need_no_second_wave_until_the_tasks_grow_large():
+    rows, models = 3_000_000, 99
+    assert shared_boosting._task_count(rows * models, 12, models) == 12
+    assert shared_boosting._task_count(10 * rows * models, 12, models) == 36
