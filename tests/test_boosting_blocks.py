@@ -54,3 +54,19 @@ def test_models_that_share_their_rows_need_no_second_wave_until_the_tasks_grow_l
     rows, models = 3_000_000, 99
     assert shared_boosting._task_count(rows * models, 12, models) == 12
     assert shared_boosting._task_count(10 * rows * models, 12, models) == 36
+
+
+def test_a_tree_rewrites_the_log_odds_and_leaves_the_binned_rows_alone(spark):
+    examples = spark.range(3_000).selectExpr(
+        "struct(double(id) AS amount) AS inputs", "int(id < 1000) AS label", "0 AS fold"
+    )
+    features = [Feature("amount", [1_000.0], False)]
+    with SharedBoosting(examples, 3_000, features, [Member(TreeSettings())]) as boosting:
+        blocks = boosting._blocks
+        boosting.grow_to(2)
+        assert boosting._blocks is blocks
+        stored = boosting._with_margins().collect()
+    assert sum(len(labels) for _, labels, _, _ in stored) == 3_000
+    for _, labels, _, (margins,) in stored:
+        np.testing.assert_array_equal(np.sign(margins), 2 * labels - 1)
+    assert not blocks.is_cached and not boosting._margins.is_cached
