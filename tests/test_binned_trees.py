@@ -107,3 +107,21 @@ def test_a_tree_may_have_more_leaves_than_a_byte_can_number():
     paths, block = nodes.paths_to(leaves, depth), (cells, zeros, zeros, np.zeros((1, 2**depth)))
     (found,) = gradient_histograms(paths, np.array([-1]), 2 * depth, [block])
     np.testing.assert_array_equal(found[:, 1::2, 1], digits * GRADIENT_SCALE // 2)
+
+
+def test_a_single_model_bundles_only_the_rows_that_it_counts(monkeypatch):
+    bundled = []
+
+    def watched(columns, max_width):
+        bundled.append(columns.shape[1])
+        return to_bundles(columns, max_width)
+
+    monkeypatch.setattr("ebbwatch.models.binned_trees.to_bundles", watched)
+    cells, zeros = random_cells(np.random.default_rng(0), 1_000), np.zeros(1_000, int)
+    stump = Nodes(zeros[:3], zeros[:3], zeros[:3], np.array([1, 1, 2]), None, None)
+    paths, block = stump.paths_to(np.array([1]), 1), (cells, zeros, zeros, np.zeros((1, 1_000)))
+    (found,) = gradient_histograms(paths, np.array([-1]), FEATURES * BINS, [block])
+    on_the_left = cells[cells[:, 0] == 0]
+    assert bundled == [len(on_the_left)]
+    counts = np.bincount(on_the_left.ravel(), minlength=FEATURES * BINS)
+    np.testing.assert_array_equal(found[0, :, 1], counts * GRADIENT_SCALE // 2)
