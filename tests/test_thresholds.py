@@ -47,3 +47,15 @@ def test_many_distinct_values_are_cut_in_a_few_jobs_and_never_stored(spark, monk
         context.setLocalProperty("spark.jobGroup.id", None)
     assert amount.cuts == list(range(1_250, 40_000, 1_250))
     assert 0 < len(context.statusTracker().getJobIdsForGroup("thresholds")) <= 10
+
+
+def test_two_scans_cut_a_million_distinct_values_from_many_partitions(spark):
+    rows = spark.range(1_000_000, numPartitions=20).selectExpr("sqrt(id) AS amount")
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "two scans")
+    try:
+        found = column_thresholds(rows, 32, 50_000)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert found == {"amount": plain_thresholds(np.sqrt(np.arange(1_000_000)), 32)}
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("two scans")) <= 2
