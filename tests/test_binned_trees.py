@@ -5,10 +5,12 @@ import pytest
 
 from ebbwatch.models.binned_trees import (
     GRADIENT_SCALE,
+    MAX_PACKED_ROWS,
     Nodes,
     gradient_histograms,
     split_tester,
     to_bundles,
+    width_chooser,
 )
 
 MODELS, DEPTH, FEATURES, BINS = 3, 6, 4, 5
@@ -125,3 +127,22 @@ def test_a_single_model_bundles_only_the_rows_that_it_counts(monkeypatch):
     assert bundled == [len(on_the_left)]
     counts = np.bincount(on_the_left.ravel(), minlength=FEATURES * BINS)
     np.testing.assert_array_equal(found[0, :, 1], counts * GRADIENT_SCALE // 2)
+
+
+@pytest.mark.parametrize("rows", [MAX_PACKED_ROWS, 2 * MAX_PACKED_ROWS + 1])
+@pytest.mark.parametrize("leaving", [0, 0.3, 1])
+@pytest.mark.parametrize("error", [0, 99])
+def test_packed_sums_stay_exact_at_the_largest_slopes_and_curvatures(rows, leaving, error):
+    labels, zero = (np.arange(rows) < leaving * rows).astype("i1"), np.zeros(1, int)
+    margins = (error * (1 - 2 * labels)).astype("f4")[None]
+    paths = Nodes(zero, zero, zero, zero, None, None).paths_to(zero, level=0)
+    block = labels.astype("u1")[:, None], labels, np.zeros_like(labels), margins
+    ((found,),) = gradient_histograms(paths, np.array([-1]), 2, [block])
+    curvature, slope = (1, GRADIENT_SCALE) if error else (2**14 + 1, GRADIENT_SCALE // 2)
+    counts = np.bincount(labels, minlength=2)[:, None]
+    np.testing.assert_array_equal(found, counts * [[curvature, slope], [curvature, -slope]])
+
+
+def test_bundles_are_only_as_wide_as_saves_additions():
+    best_width = width_chooser(np.tile(np.arange(33, dtype="u1"), (6, 1)))
+    assert best_width(10) < 33 * 33 <= best_width(1_000) == best_width(100_000)
