@@ -8,6 +8,7 @@ from ebbwatch.models.binned_trees import (
     MAX_PACKED_ROWS,
     Nodes,
     gradient_histograms,
+    joined_blocks,
     split_tester,
     to_bundles,
     width_chooser,
@@ -146,3 +147,17 @@ def test_packed_sums_stay_exact_at_the_largest_slopes_and_curvatures(rows, leavi
 def test_bundles_are_only_as_wide_as_saves_additions():
     best_width = width_chooser(np.tile(np.arange(33, dtype="u1"), (6, 1)))
     assert best_width(10) < 33 * 33 <= best_width(1_000) == best_width(100_000)
+
+
+def test_small_blocks_are_summed_in_long_runs_to_the_same_totals():
+    rng, held_out, blocks = np.random.default_rng(0), np.array([-1, 0, 1]), []
+    for rows in (64_000, 64_000, 5, 20_000, 120_000):
+        labels, folds = rng.integers(2, size=(2, rows))
+        margins = rng.normal(size=(MODELS, rows)).astype("f4")
+        blocks.append((random_cells(rng, rows), labels, folds, margins))
+    assert [len(labels) for _, labels, *_ in joined_blocks(blocks)] == [128_000, 20_005, 120_000]
+
+    paths = full_trees(rng).paths_to(np.arange(3 * MODELS, 7 * MODELS), 2)
+    (together,) = gradient_histograms(paths, held_out, FEATURES * BINS, blocks)
+    apart = (next(gradient_histograms(paths, held_out, FEATURES * BINS, [it])) for it in blocks)
+    np.testing.assert_array_equal(together, sum(apart))
