@@ -6,11 +6,13 @@ import pytest
 from ebbwatch.models.binned_trees import (
     GRADIENT_SCALE,
     MAX_PACKED_ROWS,
+    MIN_SPARSE_MODELS,
     Nodes,
     gradient_histograms,
     joined_blocks,
     split_tester,
     to_bundles,
+    to_sparse_bundles,
     width_chooser,
 )
 
@@ -161,3 +163,20 @@ def test_small_blocks_are_summed_in_long_runs_to_the_same_totals():
     (together,) = gradient_histograms(paths, held_out, FEATURES * BINS, blocks)
     apart = (next(gradient_histograms(paths, held_out, FEATURES * BINS, [it])) for it in blocks)
     np.testing.assert_array_equal(together, sum(apart))
+
+
+@pytest.mark.parametrize(("noise", "bundle_count"), [(2, 1), (30, 3)])
+def test_related_features_share_one_addition_at_the_roots_of_many_models(noise, bundle_count):
+    rng, rows, roots = np.random.default_rng(0), 50_000, np.arange(MIN_SPARSE_MODELS)
+    bins = (3 * rng.integers(10, size=(rows, 1)) + rng.integers(noise, size=(rows, 6))) % 30
+    cells = (bins + 30 * np.arange(6)).astype("u1")
+    assert len(to_sparse_bundles(cells.T)) == bundle_count
+
+    labels, folds = rng.integers(2, size=rows), rng.integers(10, size=rows)
+    block = cells, labels, folds, rng.normal(size=(len(roots), rows)).astype("f4")
+    nodes, held_out = Nodes(roots, roots, roots, roots, None, None), roots % 11 - 1
+
+    def sums(wanted):
+        return next(gradient_histograms(nodes.paths_to(wanted, 0), held_out, 180, [block]))
+
+    np.testing.assert_array_equal(sums(roots), np.vstack([sums(root) for root in roots[:, None]]))
